@@ -14,7 +14,7 @@ from marginloom.plans import handoff, ledger_sheets
 from marginloom.plans.articles import known_articles
 from marginloom.sources.folders import read_folder, restore_folder, small_file_settings
 from marginloom.sources.tables import read_table
-from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks
+from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks, legacy_files
 
 
 def restore_workbooks(spark: SparkSession, data_dir: str, pattern: str = "*") -> str:
@@ -64,6 +64,14 @@ def scan_cell_grid(
         return decoded.cells
 
 
+def recover_legacy_workbooks(files: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Decode a file table's legacy binary workbooks into positioned cells. Only damaged ones are quarantined."""
+    with JobOutput(files.sparkSession, "recover_legacy_workbooks", output_dir) as output:
+        decoded = store_cells(decode_workbooks(legacy_files(files), legacy=True), output)
+        output.quarantine("files", decoded.failures)
+        return decoded.cells
+
+
 def ingest_purchase_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:

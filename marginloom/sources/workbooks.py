@@ -5,7 +5,7 @@ parallelism; headers, types and joins are all Spark work on the cells.
 """
 
 import sys
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.operators.frames import use_all_cores
-from marginloom.sources import xlsx
+from marginloom.sources import xls, xlsx
 from marginloom.sources.tables import SCHEMAS
 
 # Tasks receive these modules' functions with the job, so executors need not have the package installed.
-for _module in (sys.modules[__name__], xlsx):
+for _module in (sys.modules[__name__], xls, xlsx):
     cloudpickle.register_pickle_by_value(_module)
 
-SheetReader = Callable[[bytes], Iterator[tuple[str, xlsx.SheetCells]]]
+# Set this to true to make every job decode legacy binary workbooks instead of quarantining them.
+LEGACY_SETTING = "spark.marginloom.decodeLegacyWorkbooks"
 
 DECODED_SCHEMA = f"{SCHEMAS['sheet_cells']}, error string"
 CELLS_PER_BATCH = 20_000
@@ -62,20 +63,20 @@ class DecodedWorkbooks:
         return self.files.where(F.col("error").isNotNull()).withColumnRenamed("error", "reason")
 
 
-def decode_workbooks(
-    files: DataFrame, sheets: Collection[str | int] | None = None, read_sheets: SheetReader = xlsx.read_sheets
-) -> DataFrame:
+def decode_workbooks(files: DataFrame, sheets: Collection[str | int] | None = None, legacy: bool = False) -> DataFrame:
     """Decode a file table into cells, plus one receipt row per file. Store the result: decoding is costly.
 
     ``sheets`` keeps only the cells of sheets with these names or tab positions. A file that fails anywhere gives
-    only its receipt, with the error, and does not stop the others.
+    only its receipt, with the error, and does not stop the others. Legacy binary files fail unless ``legacy`` or
+    ``LEGACY_SETTING`` is set.
     """
+    legacy = legacy or files.sparkSession.conf.get(LEGACY_SETTING, "false").lower() == "true"
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pending, size = [], 0
             for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                for chunk in _decode_file(file_path, content.as_py(), sheets, read_sheets):
+                for chunk in _decode_file(file_path, content.as_py(), sheets, legacy):
                     pending.append(chunk)
                     size += len(chunk)
                     if size >= CELLS_PER_BATCH:
@@ -87,14 +88,29 @@ def decode_workbooks(
     return use_all_cores(files.select("file_path", "content")).mapInArrow(decode, DECODED_SCHEMA)
 
 
+def legacy_files(files: DataFrame) -> DataFrame:
+    """The files that start like a legacy binary workbook, whatever their name."""
+    return files.where(F.substring("content", 1, len(xls.SIGNATURE)) == F.lit(xls.SIGNATURE))
+
+
+def _read_sheets(content: bytes, legacy: bool) -> Iterator[tuple[str, xlsx.SheetCells]]:
+    if not content:
+        raise ValueError("the file is empty")
+    if not content.startswith(xls.SIGNATURE):
+        return xlsx.read_sheets(content)
+    if not legacy:
+        raise ValueError(f"a legacy binary workbook, which is decoded only if {LEGACY_SETTING} is true")
+    return xls.read_sheets(content)
+
+
 def _decode_file(
-    file_path: str, content: bytes, sheets: Collection[str | int] | None, read_sheets: SheetReader
+    file_path: str, content: bytes, sheets: Collection[str | int] | None, legacy: bool
 ) -> list[pa.StructArray]:
     chunks, error = [], None
     try:
         rows = (
             (file_path, name, index, *cell, None)
-            for index, (name, cells) in enumerate(read_sheets(content))
+            for index, (name, cells) in enumerate(_read_sheets(content, legacy))
             for cell in cells
             if sheets is None or name in sheets or index in sheets
         )
@@ -104,5 +120,5 @@ def _decode_file(
         raise
     except Exception as failure:
         # Damaged files fail in the archive, the compression, the XML or an index; all mean the same here.
-        chunks, error = [], f"{type(failure).__name__}: {failure}" if content else "the file is empty"
+        chunks, error = [], f"{type(failure).__name__}: {failure}"
     return [*chunks, pa.array([(file_path, None, None, None, None, None, error)], _ARROW_ROW)]
