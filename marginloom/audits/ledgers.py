@@ -18,7 +18,11 @@ def find_lookalikes(invoices: DataFrame) -> DataFrame:
     """Groups of distinct invoices that differ only in number, with the amount that merging them removes."""
     return (
         invoices.groupBy(*INVOICE_FACTS)
-        .agg(F.count("*").alias("invoices"), F.min("doc_no").alias("first_doc_no"), F.max("doc_no").alias("last_doc_no"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.min("doc_no").alias("first_doc_no"),
+            F.max("doc_no").alias("last_doc_no"),
+        )
         .where(F.col("invoices") > 1)
         .withColumn("merged_net", (F.col("net") * (F.col("invoices") - 1)).cast(TOTAL))
     )
@@ -110,7 +114,7 @@ def ledger_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's material cost grows as vouchers are posted late, to judge when it can be closed."""
+    """How each month's material cost grows as vouchers are posted late, to decide when it can be closed."""
     return cost_by_posting_delay(classify_supplier_lines(spark, data_dir))
 
 

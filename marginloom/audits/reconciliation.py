@@ -33,7 +33,7 @@ def booked_totals(control_totals: DataFrame) -> DataFrame:
     return control_totals.where(F.col("period").isNotNull()).groupBy("period").agg(*sums)
 
 
-def judge(figures: DataFrame, tolerance_pct: Mapping[str, float] = TOLERANCE_PCT) -> DataFrame:
+def with_verdicts(figures: DataFrame, tolerance_pct: Mapping[str, float] = TOLERANCE_PCT) -> DataFrame:
     """Give rows of ``metric``, ``actual`` and ``expected`` a severity, a deviation and, if hard, a verdict."""
     tolerance = F.coalesce(*(F.when(F.col("metric") == name, pct) for name, pct in tolerance_pct.items()), F.lit(None))
     deviation = deviation_pct(F.col("actual"), F.col("expected"))
@@ -59,7 +59,7 @@ def reconcile_months(totals: DataFrame, control_totals: DataFrame) -> DataFrame:
         for metric in METRICS
     )
     both = totals.join(booked_totals(control_totals), "period", "full")
-    return judge(both.select("period", F.inline(F.array(*pairs))))
+    return with_verdicts(both.select("period", F.inline(F.array(*pairs))))
 
 
 def reconcile_period(customer_months: DataFrame, control_totals: DataFrame, period: date) -> DataFrame:
@@ -75,7 +75,7 @@ def reconcile_period(customer_months: DataFrame, control_totals: DataFrame, peri
         .groupBy("metric")
         .agg(F.sum("expected").cast("double").alias("expected"))
     )
-    return judge(actual.unionByName(customers).join(F.broadcast(expected), "metric", "left"))
+    return with_verdicts(actual.unionByName(customers).join(F.broadcast(expected), "metric", "left"))
 
 
 def reconcile_kpis(spark: SparkSession, data_dir: str, period: date = VALIDATED_PERIOD) -> DataFrame:

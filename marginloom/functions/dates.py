@@ -19,16 +19,29 @@ DEFAULT_YEAR = 2025
 SPREADSHEET_EPOCH = date(1899, 12, 30)
 LAST_DAY_SERIAL = 99_999
 
-_YEAR = "(?!0000)[0-9]{4}"
-_MONTH = "(?:0[1-9]|1[0-2])"
-_NUMERIC_LABEL = rf"\A{PADDING}(?:({_YEAR})-({_MONTH})|({_MONTH})-({_YEAR})){PADDING}\z"
-_NAMED_LABEL = rf"(?is)\A{PADDING}({'|'.join(SPANISH_MONTHS)})(?!.*-0000{PADDING}\z)"
-_YEAR_SUFFIX = rf"-([0-9]{{4}}|[0-9]{{2}}){PADDING}\z"
+_YEAR = r"(?!0000)\d{4}"
+_END = rf"{PADDING}\z"
+
+# Each pattern skips to its token by one of several routes and captures it, so a label is read in two matches.
+_MONTH_TOKEN = (
+    rf"(?is)\A{PADDING}(?:"
+    rf"(?=[a-z](?!.*-0000{_END}))"  # a name, unless its year is impossible
+    rf"|{_YEAR}-(?=\d\d{_END})"  # YYYY-MM
+    rf"|(?=\d\d-{_YEAR}{_END})"  # MM-YYYY
+    r")(\d\d|[a-z]{3})"
+)
+_YEAR_TOKEN = (
+    rf"(?s)\A{PADDING}(?:"
+    r"(?=\d{4})"  # a leading YYYY
+    rf"|.*-(?=\d\d(?:\d\d)?{_END})"  # a final -YY or -YYYY
+    r")(\d++)"
+)
+_MONTH_TOKENS = ",".join([*SPANISH_MONTHS, *(f"{month:02d}" for month in range(1, 13))])
 
 
 def parse_date(text: Column) -> Column:
     """The real ``YYYY-MM-DD`` date that the stripped text begins with, else null."""
-    return first_match(text, rf"\A{PADDING}({_YEAR}-{_MONTH}-[0-9]{{2}})").try_cast("date")
+    return first_match(text, rf"\A{PADDING}({_YEAR}-\d\d-\d\d)").try_cast("date")
 
 
 def parse_sheet_date(text: Column) -> Column:
@@ -51,15 +64,31 @@ def month_index(day: Column | str) -> Column:
 def parse_month_label(label: Column, default_year: int = DEFAULT_YEAR) -> Column:
     """The period named by ``2025-01``, ``01-2025``, ``ene-25``, ``enero-2025`` or ``enero``; else null.
 
-    A Spanish month without a year falls in ``default_year``.
+    Case and padding do not matter. A Spanish month without a year falls in ``default_year``.
     """
-    month = F.find_in_set(F.lower(F.regexp_extract(label, _NAMED_LABEL, 1)), F.lit(",".join(SPANISH_MONTHS)))
-    year = F.coalesce(F.lpad(first_match(label, _YEAR_SUFFIX), 4, "20").cast("int"), F.lit(default_year))
-    from_digits = F.regexp_replace(label, _NUMERIC_LABEL, "$1$4-$2$3").cast("date")
-    from_name = F.make_date(year, month, F.lit(1))
-    return F.when(label.rlike(_NUMERIC_LABEL), from_digits).when(label.rlike(_NAMED_LABEL), from_name)
+    # Nearly all labels are in one of three tidy forms, and reading those by position takes a third of the time.
+    name, year_first = F.substring(label, 1, 3), F.concat_ws("-", F.substring(label, 4, 4), F.substring(label, 1, 2))
+    abbreviated = F.make_date(F.substring(label, 5, 2).cast("int") + 2000, _token_place(name), F.lit(1))
+    return (
+        F.when(label.rlike(rf"^(?:{'|'.join(SPANISH_MONTHS)})-\d\d\z"), abbreviated)
+        .when(label.rlike(r"^2\d{3}-\d\d\z"), label.try_cast("date"))
+        .when(label.rlike(r"^\d\d-2\d{3}\z"), year_first.try_cast("date"))
+        .otherwise(_parse_any_label(label, default_year))
+    )
+
+
+def _token_place(token: Column) -> Column:
+    return F.find_in_set(token, F.lit(_MONTH_TOKENS))
+
+
+def _parse_any_label(label: Column, default_year: int = DEFAULT_YEAR) -> Column:
+    place = _token_place(F.lower(F.regexp_extract(label, _MONTH_TOKEN, 1)))
+    month = (F.nullif(place, F.lit(0)) - 1) % 12 + 1
+    digits = F.regexp_extract(label, _YEAR_TOKEN, 1)
+    year = F.lpad(digits, 4, F.when(digits == "", f"{default_year:04d}").otherwise("20"))
+    return F.make_date(year.cast("int"), month, F.lit(1))
 
 
 def period_from_file_name(path: Column) -> Column:
     """The period given by the first ``MM-YYYY`` in a file's base name. Dates in folder names do not count."""
-    return parse_month_label(F.regexp_extract(base_name(path), "[0-9]{2}-[0-9]{4}", 0))
+    return _parse_any_label(F.regexp_extract(base_name(path), r"\d\d-\d{4}", 0))

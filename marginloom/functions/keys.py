@@ -16,9 +16,12 @@ def drop_float_suffix(code: Column) -> Column:
 
 def article_key(code: Column) -> Column:
     """Make ``371``, ``371.0`` and ``000371`` one key. Longer codes stay whole and blank ones are null."""
-    bare = drop_float_suffix(strip(code))
-    width = F.when(~is_blank(code), F.greatest(F.length(bare), F.lit(ARTICLE_KEY_WIDTH)))
-    return F.lpad(bare, width, "0")
+
+    def padded(bare: Column) -> Column:
+        return F.lpad(bare, F.greatest(F.length(bare), F.lit(ARTICLE_KEY_WIDTH)), "0")
+
+    is_plain = code.rlike(r"\A[0-9]++\z")
+    return F.when(is_plain, padded(code)).when(~is_blank(code), padded(drop_float_suffix(strip(code))))
 
 
 def is_total_code(code: Column) -> Column:

@@ -62,9 +62,14 @@ def format_decimal_comma(value: Column) -> Column:
     return F.replace(round_to_cents(value).cast("string"), F.lit("."), F.lit(","))
 
 
+def as_divisor(value: Column) -> Column:
+    """The value as a double if it is positive, else null; a share of a zero or negative area means nothing."""
+    return F.when(value > 0, value.cast("double"))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient that is null unless the denominator is positive; a share of a negative area means nothing."""
-    return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double"))
+    """A quotient that is null unless the denominator is positive."""
+    return numerator.cast("double") / as_divisor(denominator)
 
 
 def deviation_pct(actual: Column, expected: Column) -> Column:

@@ -71,4 +71,5 @@ def union_production_sources(spark: SparkSession, data_dir: str, output_dir: str
     with output:
         batches = zip(sources, run_side_by_side(spark, *sources.values()))
         history = append_by_name(batch.withColumn("source", F.lit(name)) for name, batch in batches)
-        return output.store(RESULT, history.select(*HISTORY_COLUMNS), partition_by="period")
+        # Rebalancing gives a small month one file and a large month many writers.
+        return output.store(RESULT, history.select(*HISTORY_COLUMNS).hint("rebalance", "period"), partition_by="period")

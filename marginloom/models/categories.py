@@ -1,7 +1,7 @@
 """Product categories learned from hand labels, for the chemicals and equipment that the keywords miss.
 
 The model is multinomial naive Bayes over hashed character n-grams, which forgive misspellings. It is just a table of
-counts. Training is one aggregation, and a labelled product is judged without its own label by taking its counts out.
+counts. Training is one aggregation, and a labelled product is classed without its own label by taking its counts out.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

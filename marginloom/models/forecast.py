@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.functions.dates import month_index
-from marginloom.functions.numbers import TOTAL, or_zero
+from marginloom.functions.numbers import TOTAL, or_zero, total
 from marginloom.operators.frames import local_frame
 from marginloom.plans.production import area_by_customer_month, conform_production
 from marginloom.workspace import materialize
@@ -74,7 +74,7 @@ def forecast_latest_months(customer_areas: DataFrame) -> DataFrame:
     """Hold out the latest three months and forecast them from the earlier ones."""
     indexed = materialize(customer_areas.select("customer_id", month_index("period").alias("month"), "m2"))
     is_painted = F.col("m2") > 0
-    totals = dict(indexed.groupBy("month").agg(or_zero(F.sum(F.when(is_painted, F.col("m2")))).cast("double")).collect())
+    totals = dict(indexed.groupBy("month").agg(total(F.when(is_painted, F.col("m2"))).cast("double")).collect())
     areas, origin = indexed.where(is_painted), max(totals, default=0) - HORIZON_MONTHS
 
     backtest = forecast_from(areas, totals, origin - HORIZON_MONTHS, DECAYS)

@@ -45,7 +45,8 @@ def trim_outliers(frame: DataFrame, keys: Sequence[str], value: str, sigmas: flo
         unsettled = intervals.where("removes").select(*keys, "low", "high")
         if unsettled.isEmpty():
             break
-        remaining = large_groups.join(values, unsettled, ["_row"]).where(F.col(value).between(F.col("low"), F.col("high")))
+        is_inside = F.col(value).between(F.col("low"), F.col("high"))
+        remaining = large_groups.join(values, unsettled, ["_row"]).where(is_inside)
 
     history = (
         append_by_name(passes)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.functions.aggregates import first_known
-from marginloom.functions.numbers import ratio, total
+from marginloom.functions.numbers import as_divisor, ratio, total
 from marginloom.operators.skew import HotKeys
 from marginloom.plans.production import CUSTOMER_MONTH, conform_production, dated_rows, reported_rows
 from marginloom.plans.supplier import load_spend
@@ -102,12 +102,18 @@ def with_shares(rows: DataFrame, totals: AreaTotals, row_key: Sequence[str] = ("
     """
     customers = totals.by_customer.where(F.col("customer_id").isNotNull())
     hot_customers = HotKeys.from_counts(customers, CUSTOMER_MONTH, F.col("row_count"))
-    joined = hot_customers.join(reported_rows(rows), customers.select(*CUSTOMER_MONTH, "customer_m2"), row_key)
-    return joined.join(F.broadcast(totals.by_month), "period").withColumns(
-        {
-            "share_of_month": ratio(F.col("m2"), F.col("month_m2")),
-            "share_of_customer": ratio(F.col("m2"), F.col("customer_m2")),
-        }
+    # Wide decimals are slow to convert, so totals become doubles once here and not once per row after the join.
+    customers = customers.select(*CUSTOMER_MONTH, "customer_m2", as_divisor(F.col("customer_m2")).alias("own_divisor"))
+    pools = [name for name in totals.by_month.columns if name.endswith("_pool")]
+    months = totals.by_month.withColumns(
+        {"month_divisor": as_divisor(F.col("month_m2")), **{name: F.col(name).cast("double") for name in pools}}
+    )
+    m2 = F.col("m2").cast("double")
+    return (
+        hot_customers.join(reported_rows(rows), customers, row_key)
+        .join(F.broadcast(months), "period")
+        .withColumns({"share_of_month": m2 / F.col("month_divisor"), "share_of_customer": m2 / F.col("own_divisor")})
+        .drop("month_divisor", "own_divisor")
     )
 
 
@@ -133,8 +139,8 @@ def allocate(rows: DataFrame, totals: AreaTotals, row_key: Sequence[str] = ("row
     ``totals`` are those of the same conformed rows, with spend.
     """
     revenue = F.col("revenue").cast("double") * F.col("share_of_customer")
-    spread = with_shares(rows, totals, row_key).withColumns({"revenue": revenue, **pool_shares(F.col("share_of_month"))})
-    return with_margin(spread).select(*row_key, *REPORT_COLUMNS)
+    figures = {"revenue": revenue, **pool_shares(F.col("share_of_month"))}
+    return with_margin(with_shares(rows, totals, row_key).withColumns(figures)).select(*row_key, *REPORT_COLUMNS)
 
 
 def margin_report(rows: DataFrame, spend: DataFrame) -> DataFrame:

@@ -42,11 +42,11 @@ ARTICLES_HEADERS = {
 }
 
 
-def _judged(records: DataFrame, headers: dict[str, str], typed: dict[str, Column], *faults: Column) -> DataFrame:
+def _with_reason(records: DataFrame, headers: dict[str, str], typed: dict[str, Column], *faults: Column) -> DataFrame:
     wrong_width = F.when(F.col("malformed").isNotNull(), f"not {len(headers)} fields")
     raw = F.coalesce("malformed", F.to_json(F.struct(*headers)))
-    judged = records.withColumn("reason", F.coalesce(wrong_width, *faults))
-    return judged.withColumns({"record": F.when(F.col("reason").isNotNull(), raw), **typed}).drop("malformed")
+    flagged = records.withColumn("reason", F.coalesce(wrong_width, *faults))
+    return flagged.withColumns({"record": F.when(F.col("reason").isNotNull(), raw), **typed}).drop("malformed")
 
 
 def read_production_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,19 +58,19 @@ def read_production_records(spark: SparkSession, folder: str) -> DataFrame:
         **{name: parse_decimal_comma(F.col(name)) for name in ("m2", "revenue", "labour")},
     }
     junk = (F.when(F.col(name).isNotNull() & value.isNull(), f"junk in {name}") for name, value in typed.items())
-    return _judged(records, PRODUCTION_HEADERS, typed, *junk)
+    return _with_reason(records, PRODUCTION_HEADERS, typed, *junk)
 
 
 def read_spend_records(spark: SparkSession, folder: str) -> DataFrame:
     """Spend records. A junk figure is null and leaves the record's other figures usable."""
     records = read_csv_records(spark, folder, SPEND_FILE, SPEND_HEADERS, REGIONAL_SEPARATOR)
     typed = {name: parse_decimal_comma(F.col(name)) for name in SPEND_HEADERS if name != "month_label"}
-    return _judged(records, SPEND_HEADERS, typed)
+    return _with_reason(records, SPEND_HEADERS, typed)
 
 
 def read_article_records(spark: SparkSession, folder: str) -> DataFrame:
     """Article records, left as text so that codes keep their leading zeros."""
-    return _judged(read_csv_records(spark, folder, ARTICLES_FILE, ARTICLES_HEADERS), ARTICLES_HEADERS, {})
+    return _with_reason(read_csv_records(spark, folder, ARTICLES_FILE, ARTICLES_HEADERS), ARTICLES_HEADERS, {})
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginloom.functions.aggregates import last_known
 from marginloom.functions.numbers import TOTAL, ratio
 from marginloom.plans.allocation import AreaTotals, pool_shares, with_margin, with_margin_per_m2
 from marginloom.plans.production import conform_production
@@ -27,14 +26,6 @@ def billing_sums() -> list[Column]:
     ]
 
 
-def latest_name() -> list[Column]:
-    """``AreaTotals`` extras: the latest spelling of the customer's name and the row that gave it."""
-    return [
-        last_known(F.col("customer"), F.col("row_id")).alias("customer"),
-        F.max(F.when(F.col("customer").isNotNull(), F.col("row_id"))).alias("named_in_row"),
-    ]
-
-
 def allocate_customer_months(totals: AreaTotals) -> DataFrame:
     """Each reported customer-month with its totals, and its ``m2``, ``revenue``, costs and ``margin``.
 
@@ -48,9 +39,9 @@ def allocate_customer_months(totals: AreaTotals) -> DataFrame:
     return with_margin(totals.reported().withColumns(figures)).drop("billed_m2", "revenue_by_area")
 
 
-def customer_month_margins(rows: DataFrame, spend: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+def customer_month_margins(rows: DataFrame, spend: DataFrame) -> DataFrame:
     """``allocate_customer_months`` for conformed rows that have a ``row_id``."""
-    return allocate_customer_months(AreaTotals.of(rows, extra=[*billing_sums(), *extra]).with_spend(spend))
+    return allocate_customer_months(AreaTotals.of(rows, extra=billing_sums()).with_spend(spend))
 
 
 def if_margin_known(name: str) -> Column:
@@ -64,6 +55,6 @@ def sum_margins(frame: DataFrame, keys: Sequence[Column | str], *extra: Column)
     return with_margin_per_m2(frame.groupBy(*keys).agg(*extra, *sums).withColumn("m2", F.col("m2").cast(TOTAL)))
 
 
-def load_customer_months(spark: SparkSession, data_dir: str, extra: Sequence[Column] = ()) -> DataFrame:
+def load_customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer-month margins of a data folder."""
-    return customer_month_margins(conform_production(spark, data_dir), load_spend(spark, data_dir), extra)
+    return customer_month_margins(conform_production(spark, data_dir), load_spend(spark, data_dir))

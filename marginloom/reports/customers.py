@@ -9,8 +9,9 @@ from marginloom.functions.dates import month_index
 from marginloom.functions.numbers import ratio, total
 from marginloom.operators.ordering import number_rows, rank_rows, sort_into_ranges
 from marginloom.plans.allocation import with_margin_per_m2
-from marginloom.plans.margins import if_margin_known, latest_name, load_customer_months, sum_margins
-from marginloom.plans.production import area_by_customer_month, conform_production
+from marginloom.plans.margins import customer_month_margins, if_margin_known, load_customer_months, sum_margins
+from marginloom.plans.production import area_by_customer_month, conform_production, reported_rows
+from marginloom.plans.supplier import load_spend
 from marginloom.workspace import materialize
 
 # Figures are rounded before they are ordered, so that floating-point noise cannot break a tie.
@@ -21,9 +22,23 @@ MIN_REPRICING_GAP = 0.01
 
 
 def customer_years(customer_months: DataFrame) -> DataFrame:
-    """Area, revenue and margin per year and customer, with the latest name if the months carry one."""
-    name = [F.max_by("customer", "named_in_row").alias("customer")] if "customer" in customer_months.columns else []
-    return sum_margins(customer_months, [F.year("period").alias("year"), "customer_id"], *name)
+    """Area, revenue and margin per calendar year and customer."""
+    return sum_margins(customer_months, [F.year("period").alias("year"), "customer_id"])
+
+
+def latest_names(rows: DataFrame) -> DataFrame:
+    """Each customer's last spelling of their name in each year, from conformed rows.
+
+    Picking a text per group makes Spark sort its input, so rows are first reduced to spellings by hashing.
+    """
+    return (
+        reported_rows(rows)
+        .where(F.col("customer").isNotNull())
+        .groupBy(F.year("period").alias("year"), "customer_id", "customer")
+        .agg(F.max("row_id").alias("last_row"))
+        .groupBy("year", "customer_id")
+        .agg(F.max_by("customer", "last_row").alias("customer"))
+    )
 
 
 def rank_customers(years: DataFrame) -> DataFrame:
@@ -155,7 +170,9 @@ def activity_spells(areas: DataFrame) -> DataFrame:
 
 def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked each year by margin per square metre, with their total margin."""
-    return rank_customers(customer_years(load_customer_months(spark, data_dir, latest_name())))
+    rows = conform_production(spark, data_dir)
+    years = customer_years(customer_month_margins(rows, load_spend(spark, data_dir)))
+    return rank_customers(latest_names(rows).join(years, ["year", "customer_id"], "right"))
 
 
 def customer_monthly_trend(spark: SparkSession, data_dir: str, customers: Collection[int] | None = None) -> DataFrame:

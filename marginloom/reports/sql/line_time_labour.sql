@@ -3,7 +3,8 @@ WITH pools AS (
     SELECT period, arg_min(labour, row_id) FILTER (labour IS NOT NULL) AS pool FROM conform_production GROUP BY period
 ), costed AS (
     SELECT r.customer_id, r.period, share_of_month * pool AS by_area,
-           CASE WHEN r.m2 > 0 AND unit_m2 > 0 AND line_speed > 0 THEN r.m2::DOUBLE / unit_m2 / line_speed END AS line_time
+           CASE WHEN r.m2 > 0 AND unit_m2 > 0 AND line_speed > 0
+                THEN r.m2::DOUBLE / unit_m2 / line_speed END AS line_time
     FROM conform_production r
     JOIN area_shares USING (row_id)
     JOIN pools ON pools.period = r.period

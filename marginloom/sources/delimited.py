@@ -14,6 +14,9 @@ REGIONAL_SEPARATOR = ";"
 
 _MALFORMED = "_malformed"
 
+# Quotes are doubled and nothing else is special. Left alone, Spark takes a backslash or a NUL for an escape.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_csv_records(
     spark: SparkSession, folder: str, pattern: str, headers: Mapping[str, str], separator: str = ","
@@ -33,7 +36,7 @@ def read_csv_records(
         sep=separator,
         header=True,
         multiLine=True,
-        escape='"',
+        **_QUOTING,
         lineSep="\n",
         columnNameOfCorruptRecord=_MALFORMED,
     )
@@ -55,7 +58,7 @@ def write_csv(frame: DataFrame, folder: str, separator: str = ",") -> None:
         mode="overwrite",
         sep=separator,
         header=True,
-        escape='"',
+        **_QUOTING,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

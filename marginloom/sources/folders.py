@@ -63,8 +63,7 @@ def as_file_table(binary_files: DataFrame, folder: str) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files under ``folder`` whose base name matches ``pattern``. No match gives no rows."""
     scanned = spark.read.format("binaryFile").options(**listing_options(pattern)).load(folder)
-    empty = matching_files(_empty_files(spark, folder), pattern)
-    return as_file_table(scanned, folder).unionByName(empty)
+    return as_file_table(scanned, folder).unionByName(empty_files(spark, folder, pattern))
 
 
 def matching_files(files: DataFrame, pattern: str) -> DataFrame:
@@ -78,7 +77,7 @@ def fingerprint(spark: SparkSession, location: str) -> str:
     It comes from names, sizes and times; no content is read.
     """
     listing = spark.read.format("binaryFile").options(**listing_options("*")).load(location)
-    files, digest = listing.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{files}:{digest}"
 
 
@@ -89,7 +88,7 @@ def _open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The zero-byte files, which Spark's file sources pass over although a failed upload must be reported."""
     location = qualified(spark, folder)
     schema = "path string, is_folder boolean, modified_us long"
@@ -119,7 +118,7 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     top_level = root_entry.mapInArrow(list_entries, schema).repartition(spark.sparkContext.defaultParallelism, "path")
     return (
         top_level.mapInArrow(list_entries, schema)
-        .where(~F.col("path").rlike("(^|/)[._]"))
+        .where(name_matches(F.col("path"), pattern) & ~F.col("path").rlike("(^|/)[._]"))
         .select(
             F.col("path").alias("file_path"),
             F.timestamp_micros("modified_us").cast("timestamp_ntz").alias("modified_at"),

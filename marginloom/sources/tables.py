@@ -44,13 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store_table(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table in ``folder`` and return the stored rows.
-
-    A partitioned table is rebalanced first: small partitions get one file and large ones many writers.
-    """
-    if partition_by:
-        writer = frame.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = frame.write
-    writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    """Replace the Parquet table in ``folder`` and return the stored rows."""
+    writer = frame.write.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)

@@ -67,6 +67,7 @@ def stream_clean_purchases(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_voucher_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Confirm the paint supplier's vouchers as both ledgers receive them."""
     with JobOutput(spark, "stream_voucher_match", output_dir) as output:
-        matches = match_vouchers(*(table_feed(data_dir, name, output) for name in ("purchase_ledger", "supplier_ledger")))
+        purchase_ledger = table_feed(data_dir, "purchase_ledger", output)
+        matches = match_vouchers(purchase_ledger, table_feed(data_dir, "supplier_ledger", output))
         run_to_end(output, matches=appending_to(matches, output.path(RESULT)))
         return output.read(RESULT, matches.schema)

@@ -10,7 +10,7 @@ from marginloom.jobs.output import RESULT, JobOutput
 from marginloom.plans import sheets
 from marginloom.plans.articles import known_articles
 from marginloom.plans.production import CUSTOMER_MONTH, conform_handoff, reported_rows
-from marginloom.sources.folders import matching_files, small_file_settings
+from marginloom.sources.folders import empty_files, matching_files, small_file_settings
 from marginloom.sources.tables import read_table, store_table
 from marginloom.sources.versioned import VersionedTable
 from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks
@@ -18,6 +18,9 @@ from marginloom.streaming.feeds import folder_feed, table_feed
 from marginloom.streaming.running import appending_to, first_occurrences, run_to_end, upserting_into
 from marginloom.workspace import materialize
 
+# A file stream never delivers zero-byte files, so each run quarantines them in a batch of their own.
+EMPTY_FILES_BATCH = -1
+
 
 def month_to_date(rows: DataFrame) -> DataFrame:
     """Each customer-month's rows and area so far, with its latest revenue figure and that figure per square metre."""
@@ -65,6 +68,8 @@ def stream_workbook_ingest(
         else:
             files = matching_files(table_feed(data_dir, "workbook_files", output), sheets.WORKBOOK_PATTERN)
         run_to_end(output, workbooks=files.writeStream.foreachBatch(consolidate_batch))
+        if folder:
+            consolidate_batch(empty_files(spark, folder, sheets.WORKBOOK_PATTERN), EMPTY_FILES_BATCH)
         return output.read(RESULT, StructType.fromDDL(sheets.CONSOLIDATED_SCHEMA))
 
 

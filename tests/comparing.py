@@ -1,10 +1,16 @@
 """Comparing Spark results with expected rows and with the SQL definitions."""
 
+import codecs
+import csv
+import io
+import json
 import math
 import os
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from marginloom.catalog import sql_definition
@@ -24,7 +30,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def defined_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of a SQL definition."""
-    return connect(data_dir).execute(sql_definition(name)).to_arrow_table().to_pylist()
+    return connect(data_dir).sql(sql_definition(name)).to_arrow_table().to_pylist()
 
 
 def _same(left: object, right: object) -> bool:
@@ -36,7 +42,7 @@ def _same(left: object, right: object) -> bool:
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order, repeats included. Doubles may differ by rounding noise; nothing else may."""
     left, right = ([tuple(row) for row in (r.collect() if isinstance(r, DataFrame) else r)] for r in (actual, expected))
-    assert len(left) == len(right)
+    assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"
     doubles = {place for row in left + right for place, value in enumerate(row) if isinstance(value, float)}
 
     def order(row: tuple) -> list[tuple]:
@@ -49,6 +55,24 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_matches_definition(frame: DataFrame, connection: duckdb.DuckDBPyConnection, name: str) -> None:
     """The frame has the columns, types and rows of the named SQL definition."""
-    expected, actual = connection.execute(sql_definition(name)).to_arrow_table(), frame.toArrow()
+    expected, actual = connection.sql(sql_definition(name)).to_arrow_table(), frame.toArrow()
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
+
+
+def exported_records(folder: Path, separator: str = ",", marked: bool = False) -> list[dict[str, str]]:
+    """The records of an export's files in name order. Every file must have, or lack, a byte order mark."""
+    files = sorted((folder / "export").glob("*.csv"))
+    assert files and all(file.read_bytes().startswith(codecs.BOM_UTF8) == marked for file in files)
+    texts = (io.StringIO(file.read_bytes().decode("utf-8-sig"), newline="") for file in files)
+    return [record for text in texts for record in csv.DictReader(text, delimiter=separator)]
+
+
+def summary(folder: Path) -> dict:
+    """A job's summary."""
+    return json.loads((folder / "summary.json").read_text())
+
+
+def stored(folder: Path, *columns: str) -> list[tuple]:
+    """Some columns of a stored Parquet table."""
+    return list(zip(*pq.read_table(folder, columns=list(columns)).to_pydict().values()))

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 from marginloom.operators.skew import ROWS_PER_SLICE_SETTING
 from marginloom.session import build_session, scoped_settings
+from marginloom.sources.tables import SCHEMAS
+from tests.dirty_tables import write_dirty_tables
+from tests.tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +41,16 @@ def large_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def dirty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_dirty_tables(tmp_path_factory.mktemp("dirty"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make a few rows take the paths of a large table: salted keys, banded sheets, many ranges, shuffled joins."""
