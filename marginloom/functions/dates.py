@@ -56,6 +56,11 @@ def period_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def period_label(day: Column | str) -> Column:
+    """A date's month as ``YYYY-MM``, the form in which hand-off files carry it."""
+    return F.date_format(day, "yyyy-MM")
+
+
 def month_index(day: Column | str) -> Column:
     """A month counter whose differences are calendar months, also across year ends."""
     return F.year(day) * 12 + F.month(day)

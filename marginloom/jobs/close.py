@@ -1,6 +1,5 @@
 """The monthly close: all five stages, from raw workbooks and ledgers to the exported margin report."""
 
-import posixpath
 from collections.abc import Callable
 from functools import partial
 
@@ -16,18 +15,21 @@ from marginloom.plans.sheets import PRODUCTION_SHEETS, WORKBOOK_PATTERN
 from marginloom.session import run_side_by_side
 from marginloom.sources.folders import fingerprint
 from marginloom.sources.tables import read_table, table_path
-from marginloom.workspace import new_folder
 
 Stage = Callable[[JobOutput], DataFrame]
 
 
-def run_or_reuse(stage: Stage, output: JobOutput) -> DataFrame:
+def run_or_reuse(close: JobOutput, name: str, inputs: str, stage: Stage) -> DataFrame:
     """A stage's stored result if it finished over the same inputs; otherwise run it from the start."""
-    if output.is_current():
-        log.info("%s is reused from %s", output.job, output.folder)
-        return output.spark.read.parquet(output.path(RESULT))
-    with output:
-        return stage(output)
+    output = JobOutput(close.spark, name, close.path(name), inputs)
+    if output.resume():
+        log.info("%s is reused from %s", name, output.folder)
+        result = close.spark.read.parquet(output.path(RESULT))
+    else:
+        with output:
+            result = stage(output)
+    close.counts[name] = output.counts[RESULT]
+    return result
 
 
 def full_close_job(
@@ -39,15 +41,12 @@ def full_close_job(
     reuses the stages that finished and whose input files are unchanged. Workbooks come from ``folder`` if it is
     given, else from the archive in ``data_dir``.
     """
-    output_dir = output_dir or new_folder(spark, "full_close_job")
+    close = JobOutput(spark, "full_close_job", output_dir)
     table = partial(read_table, spark, data_dir)
 
-    def run(name: str, inputs: str, stage: Stage) -> DataFrame:
-        return run_or_reuse(stage, JobOutput(spark, name, posixpath.join(output_dir, name), inputs))
-
     def prepare(name: str, location: str, stage: Stage) -> tuple[str, DataFrame]:
         inputs = fingerprint(spark, location)
-        return inputs, run(name, inputs, stage)
+        return inputs, run_or_reuse(close, name, inputs, stage)
 
     def from_table(name: str, source: str, stage: Callable[[DataFrame, JobOutput], DataFrame]) -> tuple[str, DataFrame]:
         return prepare(name, table_path(data_dir, source), lambda output: stage(table(source), output))
@@ -59,23 +58,23 @@ def full_close_job(
             decoded = stages.decode_production_workbooks(table("workbook_files"), output)
         return stages.run_production_stage(decoded.files, decoded.cells, output)
 
-    prepared = run_side_by_side(
-        spark,
-        partial(from_table, "purchases", "purchase_ledger", stages.run_purchases_stage),
-        partial(from_table, "supplier_spend", "supplier_ledger", stages.run_supplier_stage),
-        partial(prepare, "production", folder or table_path(data_dir, "workbook_files"), consolidate),
-        partial(from_table, "articles", "article_sheet", stages.run_article_stage),
-    )
-    fingerprints, (_, spend, production, master) = zip(*prepared)
-
-    integrate = partial(
-        run_integration_stage,
-        conform_consolidated(production),
-        spend,
-        master,
-        table("control_totals"),
-        row_key=["file_path", "row_no"],
-        labour_order=F.col("file_path"),
-    )
-    all_inputs = " ".join([*fingerprints, fingerprint(spark, table_path(data_dir, "control_totals"))])
-    return run("integration", all_inputs, integrate)
+    with close:
+        prepared = run_side_by_side(
+            spark,
+            partial(from_table, "purchases", "purchase_ledger", stages.run_purchases_stage),
+            partial(from_table, "supplier_spend", "supplier_ledger", stages.run_supplier_stage),
+            partial(prepare, "production", folder or table_path(data_dir, "workbook_files"), consolidate),
+            partial(from_table, "articles", "article_sheet", stages.run_article_stage),
+        )
+        fingerprints, (_, spend, production, master) = zip(*prepared)
+        integrate = partial(
+            run_integration_stage,
+            conform_consolidated(production),
+            spend,
+            master,
+            table("control_totals"),
+            row_key=["file_path", "row_no"],
+            labour_order=F.col("file_path"),
+        )
+        all_inputs = " ".join([*fingerprints, fingerprint(spark, table_path(data_dir, "control_totals"))])
+        return run_or_reuse(close, "integration", all_inputs, integrate)

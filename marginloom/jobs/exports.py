@@ -27,7 +27,7 @@ def write_regional_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     columns = ["row_id", *handoff.PRODUCTION_HEADERS]
     with JobOutput(spark, "write_regional_csv", output_dir) as output:
         rows = read_table(spark, data_dir, "production_rows").select(*columns)
-        output.export(use_all_cores(rows), write_semicolon_csv)
+        output.export(use_all_cores(rows, splits_per_core=0.5), write_semicolon_csv)
     written = read_csv_records(spark, output.path(EXPORT), "*.csv", dict(zip(columns, columns)), REGIONAL_SEPARATOR)
     return written.select(*columns).withColumns({name: F.col(name).cast("long") for name in ("row_id", "customer_id")})
 

@@ -9,6 +9,7 @@
 import logging
 import posixpath
 from collections.abc import Callable
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginloom.operators.frames import local_frame
+from marginloom.session import run_side_by_side
 from marginloom.sources.filesystem import is_folder, read_json, write_json
 from marginloom.sources.tables import store_table
 from marginloom.workspace import new_folder
@@ -26,6 +28,8 @@ RESULT = "result"
 EXPORT = "export"
 SUMMARY = "summary.json"
 
+CsvWriter = Callable[[DataFrame, str], None]
+
 
 class JobOutput:
     """Writes a job's tables and counts their rows on the way. Use it as a context manager around the job.
@@ -54,10 +58,13 @@ class JobOutput:
         """A location inside the job's folder."""
         return posixpath.join(self.folder, *parts)
 
-    def is_current(self) -> bool:
-        """Whether an earlier run over the same inputs finished here."""
+    def resume(self) -> bool:
+        """Take over the counts of an earlier run that finished here over the same inputs, if there is one."""
         summary = read_json(self.spark, self.path(SUMMARY)) or {}
-        return summary.get("state") == "finished" and summary.get("inputs") == self.inputs
+        is_current = summary.get("state") == "finished" and summary.get("inputs") == self.inputs
+        if is_current:
+            self.counts = summary["counts"]
+        return is_current
 
     def store(self, name: str, frame: DataFrame, partition_by: str | None = None, **tallies: Column) -> DataFrame:
         """Store a Parquet table and return the stored rows. ``tallies`` are more aggregates for the summary."""
@@ -77,12 +84,23 @@ class JobOutput:
         self.store(f"quarantine/{name}", rejected)
         self.warn_if_any(f"quarantine/{name}", f"rejected, see {self.path('quarantine', name)}")
 
-    def export(self, frame: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+    def export(self, frame: DataFrame, write: CsvWriter) -> None:
         """Write the CSV export with one of the writers in ``sources.delimited``."""
         observation = Observation()
         write(self._counted(frame, observation, EXPORT, {}), self.path(EXPORT))
         self.counts.update(observation.get)
 
+    def publish(self, rows: DataFrame, write: CsvWriter, **rejected: DataFrame) -> DataFrame:
+        """Store and export a stage's result while its rejects are quarantined, and return the stored rows."""
+
+        def store_and_export() -> DataFrame:
+            stored = self.store(RESULT, rows)
+            self.export(stored, write)
+            return stored
+
+        quarantines = (partial(self.quarantine, name, frame) for name, frame in rejected.items())
+        return run_side_by_side(self.spark, store_and_export, *quarantines)[0]
+
     def warn_if_any(self, count: str, meaning: str) -> None:
         """Log a warning if the named count is not zero."""
         if self.counts[count]:

@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.jobs.ingest import load_cells, restore_workbooks, store_cells
-from marginloom.jobs.output import RESULT, JobOutput
+from marginloom.functions.dates import period_label
+from marginloom.jobs.ingest import (
+    ingest_purchase_workbooks,
+    ingest_supplier_workbooks,
+    load_cells,
+    restore_workbooks,
+    store_cells,
+)
+from marginloom.jobs.output import JobOutput
 from marginloom.plans import articles, purchases, sheets, supplier
 from marginloom.sources.delimited import write_csv, write_dashboard_csv, write_semicolon_csv
 from marginloom.sources.folders import matching_files
@@ -13,26 +20,24 @@ from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks
 
 def run_purchases_stage(ledger: DataFrame, output: JobOutput) -> DataFrame:
     """Store and export the distinct purchase invoices; quarantine those with an unreadable date."""
-    invoices = output.store(RESULT, purchases.distinct_purchases(ledger))
-    output.quarantine("invoices", purchases.misdated_invoices(ledger))
-    output.export(invoices, write_dashboard_csv)
-    return invoices
+    invoices = purchases.distinct_purchases(ledger)
+    return output.publish(invoices, write_dashboard_csv, invoices=purchases.misdated_invoices(ledger))
 
 
 def run_supplier_stage(ledger: DataFrame, output: JobOutput) -> DataFrame:
     """Store and export the monthly spend; quarantine the lines without a readable date."""
-    months = output.store(RESULT, supplier.spend_by_month(supplier.classify_lines(ledger)))
-    output.quarantine("lines", supplier.undated_lines(ledger))
-    output.export(months.orderBy("period"), write_semicolon_csv)
-    return months
+    months = supplier.spend_by_month(supplier.classify_lines(ledger))
+    return output.publish(months, _write_spend_handoff, lines=supplier.undated_lines(ledger))
+
+
+def _write_spend_handoff(months: DataFrame, folder: str) -> None:
+    """Months go out as labels, so that the files have the layout in which the integration reads spend."""
+    write_semicolon_csv(months.withColumn("period", period_label("period")).sortWithinPartitions("period"), folder)
 
 
 def run_article_stage(sheet: DataFrame, output: JobOutput) -> DataFrame:
     """Store and export the article master; quarantine the entries without a code."""
-    master = output.store(RESULT, articles.build_master(sheet))
-    output.quarantine("entries", articles.codeless_entries(sheet))
-    output.export(master, write_csv)
-    return master
+    return output.publish(articles.build_master(sheet), write_csv, entries=articles.codeless_entries(sheet))
 
 
 def check_workbooks(files: DataFrame, cells: DataFrame, output: JobOutput) -> DataFrame:
@@ -43,10 +48,13 @@ def check_workbooks(files: DataFrame, cells: DataFrame, output: JobOutput) -> Da
 
 
 def run_production_stage(files: DataFrame, cells: DataFrame, output: JobOutput) -> DataFrame:
-    """Store and export the article rows of all good workbooks. A bad workbook is skipped whole."""
-    rows = output.store(RESULT, sheets.consolidate(cells, check_workbooks(files, cells, output)))
-    output.export(rows, write_semicolon_csv)
-    return rows
+    """Store and export the article rows of all good workbooks. A bad workbook is skipped whole and quarantined.
+
+    The table ``workbooks`` logs every workbook with its status.
+    """
+    inspected = output.store("workbooks", sheets.inspect_workbooks(files, cells))
+    rows = sheets.consolidate(cells, inspected)
+    return output.publish(rows, write_semicolon_csv, workbooks=sheets.bad_workbooks(inspected))
 
 
 def decode_production_workbooks(files: DataFrame, output: JobOutput) -> DecodedWorkbooks:
@@ -67,6 +75,22 @@ def monthly_supplier_spend(spark: SparkSession, data_dir: str, output_dir: str |
         return run_supplier_stage(read_table(spark, data_dir, "supplier_ledger"), output)
 
 
+def purchases_from_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Purchases stage straight from the monthly workbooks, for vouchers that never reached the ledger table."""
+    with JobOutput(spark, "purchases_from_workbooks", output_dir) as output:
+        return run_purchases_stage(ingest_purchase_workbooks(spark, data_dir, output.path("ingest"), folder), output)
+
+
+def supplier_spend_from_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Supplier stage straight from the monthly workbooks, for vouchers that never reached the ledger table."""
+    with JobOutput(spark, "supplier_spend_from_workbooks", output_dir) as output:
+        return run_supplier_stage(ingest_supplier_workbooks(spark, data_dir, output.path("ingest"), folder), output)
+
+
 def article_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Article stage: one row per article with its customer, piece area and line speed."""
     with JobOutput(spark, "article_master", output_dir) as output:

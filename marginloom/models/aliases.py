@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from marginloom.functions.keys import customer_name_key
 from marginloom.operators.components import connected_components
 from marginloom.operators.skew import salted_join
+from marginloom.plans.margins import load_customer_months, sum_margins
+from marginloom.reports.customers import customer_years, rank_customers
 from marginloom.sources.tables import read_table
 from marginloom.workspace import materialize
 
@@ -30,6 +32,18 @@ def group_aliases(rows: DataFrame) -> DataFrame:
     return salted_join(members, groups, ["component"], ["customer_id"]).drop("component")
 
 
+def rank_alias_groups(years: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rank customer-years after adding up each group's ``accounts`` under its lowest id."""
+    keys = ["year", F.col("group_id").alias("customer_id")]
+    return rank_customers(sum_margins(years.join(groups, "customer_id"), keys, F.count("*").alias("accounts")))
+
+
 def customer_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer code with the group of codes that it shares names with."""
     return group_aliases(read_table(spark, data_dir, "production_rows"))
+
+
+def merged_customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly ranking by margin per square metre, with renamed and re-coded accounts counted as one customer."""
+    years = customer_years(load_customer_months(spark, data_dir))
+    return rank_alias_groups(years, customer_alias_groups(spark, data_dir))

@@ -1,10 +1,19 @@
-"""Splitting amounts in whole cents by the largest remainder method."""
+"""Splitting amounts in whole cents by the largest remainder method.
 
-from pyspark.sql import DataFrame
+Finding the largest remainders needs no full sort. A histogram of them shows the band in which the spare cents run
+out, and only the rows in that band are shuffled and ordered.
+"""
+
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginloom.functions.numbers import ROUNDED_TOTAL
+from marginloom.functions.numbers import ROUNDED_TOTAL, ratio
 from marginloom.operators.ordering import number_rows, sort_into_ranges
+from marginloom.workspace import materialize
+
+REMAINDER_BANDS = 256
 
 
 def apportion_cents(rows: DataFrame, pools: DataFrame, weight: str, unique_by: str, name: str) -> DataFrame:
@@ -26,18 +35,34 @@ def apportion_cents(rows: DataFrame, pools: DataFrame, weight: str, unique_by: s
             F.when(F.col("pool") < 0, -1).otherwise(1).alias("_sign"),
         )
     )
-    shares = weighted.join(F.broadcast(periods), "period").select(
-        *rows.columns,
-        "_sign",
-        F.col("_cents").cast("long"),
-        F.expr("(_cents * _units) div _all_units").alias("_whole"),
-        F.expr("(_cents * _units) % _all_units").alias("_remainder"),
+    exact_share = F.col("_cents") * F.col("_units")
+    shares = materialize(
+        weighted.join(F.broadcast(periods), "period")
+        .withColumn("_whole", F.call_function("div", exact_share, F.col("_all_units")))
+        .withColumn("_remainder", exact_share - F.col("_whole") * F.col("_all_units"))
+        .withColumn("_band", F.floor(ratio(F.col("_remainder"), F.col("_all_units")) * REMAINDER_BANDS).cast("int"))
+        .select(*rows.columns, "_sign", F.col("_cents").cast("long"), "_whole", "_remainder", "_band")
+    )
+    banded = shares.join(F.broadcast(materialize(_where_spare_cents_end(shares))), "period")
+    contested = sort_into_ranges(
+        banded.where(F.col("_band") == F.col("_last_band")), ["period", F.desc("_remainder"), unique_by]
     )
-    ranged = sort_into_ranges(shares, ["period", F.desc("_remainder"), unique_by])
-    spare = ranged.groupBy("period").agg((F.max("_cents") - F.sum("_whole")).alias("_spare"))
-    cents = F.col("_sign") * (F.col("_whole") + (F.col("_place") <= F.col("_spare")).cast("int"))
+
+    def settle(part: DataFrame, gets_spare_cent: Column) -> DataFrame:
+        cents = F.col("_sign") * (F.col("_whole") + gets_spare_cent.cast("int"))
+        return part.select(*rows.columns, (cents * F.lit(Decimal("0.01"))).cast(ROUNDED_TOTAL).alias(name))
+
+    clear = settle(banded.where(F.col("_band") != F.col("_last_band")), F.col("_band") > F.col("_last_band"))
+    return clear.unionByName(settle(number_rows(contested, "_place", ["period"]), F.col("_place") <= F.col("_left")))
+
+
+def _where_spare_cents_end(shares: DataFrame) -> DataFrame:
+    """Per period, the ``_last_band`` of remainders that spare cents reach, and how many are ``_left`` for it."""
+    bands = shares.groupBy("period", "_cents", "_band").agg(F.count("*").alias("rows"), F.sum("_whole").alias("dealt"))
+    period = Window.partitionBy("period")
+    rows_above = F.sum("rows").over(period.orderBy(F.desc("_band"))) - F.col("rows")
     return (
-        number_rows(ranged, "_place", ["period"])
-        .join(F.broadcast(spare), "period")
-        .select(*rows.columns, (cents.cast("decimal(19,0)") * F.expr("0.01")).cast(ROUNDED_TOTAL).alias(name))
+        bands.withColumn("_left", F.col("_cents") - F.sum("dealt").over(period) - rows_above)
+        .where(F.col("_left").between(0, F.col("rows") - 1))
+        .select("period", F.col("_band").alias("_last_band"), "_left")
     )

@@ -43,10 +43,10 @@ def keep_parsed(frame: DataFrame, name: str) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(name))).where(F.col(name).isNotNull())
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores, ahead of heavy per-row work.
+def use_all_cores(frame: DataFrame, splits_per_core: float = 2) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cores busy, ahead of heavy per-row work.
 
-    Large inputs already have enough splits and are not shuffled.
+    Large inputs have enough splits and are not shuffled. The default allows for splits that hold no row group.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() < splits_per_core * cores else frame

@@ -58,7 +58,7 @@ class HotKeys:
 
     @classmethod
     def estimate(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate key sizes with one pass over the key columns and next to no shuffle."""
+        """Estimate key sizes from a sample of the key columns, by default one row in a hundred."""
         fraction = min(1.0, _PROBES_PER_SLICE / rows_per_slice(frame.sparkSession))
         counts = frame.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         return cls.from_counts(counts, keys, F.col("count") / fraction)

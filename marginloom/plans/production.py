@@ -11,8 +11,9 @@ from marginloom.functions.dates import DEFAULT_YEAR, parse_month_label
 from marginloom.functions.keys import article_key, customer_id_from_code, is_total_code
 from marginloom.functions.numbers import total
 from marginloom.operators.frames import keep_parsed, require_columns
-from marginloom.operators.skew import salted_join
-from marginloom.sources.tables import read_table
+from marginloom.operators.skew import HotKeys
+from marginloom.sources.tables import read_table, store_table
+from marginloom.workspace import materialize, new_folder
 
 CUSTOMER_MONTH = ("period", "customer_id")
 CONFORMED_COLUMNS = ("period", "article", "description", "customer_id", "customer", "m2", "revenue", "labour")
@@ -57,8 +58,12 @@ def keep_latest_loads(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """
     load = ["source_file", "loaded_at", "is_arriving"]
     rows = stored.withColumn("is_arriving", F.lit(False)).unionByName(arriving.withColumn("is_arriving", F.lit(True)))
-    latest = rows.select(*load).distinct().groupBy("source_file").agg(F.max(F.struct(*load[1:])).alias("latest"))
-    return salted_join(rows, latest.select("source_file", "latest.*"), load, ["row_id"]).select(*arriving.columns)
+    loads = materialize(rows.groupBy(*load).count())
+    latest = loads.groupBy("source_file").agg(F.max(F.struct(*load[1:])).alias("last")).select("source_file", "last.*")
+    # Few loads are superseded. Stored, they have a known size, and Spark spares the rows a shuffle if it is small.
+    superseded = store_table(loads.select(*load).subtract(latest), new_folder(rows.sparkSession, "superseded"))
+    large_loads = HotKeys.from_counts(loads, load, F.col("count"))
+    return large_loads.join(rows, superseded, ["row_id"], "left_anti").select(*arriving.columns)
 
 
 def conform_production(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marginloom.audits.reconciliation import booked_totals
 from marginloom.functions.numbers import or_zero, ratio
 from marginloom.operators.skew import salted_join
-from marginloom.plans.allocation import AreaTotals, with_margin, with_shares
+from marginloom.plans.allocation import AreaTotals, month_totals, with_margin, with_material_pools, with_shares
 from marginloom.plans.articles import load_master
 from marginloom.plans.production import conform_production
 from marginloom.plans.supplier import load_spend
@@ -90,6 +90,23 @@ def cost_by_consumption(rows: DataFrame, spend: DataFrame, master: DataFrame, co
     return with_margin(costed).withColumn("reconciled_margin", F.col("margin") - or_zero("book_variance"))
 
 
+def implied_stock(rows: DataFrame, spend: DataFrame) -> DataFrame:
+    """Paint bought and used in each month with area, and the stock gained or lost since the first of them."""
+    bought, used = or_zero("paint_qty"), F.col("month_m2") * F.col("paint_usage")
+    months = with_standards(with_material_pools(month_totals(rows), spend).where(F.col("month_m2") > 0))
+    return months.select(
+        "period",
+        bought.alias("bought_qty"),
+        used.alias("used_qty"),
+        F.sum(bought - used).over(Window.orderBy("period")).alias("stock_change_qty"),
+    )
+
+
+def paint_stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far paint purchases have run ahead of or behind use, which shows when monthly margins mislead."""
+    return implied_stock(conform_production(spark, data_dir), load_spend(spark, data_dir))
+
+
 def consumption_based_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin per article row at the cost of the materials used, reconciled with the booked variable cost."""
     return cost_by_consumption(

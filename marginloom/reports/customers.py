@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginloom.functions.dates import month_index
 from marginloom.functions.numbers import ratio, total
 from marginloom.operators.ordering import number_rows, rank_rows, sort_into_ranges
-from marginloom.plans.allocation import with_margin_per_m2
+from marginloom.plans.allocation import COSTS, with_margin_per_m2
 from marginloom.plans.margins import customer_month_margins, if_margin_known, load_customer_months, sum_margins
 from marginloom.plans.production import area_by_customer_month, conform_production, reported_rows
 from marginloom.plans.supplier import load_spend
@@ -180,6 +180,12 @@ def customer_monthly_trend(spark: SparkSession, data_dir: str, customers: Collec
     return monthly_trend(load_customer_months(spark, data_dir), customers)
 
 
+def customer_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The way from revenue to margin, cost by cost, for each customer-month that has a margin."""
+    known = load_customer_months(spark, data_dir).where(F.col("margin").isNotNull())
+    return known.select("customer_id", "period", "m2", "revenue", *COSTS, "margin", "margin_per_m2")
+
+
 def trailing_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's margin per square metre over the last twelve calendar months."""
     return trailing_sums(load_customer_months(spark, data_dir))

@@ -4,11 +4,12 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
-from typing import IO
 from xml.etree import ElementTree
 
 SheetCells = Iterator[tuple[int, int, str]]
 
+_PARSE_AT_ONCE_BYTES = 2**20
+
 
 def read_sheets(content: bytes) -> Iterator[tuple[str, SheetCells]]:
     """Each sheet's name and a lazy iterator over its ``(row, column, text)`` cells, in tab order."""
@@ -18,7 +19,7 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, SheetCells]]:
     strings_part = _part_of_type(parts, "sharedStrings", "xl/sharedStrings.xml")
     strings = []
     if strings_part in package.namelist():
-        strings = [_text(item, namespace) for item, namespace in _elements(package.open(strings_part), "si")]
+        strings = [_text(item, namespace) for item, namespace in _elements(package, strings_part, "si")]
     for sheet in ElementTree.fromstring(package.read(workbook_part)).find("{*}sheets"):
         link = next(value for attribute, value in sheet.items() if attribute.endswith("}id"))
         yield sheet.attrib["name"], _cells(package, parts[link][1], strings)
@@ -40,12 +41,16 @@ def _part_of_type(parts: dict[str, tuple[str, str]], wanted: str, usual_path: st
     return next((path for kind, path in parts.values() if kind.endswith(f"/{wanted}")), usual_path)
 
 
-def _elements(stream: IO[bytes], name: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """Stream the elements of one name with their namespace, freeing each after use."""
-    suffix = "}" + name
-    for _, element in ElementTree.iterparse(stream):
-        if element.tag.endswith(suffix) or element.tag == name:
-            yield element, element.tag[: -len(name)]
+def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
+    """A part's elements of one name, with their namespace. A large part is streamed and freed as it goes."""
+    if package.getinfo(part).file_size <= _PARSE_AT_ONCE_BYTES:
+        root = ElementTree.fromstring(package.read(part))
+        elements = root.iter(root.tag[: root.tag.find("}") + 1] + name)
+    else:
+        elements = (element for _, element in ElementTree.iterparse(package.open(part)))
+    for element in elements:
+        if element.tag.rpartition("}")[2] == name:
+            yield element, element.tag.removesuffix(name)
             element.clear()
 
 
@@ -64,7 +69,7 @@ def _column_number(address: str) -> int:
 
 def _cells(package: zipfile.ZipFile, part: str, strings: list[str]) -> SheetCells:
     row_no = -1
-    for row, namespace in _elements(package.open(part), "row"):
+    for row, namespace in _elements(package, part, "row"):
         row_no = int(row.get("r", row_no + 2)) - 1
         col_no = -1
         for cell in row.findall(f"{namespace}c"):

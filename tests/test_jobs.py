@@ -18,7 +18,9 @@ from marginloom.jobs.close import full_close_job
 from marginloom.jobs.exports import sort_report, union_production_sources
 from marginloom.jobs.integration import profitability_job
 from marginloom.operators.frames import MissingColumnsError
+from marginloom.plans import handoff
 from marginloom.plans.allocation import REPORT_COLUMNS
+from marginloom.plans.ledger_sheets import SUPPLIER_HEADERS, SUPPLIER_SHEET
 from marginloom.sources.tables import SCHEMAS
 from tests.comparing import assert_matches_definition, assert_rows, connect, exported_records, stored, summary
 from tests.spreadsheets import AREA_HEADER, cells_by_pattern, production_sheets, workbook
@@ -99,11 +101,26 @@ def test_the_purchases_stage_exports_quarantines_and_replaces(spark, inputs, tmp
     assert summary(tmp_path)["counts"] == {"result": 1, "quarantine/invoices": 1, "export": 1}
 
 
-def test_the_supplier_stage_exports_decimal_commas(spark, inputs, tmp_path):
+def test_the_supplier_stage_exports_what_the_integration_reads(spark, inputs, tmp_path):
     stages.monthly_supplier_spend(spark, inputs, str(tmp_path))
     (month,) = exported_records(tmp_path, ";")
-    assert list(month.values()) == ["2026-01-01", "0,00", "80,00", "0,00", "0,00", "0,00"]
+    assert list(month.values()) == ["2026-01", "0,00", "80,00", "0,00", "0,00", "0,00"]
     assert stored(tmp_path / "quarantine/lines", "doc_no") == [("FC-3",)]
+    folder = write_folder(tmp_path / "handoff", {"spend.csv": next(tmp_path.glob("export/*.csv")).read_bytes()})
+    assert_rows(handoff.sum_desk_spend(handoff.read_spend_records(spark, folder)), [(JANUARY, 80, 0)])
+
+
+def test_the_ledger_stages_run_straight_from_workbooks(spark, tmp_path):
+    invoice = ["FC-1", 46023, -5, "(1) A", "x"]
+    purchases = [["Cpte.", "Fecha", "Neto", "Contacto", "Concepto"], invoice, invoice, ["PA-1", 46023, 5]]
+    lines = [["FC-1", 46023, "Chemisa", "2,5", 10], ["CC-1", "2026-01-09", "chemisa", -1, "-4"], ["FC-2"]]
+    files = {
+        "COMPRAS_1.xlsx": workbook({"Hoja": purchases}),
+        "PINTURA_1.xlsx": workbook({SUPPLIER_SHEET: [list(SUPPLIER_HEADERS.values()), *lines]}),
+    }
+    folder = write_folder(tmp_path, files)
+    assert_rows(stages.purchases_from_workbooks(spark, "", folder=folder), [(JANUARY, 1, "(1) A", "x", -5)])
+    assert_rows(stages.supplier_spend_from_workbooks(spark, "", folder=folder), [(JANUARY, 0, 0, 1.5, 6, 0)])
 
 
 def test_the_article_stage_keeps_leading_zeros(spark, inputs, tmp_path):
@@ -199,7 +216,7 @@ def test_a_stopped_close_resumes_and_a_changed_input_is_redone(spark, inputs, tm
     output = tmp_path / "close"
 
     def result_files():
-        return {stage.name: sorted(stage.glob("result/*.parquet")) for stage in output.iterdir()}
+        return {stage.name: sorted(stage.glob("result/*.parquet")) for stage in output.iterdir() if stage.is_dir()}
 
     def run():
         before = result_files()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginloom.models import categories
-from marginloom.models.aliases import customer_alias_groups, group_aliases
+from marginloom.models.aliases import customer_alias_groups, group_aliases, merged_customer_ranking
 from marginloom.models.churn import score_churn
 from marginloom.models.forecast import forecast_latest_months
 from marginloom.models.prices import article_price_fit, customer_price_trend, unit_price_outliers
@@ -20,7 +20,7 @@ from marginloom.models.spiral import customer_drop_spiral, run_spiral
 from marginloom.plans.production import area_by_customer_month, conform_production
 from marginloom.workspace import materialize
 from tests.comparing import assert_rows, defined_rows
-from tests.tables import frame, read_rows
+from tests.tables import frame, read_rows, write_tables
 from tests.test_operators import trim_by_hand
 
 AREAS = "period date, customer_id long, m2 decimal(38,4)"
@@ -59,6 +59,18 @@ def test_aliases_follow_chains_but_not_empty_names_or_lost_accents(spark, as_if_
     assert_rows(grouped, [(n, 0, 30) for n in range(30)] + [(n, n, 1) for n in range(50, 56)])
 
 
+def test_a_recoded_customer_is_ranked_once(spark, tmp_path):
+    accounts = [(1, "Alfa SA", 10, 100), (7, "ALFA S.A.", 30, 900), (2, "Beta", 10, 280)]
+    month = {"month_label": "ene-25", "labour": 0}
+    data_dir = write_tables(
+        tmp_path,
+        production_rows=[month | dict(zip(("customer_id", "customer", "m2", "revenue"), row)) for row in accounts],
+        supplier_ledger=[{"doc_no": "FC-1", "doc_date": "2025-01-01", "amount": "50"}],
+    )
+    expected = [(2025, 2, 1, 10, 280.0, 270.0, 27.0, 1), (2025, 1, 2, 40, 1000.0, 960.0, 24.0, 2)]
+    assert_rows(merged_customer_ranking(spark, data_dir), expected)
+
+
 def spiral_by_hand(customers):
     results = []
     for year in {customer[0] for customer in customers}:

@@ -48,14 +48,14 @@ def test_the_sample_folder_equals_an_independent_reading(spark, sample_data, tmp
 def test_a_fault_in_any_sheet_withholds_the_whole_file(spark):
     good_row = "<row><c><v>1</v></c></row>"
     files = {
-        "long": package({"a": good_row * (CELLS_PER_BATCH + 5), "b": good_row}),
+        "long": package({"a": good_row * (3 * CELLS_PER_BATCH + 5), "b": good_row}),
         "broken xml": package({"a": good_row, "b": "<row>"}),
         "lost string": package({"a": good_row + '<row><c t="s"><v>3</v></c></row>'}),
         "truncated": package({"a": good_row})[:-30],
         "empty": b"",
     }
     decoded = DecodedWorkbooks(decode_workbooks(frame(spark, "workbook_files", archived(files)), ["a"]))
-    assert_rows(decoded.cells.groupBy("file_path").count(), [("long", CELLS_PER_BATCH + 5)])
+    assert_rows(decoded.cells.groupBy("file_path").count(), [("long", 3 * CELLS_PER_BATCH + 5)])
     assert {row.file_path for row in decoded.failures.collect()} == set(files) - {"long"}
 
 
