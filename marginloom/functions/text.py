@@ -39,8 +39,8 @@ def is_blank(text: Column) -> Column:
 
 
 def first_match(text: Column, pattern: str) -> Column:
-    """The first group of the pattern's first match, or null without a match."""
-    return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
+    """The first group of the pattern's first match; null if there is no match or the group is empty."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def starts_with_any(text: Column, prefixes: Sequence[str]) -> Column:
@@ -70,10 +70,6 @@ def name_matches(path: Column, pattern: str) -> Column:
 
 
 def classify_by_keywords(text: Column, rules: Mapping[str, Sequence[str]], default: str) -> Column:
-    """The first label, in the order of ``rules``, with a keyword that the text contains in any case."""
-    upper = F.upper(text)
-    matches = (
-        F.when(any_of(upper.contains(keyword.upper()) for keyword in keywords), label)
-        for label, keywords in rules.items()
-    )
+    """The first label, in the order of ``rules``, with a keyword that the text contains. Case matters."""
+    matches = (F.when(any_of(map(text.contains, keywords)), label) for label, keywords in rules.items())
     return F.coalesce(*matches, F.lit(default))

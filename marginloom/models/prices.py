@@ -9,6 +9,7 @@ from marginloom.operators.ridge import fit_ridge
 from marginloom.operators.trimming import trim_outliers
 from marginloom.plans.production import CUSTOMER_MONTH, conform_production, reported_rows
 from marginloom.plans.supplier import classify_supplier_lines, priced_lines
+from marginloom.workspace import materialize
 
 MIN_PRICED_MONTHS = 6
 RIDGE_PENALTY = 0.1
@@ -47,7 +48,7 @@ def fit_article_prices(rows: DataFrame, penalty: float = RIDGE_PENALTY) -> DataF
     What is left is regressed on the articles' shares of the area. The penalty pulls rare articles towards 1.
     """
     priced = rows.where(F.col("article").isNotNull() & (F.col("m2") > 0) & (F.col("revenue") > 0))
-    prices = monthly_prices(priced)
+    prices = materialize(monthly_prices(priced))
     market = prices.groupBy("period").agg(F.avg("price").alias("market_price"))
     relative, customer = F.col("price") / F.col("market_price"), Window.partitionBy("customer_id")
     group, observation = F.col("customer_id").alias("group"), month_index("period").alias("observation")

@@ -6,6 +6,9 @@ the features, so a large group's features are dealt over many tasks and only the
 
 import sys
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The sorted observations that a part of AA' covers, and that part.
 Gram = tuple[np.ndarray, np.ndarray]
 
+_GROUPS_PER_BATCH = 500
+
 
 def fit_ridge(entries: DataFrame, targets: DataFrame, penalty: float) -> DataFrame:
     """Per group, the x that minimizes ``|y - Ax|^2 + penalty |x|^2``.
@@ -37,19 +42,17 @@ def fit_ridge(entries: DataFrame, targets: DataFrame, penalty: float) -> DataFra
     large_groups = HotKeys.estimate(features, ["group"])
     partial_grams = (
         large_groups.deal(features, ["feature"])
-        .drop("feature")
-        .groupBy("group", SLICE)
-        .applyInArrow(_partial_gram, "group long, observations array<int>, gram array<double>")
+        .repartition("group", SLICE)
+        .select("group", "entries")
+        .sortWithinPartitions("group")
+        .mapInArrow(_partial_grams, "group long, observations array<int>, gram array<double>")
     )
     sorted_targets = F.sort_array(F.collect_list(F.struct("observation", "y", "scale"))).alias("targets")
-
-    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _dual_weights(key[0], batches, penalty)
-
     weights = (
-        partial_grams.join(targets.groupBy("group").agg(sorted_targets), "group")
-        .groupBy("group")
-        .applyInArrow(solve, "group long, observations array<int>, weights array<double>")
+        partial_grams.repartition("group")
+        .join(targets.groupBy("group").agg(sorted_targets).hint("merge"), "group")
+        .sortWithinPartitions("group")
+        .mapInArrow(partial(_dual_weights, penalty), "group long, observations array<int>, weights array<double>")
         .select("group", F.map_from_arrays("observations", "weights").alias("weights"))
     )
     coefficient = F.aggregate(
@@ -60,12 +63,15 @@ def fit_ridge(entries: DataFrame, targets: DataFrame, penalty: float) -> DataFra
     )
 
 
-def _batch_gram(batch: pa.RecordBatch) -> Gram:
-    entries = batch["entries"].flatten()
-    observations, rows = np.unique(entries.field("observation").to_numpy(), return_inverse=True)
-    design = np.zeros((len(observations), batch.num_rows))
-    design[rows, batch["entries"].value_parent_indices().to_numpy()] = entries.field("value").to_numpy()
-    return observations, design @ design.T
+def _lists(column: pa.ListArray, field: str | None = None) -> list[np.ndarray]:
+    """Each row's list, or one field of its structs, as a view on the batch."""
+    values = column.flatten().field(field) if field else column.flatten()
+    return np.split(values.to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
+
+
+def _as_batches(rows: Iterator[tuple], *names: str) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(rows, _GROUPS_PER_BATCH)):
+        yield pa.record_batch(dict(zip(names, map(list, zip(*chunk)))))
 
 
 def _add_grams(parts: Iterable[Gram]) -> Gram:
@@ -81,22 +87,39 @@ def _add_grams(parts: Iterable[Gram]) -> Gram:
     return observations, gram
 
 
-def _partial_gram(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    observations, gram = _add_grams(map(_batch_gram, batches))
-    yield pa.record_batch({"group": [key[0]], "observations": [observations], "gram": [gram.ravel()]})
-
-
-def _dual_weights(group: pa.Scalar, batches: Iterator[pa.RecordBatch], penalty: float) -> pa.RecordBatch:
-    """The weight of each observation: a feature's coefficient is the weighted sum of its unscaled values."""
-    so_far: list[Gram] = []
-    for batch in batches:
-        parts = [
-            (covered.values.to_numpy(), matrix.values.to_numpy().reshape(len(covered), -1))
-            for covered, matrix in zip(batch["observations"], batch["gram"])
-        ]
-        so_far, targets = [_add_grams(so_far + parts)], batch["targets"][0].values
-    observations, gram = so_far[0]
-    places = np.searchsorted(targets.field("observation").to_numpy(), observations)
-    y, scale = (targets.field(name).to_numpy()[places] for name in ("y", "scale"))
-    dual = np.linalg.solve(gram / np.outer(scale, scale) + penalty * np.eye(len(y)), y)
-    return pa.record_batch({"group": [group], "observations": [observations], "weights": [dual / scale]})
+def _partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One part of AA' per group in a task whose features come sorted by group. One batch is held at a time."""
+
+    def pieces() -> Iterator[tuple[int, Gram]]:
+        for batch in batches:
+            entries, features = batch["entries"].flatten(), batch["entries"].value_parent_indices().to_numpy()
+            groups, starts = np.unique(batch["group"].to_numpy()[features], return_index=True)
+            columns = (features, entries.field("observation").to_numpy(), entries.field("value").to_numpy())
+            for group, feature, observation, value in zip(groups, *(np.split(c, starts[1:]) for c in columns)):
+                observations, rows = np.unique(observation, return_inverse=True)
+                design = np.zeros((len(observations), feature[-1] - feature[0] + 1))
+                design[rows, feature - feature[0]] = value
+                yield group, (observations, design @ design.T)
+
+    sums = ((group, *_add_grams(part for _, part in parts)) for group, parts in groupby(pieces(), itemgetter(0)))
+    flat = ((group, observations, gram.ravel()) for group, observations, gram in sums)
+    return _as_batches(flat, "group", "observations", "gram")
+
+
+def _dual_weights(penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The weight of each group's observations: a feature's coefficient is the weighted sum of its unscaled values."""
+
+    def parts() -> Iterator[tuple]:
+        for batch in batches:
+            targets = zip(*(_lists(batch["targets"], field) for field in ("observation", "y", "scale")))
+            yield from zip(batch["group"].to_numpy(), _lists(batch["observations"]), _lists(batch["gram"]), targets)
+
+    def solve(group: int, own: list[tuple]) -> tuple[int, np.ndarray, np.ndarray]:
+        observations, gram = _add_grams((covered, flat.reshape(len(covered), -1)) for _, covered, flat, _ in own)
+        observed, y, scale = own[0][-1]
+        places = np.searchsorted(observed, observations)
+        y, scale = y[places], scale[places]
+        return group, observations, np.linalg.solve(gram / np.outer(scale, scale) + penalty * np.eye(len(y)), y) / scale
+
+    solved = (solve(group, list(own)) for group, own in groupby(parts(), itemgetter(0)))
+    return _as_batches(solved, "group", "observations", "weights")

@@ -9,7 +9,7 @@ from marginloom.functions.dates import parse_date, period_of
 from marginloom.functions.keys import product_key
 from marginloom.functions.numbers import or_zero, parse_decimal_comma, parse_grouped_number, round_to_cents, total
 from marginloom.functions.text import classify_by_keywords, is_blank, starts_with_any
-from marginloom.operators.frames import require_columns
+from marginloom.operators.frames import keep_parsed, require_columns
 from marginloom.sources.tables import read_table
 
 # Voucher prefixes of the supplier's invoices and credit notes.
@@ -56,20 +56,23 @@ def classify_lines(
 ) -> DataFrame:
     """Type invoice and credit lines and give each a period and a category. Credit notes stay negative.
 
-    An unreadable number counts 0. That includes ``1.234,56`` unless ``read_thousands`` is set.
+    ``keywords`` are in capitals and match descriptions in any case. An unreadable number counts 0; that includes
+    ``1.234,56`` unless ``read_thousands`` is set.
     """
 
     def number(name: str) -> Column:
         value = parse_decimal_comma(F.col(name))
         return or_zero(F.coalesce(value, parse_grouped_number(F.col(name))) if read_thousands else value).alias(name)
 
-    dated = voucher_lines(ledger).withColumn("doc_date", parse_date(F.col("doc_date")))
-    return dated.select(
+    # Each of these is used several times below; as columns of their own they are computed once per row.
+    shared = {"doc_date": parse_date(F.col("doc_date")), "in_capitals": F.upper("description")}
+    lines = voucher_lines(ledger).withColumns(shared)
+    return lines.select(
         "doc_no",
         "doc_date",
         period_of("doc_date").alias("period"),
         "description",
-        classify_by_keywords(F.col("description"), keywords, DEFAULT_CATEGORY).alias("category"),
+        classify_by_keywords(F.col("in_capitals"), keywords, DEFAULT_CATEGORY).alias("category"),
         number("quantity"),
         number("amount"),
         *(["loaded_at"] if "loaded_at" in ledger.columns else []),
@@ -83,7 +86,7 @@ def product_lines(lines: DataFrame) -> DataFrame:
 
 def priced_lines(lines: DataFrame) -> DataFrame:
     """The dated product lines from which a unit price can be taken."""
-    return product_lines(lines).where(F.col("period").isNotNull() & (F.col("quantity") > 0) & (F.col("amount") > 0))
+    return keep_parsed(product_lines(lines).where((F.col("quantity") > 0) & (F.col("amount") > 0)), "period")
 
 
 def spend_by_month(lines: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def spend_by_month(lines: DataFrame) -> DataFrame:
         round_to_cents(total(F.when(F.col("category") == category, F.col(measure)))).alias(name)
         for name, (category, measure) in SPEND_COLUMNS.items()
     )
-    return lines.where(F.col("period").isNotNull()).groupBy("period").agg(*sums)
+    return keep_parsed(lines, "period").groupBy("period").agg(*sums)
 
 
 def classify_supplier_lines(spark: SparkSession, data_dir: str) -> DataFrame:

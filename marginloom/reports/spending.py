@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions.numbers import ratio, total
+from marginloom.operators.frames import keep_parsed
 from marginloom.operators.ordering import rank_rows
 from marginloom.plans.purchases import purchase_invoices
 from marginloom.plans.supplier import (
@@ -20,7 +21,7 @@ def net_spend(lines: DataFrame) -> DataFrame:
     """Invoices, credit notes and their sum per month and category, unrounded and with signs as booked."""
     doc_no, amount = F.col("doc_no"), F.col("amount")
     return (
-        lines.where(F.col("period").isNotNull())
+        keep_parsed(lines, "period")
         .groupBy("period", "category")
         .agg(
             F.count("*").alias("line_count"),

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets adaptive execution skip the sorts of a join whose smaller side turns out to fit, partition by partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Inputs come as many small files, which the default of 4 MB would deal out only 32 to a task.
     "spark.sql.files.openCostInBytes": "128k",
     # Recording the Python call site of every column makes plans several times slower to build.

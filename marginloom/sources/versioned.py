@@ -55,7 +55,7 @@ class VersionedTable:
         version = latest["version"] + 1
         data = f"data/{version}-{uuid.uuid4().hex}"
         labelled = rows.select(*self.schema.names, self._partition_name().alias(_PARTITION))
-        labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(posixpath.join(self.folder, data))
+        labelled.write.partitionBy(_PARTITION).parquet(posixpath.join(self.folder, data))
         kept = {name: location for name, location in latest["partitions"].items() if name not in partitions}
         written = {
             name.removeprefix(f"{_PARTITION}="): f"{data}/{name}"

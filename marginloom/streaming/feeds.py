@@ -11,10 +11,11 @@ from marginloom.sources.folders import BINARY_FILE_SCHEMA, as_file_table, listin
 from marginloom.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
+MAX_TABLE_FILES_PER_BATCH = 10_000
 
 
 def table_feed(data_dir: str, name: str, output: JobOutput, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """An input table as a stream with its declared schema, delivered in about ``batches`` batches.
+    """An input table as a stream with its declared schema, in about ``batches`` batches, or more if it is large.
 
     A table that is a folder of files is followed in place, so files added later are picked up by the next run.
     A single file cannot be followed or delivered in parts; it is cut up once, in the job's folder.
@@ -27,8 +28,8 @@ def table_feed(data_dir: str, name: str, output: JobOutput, batches: int = DEFAU
             rows_per_file = math.ceil(table.count() / batches)
             table.write.option("maxRecordsPerFile", rows_per_file).parquet(location, mode="overwrite")
     files = spark.read.format("binaryFile").load(location).count()
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max(1, math.ceil(files / batches)))
-    stream = reader.parquet(location)
+    files_per_batch = min(math.ceil(files / batches), MAX_TABLE_FILES_PER_BATCH) or 1
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(location)
     require_columns(table, stream.columns, name)
     return stream
 

@@ -15,7 +15,7 @@ from marginloom.sources.tables import read_table, store_table
 from marginloom.sources.versioned import VersionedTable
 from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks
 from marginloom.streaming.feeds import folder_feed, table_feed
-from marginloom.streaming.running import appending_to, first_occurrences, run_to_end, upserting_into
+from marginloom.streaming.running import appending_to, run_to_end, thin_repeats, upserting_into
 from marginloom.workspace import materialize
 
 # A file stream never delivers zero-byte files, so each run quarantines them in a batch of their own.
@@ -39,10 +39,10 @@ def month_to_date(rows: DataFrame) -> DataFrame:
 def orphan_alerts(rows: DataFrame, master: DataFrame) -> DataFrame:
     """Each month and article, once, in which reported rows name an article that the master lacks.
 
-    Repeats go before the join, which then sees an article at most once per month.
+    Known articles are removed before the stateful step, so the state holds only the alerts.
     """
     named = reported_rows(rows).where(F.col("article").isNotNull()).select("period", "article")
-    return first_occurrences(named).join(master, "article", "left_anti").select("period", "article")
+    return thin_repeats(named).join(master, "article", "left_anti").select("period", "article").dropDuplicates()
 
 
 def stream_workbook_ingest(

@@ -24,11 +24,10 @@ STATE_SETTINGS = {
 }
 
 
-def first_occurrences(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however long after the first its repeats come.
+def thin_repeats(stream: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, without a shuffle.
 
-    Streaming de-duplication has no map-side step, so a much repeated row would flood one task. Repeats are
-    therefore thinned within each Arrow batch before the shuffle.
+    Streaming de-duplication and joins have no map-side step, so a much repeated row would flood one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +35,12 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
             distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates()
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however long after the first its repeats come."""
+    return thin_repeats(stream).dropDuplicates()
 
 
 def appending_to(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -47,11 +51,13 @@ def appending_to(stream: DataFrame, folder: str) -> DataStreamWriter:
 def upserting_into(stream: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
     """A writer that replaces the rows of a streaming aggregate that each batch changed.
 
-    The rows hold whole totals, not increments, so a batch that is written again changes nothing.
+    The table is partitioned by the first of ``keys``. The rows hold whole totals, not increments, so a batch that
+    is written again changes nothing.
     """
 
     def upsert(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
+        # Rebalancing keeps a small batch from leaving a tiny file per state partition and month.
+        changed = materialize(batch.hint("rebalance", keys[0]))
         if touched := table.partitions_of(changed):
             unchanged = table.read(touched).join(changed, list(keys), "left_anti")
             table.replace(touched, unchanged.unionByName(changed))

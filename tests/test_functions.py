@@ -46,7 +46,7 @@ def test_name_patterns_match_the_whole_base_name(check):
 
 def test_the_first_matching_keyword_rule_wins(check):
     cases = {"deflector chemisa": "chemicals", "Equipo de pintura": "equipment", "ROD  HOLDER": "paint", None: "paint"}
-    check(lambda value: text.classify_by_keywords(value, CATEGORY_KEYWORDS, "paint"), cases)
+    check(lambda value: text.classify_by_keywords(F.upper(value), CATEGORY_KEYWORDS, "paint"), cases)
 
 
 def test_numbers(check):
