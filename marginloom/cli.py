@@ -5,8 +5,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from marginloom import catalog
 from marginloom.jobs.output import RESULT, JobOutput
+from marginloom.operators.frames import MissingColumnsError
 from marginloom.session import build_session
 
 
@@ -45,7 +48,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     locations = {"output_dir": options.output, "folder": options.folder}
-    result = query(spark, options.data, **{name: value for name, value in locations.items() if name in accepted})
+    try:
+        result = query(spark, options.data, **{name: value for name, value in locations.items() if name in accepted})
+    except (AnalysisException, MissingColumnsError) as bad_input:
+        raise SystemExit(f"marginloom: {str(bad_input).splitlines()[0]}") from None
     if options.output and "output_dir" not in accepted:
         with JobOutput(spark, options.query, options.output) as output:
             result = output.store(RESULT, result)

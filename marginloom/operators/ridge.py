@@ -48,6 +48,7 @@ def fit_ridge(entries: DataFrame, targets: DataFrame, penalty: float) -> DataFra
         .mapInArrow(_partial_grams, "group long, observations array<int>, gram array<double>")
     )
     sorted_targets = F.sort_array(F.collect_list(F.struct("observation", "y", "scale"))).alias("targets")
+    # A group's parts, one per slice at most, must reach one task; an explicit repartition is never split.
     weights = (
         partial_grams.repartition("group")
         .join(targets.groupBy("group").agg(sorted_targets).hint("merge"), "group")

@@ -67,9 +67,11 @@ def upserting_into(stream: DataFrame, table: VersionedTable, keys: Sequence[str]
 
 def run_to_end(output: JobOutput, **writers: DataStreamWriter) -> None:
     """Run the named writers side by side until all input that has arrived is processed."""
+    # Every shuffle partition opens its own state store, and none is ever coalesced, so one per core is the default.
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(output.spark.sparkContext.defaultParallelism)}
     running = {}
     try:
-        with scoped_settings(output.spark, STATE_SETTINGS):
+        with scoped_settings(output.spark, settings):
             for name, writer in writers.items():
                 checkpointed = writer.option("checkpointLocation", output.path("checkpoints", name))
                 running[name] = checkpointed.trigger(availableNow=True).start()

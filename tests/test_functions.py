@@ -1,4 +1,4 @@
-"""The single-value parsers, on the awkward spellings that the exports contain."""
+"""The single-value parsers, on awkward spellings. The corrupted values are made up for the tests."""
 
 import re
 from datetime import date

@@ -274,3 +274,5 @@ def test_the_command_line_lists_and_runs_queries(spark, inputs, tmp_path, capsys
     assert stored(tmp_path / "out/result", "period", "net") == [(JANUARY, -5)]
     with pytest.raises(SystemExit):
         main(["run", "profitability", "--data", inputs, "--folder", inputs])
+    with pytest.raises(SystemExit, match="production_rows.parquet"):
+        main(["run", "profitability", "--data", inputs])
