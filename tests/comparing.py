@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -53,9 +54,10 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
-def assert_matches_definition(frame: DataFrame, connection: duckdb.DuckDBPyConnection, name: str) -> None:
-    """The frame has the columns, types and rows of the named SQL definition."""
-    expected, actual = connection.sql(sql_definition(name)).to_arrow_table(), frame.toArrow()
+def assert_matches_definition(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, name: str) -> None:
+    """The result has the columns, types and rows of the named SQL definition."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = connection.sql(sql_definition(name)).to_arrow_table()
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 

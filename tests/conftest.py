@@ -12,14 +12,23 @@ from marginloom.sources.tables import SCHEMAS
 from tests.dirty_tables import write_dirty_tables
 from tests.tables import write_tables
 
+# Settings under which a few rows take a large table's paths: salted keys, banded sheets, many ranges, shuffled joins.
+AS_IF_LARGE = {
+    ROWS_PER_SLICE_SETTING: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Test queries are too short to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Many tests run the same plans, so generated code is kept and shared between sessions.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -55,11 +64,5 @@ def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the paths of a large table: salted keys, banded sheets, many ranges, shuffled joins."""
-    settings = {
-        ROWS_PER_SLICE_SETTING: "4",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, AS_IF_LARGE):
         yield

@@ -1,29 +1,63 @@
-"""Every query against its SQL definition."""
+"""Every query against its SQL definition.
+
+On tables this small a query spends its time in planning, on one core, so the queries run side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from marginloom.catalog import queries, sql_sources
+from marginloom.session import scoped_settings
 from tests.comparing import assert_matches_definition, connect
+from tests.conftest import AS_IF_LARGE
 
 DEFINED = [name for name in queries() if name in sql_sources()]
 
 
+def run_selected(request, spark, data_dir, settings):
+    """The finished futures, by name, of the queries whose selected tests use the calling fixture."""
+
+    def run(name):
+        session = spark.newSession()
+        with scoped_settings(session, settings):
+            return queries()[name](session, data_dir).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(5) as batches, ThreadPoolExecutor(1) as streams:
+        return {name: (streams if name.startswith("stream_") else batches).submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_dirty_data(request, spark, dirty_data):
+    return run_selected(request, spark, dirty_data, AS_IF_LARGE)
+
+
+@pytest.fixture(scope="module")
+def on_small_data(request, spark, small_data):
+    return run_selected(request, spark, small_data, {})
+
+
+@pytest.fixture(scope="module")
+def on_empty_data(request, spark, empty_data):
+    return run_selected(request, spark, empty_data, {})
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_dirty_and_skewed_rows(spark, dirty_data, as_if_large, name):
-    assert_matches_definition(queries()[name](spark, dirty_data), connect(dirty_data), name)
+def test_dirty_and_skewed_rows(on_dirty_data, dirty_data, name):
+    assert_matches_definition(on_dirty_data[name].result(), connect(dirty_data), name)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_data(spark, small_data, name):
-    assert_matches_definition(queries()[name](spark, small_data), connect(small_data), name)
+def test_sample_data(on_small_data, small_data, name):
+    assert_matches_definition(on_small_data[name].result(), connect(small_data), name)
 
 
 @pytest.mark.parametrize("name", queries())
-def test_empty_tables(spark, empty_data, name):
-    result = queries()[name](spark, empty_data)
+def test_empty_tables(on_empty_data, empty_data, name):
+    result = on_empty_data[name].result()
     if name in DEFINED:
         assert_matches_definition(result, connect(empty_data), name)
-    elif name == "approx_distinct_keys":
-        assert result.collect() == [(None, None, 0, 0, 0)]
     else:
-        assert result.collect() == []
+        overall_row = [[None, None, 0, 0, 0]] if name == "approx_distinct_keys" else []
+        assert [list(row.values()) for row in result.to_pylist()] == overall_row
