@@ -7,7 +7,6 @@ from marginloom.functions.dates import period_from_file_name
 from marginloom.functions.text import is_blank, is_unnamed, normalize_header, strip
 from marginloom.operators.skew import salted_join
 from marginloom.plans import sheets
-from marginloom.sources.folders import matching_files
 from marginloom.sources.tables import read_table
 from marginloom.workspace import materialize
 
@@ -49,7 +48,7 @@ def count_layouts(cells: DataFrame, sheet: str = sheets.AREA_SHEET) -> DataFrame
 
 
 def find_unallocated_revenue(cells: DataFrame) -> DataFrame:
-    """Revenue of customers who have no article row in the same workbook, for the workbooks that give rows."""
+    """Revenue of customers who have no article row in the same workbook, for the workbooks that consolidate."""
     keys = ["file_path", "customer_code"]
     inspected = materialize(sheets.inspect_workbooks(sheets.files_of(cells), cells))
     listed = materialize(
@@ -78,5 +77,4 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unallocated_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue that never reaches the report because nothing was painted for the billed customer."""
-    cells = read_table(spark, data_dir, "sheet_cells")
-    return find_unallocated_revenue(matching_files(cells, sheets.WORKBOOK_PATTERN))
+    return find_unallocated_revenue(read_table(spark, data_dir, "sheet_cells"))

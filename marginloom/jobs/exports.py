@@ -15,7 +15,6 @@ from marginloom.plans.allocation import REPORT_COLUMNS, profitability, report_or
 from marginloom.plans.production import conform_consolidated, conform_handoff, conform_production
 from marginloom.session import run_side_by_side
 from marginloom.sources.delimited import REGIONAL_SEPARATOR, read_csv_records, write_dashboard_csv, write_semicolon_csv
-from marginloom.sources.folders import matching_files
 from marginloom.sources.tables import read_table
 from marginloom.workspace import materialize
 
@@ -49,7 +48,7 @@ def union_production_sources(spark: SparkSession, data_dir: str, output_dir: str
     output = JobOutput(spark, "union_production_sources", output_dir)
 
     def from_cells() -> DataFrame:
-        cells = matching_files(table("sheet_cells"), sheets.WORKBOOK_PATTERN)
+        cells = table("sheet_cells")
         inspected = materialize(sheets.inspect_workbooks(sheets.files_of(cells), cells))
         return conform_consolidated(sheets.consolidate(cells, inspected))
 

@@ -52,6 +52,7 @@ def merge_batch(
         return
     touched = table.partitions_of(batch)
     table.replace(touched, merge(table.read(touched), batch), label)
+    log.info("batch %s rewrote %s partitions of %s", label, len(touched), table.folder)
 
 
 def upsert_article_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -103,4 +104,5 @@ def refresh_changed_months(
         arrivals = rows.where(is_new).select("period").unionByName(lines.where(is_new).select("period"))
         if touched := table.partitions_of(dated_rows(arrivals)):
             recompute_months(table, touched, rows, lines)
+        output.counts["months_refreshed"] = len(touched)
         return table.read()

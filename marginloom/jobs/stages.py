@@ -102,8 +102,8 @@ def consolidate_production(
 ) -> DataFrame:
     """Production stage on archived cell grids: article rows with area, customer revenue and month labour."""
     with JobOutput(spark, "consolidate_production", output_dir) as output:
-        cells = matching_files(read_table(spark, data_dir, "sheet_cells"), pattern)
-        return run_production_stage(sheets.files_of(cells), cells, output)
+        cells = read_table(spark, data_dir, "sheet_cells")
+        return run_production_stage(sheets.files_of(cells, pattern), cells, output)
 
 
 def consolidate_workbook_files(

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from marginloom.functions.dates import period_from_file_name
 from marginloom.functions.keys import drop_float_suffix, numeric_article
 from marginloom.functions.numbers import TOTAL, or_zero, parse_number, total
-from marginloom.functions.text import base_name
+from marginloom.functions.text import base_name, name_matches
 from marginloom.operators import grids
+from marginloom.operators.frames import keep_parsed
 from marginloom.sources.folders import matching_files
 from marginloom.sources.tables import read_table
 
@@ -97,9 +98,14 @@ def with_labour(files: DataFrame, cells: DataFrame, columns: tuple[int, ...] = L
     return files.join(figures, "file_path", "left").withColumn("labour", or_zero("labour"))
 
 
-def files_of(cells: DataFrame) -> DataFrame:
-    """The workbooks of a cell table, as receipts without an error."""
-    return cells.select("file_path").distinct().withColumn("error", F.lit(None).cast("string"))
+def files_of(cells: DataFrame, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
+    """The workbooks of a cell table whose name matches, as receipts without an error.
+
+    Names are matched once per workbook. A plain filter would be pushed into every scan and run once per cell.
+    """
+    matching = F.when(name_matches(F.col("file_path"), pattern), F.col("file_path")).alias("file_path")
+    files = keep_parsed(cells.select("file_path").distinct().select(matching), "file_path")
+    return files.withColumn("error", F.lit(None).cast("string"))
 
 
 def inspect_workbooks(files: DataFrame, cells: DataFrame) -> DataFrame:
@@ -204,4 +210,4 @@ def revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_labour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month's labour figure in each archived workbook."""
     cells = read_table(spark, data_dir, "sheet_cells")
-    return with_labour(files_of(cells), cells).select("file_path", "label_row", "labour")
+    return with_labour(cells.select("file_path").distinct(), cells)
