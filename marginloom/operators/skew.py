@@ -11,6 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginloom.workspace import materialize
+
+BROADCAST_BYTES_SETTING = "spark.marginloom.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 16 << 20
+
 ROWS_PER_SLICE_SETTING = "spark.marginloom.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
 
@@ -68,7 +73,7 @@ class HotKeys:
         if self.slices is None:
             return frame.withColumn(SLICE, F.lit(0))
         chosen = F.pmod(F.xxhash64(*scatter_by), F.col("_slices")).cast("int")
-        return self._with_slice_count(frame).withColumn(SLICE, chosen).drop("_slices")
+        return self.with_slice_count(frame).withColumn(SLICE, chosen).drop("_slices")
 
     def join(self, facts: DataFrame, lookup: DataFrame, scatter_by: Sequence[str], how: str = "inner") -> DataFrame:
         """Join facts to a lookup with few rows per key. ``scatter_by`` must vary among the facts of one key."""
@@ -79,10 +84,13 @@ class HotKeys:
         if self.slices is None:
             return facts.join(lookup, list(self.keys), how)
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        copies = self._with_slice_count(lookup).withColumn(SLICE, every_slice).drop("_slices")
+        copies = self.with_slice_count(lookup).withColumn(SLICE, every_slice).drop("_slices")
         return self.deal(facts, scatter_by).join(copies, [*self.keys, SLICE], how).drop(SLICE)
 
-    def _with_slice_count(self, frame: DataFrame) -> DataFrame:
+    def with_slice_count(self, frame: DataFrame) -> DataFrame:
+        """Add ``_slices``, the number of slices of each row's key."""
+        if self.slices is None:
+            return frame.withColumn("_slices", F.lit(1))
         return (
             frame.withColumn("_key_hash", F.xxhash64(*self.keys))
             .join(F.broadcast(self.slices), "_key_hash", "left")
@@ -96,3 +104,15 @@ def salted_join(
 ) -> DataFrame:
     """The same rows as ``facts.join(lookup, keys, how)``, with the facts' hot keys spread over many tasks."""
     return HotKeys.estimate(facts, keys).join(facts, lookup, scatter_by, how)
+
+
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], scatter_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a lookup of unknown size: it is stored and measured, then broadcast if small and salted if not."""
+    lookup = materialize(lookup)
+    allowed = int(lookup.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= allowed:
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, scatter_by, how)

@@ -2,9 +2,11 @@
 
 import json
 import posixpath
+import re
 import uuid
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +21,15 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
+def task_filesystem(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a qualified location, for tasks, which cannot call Hadoop."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
+    store, path = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", re.sub(r"^s3[an]:", "s3:", location), re.DOTALL).groups()
+    filesystem, root = fs.FileSystem.from_uri(store + "/")
+    return filesystem, root.rstrip("/") + path
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether a folder exists at this location."""
     filesystem, path = _locate(spark, location)
@@ -47,16 +58,21 @@ def read_json(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, location: str, content: Any) -> None:
-    """Write a control file in place."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file in place."""
     filesystem, path = _locate(spark, location)
     stream = filesystem.create(path, True)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, location: str, content: Any) -> None:
+    """Write a control file in place."""
+    write_bytes(spark, location, json.dumps(content, indent=2, default=str).encode())
+
+
 def publish_json(spark: SparkSession, location: str, content: Any) -> None:
     """Make a new control file appear whole or not at all. It never replaces an existing one."""
     draft = posixpath.join(posixpath.dirname(location), f"_draft-{uuid.uuid4().hex}")

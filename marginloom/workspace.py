@@ -1,13 +1,22 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import io
 import posixpath
+import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginloom.sources.filesystem import qualified, write_bytes
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_supplied_contexts: WeakSet = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -17,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="marginloom-"))
     return configured or context.getCheckpointDir()
@@ -32,3 +41,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage with a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that they need not have it installed."""
+    if spark.sparkContext in _supplied_contexts:
+        return
+    package = Path(__file__).parent
+    if package.is_dir():
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        location = new_folder(spark, "marginloom") + ".zip"
+        write_bytes(spark, location, content.getvalue())
+        spark.sparkContext.addPyFile(qualified(spark, location))
+    _supplied_contexts.add(spark.sparkContext)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from marginloom.operators.skew import ROWS_PER_SLICE_SETTING
+from marginloom.operators.skew import BROADCAST_BYTES_SETTING, ROWS_PER_SLICE_SETTING
 from marginloom.session import build_session, scoped_settings
 from marginloom.sources.tables import SCHEMAS
 from tests.dirty_tables import write_dirty_tables
@@ -15,6 +15,7 @@ from tests.tables import write_tables
 # Settings under which a few rows take a large table's paths: salted keys, banded sheets, many ranges, shuffled joins.
 AS_IF_LARGE = {
     ROWS_PER_SLICE_SETTING: "4",
+    BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -37,19 +38,25 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def _samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
