@@ -17,11 +17,11 @@ OUTCOME_MONTHS = 6
 ACTIVE_MONTHS = 3
 HISTORY_MONTHS = 12
 
-# How many months before the scoring cut-off each training cut-off lies: one for every season of a year.
-TRAINING_LAGS = tuple(range(OUTCOME_MONTHS, OUTCOME_MONTHS + 12))
+# The number of monthly cut-offs that the model learns from: one for every season of a year.
+TRAINING_MONTHS = 12
 
 
-def snapshots(active: DataFrame, cut_off: int) -> DataFrame:
+def snapshots(active: DataFrame, cut_off: int, training_months: int) -> DataFrame:
     """Per ``lag`` and customer active at that cut-off, the ``features`` known then and whether they ``churned``.
 
     Rows are brought together by customer before they are copied to the cut-offs, so the copies are not shuffled.
@@ -49,7 +49,7 @@ def snapshots(active: DataFrame, cut_off: int) -> DataFrame:
     vector = F.when(F.count_if(is_recent) > 0, F.array(*(feature.cast("double") for feature in features)))
     return (
         active.repartition("customer_id")
-        .withColumn("lag", F.explode(F.lit([0, *TRAINING_LAGS])))
+        .withColumn("lag", F.explode(F.lit([0, *range(OUTCOME_MONTHS, OUTCOME_MONTHS + training_months)])))
         .withColumn("age", cut_off - F.col("lag") - month_index("period"))
         .where(age >= -OUTCOME_MONTHS)
         .groupBy("customer_id", "lag")
@@ -58,11 +58,11 @@ def snapshots(active: DataFrame, cut_off: int) -> DataFrame:
     )
 
 
-def score_churn(customer_areas: DataFrame) -> DataFrame:
+def score_churn(customer_areas: DataFrame, training_months: int = TRAINING_MONTHS) -> DataFrame:
     """The learned ``risk`` of each customer active at the cut-off, and whether they in fact ``churned``."""
     areas = materialize(customer_areas)
     latest = areas.agg(F.max(month_index("period"))).first()[0] or 0
-    examples = materialize(snapshots(areas.where(F.col("m2") > 0), latest - OUTCOME_MONTHS))
+    examples = materialize(snapshots(areas.where(F.col("m2") > 0), latest - OUTCOME_MONTHS, training_months))
     log_odds = _fit_log_odds(examples.where(F.col("lag") > 0))
     risk = F.round(1 / (1 + F.exp(-log_odds)), 6)
     return examples.where(F.col("lag") == 0).select("customer_id", "churned", risk.alias("risk"))
@@ -81,6 +81,6 @@ def _fit_log_odds(training: DataFrame) -> Column:
     return sum(terms, F.lit(model.intercept))
 
 
-def customer_churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_churn_risk(spark: SparkSession, data_dir: str, training_months: int = TRAINING_MONTHS) -> DataFrame:
     """Active customers scored by their risk of leaving, tested on the latest half year."""
-    return score_churn(area_by_customer_month(conform_production(spark, data_dir)))
+    return score_churn(area_by_customer_month(conform_production(spark, data_dir)), training_months)

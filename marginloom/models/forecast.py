@@ -5,8 +5,8 @@ weighted mean since the customer's first month, idle months included. Its decay
 within the training months. Only tables with a few rows per month are collected or broadcast.
 """
 
-from collections.abc import Mapping, Sequence
-from statistics import fmean, median
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,24 +21,36 @@ HORIZON_MONTHS = 3
 RECENT_MONTHS = 12
 DECAYS = (0.6, 0.7, 0.8, 0.9)
 
-# A month with less than this share of the median month's area holds stray rows and says nothing about the season.
-MIN_SHARE_OF_USUAL_MONTH = 0.1
 
+class MonthTotal(NamedTuple):
+    """The firm's positive area in a month, and the number of customers who have rows in it."""
 
-def seasonal_factors(totals: Mapping[int, float]) -> list[float]:
-    """Twelve factors, by ``month_index`` modulo 12, from the firm's area per month. Unseen months get 1."""
-    floor = MIN_SHARE_OF_USUAL_MONTH * median(totals.values()) if totals else 0
-    usual = {month: area for month, area in totals.items() if area > floor}
-    seasons = ([area for month, area in usual.items() if month % 12 == season] for season in range(12))
-    return [fmean(areas) / fmean(usual.values()) if areas else 1.0 for areas in seasons]
+    area: float
+    customers: int
 
 
-def forecast_from(areas: DataFrame, totals: Mapping[int, float], origin: int, decays: Sequence[float]) -> DataFrame:
+def seasonal_factors(totals: Mapping[int, MonthTotal]) -> list[float]:
+    """Twelve factors, by ``month_index`` modulo 12. Unseen months get 1.
+
+    Months are weighted by their customers, so a few stray rows in an otherwise unrecorded month count for little.
+    """
+
+    def mean_area(months: Collection[MonthTotal]) -> float:
+        return sum(month.area * month.customers for month in months) / sum(month.customers for month in months)
+
+    usual = mean_area(totals.values()) if totals else 0
+    seasons = ([figures for month, figures in totals.items() if month % 12 == season] for season in range(12))
+    return [mean_area(months) / usual if months and usual else 1.0 for months in seasons]
+
+
+def forecast_from(
+    areas: DataFrame, totals: Mapping[int, MonthTotal], origin: int, decays: Sequence[float]
+) -> DataFrame:
     """Forecasts for the months after ``origin``, per recently active customer and decay, beside the actual area.
 
     ``areas`` has the positive ``m2`` per customer and ``month``. Nothing after ``origin`` enters a forecast.
     """
-    history = {month: area for month, area in totals.items() if month <= origin}
+    history = {month: figures for month, figures in totals.items() if month <= origin}
     season = seasonal_factors(history)
     steps = range(1, HORIZON_MONTHS + 1)
     calendar = [(origin + step, decay, None, None) for decay in decays for step in steps]
@@ -74,7 +86,8 @@ def forecast_latest_months(customer_areas: DataFrame) -> DataFrame:
     """Hold out the latest three months and forecast them from the earlier ones."""
     indexed = materialize(customer_areas.select("customer_id", month_index("period").alias("month"), "m2"))
     is_painted = F.col("m2") > 0
-    totals = dict(indexed.groupBy("month").agg(total(F.when(is_painted, F.col("m2"))).cast("double")).collect())
+    months = indexed.groupBy("month").agg(total(F.when(is_painted, F.col("m2"))).cast("double"), F.count("*"))
+    totals = {month: MonthTotal(*figures) for month, *figures in sorted(months.collect())}
     areas, origin = indexed.where(is_painted), max(totals, default=0) - HORIZON_MONTHS
 
     backtest = forecast_from(areas, totals, origin - HORIZON_MONTHS, DECAYS)

@@ -212,6 +212,13 @@ def test_a_steady_seasonal_customer_is_forecast_exactly(spark):
     assert_rows(forecast, [(1, period, m2, float(m2)) for period, _, m2 in history[-3:]])
 
 
+@pytest.mark.parametrize("december", [5, 9, 11])
+def test_a_quiet_month_is_forecast_as_quiet(spark, december):
+    history = [(date(2023 + n // 12, n % 12 + 1, 1), 1, december if n % 12 == 11 else 100) for n in range(36)]
+    forecast = forecast_latest_months(frame(spark, AREAS, history))
+    assert_rows(forecast, [(1, period, m2, float(m2)) for period, _, m2 in history[-3:]])
+
+
 def test_churn_risk_separates_leavers_without_seeing_the_future(areas):
     scored = score_churn(areas).toPandas().set_index("customer_id").sort_index()
     active = areas.toPandas().pivot(index="customer_id", columns="period", values="m2").astype(float) > 0
