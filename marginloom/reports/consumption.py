@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marginloom.audits.reconciliation import booked_totals
 from marginloom.functions.numbers import or_zero, ratio
 from marginloom.operators.skew import salted_join
-from marginloom.plans.allocation import AreaTotals, month_totals, with_margin, with_material_pools, with_shares
+from marginloom.plans.allocation import AreaTotals, month_totals, with_margin, with_shares
 from marginloom.plans.articles import load_master
 from marginloom.plans.production import conform_production
 from marginloom.plans.supplier import load_spend
@@ -20,23 +20,32 @@ from marginloom.sources.tables import read_table
 MATERIALS = ("paint", "chemicals")
 
 
-def with_standards(months: DataFrame) -> DataFrame:
-    """Add each material's ``_usage`` per square metre and ``_price`` to months that have their spend.
+def with_standards(months: DataFrame, spend: DataFrame) -> DataFrame:
+    """The months of production and of spend, each with its spend and each material's ``_usage`` and ``_price``.
 
-    The windows run over one row per month.
+    Usage is all that was bought over all that was painted, from the first month with area to the last, which
+    ``in_span`` marks. So a month without vouchers uses stock and an idle one adds to it. Windows run over months only.
     """
-    is_measured = F.col("paint_pool").isNotNull() & (F.col("month_m2") > 0)
+    everything = Window.partitionBy()
+    painted = F.when(F.col("month_m2") > 0, F.col("period"))
+    pools = spend.withColumnsRenamed({material: f"{material}_pool" for material in MATERIALS})
+    months = months.join(pools, "period", "full").withColumns(
+        {
+            "in_span": F.col("period").between(F.min(painted).over(everything), F.max(painted).over(everything)),
+            "painted_m2": F.greatest("month_m2", F.lit(0)),
+        }
+    )
 
     def in_all_months(name: str) -> Column:
-        return F.sum(F.when(is_measured, F.col(name))).over(Window.partitionBy())
+        return or_zero(F.sum(F.when(F.col("in_span"), F.col(name))).over(everything))
 
     standards = {}
     for material in MATERIALS:
         paid = F.when(F.col(f"{material}_pool") > 0, ratio(F.col(f"{material}_pool"), F.col(f"{material}_qty")))
-        standards[f"{material}_usage"] = ratio(in_all_months(f"{material}_qty"), in_all_months("month_m2"))
+        standards[f"{material}_usage"] = ratio(in_all_months(f"{material}_qty"), in_all_months("painted_m2"))
         standards[f"{material}_price"] = F.coalesce(
             F.last(paid, ignorenulls=True).over(Window.orderBy("period")),
-            F.min_by(paid, F.when(paid.isNotNull(), F.col("period"))).over(Window.partitionBy()),
+            F.min_by(paid, F.when(paid.isNotNull(), F.col("period"))).over(everything),
             F.lit(0.0),
         )
     return months.withColumns(standards)
@@ -54,7 +63,7 @@ def cost_by_consumption(rows: DataFrame, spend: DataFrame, master: DataFrame, co
         "exposure", F.when(F.col("customer_id").isNotNull() & (F.col("m2") > 0), F.col("m2") / F.col("line_speed"))
     )
     timed_m2 = F.sum(F.when(F.col("exposure").isNotNull(), F.col("m2"))).alias("timed_m2")
-    totals = AreaTotals.of(timed, extra=[timed_m2, F.sum("exposure").alias("exposure")]).with_spend(spend)
+    totals = AreaTotals.of(timed, extra=[timed_m2, F.sum("exposure").alias("exposure")])
     reported = totals.by_customer.where(F.col("customer_id").isNotNull())
     coating = reported.groupBy("period").agg(
         F.sum("customer_m2").alias("reported_m2"), ratio(F.sum("timed_m2"), F.sum("exposure")).alias("mean_speed")
@@ -64,7 +73,7 @@ def cost_by_consumption(rows: DataFrame, spend: DataFrame, master: DataFrame, co
         ratio(F.col("labour_pool"), F.col("month_m2")),
     )
     months = (
-        with_standards(totals.by_month)
+        with_standards(totals.by_month, spend)
         .join(coating, "period")
         .join(booked_totals(control_totals), "period", "left")
         .withColumn("variance_per_m2", ratio(F.col("booked_variable_cost"), F.col("reported_m2")) - standard_per_m2)
@@ -91,9 +100,9 @@ def cost_by_consumption(rows: DataFrame, spend: DataFrame, master: DataFrame, co
 
 
 def implied_stock(rows: DataFrame, spend: DataFrame) -> DataFrame:
-    """Paint bought and used in each month with area, and the stock gained or lost since the first of them."""
-    bought, used = or_zero("paint_qty"), F.col("month_m2") * F.col("paint_usage")
-    months = with_standards(with_material_pools(month_totals(rows), spend).where(F.col("month_m2") > 0))
+    """Paint bought and used per month while the firm painted, and the stock gained or lost since it began."""
+    bought, used = or_zero("paint_qty"), F.col("painted_m2") * F.col("paint_usage")
+    months = with_standards(month_totals(rows), spend).where("in_span")
     return months.select(
         "period",
         bought.alias("bought_qty"),

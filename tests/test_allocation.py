@@ -12,7 +12,7 @@ from marginloom.plans.allocation import margin_report, profitability
 from marginloom.plans.production import conform_production
 from marginloom.plans.supplier import classify_lines, load_spend
 from marginloom.reports.articles import article_detail
-from marginloom.reports.consumption import consumption_based_margin
+from marginloom.reports.consumption import consumption_based_margin, paint_stock_balance
 from marginloom.reports.customers import customer_monthly_trend, customer_ranking
 from tests.comparing import assert_rows, defined_rows
 from tests.tables import LOADED, frame, write_tables
@@ -98,15 +98,34 @@ def test_thousands_separators_can_be_switched_on(spark):
 
 
 def test_consumption_costing_of_the_worked_example(spark, example):
-    # 12 units of paint for 120 m2 is 0.1 a square metre, at 30 in January, carried into February, and 20 in March.
+    # 12 units of paint go on 170 m2, at a price of 30 in January, carried into February, and 20 in March.
     # Article 1 runs three times slower than article 2, so its 10 m2 take as much paint as the other's 30.
     costed = consumption_based_margin(spark, example)
-    expected = [(1, 2.0, 60.0), (2, 2.0, 60.0), (3, 4.0, 120.0), (4, 0.0, 0.0), (7, 5.0, 150.0), (8, 2.0, 40.0)]
+    coated = [(1, 20, 30), (2, 20, 30), (3, 40, 30), (4, 0, 30), (7, 50, 30), (8, 20, 20)]
+    expected = [(row_id, m2 * 12 / 170, m2 * 12 / 170 * price) for row_id, m2, price in coated]
     assert_rows(costed.select("row_id", "paint_qty", "paint"), expected)
     booked = costed.groupBy("period").agg(F.expr("sum(paint + chemicals + labour + book_variance)"))
     assert_rows(booked, [(JANUARY, 500.0), (FEBRUARY, None), (MARCH, None)])
 
 
+@pytest.mark.parametrize(
+    ("painted", "bought", "stock"),
+    [({1: 100, 2: 100, 3: 100}, {1: 30}, [20, 10, 0]), ({1: 100, 3: 100}, {1: 10, 2: 20, 4: 99}, [-5, 15, 0])],
+    ids=["bought_ahead", "bought_while_idle"],
+)
+def test_all_paint_that_is_bought_is_used(spark, tmp_path, painted, bought, stock):
+    data_dir = write_tables(
+        tmp_path,
+        production_rows=[{"month_label": f"2025-0{month}", "customer_id": 1, "m2": m2} for month, m2 in painted.items()],
+        supplier_ledger=[("FC-1", f"2025-0{m}-01", "polvo", str(n), str(10 * n), "s", LOADED) for m, n in bought.items()],
+        article_sheet=[],
+        control_totals=[],
+    )
+    months = paint_stock_balance(spark, data_dir).orderBy("period").collect()
+    assert [month.stock_change_qty for month in months] == pytest.approx(stock)
+    assert_rows(consumption_based_margin(spark, data_dir).agg(F.sum("paint_qty"), F.sum("paint")), [(30.0, 300.0)])
+
+
 def test_consumption_is_nearer_to_the_books_than_purchases_are(spark, sample_data):
     costs = consumption_based_margin(spark, sample_data).groupBy("period")
     months = costs.agg(F.expr("sum(paint + chemicals + labour)"), F.sum("book_variance")).dropna().collect()
