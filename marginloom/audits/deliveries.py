@@ -40,12 +40,15 @@ def find_unreadable_labels(raw_rows: DataFrame) -> DataFrame:
     )
 
 
-def compare_loads(rows: DataFrame) -> DataFrame:
-    """For each workbook loaded more than once, how its last load's conformed rows differ from its first's."""
-    load = F.struct("loaded_at", "row_count", "m2")
+def compare_loads(raw_rows: DataFrame) -> DataFrame:
+    """For each workbook loaded more than once, how its last load's article rows differ from its first's.
+
+    A load with nothing but a total row is a load too: it empties the workbook.
+    """
+    load, is_article = F.struct("loaded_at", "row_count", "m2"), ~is_total_code(F.col("article"))
     return (
-        rows.groupBy("source_file", "loaded_at")
-        .agg(F.count("*").alias("row_count"), total("m2").alias("m2"))
+        raw_rows.groupBy("source_file", "loaded_at")
+        .agg(F.count_if(is_article).alias("row_count"), total(F.when(is_article, F.col("m2"))).alias("m2"))
         .groupBy("source_file")
         .agg(F.count("*").alias("loads"), F.min(load).alias("first"), F.max(load).alias("last"))
         .where(F.col("loads") > 1)
@@ -72,4 +75,4 @@ def unreadable_month_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_workbook_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks that were sent again, and so count twice in the report, with what the correction changed."""
-    return compare_loads(conform_handoff(read_table(spark, data_dir, "production_rows")))
+    return compare_loads(read_table(spark, data_dir, "production_rows"))

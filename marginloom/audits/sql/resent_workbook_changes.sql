@@ -3,9 +3,9 @@ SELECT source_file, count(*) AS loads, min(loaded_at) AS first_loaded_at, max(lo
        arg_max(row_count, loaded_at) - arg_min(row_count, loaded_at) AS row_change,
        arg_max(m2, loaded_at) - arg_min(m2, loaded_at) AS m2_change
 FROM (
-    SELECT source_file, loaded_at, count(*) AS row_count, coalesce(sum(m2), 0) AS m2
+    SELECT source_file, loaded_at, count(*) FILTER (article IS DISTINCT FROM '000000') AS row_count,
+           coalesce(sum(m2) FILTER (article IS DISTINCT FROM '000000'), 0) AS m2
     FROM keyed_production
-    WHERE article IS DISTINCT FROM '000000'
     GROUP BY ALL
 )
 GROUP BY source_file
