@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.functions.aggregates import first_known
+from marginloom.functions.dates import DEFAULT_YEAR
 from marginloom.functions.numbers import as_divisor, ratio, total
 from marginloom.operators.skew import HotKeys
 from marginloom.plans.production import CUSTOMER_MONTH, conform_production, dated_rows, reported_rows
@@ -51,15 +52,22 @@ class AreaTotals:
     by_month: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, labour_order: Column | None = None, extra: Sequence[Column] = ()) -> "AreaTotals":
+    def of(
+        cls,
+        rows: DataFrame,
+        labour_order: Column | None = None,
+        extra: Sequence[Column] = (),
+        split_by: Sequence[str] = (),
+    ) -> "AreaTotals":
         """Total conformed rows. A month's labour is its first figure in ``labour_order``, by default ``row_id``.
 
-        ``extra`` aggregates are added to ``by_customer``, which saves their users a second pass.
+        ``extra`` aggregates are added to ``by_customer``, which saves their users a second pass. With ``split_by``, a
+        customer-month has a row per value of those columns, which the caller must add up before allocating.
         """
         order = F.when(F.col("labour").isNotNull(), F.col("row_id") if labour_order is None else labour_order)
         by_customer = materialize(
             dated_rows(rows)
-            .groupBy(*CUSTOMER_MONTH)
+            .groupBy(*CUSTOMER_MONTH, *split_by)
             .agg(
                 total("m2").alias("customer_m2"),
                 F.count("*").alias("row_count"),
@@ -78,6 +86,11 @@ class AreaTotals:
         """Add ``paint_pool`` and ``chemicals_pool`` to the months. A month without spend has null pools, not 0."""
         return AreaTotals(self.by_customer, with_material_pools(self.by_month, spend))
 
+    def with_months_settled(self) -> "AreaTotals":
+        """Compute the months now and keep them in the plan, for totals that several queries share."""
+        months = self.by_month
+        return AreaTotals(self.by_customer, months.sparkSession.createDataFrame(months.toArrow(), months.schema))
+
     def reported(self) -> DataFrame:
         """The customer-months that reach the report, each with its month's totals."""
         return self.by_customer.where(F.col("customer_id").isNotNull()).join(F.broadcast(self.by_month), "period")
@@ -161,6 +174,6 @@ def area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+def profitability(spark: SparkSession, data_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
     """Revenue, costs, margin and margin per square metre for every article row."""
-    return margin_report(conform_production(spark, data_dir), load_spend(spark, data_dir))
+    return margin_report(conform_production(spark, data_dir, default_year), load_spend(spark, data_dir))

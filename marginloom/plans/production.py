@@ -66,7 +66,7 @@ def keep_latest_loads(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     return large_loads.join(rows, superseded, ["row_id"], "left_anti").select(*arriving.columns)
 
 
-def conform_production(spark: SparkSession, data_dir: str) -> DataFrame:
+def conform_production(spark: SparkSession, data_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
     """The production hand-off with common month and article keys and without total rows."""
-    rows = conform_handoff(read_table(spark, data_dir, "production_rows"))
+    rows = conform_handoff(read_table(spark, data_dir, "production_rows"), default_year)
     return rows.select("row_id", *CONFORMED_COLUMNS, "loaded_at")

@@ -16,8 +16,10 @@ def sum_articles(report: DataFrame, customer_id: int | None = None) -> DataFrame
     """Area and margin per customer and article over all periods, with the article's latest description."""
     if customer_id is not None:
         report = report.where(F.col("customer_id") == customer_id)
-    description = last_known(F.col("description"), F.col("row_id")).alias("description")
-    return sum_margins(report, ["customer_id", "article"], description).drop("revenue")
+    # Picking a text per group makes Spark sort its input, so rows are first totalled per description by hashing.
+    wordings = sum_margins(report, ["customer_id", "article", "description"], F.max("row_id").alias("last_row"))
+    description = last_known(F.col("description"), F.col("last_row")).alias("description")
+    return sum_margins(wordings, ["customer_id", "article"], description).drop("revenue")
 
 
 def best_articles(detail: DataFrame, places: int = 5) -> DataFrame:

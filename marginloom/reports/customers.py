@@ -2,15 +2,21 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions.dates import month_index
-from marginloom.functions.numbers import ratio, total
+from marginloom.functions.numbers import TOTAL, ratio, total
 from marginloom.operators.ordering import number_rows, rank_rows, sort_into_ranges
-from marginloom.plans.allocation import COSTS, with_margin_per_m2
-from marginloom.plans.margins import customer_month_margins, if_margin_known, load_customer_months, sum_margins
-from marginloom.plans.production import area_by_customer_month, conform_production, reported_rows
+from marginloom.plans.allocation import COSTS, AreaTotals, pool_shares, with_margin_per_m2
+from marginloom.plans.margins import (
+    allocate_customer_months,
+    billing_sums,
+    if_margin_known,
+    load_customer_months,
+    sum_margins,
+)
+from marginloom.plans.production import CUSTOMER_MONTH, area_by_customer_month, conform_production
 from marginloom.plans.supplier import load_spend
 from marginloom.workspace import materialize
 
@@ -21,24 +27,35 @@ MONEY_DECIMALS = 2
 MIN_REPRICING_GAP = 0.01
 
 
-def customer_years(customer_months: DataFrame) -> DataFrame:
+def customer_years(customer_months: DataFrame, *extra: Column) -> DataFrame:
     """Area, revenue and margin per calendar year and customer."""
-    return sum_margins(customer_months, [F.year("period").alias("year"), "customer_id"])
+    return sum_margins(customer_months, [F.year("period").alias("year"), "customer_id"], *extra)
 
 
-def latest_names(rows: DataFrame) -> DataFrame:
-    """Each customer's last spelling of their name in each year, from conformed rows.
+def named_customer_years(rows: DataFrame, spend: DataFrame) -> DataFrame:
+    """``customer_years`` with each customer's last spelling of their name in the year, from one scan of the rows.
 
-    Picking a text per group makes Spark sort its input, so rows are first reduced to spellings by hashing.
+    Picking a text per group makes Spark sort its input, so rows are first totalled per spelling by hashing.
     """
-    return (
-        reported_rows(rows)
-        .where(F.col("customer").isNotNull())
-        .groupBy(F.year("period").alias("year"), "customer_id", "customer")
-        .agg(F.max("row_id").alias("last_row"))
-        .groupBy("year", "customer_id")
-        .agg(F.max_by("customer", "last_row").alias("customer"))
+    spellings = AreaTotals.of(rows, extra=[*billing_sums(), F.max("row_id").alias("last_row")], split_by=["customer"])
+    name = F.when(F.col("customer").isNotNull(), F.struct("last_row", "customer"))
+    by_customer = spellings.by_customer.groupBy(*CUSTOMER_MONTH).agg(
+        *(F.sum(column).alias(column) for column in ("customer_m2", "billed_m2", "revenue_by_area")),
+        F.max(name).alias("name"),
     )
+    months = allocate_customer_months(AreaTotals(by_customer, spellings.by_month).with_spend(spend))
+    return customer_years(months, F.max("name")["customer"].alias("customer"))
+
+
+def cost_breakdown(rows: DataFrame, spend: DataFrame) -> DataFrame:
+    """The sum of every column of the margin report per customer and month; null where a column has no value.
+
+    Each column skips its own nulls, and ``margin_per_m2`` covers only the area that has a margin.
+    """
+    totals = AreaTotals.of(rows, extra=[*billing_sums(), F.sum("m2").cast(TOTAL).alias("known_m2")]).with_spend(spend)
+    costs = pool_shares(ratio(F.col("known_m2"), F.col("month_m2")))
+    months = allocate_customer_months(totals).withColumns({"m2": F.col("known_m2"), **costs})
+    return months.select("customer_id", "period", "m2", "revenue", *COSTS, "margin", "margin_per_m2")
 
 
 def rank_customers(years: DataFrame) -> DataFrame:
@@ -170,9 +187,7 @@ def activity_spells(areas: DataFrame) -> DataFrame:
 
 def customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers ranked each year by margin per square metre, with their total margin."""
-    rows = conform_production(spark, data_dir)
-    years = customer_years(customer_month_margins(rows, load_spend(spark, data_dir)))
-    return rank_customers(latest_names(rows).join(years, ["year", "customer_id"], "right"))
+    return rank_customers(named_customer_years(conform_production(spark, data_dir), load_spend(spark, data_dir)))
 
 
 def customer_monthly_trend(spark: SparkSession, data_dir: str, customers: Collection[int] | None = None) -> DataFrame:
@@ -181,9 +196,8 @@ def customer_monthly_trend(spark: SparkSession, data_dir: str, customers: Collec
 
 
 def customer_cost_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The way from revenue to margin, cost by cost, for each customer-month that has a margin."""
-    known = load_customer_months(spark, data_dir).where(F.col("margin").isNotNull())
-    return known.select("customer_id", "period", "m2", "revenue", *COSTS, "margin", "margin_per_m2")
+    """The way from revenue to margin, cost by cost, for every customer and month of the margin report."""
+    return cost_breakdown(conform_production(spark, data_dir), load_spend(spark, data_dir))
 
 
 def trailing_margin(spark: SparkSession, data_dir: str) -> DataFrame:
