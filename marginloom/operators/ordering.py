@@ -18,6 +18,18 @@ from marginloom.workspace import materialize
 RANGE = "_range"
 POSITION = "_position"
 
+# Spark pads the number in a part file's name to five digits, so only this many files sort by name.
+MAX_RANGES = 100_000
+
+
+def sort_for_files(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort rows into so few ranges that the files written from them are in order by name."""
+    conf = frame.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if max(int(initial or 0), int(conf.get("spark.sql.shuffle.partitions"))) <= MAX_RANGES:
+        return frame.orderBy(*order)
+    return frame.repartitionByRange(MAX_RANGES, *order).sortWithinPartitions(*order)
+
 
 def sort_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort and store rows with their ``RANGE`` and a rising ``POSITION`` that has no gaps within a range.
@@ -26,7 +38,7 @@ def sort_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFra
     which Spark would otherwise draw anew for every use.
     """
     places = {RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return materialize(frame.orderBy(*order).withColumns(places))
+    return materialize(sort_for_files(frame, order).withColumns(places))
 
 
 def _range_summary(ranged: DataFrame, groups: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -108,3 +120,23 @@ def with_neighbour(ranged: DataFrame, name: str, value: Column, keys: Sequence[s
         .withColumn(name, F.coalesce(F.lag(value).over(within), "_edge"))
         .drop("_edge")
     )
+
+
+def with_running_total(ranged: DataFrame, name: str, column: str, keys: Sequence[str]) -> DataFrame:
+    """Add the sum of ``column`` over the key's rows up to each row, for keys of any size and number.
+
+    ``ranged`` comes from ``sort_into_ranges``, sorted by the keys first. At most one row per range is broadcast.
+    """
+    earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy(RANGE, *keys)
+        .agg(F.sum(column).alias("_carried"))
+        .withColumn("_carried", F.sum("_carried").over(earlier))
+        .where(F.col("_carried").isNotNull())
+    )
+    so_far = Window.partitionBy(RANGE, *keys).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranged.join(F.broadcast(carried), [RANGE, *keys], "left")
+        .withColumn(name, or_zero("_carried") + or_zero(F.sum(column).over(so_far)))
+        .drop("_carried")
+    )

@@ -7,9 +7,10 @@ import tempfile
 import uuid
 import zipfile
 from pathlib import Path
+from typing import Any
 from weakref import WeakSet
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from marginloom.sources.filesystem import qualified, write_bytes
 
@@ -43,6 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize`` a frame, and take the named aggregates over its rows in the same pass."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they need not have it installed."""
     if spark.sparkContext in _supplied_contexts:
