@@ -42,6 +42,12 @@ def parse_grouped_number(text: Column) -> Column:
     return F.translate(first_match(text, _GROUPED_NUMBER), ",.", ".").try_cast(AMOUNT)
 
 
+def parse_ledger_number(text: Column, read_thousands: bool) -> Column:
+    """A ledger's figure, or 0 if it is unreadable. ``1.234,56`` is unreadable unless ``read_thousands`` is set."""
+    value = parse_decimal_comma(text)
+    return or_zero(F.coalesce(value, parse_grouped_number(text)) if read_thousands else value)
+
+
 def or_zero(value: Column | str) -> Column:
     """Count a missing value as 0."""
     return F.coalesce(value, F.lit(0))

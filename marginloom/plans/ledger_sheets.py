@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.dates import parse_sheet_date
-from marginloom.functions.numbers import or_zero, parse_decimal_comma, parse_number
+from marginloom.functions.numbers import parse_ledger_number, parse_number
 from marginloom.functions.text import is_unnamed, normalize_header
 from marginloom.operators import grids
 
@@ -48,15 +48,15 @@ def supplier_layouts(cells: DataFrame) -> DataFrame:
     return grids.first_row_layout(cells, SUPPLIER_HEADERS, read_name=lambda name: name, extra=[named_columns])
 
 
-def read_supplier_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+def read_supplier_rows(cells: DataFrame, layouts: DataFrame, read_thousands: bool = False) -> DataFrame:
     """The typed lines of the supplier sheets that have all five columns. Debris in unnamed columns makes no row."""
     complete = layouts.where(grids.has_columns(SUPPLIER_HEADERS))
     in_named_column = F.array_contains("named_columns", F.col("col_no"))
     return grids.rows_below_header(cells, complete, SUPPLIER_HEADERS, makes_row=in_named_column).withColumns(
         {
             "doc_date": parse_sheet_date(F.col("doc_date")),
-            "quantity": or_zero(parse_decimal_comma(F.col("quantity"))),
-            "amount": or_zero(parse_decimal_comma(F.col("amount"))),
+            "quantity": parse_ledger_number(F.col("quantity"), read_thousands),
+            "amount": parse_ledger_number(F.col("amount"), read_thousands),
         }
     )
 

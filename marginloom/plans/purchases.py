@@ -46,14 +46,15 @@ def misdated_invoices(ledger: DataFrame, prefixes: Sequence[str] = INVOICE_PREFI
     return rejected.withColumn("reason", F.lit("unreadable date"))
 
 
-def purchase_rows(ledger: DataFrame) -> DataFrame:
+def purchase_rows(ledger: DataFrame, prefixes: Sequence[str] = INVOICE_PREFIXES) -> DataFrame:
     """Invoices in the shape of the purchases export, before repeats are removed."""
-    return typed_invoices(ledger).select("doc_date", F.month("doc_date").alias("month"), "contact", "concept", "net")
+    invoices = typed_invoices(ledger, prefixes)
+    return invoices.select("doc_date", F.month("doc_date").alias("month"), "contact", "concept", "net")
 
 
-def distinct_purchases(ledger: DataFrame) -> DataFrame:
+def distinct_purchases(ledger: DataFrame, prefixes: Sequence[str] = INVOICE_PREFIXES) -> DataFrame:
     """One row per date, contact, concept and amount. Overlapping exports merge, and so do look-alike invoices."""
-    return purchase_rows(ledger).distinct()
+    return purchase_rows(ledger, prefixes).distinct()
 
 
 def numbered_invoices(ledger: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.dates import parse_date, period_of
 from marginloom.functions.keys import product_key
-from marginloom.functions.numbers import or_zero, parse_decimal_comma, parse_grouped_number, round_to_cents, total
+from marginloom.functions.numbers import parse_ledger_number, round_to_cents, total
 from marginloom.functions.text import classify_by_keywords, is_blank, starts_with_any
 from marginloom.operators.frames import keep_parsed, require_columns
 from marginloom.sources.tables import read_table
@@ -15,6 +15,7 @@ from marginloom.sources.tables import read_table
 # Voucher prefixes of the supplier's invoices and credit notes.
 INVOICE_PREFIX = "FC-"
 CREDIT_NOTE_PREFIX = "CC-"
+VOUCHER_PREFIXES = (INVOICE_PREFIX, CREDIT_NOTE_PREFIX)
 
 # Words in a product's description that mark it as something other than paint. The first rule that matches wins.
 CATEGORY_KEYWORDS = {
@@ -34,47 +35,44 @@ SPEND_COLUMNS = {
 }
 
 
-def is_invoice_or_credit(doc_no: Column) -> Column:
+def is_invoice_or_credit(doc_no: Column, prefixes: Sequence[str] = VOUCHER_PREFIXES) -> Column:
     """True for the vouchers that change what was spent; debit notes, payments and subtotals do not."""
-    return starts_with_any(doc_no, (INVOICE_PREFIX, CREDIT_NOTE_PREFIX))
+    return starts_with_any(doc_no, prefixes)
 
 
-def voucher_lines(ledger: DataFrame) -> DataFrame:
+def voucher_lines(ledger: DataFrame, prefixes: Sequence[str] = VOUCHER_PREFIXES) -> DataFrame:
     """The raw invoice and credit lines."""
     require_columns(ledger, ("doc_no", "doc_date", "description", "quantity", "amount"), "the supplier ledger")
-    return ledger.where(is_invoice_or_credit(F.col("doc_no")))
+    return ledger.where(is_invoice_or_credit(F.col("doc_no"), prefixes))
 
 
-def undated_lines(ledger: DataFrame) -> DataFrame:
+def undated_lines(ledger: DataFrame, prefixes: Sequence[str] = VOUCHER_PREFIXES) -> DataFrame:
     """The raw invoice and credit lines that no month can take, with the reason."""
-    rejected = voucher_lines(ledger).where(parse_date(F.col("doc_date")).isNull())
+    rejected = voucher_lines(ledger, prefixes).where(parse_date(F.col("doc_date")).isNull())
     return rejected.withColumn("reason", F.when(is_blank(F.col("doc_date")), "no date").otherwise("unreadable date"))
 
 
 def classify_lines(
-    ledger: DataFrame, keywords: Mapping[str, Sequence[str]] = CATEGORY_KEYWORDS, read_thousands: bool = False
+    ledger: DataFrame,
+    keywords: Mapping[str, Sequence[str]] = CATEGORY_KEYWORDS,
+    prefixes: Sequence[str] = VOUCHER_PREFIXES,
+    read_thousands: bool = False,
 ) -> DataFrame:
     """Type invoice and credit lines and give each a period and a category. Credit notes stay negative.
 
     ``keywords`` are in capitals and match descriptions in any case. An unreadable number counts 0; that includes
     ``1.234,56`` unless ``read_thousands`` is set.
     """
-
-    def number(name: str) -> Column:
-        value = parse_decimal_comma(F.col(name))
-        return or_zero(F.coalesce(value, parse_grouped_number(F.col(name))) if read_thousands else value).alias(name)
-
     # Each of these is used several times below; as columns of their own they are computed once per row.
     shared = {"doc_date": parse_date(F.col("doc_date")), "in_capitals": F.upper("description")}
-    lines = voucher_lines(ledger).withColumns(shared)
+    lines = voucher_lines(ledger, prefixes).withColumns(shared)
     return lines.select(
         "doc_no",
         "doc_date",
         period_of("doc_date").alias("period"),
         "description",
         classify_by_keywords(F.col("in_capitals"), keywords, DEFAULT_CATEGORY).alias("category"),
-        number("quantity"),
-        number("amount"),
+        *(parse_ledger_number(F.col(name), read_thousands).alias(name) for name in ("quantity", "amount")),
         *(["loaded_at"] if "loaded_at" in ledger.columns else []),
     )
 
