@@ -23,6 +23,11 @@ SCHEMAS = {
     "sheet_cells": "file_path string, sheet string, sheet_idx int, row_no int, col_no int, cell_value string",
     "workbook_files": _FILES,
     "handoff_files": _FILES,
+    "legacy_files": _FILES,
+    "article_files": _FILES,
+    "material_issues": """
+        issue_id bigint, issued_on date, description string, article string, quantity decimal(18,4),
+        loaded_at timestamp_ntz""",
     "control_totals": "cost_centre string, period date, metric string, expected decimal(18,4)",
     "product_labels": "description string, category string",
 }

@@ -60,7 +60,7 @@ def _sheets(draw: random.Random, rows: int) -> dict[str, list[list]]:
 
 
 def write_dirty_tables(data_dir: Path, seed: int = 1) -> str:
-    """Write every table but the CSV hand-offs, and return their folder."""
+    """Write every table but the CSV hand-offs and the legacy and article files, and return their folder."""
     draw = random.Random(seed)
     pick = draw.choice
 
@@ -101,8 +101,12 @@ def write_dirty_tables(data_dir: Path, seed: int = 1) -> str:
     periods = [date(2025, 1, 1), date(2025, 2, 1), date(2025, 2, 15), date(2020, 1, 1), None]
     metrics = ["revenue", "m2", "variable_cost", "margin", "customers", "REVENUE", None]
     totals = [("cc", skewed(periods), pick(metrics), pick([500, 120.5, None])) for _ in range(60)]
+    labels = [(pick(PRODUCTS), pick(["paint", "chemicals", "other", None])) for _ in range(8)]
+    days, used = [date(2025, 1, 5), date(2025, 1, 31), date(2024, 6, 1), None], [3, 40, 0.5, 0, -2.25, -30, None]
+    slips = [(skewed(days), skewed([*PRODUCTS, "new"]), pick(ARTICLES), pick(used), pick(MOMENTS)) for _ in range(400)]
     return write_tables(
         data_dir,
+        material_issues=[(issue_id, *slip) for issue_id, slip in zip(draw.sample(range(999), len(slips)), slips)],
         production_rows=[(row_id, *row) for row_id, row in zip(draw.sample(range(9999), len(production)), production)],
         article_sheet=[(entry_id, *row) for entry_id, row in zip(draw.sample(range(999), len(entries)), entries)],
         supplier_ledger=supplier + supplier[:20],
@@ -110,5 +114,5 @@ def write_dirty_tables(data_dir: Path, seed: int = 1) -> str:
         sheet_cells=[cell for path, sheets in books.items() for cell in grid_cells(path, sheets)],
         workbook_files=files,
         control_totals=[*totals, ("cc", date(2025, 3, 1), "revenue", 0), ("cc", date(2020, 2, 1), "m2", 0)],
-        product_labels=[(pick(PRODUCTS), pick(["paint", "chemicals", "other", None])) for _ in range(8)],
+        product_labels=labels,
     )
