@@ -1,11 +1,12 @@
 """Stored tables that are kept current batch by batch instead of being rebuilt.
 
-Each lives in a ``VersionedTable``, so a stopped update leaves the previous version readable, and only the
-partitions that a batch touches are rewritten.
+A stopped update leaves the previous version readable. A batch rewrites only the months that it touches or, where its
+keys fall anywhere, is appended to a change log.
 """
 
 from collections.abc import Callable, Collection, Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,18 @@ from marginloom.plans.allocation import margin_report
 from marginloom.plans.articles import as_master_rows, merge_master_rows
 from marginloom.plans.production import conform_production, dated_rows, keep_latest_loads
 from marginloom.plans.supplier import classify_supplier_lines, spend_by_month
+from marginloom.sources.changelog import ChangeLog
 from marginloom.sources.tables import read_table
 from marginloom.sources.versioned import VersionedTable
-
-MASTER_BUCKETS = 8
+from marginloom.workspace import materialize
 
 STORED_REPORT_SCHEMA = """
     row_id bigint, customer string, customer_id bigint, period date, article string, description string,
     m2 decimal(18,4), revenue double, paint double, chemicals double, labour double, margin double,
     margin_per_m2 double, refreshed boolean"""
 
-# When the stored margin report was last brought up to date, unless the caller says otherwise.
-LAST_REFRESH = datetime(2025, 7, 1)
+# A new stored report starts from the rows loaded before this time, unless the caller says otherwise.
+FIRST_CUT_OFF = datetime(2025, 7, 1)
 
 
 def _timestamp(moment: datetime) -> Column:
@@ -59,10 +60,10 @@ def upsert_article_master(spark: SparkSession, data_dir: str, output_dir: str |
     """Merge the article list into a stored master, a year at a time, so that each article has its latest entry."""
     with JobOutput(spark, "upsert_article_master", output_dir) as output:
         entries = as_master_rows(read_table(spark, data_dir, "article_sheet"))
-        bucket = F.pmod(F.xxhash64("article"), F.lit(MASTER_BUCKETS))
-        master = VersionedTable(spark, output.path(RESULT), bucket, entries.schema)
+        master = ChangeLog(spark, output.path(RESULT), entries.schema, merge_master_rows)
         for label, batch in yearly_batches(entries):
-            merge_batch(master, label, batch, merge_master_rows)
+            if not master.has_batch(label):
+                master.append(merge_master_rows(batch), label)
         return master.read()
 
 
@@ -79,30 +80,64 @@ def merge_resent_workbooks(spark: SparkSession, data_dir: str, output_dir: str |
         return table.read()
 
 
-def recompute_months(table: VersionedTable, periods: Collection[str], rows: DataFrame, lines: DataFrame) -> None:
-    """Replace whole months of a stored report, since one late row changes every share in its month."""
-    is_touched = F.col("period").isin([F.lit(period).cast("date") for period in periods])
-    report = margin_report(dated_rows(rows).where(is_touched), spend_by_month(lines.where(is_touched)))
-    table.replace(periods, report.withColumn("refreshed", F.lit(True)))
+class StoredReport:
+    """The margin report and the conformed input behind it, all stored by month.
+
+    The report is published last, labelled with the time from which input is still to come. A stopped refresh
+    therefore starts again from the same time, and replaces whatever it had already stored from that time on.
+    """
+
+    def __init__(self, output: JobOutput, rows: DataFrame, lines: DataFrame) -> None:
+        by_month = partial(VersionedTable, output.spark, partition=F.col("period"))
+        self.sources = (rows, lines)
+        self.inputs = [
+            by_month(output.path("inputs", name), schema=source.schema)
+            for name, source in zip(("production", "supplier"), self.sources)
+        ]
+        self.report = by_month(output.path(RESULT), schema=StructType.fromDDL(STORED_REPORT_SCHEMA))
+
+    def build(self, before: datetime) -> None:
+        """Store the input loaded before a time, and its report."""
+        for table, source in zip(self.inputs, self.sources):
+            table.replace([], dated_rows(source.where(F.col("loaded_at") < _timestamp(before))))
+        self._publish(None, before)
+
+    def refresh(self, since: datetime) -> int:
+        """Take in what was loaded from ``since`` on, and return the number of months that it touched.
+
+        The sources are scanned once, with the time pushed down. Of the stored input only touched months are read.
+        """
+        is_new = F.col("loaded_at") >= _timestamp(since)
+        touched, latest = set(), since
+        for table, source in zip(self.inputs, self.sources):
+            arrivals = materialize(dated_rows(source.where(is_new)))
+            if months := dict(arrivals.groupBy(F.col("period").cast("string")).agg(F.max("loaded_at")).collect()):
+                table.replace(months, table.read(months).where(~is_new).unionByName(arrivals))
+                touched, latest = touched | set(months), max(latest, *months.values())
+        if touched:
+            self._publish(touched, latest + timedelta(microseconds=1))
+        return len(touched)
+
+    def _publish(self, months: Collection[str] | None, complete_before: datetime) -> None:
+        """Replace whole months, since one late row changes every share in its month."""
+        rows, lines = (table.read(months) for table in self.inputs)
+        report = margin_report(rows, spend_by_month(lines)).withColumn("refreshed", F.lit(months is not None))
+        self.report.replace(months or [], report, complete_before.isoformat())
 
 
 def refresh_changed_months(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime = LAST_REFRESH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime | None = None
 ) -> DataFrame:
-    """Update the stored margin report with the rows loaded from ``since`` on, recomputing only their months.
+    """Update the stored margin report with the rows loaded since the last refresh, recomputing only their months.
 
-    If no report is stored yet, it is first built from the rows loaded before that. ``refreshed`` marks the rows of
-    the months that a refresh has replaced.
+    If no report is stored yet, it is first built from the rows loaded before ``since``, or ``FIRST_CUT_OFF``. Later,
+    ``since`` is needed only to go back for rows that were given an earlier load time than ones already taken in.
+    ``refreshed`` marks the rows of the months that a refresh has replaced.
     """
-    rows, lines = conform_production(spark, data_dir), classify_supplier_lines(spark, data_dir)
-    is_new = F.col("loaded_at") >= _timestamp(since)
     with JobOutput(spark, "refresh_changed_months", output_dir) as output:
-        table = VersionedTable(spark, output.path(RESULT), F.col("period"), StructType.fromDDL(STORED_REPORT_SCHEMA))
-        if not table.has_batch("initial"):
-            initial = margin_report(rows.where(~is_new), spend_by_month(lines.where(~is_new)))
-            table.replace([], initial.withColumn("refreshed", F.lit(False)), "initial")
-        arrivals = rows.where(is_new).select("period").unionByName(lines.where(is_new).select("period"))
-        if touched := table.partitions_of(dated_rows(arrivals)):
-            recompute_months(table, touched, rows, lines)
-        output.counts["months_refreshed"] = len(touched)
-        return table.read()
+        stored = StoredReport(output, conform_production(spark, data_dir), classify_supplier_lines(spark, data_dir))
+        if stored.report.last_batch() is None:
+            stored.build(since or FIRST_CUT_OFF)
+        complete_before = datetime.fromisoformat(stored.report.last_batch())
+        output.counts["months_refreshed"] = stored.refresh(min(since or complete_before, complete_before))
+        return stored.report.read()

@@ -45,15 +45,14 @@ def as_master_rows(sheet: DataFrame) -> DataFrame:
     return keyed_entries(sheet).select("article", "entry_id", *ATTRIBUTES, "loaded_at", first_loaded_at)
 
 
-def merge_master_rows(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Insert new articles and update known ones: the latest entry wins and the first load time is remembered.
+def merge_master_rows(rows: DataFrame) -> DataFrame:
+    """Reduce master rows to one per article: the latest entry wins and the first load time is remembered.
 
-    Merging the same rows twice, or in another order, gives the same master.
+    Merging the same rows twice, in parts or in another order, gives the same master.
     """
     latest = F.max_by(F.struct("entry_id", *ATTRIBUTES, "loaded_at"), F.struct("loaded_at", "entry_id"))
     return (
-        stored.unionByName(arriving)
-        .groupBy("article")
+        rows.groupBy("article")
         .agg(latest.alias("latest"), F.min("first_loaded_at").alias("first_loaded_at"))
         .select("article", "latest.*", "first_loaded_at")
     )

@@ -49,6 +49,14 @@ class VersionedTable:
         """Whether an update with this label was published."""
         return batch in self._latest()["batches"]
 
+    def last_batch(self) -> str | None:
+        """The label of the latest update that had one."""
+        return next(reversed(self._latest()["batches"]), None)
+
+    def version(self) -> int:
+        """The number of updates so far."""
+        return self._latest()["version"]
+
     def replace(self, partitions: Collection[str], rows: DataFrame, batch: str | None = None) -> None:
         """Publish a version in which ``rows`` replace the given partitions, and any others that they fall in."""
         latest = self._latest()

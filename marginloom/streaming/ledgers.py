@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from marginloom.audits.ledgers import paint_supplier_vouchers
 from marginloom.jobs.output import RESULT, JobOutput
 from marginloom.plans import purchases, supplier
-from marginloom.sources.versioned import VersionedTable
 from marginloom.streaming.feeds import table_feed
-from marginloom.streaming.running import appending_to, first_occurrences, run_to_end, upserting_into
+from marginloom.streaming.running import appending_to, first_occurrences, run_to_end, totals_table, upserting_into
 
 MATCH_WINDOW_DAYS = 30
 
+# Tasks that share the postings of one voucher and time bucket. A stream must keep the number that it started with.
+MATCH_SALTS = 8
 
-def match_vouchers(purchase_ledger: DataFrame, supplier_ledger: DataFrame, days: int = MATCH_WINDOW_DAYS) -> DataFrame:
+
+def match_vouchers(
+    purchase_ledger: DataFrame, supplier_ledger: DataFrame, days: int = MATCH_WINDOW_DAYS, salts: int = MATCH_SALTS
+) -> DataFrame:
     """Pair a voucher's postings in the two ledgers that are at most ``days`` apart, each pair once.
 
     Both sides are reduced to distinct postings first. They meet on voucher and time bucket, with one side copied
-    to the neighbouring buckets, so a much reused number is compared only with postings near in time.
+    to the neighbouring buckets, so a much reused number is compared only with postings near in time. That side is also
+    dealt over ``salts`` by a hash of its time, and the other is copied to each, so no voucher falls to one task.
     """
 
     def postings(ledger: DataFrame, name: str) -> DataFrame:
@@ -29,11 +34,13 @@ def match_vouchers(purchase_ledger: DataFrame, supplier_ledger: DataFrame, days:
     booked, billed = F.col("purchase_loaded_at"), F.col("supplier_loaded_at")
     purchase_side = postings(paint_supplier_vouchers(purchase_ledger), "purchase_loaded_at")
     supplier_side = postings(supplier.voucher_lines(supplier_ledger), "supplier_loaded_at")
+    copies = supplier_side.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return (
-        purchase_side.withColumn("bucket", F.explode(F.sequence(bucket(booked) - 1, bucket(booked) + 1)))
-        .join(supplier_side.withColumn("bucket", bucket(billed)), ["doc_no", "bucket"])
+        purchase_side.withColumn("salt", F.pmod(F.hash(booked), F.lit(salts)))
+        .withColumn("bucket", F.explode(F.sequence(bucket(booked) - 1, bucket(booked) + 1)))
+        .join(copies.withColumn("bucket", bucket(billed)), ["doc_no", "bucket", "salt"])
         .where(F.abs(booked - billed) <= F.make_dt_interval(F.lit(days)))
-        .drop("bucket")
+        .drop("bucket", "salt")
     )
 
 
@@ -42,10 +49,10 @@ def stream_supplier_spend(spark: SparkSession, data_dir: str, output_dir: str |
     with JobOutput(spark, "stream_supplier_spend", output_dir) as output:
         ledger = table_feed(data_dir, "supplier_ledger", output)
         months = supplier.spend_by_month(supplier.classify_lines(ledger))
-        table = VersionedTable(spark, output.path(RESULT), F.year("period"), months.schema)
+        table = totals_table(months, output.path(RESULT), ["period"])
         run_to_end(
             output,
-            months=upserting_into(months, table, ["period"]),
+            months=upserting_into(months, table),
             quarantine=appending_to(supplier.undated_lines(ledger), output.path("quarantine", "lines")),
         )
         return table.read()
@@ -64,10 +71,12 @@ def stream_clean_purchases(spark: SparkSession, data_dir: str, output_dir: str |
         return output.read(RESULT, invoices.schema)
 
 
-def stream_voucher_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_voucher_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, salts: int = MATCH_SALTS
+) -> DataFrame:
     """Confirm the paint supplier's vouchers as both ledgers receive them."""
     with JobOutput(spark, "stream_voucher_match", output_dir) as output:
         purchase_ledger = table_feed(data_dir, "purchase_ledger", output)
-        matches = match_vouchers(purchase_ledger, table_feed(data_dir, "supplier_ledger", output))
+        matches = match_vouchers(purchase_ledger, table_feed(data_dir, "supplier_ledger", output), salts=salts)
         run_to_end(output, matches=appending_to(matches, output.path(RESULT)))
         return output.read(RESULT, matches.schema)

@@ -1,20 +1,15 @@
 """Running streams to their current end with exactly-once output."""
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from marginloom.jobs.output import JobOutput
 from marginloom.session import scoped_settings
-from marginloom.sources.versioned import VersionedTable
-from marginloom.workspace import materialize
-
-# Tasks receive this module's functions with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from marginloom.sources.changelog import BATCH, ChangeLog
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,21 +43,22 @@ def appending_to(stream: DataFrame, folder: str) -> DataStreamWriter:
     return stream.writeStream.format("parquet").option("path", folder)
 
 
-def upserting_into(stream: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """A writer that replaces the rows of a streaming aggregate that each batch changed.
+def totals_table(totals: DataFrame, folder: str, keys: Sequence[str]) -> ChangeLog:
+    """A stored table for a streaming aggregate, in which the latest batch's row of each key counts."""
+    figures = F.struct(*(name for name in totals.columns if name not in keys))
 
-    The table is partitioned by the first of ``keys``. The rows hold whole totals, not increments, so a batch that
-    is written again changes nothing.
-    """
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.max_by(figures, BATCH).alias("latest")).select(*keys, "latest.*")
+
+    return ChangeLog(totals.sparkSession, folder, totals.schema, latest)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        # Rebalancing keeps a small batch from leaving a tiny file per state partition and month.
-        changed = materialize(batch.hint("rebalance", keys[0]))
-        if touched := table.partitions_of(changed):
-            unchanged = table.read(touched).join(changed, list(keys), "left_anti")
-            table.replace(touched, unchanged.unionByName(changed))
 
-    return stream.writeStream.outputMode("update").foreachBatch(upsert)
+def upserting_into(totals: DataFrame, table: ChangeLog) -> DataStreamWriter:
+    """A writer that stores only the rows of a streaming aggregate that each batch changed.
+
+    The rows hold whole totals, not increments, so a batch that is written again changes nothing.
+    """
+    return totals.writeStream.outputMode("update").foreachBatch(lambda changes, _: table.append(changes))
 
 
 def run_to_end(output: JobOutput, **writers: DataStreamWriter) -> None:

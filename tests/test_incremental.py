@@ -10,11 +10,12 @@ from marginloom.jobs import incremental
 from marginloom.plans.articles import as_master_rows, merge_master_rows
 from marginloom.plans.production import keep_latest_loads
 from marginloom.sources import versioned
+from marginloom.sources.changelog import ChangeLog
 from marginloom.sources.filesystem import publish_json
 from marginloom.sources.tables import read_table
 from marginloom.sources.versioned import VersionedTable
-from tests.comparing import assert_matches_definition, assert_rows, connect
-from tests.tables import frame, write_tables
+from tests.comparing import assert_matches_definition, assert_rows, connect, stored, summary
+from tests.tables import LOADED, add_part, frame, write_tables
 
 
 def stop_at_version(patch, version):
@@ -61,19 +62,32 @@ def test_a_restart_finishes_only_the_remaining_batches(spark, dirty_data, tmp_pa
     assert len(list(tmp_path.glob("result/versions/*.json"))) == 3
 
 
-@pytest.mark.parametrize("name", ["upsert_article_master", "merge_resent_workbooks"])
-def test_batches_may_come_in_any_order_and_twice(spark, dirty_data, tmp_path, name):
-    if name == "upsert_article_master":
-        rows = as_master_rows(read_table(spark, dirty_data, "article_sheet"))
-        partition, merge = F.length("article"), merge_master_rows
-    else:
-        rows = read_table(spark, dirty_data, "production_rows")
-        partition, merge = period_from_file_name(F.col("source_file")), keep_latest_loads
-    table = VersionedTable(spark, str(tmp_path), partition, rows.schema)
+def test_loads_may_come_in_any_order_and_twice(spark, dirty_data, tmp_path):
+    rows = read_table(spark, dirty_data, "production_rows")
+    table = VersionedTable(spark, str(tmp_path), period_from_file_name(F.col("source_file")), rows.schema)
     batches = [batch for _, batch in incremental.yearly_batches(rows)]
     for step, place in enumerate([2, 0, 1, 2]):
-        incremental.merge_batch(table, f"step {step}", batches[place], merge)
-    assert_matches_definition(table.read(), connect(dirty_data), name)
+        incremental.merge_batch(table, f"step {step}", batches[place], keep_latest_loads)
+    assert_matches_definition(table.read(), connect(dirty_data), "merge_resent_workbooks")
+
+
+def test_entries_may_come_in_any_order_and_twice_and_are_folded(spark, dirty_data, tmp_path):
+    rows = as_master_rows(read_table(spark, dirty_data, "article_sheet"))
+    master = ChangeLog(spark, str(tmp_path), rows.schema, merge_master_rows)
+    batches = [batch for _, batch in incremental.yearly_batches(rows)]
+    for place in [2, 0, 2, 0, 0, 2, 0, 2, 1]:
+        master.append(merge_master_rows(batches[place]))
+    assert_matches_definition(master.read(), connect(dirty_data), "upsert_article_master")
+    assert {file.split("/")[-2] for file in master.read().inputFiles()} == {"part=8", "part=9"}
+
+
+def test_a_batch_of_one_entry_writes_one_row(spark, tmp_path):
+    add_part(tmp_path, "article_sheet", [{"article": str(code)} for code in range(1, 200)])
+    incremental.upsert_article_master(spark, str(tmp_path), str(tmp_path / "out"))
+    add_part(tmp_path, "article_sheet", [{"article": "7", "customer_id": 5, "loaded_at": datetime(2026, 1, 1)}])
+    master = incremental.upsert_article_master(spark, str(tmp_path), str(tmp_path / "out"))
+    assert master.count() == 199 and master.where("customer_id = 5").first().first_loaded_at == LOADED
+    assert stored(next(tmp_path.glob("out/result/data/2-*")), "article") == [("000007",)]
 
 
 def test_a_refresh_rewrites_only_touched_months_and_can_be_rerun(spark, tmp_path, monkeypatch):
@@ -97,3 +111,18 @@ def test_a_refresh_rewrites_only_touched_months_and_can_be_rerun(spark, tmp_path
         assert_matches_definition(report, connect(data_dir), "refresh_changed_months")
     assert_rows(report.select(F.month("period"), "refreshed"), [(1, True), (2, True), (3, False)])
     assert len(list(tmp_path.glob("result/data/*/part=2025-03-01"))) == 1
+    assert summary(tmp_path)["counts"]["months_refreshed"] == 0
+
+
+def test_a_later_refresh_reads_only_new_rows_and_their_months(spark, tmp_path):
+    row, output = {"article": "1", "customer_id": 1, "m2": 10, "revenue": 100, "labour": 20}, tmp_path / "out"
+    write_tables(tmp_path, supplier_ledger=[], production_rows=[{**row, "month_label": m} for m in ("ene", "feb")])
+    incremental.refresh_changed_months(spark, str(tmp_path), str(output))
+    # Neither the old source rows nor the stored input of other months is there to be read any more.
+    for file in output.glob("inputs/production/data/*/part=2025-02-01/*.parquet"):
+        file.write_bytes(b"damaged")
+    for number in (1, 2):
+        late = {**row, "row_id": 10 + number, "month_label": "ene", "loaded_at": datetime(2025, 8, number)}
+        write_tables(tmp_path, production_rows=[late])
+        report = incremental.refresh_changed_months(spark, str(tmp_path), str(output))
+    assert_rows(report.select("row_id", "labour"), [(1, 20 / 3), (11, 20 / 3), (12, 20 / 3), (2, 20.0)])
