@@ -50,12 +50,12 @@ def count_layouts(cells: DataFrame, sheet: str = sheets.AREA_SHEET) -> DataFrame
 def find_unallocated_revenue(cells: DataFrame) -> DataFrame:
     """Revenue of customers who have no article row in the same workbook, for the workbooks that consolidate."""
     keys = ["file_path", "customer_code"]
-    inspected = materialize(sheets.inspect_workbooks(sheets.files_of(cells), cells))
+    inspected = materialize(sheets.inspect_workbooks(cells))
     listed = materialize(
         sheets.good_area_rows(cells, inspected).groupBy(*keys).agg(F.max(F.col("article") != "0").alias("painted"))
     )
     unpainted = materialize(
-        sheets.good_customer_revenue(cells, inspected)
+        sheets.statement_figures(cells, inspected)
         .where(F.col("customer_code").rlike(r"\A[0-9]+\z") & (F.col("revenue") != 0))
         .join(listed.where("painted"), keys, "left_anti")
     )

@@ -3,7 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from types import UnionType
+from typing import Any, get_args
 
 from pyspark.errors import AnalysisException
 
@@ -11,6 +14,7 @@ from marginloom import catalog
 from marginloom.jobs.output import RESULT, JobOutput
 from marginloom.operators.frames import MissingColumnsError
 from marginloom.session import build_session
+from marginloom.streaming.feeds import ChangedHistoryError
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -22,12 +26,36 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder to write to; a stopped job resumes from it")
     run.add_argument("--folder", help="drop folder of raw files, in place of the archive in --data")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an argument of the query")
     run.add_argument("--master", help="Spark master, if not started through spark-submit")
     run.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default 20)")
     return parser
 
 
+def _convert(text: str, kind: Any) -> Any:
+    """Read a value as the type that a parameter declares. The items of a list are separated by commas."""
+    if isinstance(kind, UnionType):
+        return _convert(text, get_args(kind)[0])
+    if get_args(kind):
+        return tuple(_convert(item, get_args(kind)[0]) for item in text.split(",") if item)
+    if kind is bool:
+        return bool(["false", "true"].index(text.lower()))
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)
+
+
+def _query_arguments(settings: Sequence[str], accepted: Mapping[str, inspect.Parameter]) -> dict[str, Any]:
+    names, arguments = list(accepted)[2:], {}
+    for name, _, text in (setting.partition("=") for setting in settings):
+        if name not in names:
+            raise ValueError(f"there is no argument {name}; the query takes {', '.join(names) or 'none'}")
+        try:
+            arguments[name] = _convert(text, accepted[name].annotation)
+        except ValueError:
+            raise ValueError(f"{text!r} is not a valid {name}") from None
+    return arguments
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command line."""
     parser = _parser()
@@ -43,14 +71,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.query} reads no drop folder")
     if not all("=" in setting for setting in options.conf):
         parser.error("--conf takes NAME=VALUE")
+    locations = {"output_dir": options.output, "folder": options.folder}
+    given = {name: value for name, value in locations.items() if name in accepted}
+    try:
+        given |= _query_arguments(options.set, accepted)
+    except ValueError as mistake:
+        parser.error(str(mistake))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("marginloom").setLevel(logging.INFO)
 
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
-    locations = {"output_dir": options.output, "folder": options.folder}
     try:
-        result = query(spark, options.data, **{name: value for name, value in locations.items() if name in accepted})
-    except (AnalysisException, MissingColumnsError) as bad_input:
+        result = query(spark, options.data, **given)
+    except (AnalysisException, ChangedHistoryError, FileNotFoundError, MissingColumnsError) as bad_input:
         raise SystemExit(f"marginloom: {str(bad_input).splitlines()[0]}") from None
     if options.output and "output_dir" not in accepted:
         with JobOutput(spark, options.query, options.output) as output:

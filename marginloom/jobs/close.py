@@ -1,80 +1,224 @@
-"""The monthly close: all five stages, from raw workbooks and ledgers to the exported margin report."""
+"""The monthly close: all stages, from raw workbooks and ledgers to the exported margin report."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginloom.jobs import stages
-from marginloom.jobs.ingest import load_cells
-from marginloom.jobs.integration import run_integration_stage
+from marginloom.jobs import ingest, stages
+from marginloom.jobs.handover import records_handed_over
+from marginloom.jobs.integration import integrate_handoff, run_integration_stage
 from marginloom.jobs.output import RESULT, JobOutput, log
+from marginloom.operators.frames import append_by_name
+from marginloom.plans import article_sheets, ledger_sheets, purchases, sheets, supplier
 from marginloom.plans.production import conform_consolidated
-from marginloom.plans.sheets import PRODUCTION_SHEETS, WORKBOOK_PATTERN
 from marginloom.session import run_side_by_side
-from marginloom.sources.folders import fingerprint
+from marginloom.sources.folders import DropFolder, named, table_fingerprint
 from marginloom.sources.tables import read_table, table_path
+from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks
 
-Stage = Callable[[JobOutput], DataFrame]
 
+class Stage(NamedTuple):
+    """The work of a stage, and the input fingerprints and arguments that its result depends on."""
 
-def run_or_reuse(close: JobOutput, name: str, inputs: str, stage: Stage) -> DataFrame:
+    run: Callable[[JobOutput], DataFrame]
+    inputs: Sequence[object]
+
+
+class Source:
+    """A table of the data folder, or a drop folder that takes the place of an archive."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, folder: str | None = None) -> None:
+        self.table = partial(read_table, spark, data_dir, table)
+        self._folder = DropFolder.walk(spark, folder) if folder else None
+        self.state = self._folder.fingerprint() if folder else table_fingerprint(spark, table_path(data_dir, table))
+
+    def files(self, wanted: Column) -> DropFolder:
+        """The wanted files. An archive is unpacked only now, so a stage that is reused costs nothing."""
+        return self._folder.only(wanted) if self._folder else DropFolder.restore(self.table().where(wanted))
+
+
+def _open_sources(spark: SparkSession, data_dir: str, **folders: str | None) -> list[Source]:
+    return run_side_by_side(spark, *(partial(Source, spark, data_dir, *entry) for entry in folders.items()))
+
+
+def run_or_reuse(close: JobOutput, name: str, stage: Stage) -> DataFrame:
     """A stage's stored result if it finished over the same inputs; otherwise run it from the start."""
-    output = JobOutput(close.spark, name, close.path(name), inputs)
+    output = JobOutput(close.spark, name, close.path(name), " ".join(map(str, stage.inputs)))
     if output.resume():
         log.info("%s is reused from %s", name, output.folder)
         result = close.spark.read.parquet(output.path(RESULT))
     else:
         with output:
-            result = stage(output)
+            result = stage.run(output)
     close.counts[name] = output.counts[RESULT]
+    if "files_found" in output.counts:
+        close.counts[f"{name}_files"] = output.counts["files_found"]
     return result
 
 
+def _run_close(close: JobOutput, controls: Source, workbook_key: Sequence[str], **preparing: Stage) -> DataFrame:
+    """Run the preparing stages side by side and, once all have succeeded, the integration.
+
+    A month's labour comes from its workbook that is first by ``workbook_key`` read backward.
+    """
+    steps = (partial(run_or_reuse, close, name, stage) for name, stage in preparing.items())
+    prepared = dict(zip(preparing, run_side_by_side(close.spark, *steps)))
+    integrate = partial(
+        run_integration_stage,
+        conform_consolidated(prepared["production"]),
+        prepared["supplier_spend"],
+        prepared["articles"],
+        controls.table(),
+        row_key=[*workbook_key, "row_no"],
+        labour_order=F.struct(*reversed(workbook_key)),
+    )
+    inputs = [*(stage.inputs for stage in preparing.values()), controls.state]
+    return run_or_reuse(close, "integration", Stage(integrate, inputs))
+
+
 def full_close_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    production_pattern: str = sheets.WORKBOOK_PATTERN,
+    purchase_prefixes: Sequence[str] = purchases.INVOICE_PREFIXES,
+    supplier_prefixes: Sequence[str] = supplier.VOUCHER_PREFIXES,
+    labour_columns: Sequence[int] = sheets.LABOUR_COLUMNS,
+    read_thousands: bool = False,
 ) -> DataFrame:
     """Run the four preparing stages side by side, then the integration, and return the margin report.
 
     Each stage writes to its own subfolder of ``output_dir``. Started again with the same ``output_dir``, the close
-    reuses the stages that finished and whose input files are unchanged. Workbooks come from ``folder`` if it is
-    given, else from the archive in ``data_dir``.
+    reuses the stages that finished and whose files and arguments are unchanged. Production workbooks come from
+    ``folder`` if it is given, else from the archive in ``data_dir``; the ledgers and the article list are tables.
     """
-    close = JobOutput(spark, "full_close_job", output_dir)
-    table = partial(read_table, spark, data_dir)
+    with JobOutput(spark, "full_close_job", output_dir) as close:
+        tables = dict.fromkeys(["purchase_ledger", "supplier_ledger", "article_sheet", "control_totals"])
+        drop, bought, supplied, listed, controls = _open_sources(spark, data_dir, workbook_files=folder, **tables)
 
-    def prepare(name: str, location: str, stage: Stage) -> tuple[str, DataFrame]:
-        inputs = fingerprint(spark, location)
-        return inputs, run_or_reuse(close, name, inputs, stage)
+        def consolidate(output: JobOutput) -> DataFrame:
+            decoded = decode_workbooks(drop.files(named(production_pattern)), sheets.PRODUCTION_SHEETS)
+            cells = ingest.store_cells(decoded, output).rows
+            return stages.run_production_stage(cells, output, production_pattern, labour_columns)
 
-    def from_table(name: str, source: str, stage: Callable[[DataFrame, JobOutput], DataFrame]) -> tuple[str, DataFrame]:
-        return prepare(name, table_path(data_dir, source), lambda output: stage(table(source), output))
+        return _run_close(
+            close,
+            controls,
+            ["file_path"],
+            purchases=Stage(
+                lambda output: stages.run_purchases_stage(bought.table(), output, purchase_prefixes),
+                [bought.state, *purchase_prefixes],
+            ),
+            supplier_spend=Stage(
+                lambda output: stages.run_supplier_stage(supplied.table(), output, supplier_prefixes, read_thousands),
+                [supplied.state, *supplier_prefixes, read_thousands],
+            ),
+            production=Stage(consolidate, [drop.state, production_pattern, *labour_columns]),
+            articles=Stage(lambda output: stages.run_article_stage(listed.table(), output), [listed.state]),
+        )
 
-    def consolidate(output: JobOutput) -> DataFrame:
-        if folder:
-            decoded = load_cells(folder, WORKBOOK_PATTERN, output, PRODUCTION_SHEETS)
-        else:
-            decoded = stages.decode_production_workbooks(table("workbook_files"), output)
-        return stages.run_production_stage(decoded.files, decoded.cells, output)
 
-    with close:
-        prepared = run_side_by_side(
-            spark,
-            partial(from_table, "purchases", "purchase_ledger", stages.run_purchases_stage),
-            partial(from_table, "supplier_spend", "supplier_ledger", stages.run_supplier_stage),
-            partial(prepare, "production", folder or table_path(data_dir, "workbook_files"), consolidate),
-            partial(from_table, "articles", "article_sheet", stages.run_article_stage),
+def close_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    legacy_folder: str | None = None,
+    article_folder: str | None = None,
+    production_pattern: str = sheets.WORKBOOK_PATTERN,
+    purchase_pattern: str = ledger_sheets.PURCHASE_PATTERN,
+    supplier_pattern: str = ledger_sheets.SUPPLIER_PATTERN,
+    article_pattern: str = article_sheets.ARTICLE_PATTERN,
+    supplier_sheet: str = ledger_sheets.SUPPLIER_SHEET,
+    purchase_prefixes: Sequence[str] = purchases.INVOICE_PREFIXES,
+    supplier_prefixes: Sequence[str] = supplier.VOUCHER_PREFIXES,
+    labour_columns: Sequence[int] = sheets.LABOUR_COLUMNS,
+    read_thousands: bool = False,
+) -> DataFrame:
+    """Run the whole close from spreadsheets alone, current and legacy, and return the margin report.
+
+    Production and both ledgers come from the drop folder and the legacy folder together, and ``source`` tells which.
+    A folder that is not given is restored from its archive in ``data_dir``. Restarts work as in ``full_close_job``.
+    """
+    with JobOutput(spark, "close_from_workbooks", output_dir) as close:
+        folders = {"workbook_files": folder, "legacy_files": legacy_folder, "article_files": article_folder}
+        drop, legacy, lists, controls = _open_sources(spark, data_dir, **folders, control_totals=None)
+
+        def decode(pattern: str, tabs: Collection[str | int], output: JobOutput) -> DecodedWorkbooks:
+            # Until they are consolidated, workbooks are told apart by their source as a first folder.
+            parts = (
+                decode_workbooks(source.files(named(pattern)), tabs, legacy=source is legacy).withColumn(
+                    "file_path", F.concat(F.lit(f"{name}/"), "file_path")
+                )
+                for name, source in (("drop", drop), ("legacy", legacy))
+            )
+            return ingest.store_cells(append_by_name(parts), output)
+
+        def clean_purchases(output: JobOutput) -> DataFrame:
+            decoded = decode(purchase_pattern, [ledger_sheets.PURCHASE_SHEET_INDEX], output)
+            ledger = output.store("ledger", ingest.purchase_ledger_of(decoded, output))
+            return stages.run_purchases_stage(ledger, output, purchase_prefixes)
+
+        def sum_spend(output: JobOutput) -> DataFrame:
+            decoded = decode(supplier_pattern, [supplier_sheet], output)
+            ledger = output.store("ledger", ingest.supplier_ledger_of(decoded, output, read_thousands))
+            return stages.run_supplier_stage(ledger, output, supplier_prefixes)
+
+        def consolidate(output: JobOutput) -> DataFrame:
+            cells = decode(production_pattern, sheets.PRODUCTION_SHEETS, output).rows
+            return stages.run_production_stage(cells, output, production_pattern, labour_columns, _split_source)
+
+        def build_master(output: JobOutput) -> DataFrame:
+            entries = ingest.article_entries_of(lists.files(named(article_pattern, any_case=True)), output)
+            return stages.run_article_stage(output.store("entries", entries), output)
+
+        both = [drop.state, legacy.state]
+        return _run_close(
+            close,
+            controls,
+            ["source", "file_path"],
+            purchases=Stage(clean_purchases, [*both, purchase_pattern, *purchase_prefixes]),
+            supplier_spend=Stage(
+                sum_spend, [*both, supplier_pattern, supplier_sheet, *supplier_prefixes, read_thousands]
+            ),
+            production=Stage(consolidate, [*both, production_pattern, *labour_columns]),
+            articles=Stage(build_master, [lists.state, article_pattern]),
         )
-        fingerprints, (_, spend, production, master) = zip(*prepared)
-        integrate = partial(
-            run_integration_stage,
-            conform_consolidated(production),
-            spend,
-            master,
-            table("control_totals"),
-            row_key=["file_path", "row_no"],
-            labour_order=F.col("file_path"),
+
+
+def _split_source(rows: DataFrame) -> DataFrame:
+    parts = F.split("file_path", "/", 2)
+    return rows.withColumns({"source": parts[0], "file_path": parts[1]})
+
+
+def chain_stage_handoffs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    handoff_dir: str | None = None,
+) -> DataFrame:
+    """Have the production, supplier and article stages write their CSV hand-offs, and integrate those files.
+
+    The files carry two decimals, so the margins are those that the desks would get from the same files. The summary
+    holds the records written and read per hand-off.
+    """
+    with JobOutput(spark, "chain_stage_handoffs", output_dir) as chain:
+        handoff_dir = handoff_dir or chain.path("handoff")
+        run_side_by_side(
+            spark,
+            partial(stages.consolidate_workbook_files, spark, data_dir, chain.path("production"), folder, handoff_dir),
+            partial(stages.monthly_supplier_spend, spark, data_dir, chain.path("supplier_spend"), handoff_dir),
+            partial(stages.article_master, spark, data_dir, chain.path("articles"), handoff_dir),
         )
-        all_inputs = " ".join([*fingerprints, fingerprint(spark, table_path(data_dir, "control_totals"))])
-        return run_or_reuse(close, "integration", all_inputs, integrate)
+        written = records_handed_over(spark, handoff_dir)
+        with JobOutput(spark, "integration", chain.path("integration")) as output:
+            controls = read_table(spark, data_dir, "control_totals")
+            report = integrate_handoff(DropFolder.walk(spark, handoff_dir), controls, output)
+        for kind, records in written.items():
+            chain.counts |= {f"written/{kind}": records, f"read/{kind}": output.counts[f"records/{kind}"]}
+        return report

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginloom.jobs.ingest import load_records, restore_handoff
+from marginloom.jobs.ingest import load_records, open_folder
 from marginloom.jobs.output import EXPORT, RESULT, JobOutput
 from marginloom.jobs.stages import check_workbooks, decode_production_workbooks
 from marginloom.operators.frames import append_by_name, use_all_cores
@@ -15,6 +15,7 @@ from marginloom.plans.allocation import REPORT_COLUMNS, profitability, report_or
 from marginloom.plans.production import conform_consolidated, conform_handoff, conform_production
 from marginloom.session import run_side_by_side
 from marginloom.sources.delimited import REGIONAL_SEPARATOR, read_csv_records, write_dashboard_csv, write_semicolon_csv
+from marginloom.sources.folders import named
 from marginloom.sources.tables import read_table
 from marginloom.workspace import materialize
 
@@ -49,16 +50,16 @@ def union_production_sources(spark: SparkSession, data_dir: str, output_dir: str
 
     def from_cells() -> DataFrame:
         cells = table("sheet_cells")
-        inspected = materialize(sheets.inspect_workbooks(sheets.files_of(cells), cells))
+        inspected = materialize(sheets.inspect_workbooks(cells))
         return conform_consolidated(sheets.consolidate(cells, inspected))
 
     def from_workbooks() -> DataFrame:
         decoded = decode_production_workbooks(table("workbook_files"), output)
-        inspected = check_workbooks(decoded.files, decoded.cells, output)
+        inspected = check_workbooks(decoded, output)
         return conform_consolidated(sheets.consolidate(decoded.cells, inspected))
 
     def from_csv() -> DataFrame:
-        folder = restore_handoff(spark, data_dir, handoff.PRODUCTION_FILE)
+        folder = open_folder(spark, data_dir, "handoff_files", None, named(handoff.PRODUCTION_FILE))
         return conform_handoff(load_records(handoff.read_production_records, folder, "production", output))
 
     sources = {

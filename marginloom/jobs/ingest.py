@@ -6,25 +6,22 @@ archived drop folder in ``data_dir``.
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.jobs.output import RESULT, JobOutput
-from marginloom.plans import handoff, ledger_sheets
+from marginloom.plans import article_sheets, handoff, ledger_sheets
 from marginloom.plans.articles import known_articles
-from marginloom.sources.folders import read_folder, restore_folder, small_file_settings
+from marginloom.sources.folders import DropFolder, named, small_file_settings
 from marginloom.sources.tables import read_table
-from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks, legacy_files
+from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks
 
 
-def restore_workbooks(spark: SparkSession, data_dir: str, pattern: str = "*") -> str:
-    """A new folder with the archived spreadsheets that match ``pattern``."""
-    return restore_folder(read_table(spark, data_dir, "workbook_files"), pattern)
-
-
-def restore_handoff(spark: SparkSession, data_dir: str, pattern: str = "*") -> str:
-    """A new folder with the archived CSV hand-offs that match ``pattern``."""
-    return restore_folder(read_table(spark, data_dir, "handoff_files"), pattern)
+def open_folder(spark: SparkSession, data_dir: str, archive: str, folder: str | None, wanted: Column) -> DropFolder:
+    """The wanted files of ``folder``, or without one, those of the named archive in a new folder."""
+    if folder:
+        return DropFolder.walk(spark, folder).only(wanted)
+    return DropFolder.restore(read_table(spark, data_dir, archive).where(wanted))
 
 
 def store_cells(decoded: DataFrame, output: JobOutput) -> DecodedWorkbooks:
@@ -36,53 +33,83 @@ def store_cells(decoded: DataFrame, output: JobOutput) -> DecodedWorkbooks:
 
 
 def load_cells(
-    folder: str, pattern: str, output: JobOutput, sheets: Collection[str | int] | None = None
+    data_dir: str, folder: str | None, pattern: str, output: JobOutput, sheets: Collection[str | int] | None = None
 ) -> DecodedWorkbooks:
-    """Decode and store the workbooks under ``folder`` whose name matches ``pattern``."""
-    with small_file_settings(output.spark):
-        return store_cells(decode_workbooks(read_folder(output.spark, folder, pattern), sheets), output)
+    """Decode and store the drop folder's workbooks whose name matches ``pattern``."""
+    files = open_folder(output.spark, data_dir, "workbook_files", folder, named(pattern))
+    return store_cells(decode_workbooks(files, sheets), output)
 
 
 def load_records(
-    read_records: Callable[[SparkSession, str], DataFrame], folder: str, name: str, output: JobOutput
+    read_records: Callable[[DropFolder], DataFrame], folder: DropFolder, name: str, output: JobOutput
 ) -> DataFrame:
     """Parse one kind of CSV hand-off once, quarantine its rejects and return the rest, each with a ``record_id``."""
     with small_file_settings(output.spark):
-        records = read_records(output.spark, folder).withColumn("record_id", F.monotonically_increasing_id())
+        records = read_records(folder).withColumn("record_id", F.monotonically_increasing_id())
         stored = output.store(f"records/{name}", records)
     output.quarantine(name, handoff.rejected(stored))
     return handoff.accepted(stored)
 
 
+def _log_faults(faults: DataFrame, output: JobOutput) -> None:
+    output.store("file_faults", faults)
+    output.warn_if_any("file_faults", f"files are undecodable or incomplete, see {output.path('file_faults')}")
+
+
+def purchase_ledger_of(decoded: DecodedWorkbooks, output: JobOutput) -> DataFrame:
+    """The typed rows of decoded purchase sheets. Files with a fault are logged."""
+    layouts = ledger_sheets.purchase_layouts(decoded.cells)
+    _log_faults(ledger_sheets.file_faults(decoded.files, layouts, ledger_sheets.PURCHASE_HEADERS), output)
+    return ledger_sheets.read_purchase_rows(decoded.cells, layouts)
+
+
+def supplier_ledger_of(decoded: DecodedWorkbooks, output: JobOutput, read_thousands: bool) -> DataFrame:
+    """The typed lines of decoded supplier sheets. Files with a fault are logged."""
+    layouts = ledger_sheets.supplier_layouts(decoded.cells)
+    _log_faults(ledger_sheets.file_faults(decoded.files, layouts, ledger_sheets.SUPPLIER_HEADERS), output)
+    return ledger_sheets.read_supplier_rows(decoded.cells, layouts, read_thousands)
+
+
+def article_entries_of(files: DropFolder, output: JobOutput) -> DataFrame:
+    """The numbered entries on the first sheet of each article list. Files with a fault are logged."""
+    decoded = store_cells(decode_workbooks(files, [article_sheets.ARTICLE_SHEET_INDEX]), output)
+    layouts = article_sheets.article_layouts(decoded.cells)
+    _log_faults(ledger_sheets.file_faults(decoded.files, layouts, article_sheets.ARTICLE_HEADERS), output)
+    return article_sheets.read_entries(decoded.cells, layouts, files.listing)
+
+
 def scan_cell_grid(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Decode every file of the drop folder, whatever its name, into one table of positioned cells."""
     with JobOutput(spark, "scan_cell_grid", output_dir) as output:
-        decoded = load_cells(folder or restore_workbooks(spark, data_dir), "*", output)
+        decoded = load_cells(data_dir, folder, "*", output)
         output.quarantine("files", decoded.failures)
         return decoded.cells
 
 
-def recover_legacy_workbooks(files: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Decode a file table's legacy binary workbooks into positioned cells. Only damaged ones are quarantined."""
-    with JobOutput(files.sparkSession, "recover_legacy_workbooks", output_dir) as output:
-        decoded = store_cells(decode_workbooks(legacy_files(files), legacy=True), output)
+def ingest_legacy_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Decode the ERP's older exports into positioned cells. Content tells the format; only damaged files go aside."""
+    with JobOutput(spark, "ingest_legacy_workbooks", output_dir) as output:
+        files = open_folder(spark, data_dir, "legacy_files", folder, named("*"))
+        decoded = store_cells(decode_workbooks(files, legacy=True), output)
         output.quarantine("files", decoded.failures)
         return decoded.cells
 
 
 def ingest_purchase_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    pattern: str = ledger_sheets.PURCHASE_PATTERN,
 ) -> DataFrame:
     """Append the monthly purchase workbooks into one typed ledger, and log the files with a fault."""
-    pattern = ledger_sheets.PURCHASE_PATTERN
     with JobOutput(spark, "ingest_purchase_workbooks", output_dir) as output:
-        folder = folder or restore_workbooks(spark, data_dir, pattern)
-        decoded = load_cells(folder, pattern, output, [ledger_sheets.PURCHASE_SHEET_INDEX])
-        layouts = ledger_sheets.purchase_layouts(decoded.cells)
-        _log_faults(ledger_sheets.file_faults(decoded.files, layouts, ledger_sheets.PURCHASE_HEADERS), output)
-        return output.store(RESULT, ledger_sheets.read_purchase_rows(decoded.cells, layouts))
+        decoded = load_cells(data_dir, folder, pattern, output, [ledger_sheets.PURCHASE_SHEET_INDEX])
+        return output.store(RESULT, purchase_ledger_of(decoded, output))
 
 
 def ingest_supplier_workbooks(
@@ -90,20 +117,27 @@ def ingest_supplier_workbooks(
     data_dir: str,
     output_dir: str | None = None,
     folder: str | None = None,
+    pattern: str = ledger_sheets.SUPPLIER_PATTERN,
     sheet: str = ledger_sheets.SUPPLIER_SHEET,
+    read_thousands: bool = False,
 ) -> DataFrame:
     """Read the named sheet of the paint supplier's workbooks into typed lines, and log the files with a fault."""
-    pattern = ledger_sheets.SUPPLIER_PATTERN
     with JobOutput(spark, "ingest_supplier_workbooks", output_dir) as output:
-        decoded = load_cells(folder or restore_workbooks(spark, data_dir, pattern), pattern, output, [sheet])
-        layouts = ledger_sheets.supplier_layouts(decoded.cells)
-        _log_faults(ledger_sheets.file_faults(decoded.files, layouts, ledger_sheets.SUPPLIER_HEADERS), output)
-        return output.store(RESULT, ledger_sheets.read_supplier_rows(decoded.cells, layouts))
+        decoded = load_cells(data_dir, folder, pattern, output, [sheet])
+        return output.store(RESULT, supplier_ledger_of(decoded, output, read_thousands))
 
 
-def _log_faults(faults: DataFrame, output: JobOutput) -> None:
-    output.store("file_faults", faults)
-    output.warn_if_any("file_faults", f"files are undecodable or incomplete, see {output.path('file_faults')}")
+def ingest_article_workbook(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    pattern: str = article_sheets.ARTICLE_PATTERN,
+) -> DataFrame:
+    """Read the article lists from their spreadsheets into the entries from which the master is built."""
+    with JobOutput(spark, "ingest_article_workbook", output_dir) as output:
+        files = open_folder(spark, data_dir, "article_files", folder, named(pattern, any_case=True))
+        return output.store(RESULT, article_entries_of(files, output))
 
 
 def scan_regional_csv(
@@ -111,8 +145,8 @@ def scan_regional_csv(
 ) -> DataFrame:
     """Read the desks' production files, written with semicolons and decimal commas, and quarantine bad records."""
     with JobOutput(spark, "scan_regional_csv", output_dir) as output:
-        folder = folder or restore_handoff(spark, data_dir, handoff.PRODUCTION_FILE)
-        return load_records(handoff.read_production_records, folder, "production", output).drop("record_id")
+        files = open_folder(spark, data_dir, "handoff_files", folder, named(handoff.PRODUCTION_FILE))
+        return load_records(handoff.read_production_records, files, "production", output).drop("record_id")
 
 
 def scan_article_csv(
@@ -120,6 +154,6 @@ def scan_article_csv(
 ) -> DataFrame:
     """Read the desks' article lists into the distinct keys that the coverage check uses."""
     with JobOutput(spark, "scan_article_csv", output_dir) as output:
-        folder = folder or restore_handoff(spark, data_dir, handoff.ARTICLES_FILE)
-        records = load_records(handoff.read_article_records, folder, "articles", output)
+        files = open_folder(spark, data_dir, "handoff_files", folder, named(handoff.ARTICLES_FILE))
+        records = load_records(handoff.read_article_records, files, "articles", output)
         return output.store(RESULT, known_articles(records))

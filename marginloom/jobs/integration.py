@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from marginloom.audits.coverage import find_orphans
 from marginloom.audits.production import count_undefined_shares
 from marginloom.audits.reconciliation import reconcile_months
-from marginloom.jobs.ingest import load_records, restore_handoff
+from marginloom.functions.dates import DEFAULT_YEAR
+from marginloom.jobs.ingest import load_records, open_folder
 from marginloom.jobs.output import RESULT, JobOutput
+from marginloom.operators.ordering import sort_for_files
 from marginloom.plans import handoff
 from marginloom.plans.allocation import REPORT_COLUMNS, AreaTotals, allocate, report_order
 from marginloom.plans.articles import known_articles
@@ -19,7 +21,7 @@ from marginloom.plans.production import conform_handoff
 from marginloom.reports.months import headline_totals
 from marginloom.session import run_side_by_side
 from marginloom.sources.delimited import write_dashboard_csv
-from marginloom.sources.folders import small_file_settings
+from marginloom.sources.folders import DropFolder, named, small_file_settings
 from marginloom.sources.tables import read_table
 
 
@@ -36,11 +38,11 @@ def run_integration_stage(
 
     The checks reuse the allocation's totals. What they find is logged; it never changes or blocks the report.
     """
-    totals = AreaTotals.of(rows, labour_order, billing_sums()).with_spend(spend)
+    totals = AreaTotals.of(rows, labour_order, billing_sums()).with_spend(spend).with_months_settled()
 
     def publish_report() -> DataFrame:
         report = output.store(RESULT, allocate(rows, totals, row_key))
-        output.export(report.orderBy(*report_order(row_key)).select(*REPORT_COLUMNS), write_dashboard_csv)
+        output.export(sort_for_files(report, report_order(row_key)).select(*REPORT_COLUMNS), write_dashboard_csv)
         return report
 
     def check_coverage() -> None:
@@ -62,10 +64,10 @@ def run_integration_stage(
     return run_side_by_side(output.spark, publish_report, check_coverage, check_denominators, check_totals)[0]
 
 
-def profitability_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+def integrate_handoff(
+    folder: DropFolder, control_totals: DataFrame, output: JobOutput, default_year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Read the three CSV hand-offs from a folder, by default the restored archive, and publish the margin report.
+    """``run_integration_stage`` on a folder of CSV hand-offs.
 
     The files have no common order, so a month's labour is its greatest figure.
     """
@@ -74,18 +76,30 @@ def profitability_job(
         "spend": handoff.read_spend_records,
         "articles": handoff.read_article_records,
     }
+    with small_file_settings(output.spark):
+        loads = (partial(load_records, read, folder, name, output) for name, read in readers.items())
+        production, spend, articles = run_side_by_side(output.spark, *loads)
+    report = run_integration_stage(
+        conform_handoff(production, default_year),
+        handoff.sum_desk_spend(spend, default_year),
+        known_articles(articles),
+        control_totals,
+        output,
+        row_key=["record_id"],
+        labour_order=-F.col("labour"),
+    )
+    return report.drop("record_id")
+
+
+def profitability_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    default_year: int = DEFAULT_YEAR,
+) -> DataFrame:
+    """Read the three CSV hand-offs from a folder, by default the restored archive, and publish the margin report."""
     with JobOutput(spark, "profitability_job", output_dir) as output:
-        folder = folder or restore_handoff(spark, data_dir)
-        with small_file_settings(spark):
-            loads = (partial(load_records, read, folder, name, output) for name, read in readers.items())
-            production, spend, articles = run_side_by_side(spark, *loads)
-        report = run_integration_stage(
-            conform_handoff(production),
-            handoff.sum_desk_spend(spend),
-            known_articles(articles),
-            read_table(spark, data_dir, "control_totals"),
-            output,
-            row_key=["record_id"],
-            labour_order=-F.col("labour"),
-        )
-        return report.drop("record_id")
+        wanted = named(handoff.PRODUCTION_FILE, handoff.SPEND_FILE, handoff.ARTICLES_FILE)
+        files = open_folder(spark, data_dir, "handoff_files", folder, wanted)
+        return integrate_handoff(files, read_table(spark, data_dir, "control_totals"), output, default_year)

@@ -1,37 +1,43 @@
-"""The four stages that prepare the integration: purchases, supplier spend, production and articles."""
+"""The four stages that prepare the integration: purchases, supplier spend, production and articles.
+
+Given a ``handoff_dir``, the last three also write the CSV files that ``profitability_job`` reads from that folder.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.functions.dates import period_label
-from marginloom.jobs.ingest import (
-    ingest_purchase_workbooks,
-    ingest_supplier_workbooks,
-    load_cells,
-    restore_workbooks,
-    store_cells,
-)
+from marginloom.jobs.handover import hand_over
+from marginloom.jobs.ingest import ingest_purchase_workbooks, ingest_supplier_workbooks, load_cells, store_cells
 from marginloom.jobs.output import JobOutput
-from marginloom.plans import articles, purchases, sheets, supplier
+from marginloom.plans import articles, ledger_sheets, purchases, sheets, supplier
 from marginloom.sources.delimited import write_csv, write_dashboard_csv, write_semicolon_csv
-from marginloom.sources.folders import matching_files
+from marginloom.sources.folders import named
 from marginloom.sources.tables import read_table
 from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks
 
 
-def run_purchases_stage(ledger: DataFrame, output: JobOutput) -> DataFrame:
+def run_purchases_stage(
+    ledger: DataFrame, output: JobOutput, prefixes: Sequence[str] = purchases.INVOICE_PREFIXES
+) -> DataFrame:
     """Store and export the distinct purchase invoices; quarantine those with an unreadable date."""
-    invoices = purchases.distinct_purchases(ledger)
-    return output.publish(invoices, write_dashboard_csv, invoices=purchases.misdated_invoices(ledger))
+    invoices = purchases.distinct_purchases(ledger, prefixes)
+    return output.publish(invoices, write_dashboard_csv, invoices=purchases.misdated_invoices(ledger, prefixes))
 
 
-def run_supplier_stage(ledger: DataFrame, output: JobOutput) -> DataFrame:
+def run_supplier_stage(
+    ledger: DataFrame,
+    output: JobOutput,
+    prefixes: Sequence[str] = supplier.VOUCHER_PREFIXES,
+    read_thousands: bool = False,
+) -> DataFrame:
     """Store and export the monthly spend; quarantine the lines without a readable date."""
-    months = supplier.spend_by_month(supplier.classify_lines(ledger))
-    return output.publish(months, _write_spend_handoff, lines=supplier.undated_lines(ledger))
+    months = supplier.spend_by_month(supplier.classify_lines(ledger, prefixes=prefixes, read_thousands=read_thousands))
+    return output.publish(months, _write_spend, lines=supplier.undated_lines(ledger, prefixes))
 
 
-def _write_spend_handoff(months: DataFrame, folder: str) -> None:
-    """Months go out as labels, so that the files have the layout in which the integration reads spend."""
+def _write_spend(months: DataFrame, folder: str) -> None:
     write_semicolon_csv(months.withColumn("period", period_label("period")).sortWithinPartitions("period"), folder)
 
 
@@ -40,70 +46,113 @@ def run_article_stage(sheet: DataFrame, output: JobOutput) -> DataFrame:
     return output.publish(articles.build_master(sheet), write_csv, entries=articles.codeless_entries(sheet))
 
 
-def check_workbooks(files: DataFrame, cells: DataFrame, output: JobOutput) -> DataFrame:
+def check_workbooks(decoded: DecodedWorkbooks, output: JobOutput) -> DataFrame:
     """Log every workbook with its status in the table ``workbooks``, and quarantine the bad ones."""
-    inspected = output.store("workbooks", sheets.inspect_workbooks(files, cells))
+    inspected = output.store("workbooks", sheets.inspect_workbooks(decoded.rows))
     output.quarantine("workbooks", sheets.bad_workbooks(inspected))
     return inspected
 
 
-def run_production_stage(files: DataFrame, cells: DataFrame, output: JobOutput) -> DataFrame:
+def run_production_stage(
+    cells: DataFrame,
+    output: JobOutput,
+    pattern: str = sheets.WORKBOOK_PATTERN,
+    labour_columns: Sequence[int] = sheets.LABOUR_COLUMNS,
+    reshape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Store and export the article rows of all good workbooks. A bad workbook is skipped whole and quarantined.
 
-    The table ``workbooks`` logs every workbook with its status.
+    ``cells`` may hold the receipts of decoded files. The table ``workbooks`` logs every workbook with its status.
     """
-    inspected = output.store("workbooks", sheets.inspect_workbooks(files, cells))
-    rows = sheets.consolidate(cells, inspected)
+    inspected = output.store("workbooks", sheets.inspect_workbooks(cells, pattern))
+    rows = reshape(sheets.consolidate(cells, inspected, labour_columns))
     return output.publish(rows, write_semicolon_csv, workbooks=sheets.bad_workbooks(inspected))
 
 
-def decode_production_workbooks(files: DataFrame, output: JobOutput) -> DecodedWorkbooks:
+def decode_production_workbooks(archive: DataFrame, output: JobOutput) -> DecodedWorkbooks:
     """Decode and store the two sheets that matter of a file table's production workbooks."""
-    workbooks = matching_files(files, sheets.WORKBOOK_PATTERN)
+    workbooks = archive.where(named(sheets.WORKBOOK_PATTERN))
     return store_cells(decode_workbooks(workbooks, sheets.PRODUCTION_SHEETS), output)
 
 
-def clean_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def clean_purchases(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prefixes: Sequence[str] = purchases.INVOICE_PREFIXES,
+) -> DataFrame:
     """Purchases stage: the ledger's distinct invoices with their month, exported for the dashboard."""
     with JobOutput(spark, "clean_purchases", output_dir) as output:
-        return run_purchases_stage(read_table(spark, data_dir, "purchase_ledger"), output)
+        return run_purchases_stage(read_table(spark, data_dir, "purchase_ledger"), output, prefixes)
 
 
-def monthly_supplier_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def monthly_supplier_spend(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    handoff_dir: str | None = None,
+    prefixes: Sequence[str] = supplier.VOUCHER_PREFIXES,
+    read_thousands: bool = False,
+) -> DataFrame:
     """Supplier stage: net monthly quantity and spend on paint, chemicals and equipment."""
     with JobOutput(spark, "monthly_supplier_spend", output_dir) as output:
-        return run_supplier_stage(read_table(spark, data_dir, "supplier_ledger"), output)
+        months = run_supplier_stage(read_table(spark, data_dir, "supplier_ledger"), output, prefixes, read_thousands)
+        return hand_over(months, "spend", handoff_dir, output)
 
 
 def purchases_from_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    pattern: str = ledger_sheets.PURCHASE_PATTERN,
+    prefixes: Sequence[str] = purchases.INVOICE_PREFIXES,
 ) -> DataFrame:
     """Purchases stage straight from the monthly workbooks, for vouchers that never reached the ledger table."""
     with JobOutput(spark, "purchases_from_workbooks", output_dir) as output:
-        return run_purchases_stage(ingest_purchase_workbooks(spark, data_dir, output.path("ingest"), folder), output)
+        ledger = ingest_purchase_workbooks(spark, data_dir, output.path("ingest"), folder, pattern)
+        return run_purchases_stage(ledger, output, prefixes)
 
 
 def supplier_spend_from_workbooks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    handoff_dir: str | None = None,
+    pattern: str = ledger_sheets.SUPPLIER_PATTERN,
+    sheet: str = ledger_sheets.SUPPLIER_SHEET,
+    prefixes: Sequence[str] = supplier.VOUCHER_PREFIXES,
+    read_thousands: bool = False,
 ) -> DataFrame:
     """Supplier stage straight from the monthly workbooks, for vouchers that never reached the ledger table."""
     with JobOutput(spark, "supplier_spend_from_workbooks", output_dir) as output:
-        return run_supplier_stage(ingest_supplier_workbooks(spark, data_dir, output.path("ingest"), folder), output)
+        staging = output.path("ingest")
+        ledger = ingest_supplier_workbooks(spark, data_dir, staging, folder, pattern, sheet, read_thousands)
+        return hand_over(run_supplier_stage(ledger, output, prefixes), "spend", handoff_dir, output)
 
 
-def article_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def article_master(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, handoff_dir: str | None = None
+) -> DataFrame:
     """Article stage: one row per article with its customer, piece area and line speed."""
     with JobOutput(spark, "article_master", output_dir) as output:
-        return run_article_stage(read_table(spark, data_dir, "article_sheet"), output)
+        master = run_article_stage(read_table(spark, data_dir, "article_sheet"), output)
+        return hand_over(master, "articles", handoff_dir, output)
 
 
 def consolidate_production(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = sheets.WORKBOOK_PATTERN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    handoff_dir: str | None = None,
+    pattern: str = sheets.WORKBOOK_PATTERN,
+    labour_columns: Sequence[int] = sheets.LABOUR_COLUMNS,
 ) -> DataFrame:
     """Production stage on archived cell grids: article rows with area, customer revenue and month labour."""
     with JobOutput(spark, "consolidate_production", output_dir) as output:
-        cells = read_table(spark, data_dir, "sheet_cells")
-        return run_production_stage(sheets.files_of(cells, pattern), cells, output)
+        rows = run_production_stage(read_table(spark, data_dir, "sheet_cells"), output, pattern, labour_columns)
+        return hand_over(rows, "production", handoff_dir, output)
 
 
 def consolidate_workbook_files(
@@ -111,17 +160,19 @@ def consolidate_workbook_files(
     data_dir: str,
     output_dir: str | None = None,
     folder: str | None = None,
+    handoff_dir: str | None = None,
     pattern: str = sheets.WORKBOOK_PATTERN,
+    labour_columns: Sequence[int] = sheets.LABOUR_COLUMNS,
 ) -> DataFrame:
     """Production stage on a folder of raw workbooks, by default the restored archive. Bad files stop nothing."""
     with JobOutput(spark, "consolidate_workbook_files", output_dir) as output:
-        folder = folder or restore_workbooks(spark, data_dir, pattern)
-        decoded = load_cells(folder, pattern, output, sheets.PRODUCTION_SHEETS)
-        return run_production_stage(decoded.files, decoded.cells, output)
+        decoded = load_cells(data_dir, folder, pattern, output, sheets.PRODUCTION_SHEETS)
+        rows = run_production_stage(decoded.rows, output, pattern, labour_columns)
+        return hand_over(rows, "production", handoff_dir, output)
 
 
 def quarantine_bad_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The status of every production workbook in the drop folder; those that cannot be loaded are set aside."""
     with JobOutput(spark, "quarantine_bad_files", output_dir) as output:
         decoded = decode_production_workbooks(read_table(spark, data_dir, "workbook_files"), output)
-        return check_workbooks(decoded.files, decoded.cells, output).select("file_path", "status", "detail")
+        return check_workbooks(decoded, output).select("file_path", "status", "detail")

@@ -1,16 +1,17 @@
 """Turning positioned spreadsheet cells into rows, when every workbook may have its own layout.
 
-The functions take the cells of one sheet per workbook: ``file_path``, ``row_no``, ``col_no``, ``cell_value``.
+Most functions take the cells of one sheet per workbook: ``file_path``, ``row_no``, ``col_no``, ``cell_value``.
 No step gathers a workbook in one task. Long sheets are cut into bands of rows, and what is known about a workbook
 is copied to each of its bands.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginloom.functions.numbers import or_zero, parse_number, total
+from marginloom.functions.numbers import or_zero
 from marginloom.functions.text import all_of, any_of, strip
 from marginloom.operators.skew import rows_per_slice
 
@@ -21,8 +22,8 @@ def _band(frame: DataFrame) -> Column:
     return F.pmod(F.floor(F.col("row_no") / rows_per_slice(frame.sparkSession)), F.lit(MAX_BANDS)).cast("int")
 
 
-def _position(field: str) -> Column:
-    return F.col(f"{field}_col")
+def _position(field: str, layout: str | None = None) -> Column:
+    return F.col(f"{layout}.{field}_col" if layout else f"{field}_col")
 
 
 def _leftmost_columns(name: Column, headers: Mapping[str, str]) -> list[Column]:
@@ -49,38 +50,75 @@ def first_row_layout(
     )
 
 
-def marked_row_layout(cells: DataFrame, headers: Mapping[str, str], marker: str) -> DataFrame:
-    """The layout of sheets whose header is the first row that mentions ``marker`` in any case, else row 0.
+class HeaderRule(NamedTuple):
+    """How to find a header: it is the first row with a cell that satisfies ``marks``, or else row 0.
 
-    Cells that can be neither the marker nor a header fold into one group before the shuffle.
+    ``name`` is a cell's text as a column name, and ``headers`` maps each field to its name. ``sheet`` restricts the
+    rule to the cells of one sheet.
     """
-    value = F.col("cell_value")
-    flagged = cells.withColumns({"_name": strip(value), "_marked": F.upper(value).contains(marker.upper())})
-    candidate_row = F.when(F.col("_marked") | F.col("_name").isin(*headers.values()), F.col("row_no"))
-    candidates = flagged.groupBy("file_path", candidate_row.alias("_row")).agg(
+
+    headers: Mapping[str, str]
+    name: Column
+    marks: Column
+    sheet: str | None = None
+
+
+def find_layouts(
+    cells: DataFrame, rules: Mapping[str, HeaderRule], keys: Sequence[str] = ("file_path",), **lowest: Column
+) -> DataFrame:
+    """In one pass, each workbook's layout under every rule, and the minimum over its cells of each of ``lowest``.
+
+    A layout is a struct like a row of ``first_row_layout`` with ``marker_found``, or null if the sheet has no cell.
+    Cells that can be neither a marker nor a header fold into one group per sheet before the shuffle.
+    """
+    numbered = list(enumerate(rules.values()))
+
+    def by_rule(values: Iterable[Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("_rule") == number, value) for number, value in enumerate(values)))
+
+    applies = (F.when(F.col("sheet") == rule.sheet if rule.sheet else F.lit(True), n) for n, rule in numbered)
+    flagged = cells.withColumn("_rule", F.coalesce(*applies)).withColumns(
+        {"_name": by_rule(rule.name for _, rule in numbered), "_marked": by_rule(rule.marks for _, rule in numbered)}
+    )
+    every_header = {f"_{n}_{field}": header for n, rule in numbered for field, header in rule.headers.items()}
+    candidate_row = F.when(F.col("_marked") | F.col("_name").isin(*every_header.values()), F.col("row_no"))
+    candidates = flagged.groupBy(*keys, "_rule", candidate_row.alias("_row")).agg(
         (F.count_if("_marked") > 0).alias("_marked"),
         F.max(_band(cells)).alias("last_band"),
-        *_leftmost_columns(F.col("_name"), headers),
-    )
-    marked_row = F.when(F.col("_marked"), F.col("_row"))
-    after_every_row = 2**31
-    preference = F.coalesce(marked_row, F.when(F.col("_row") == 0, after_every_row))
-    return candidates.groupBy("file_path").agg(
-        or_zero(F.min(marked_row)).alias("header_row"),
-        F.max("_marked").alias("marker_found"),
-        *(F.min_by(_position(field), preference).alias(f"{field}_col") for field in headers),
-        F.max("last_band").alias("last_band"),
+        *_leftmost_columns(F.col("_name"), every_header),
+        *(F.min(value).alias(name) for name, value in lowest.items()),
     )
 
+    def layout(number: int, rule: HeaderRule) -> Column:
+        is_own = F.col("_rule") == number
+        marked_row, last_band = F.when(is_own & F.col("_marked"), F.col("_row")), F.when(is_own, F.col("last_band"))
+        after_every_row = 2**31
+        preference = F.coalesce(marked_row, F.when(is_own & (F.col("_row") == 0), after_every_row))
+        found = F.struct(
+            or_zero(F.min(marked_row)).alias("header_row"),
+            F.min(marked_row).isNotNull().alias("marker_found"),
+            *(F.min_by(_position(f"_{number}_{field}"), preference).alias(f"{field}_col") for field in rule.headers),
+            F.max(last_band).alias("last_band"),
+        )
+        return F.when(F.max(last_band).isNotNull(), found)
+
+    layouts = (layout(*entry).alias(name) for name, entry in zip(rules, numbered))
+    return candidates.groupBy(*keys).agg(*layouts, *(F.min(name).alias(name) for name in lowest))
+
+
+def sheet_layout(cells: DataFrame, rule: HeaderRule) -> DataFrame:
+    """``find_layouts`` for the cells of one sheet per workbook, with the layout as plain columns."""
+    return find_layouts(cells, {"layout": rule}).select("file_path", "layout.*")
+
 
 def has_columns(fields: Iterable[str]) -> Column:
     """True for a layout in which every field was found."""
     return all_of(_position(field).isNotNull() for field in fields)
 
 
-def missing_headers(headers: Mapping[str, str]) -> Column:
-    """The names that a layout lacks, as a list for people to read; empty if it has them all."""
-    return F.concat_ws(", ", *(F.when(_position(field).isNull(), header) for field, header in headers.items()))
+def missing_headers(headers: Mapping[str, str], layout: str | None = None) -> Column:
+    """The names that a layout, plain or in the named struct, lacks, as a list for people to read; else empty."""
+    return F.concat_ws(", ", *(F.when(_position(field, layout).isNull(), name) for field, name in headers.items()))
 
 
 def join_by_band(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -112,16 +150,11 @@ def rows_below_header(
     )
 
 
-def labelled_row_total(cells: DataFrame, label: str, columns: Sequence[int], name: str) -> DataFrame:
-    """Add up the given columns of the first row whose first cell is ``label``, for workbooks that have one."""
-    value = F.col("cell_value")
-    is_label = (F.col("col_no") == 0) & (F.upper(strip(value)) == label.upper())
-    is_figure = F.col("col_no").isin(*columns)
-    return (
-        cells.where(is_figure | is_label)
-        .groupBy("file_path", "row_no")
-        .agg(F.count_if(is_label).alias("_labels"), total(F.when(is_figure, parse_number(value))).alias(name))
-        .where(F.col("_labels") > 0)
-        .groupBy("file_path")
-        .agg(F.min("row_no").alias("label_row"), F.min_by(name, "row_no").alias(name))
-    )
+def labelled_row(label: str) -> Column:
+    """The row of a cell that is in the first column and reads ``label`` in any case and padding; else null."""
+    return F.when((F.col("col_no") == 0) & (F.upper(strip(F.col("cell_value"))) == label.upper()), F.col("row_no"))
+
+
+def is_labelled_figure(columns: Sequence[int]) -> Column:
+    """True for a cell in one of ``columns`` of the row that ``label_row`` names."""
+    return (F.col("row_no") == F.col("label_row")) & F.col("col_no").isin(*columns)

@@ -4,13 +4,14 @@ Each reader returns every record, typed, with a ``reason`` that is null unless t
 rejected text in ``record``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginloom.functions.dates import parse_month_label
+from marginloom.functions.dates import DEFAULT_YEAR, parse_month_label, period_label
 from marginloom.functions.numbers import parse_decimal_comma
-from marginloom.functions.text import first_match
-from marginloom.sources.delimited import REGIONAL_SEPARATOR, read_csv_records
+from marginloom.functions.text import first_match, strip
+from marginloom.sources.delimited import REGIONAL_SEPARATOR, read_dropped_csv
+from marginloom.sources.folders import DropFolder
 
 # The names of the files, and their fields in order with the name that each has in the header.
 PRODUCTION_FILE = "production.csv"
@@ -49,9 +50,9 @@ def _with_reason(records: DataFrame, headers: dict[str, str], typed: dict[str, C
     return flagged.withColumns({"record": F.when(F.col("reason").isNotNull(), raw), **typed}).drop("malformed")
 
 
-def read_production_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_production_records(folder: DropFolder) -> DataFrame:
     """Production records. Junk in a number rejects the record, so that no figure is silently lost or misread."""
-    records = read_csv_records(spark, folder, PRODUCTION_FILE, PRODUCTION_HEADERS, REGIONAL_SEPARATOR)
+    records = read_dropped_csv(folder, PRODUCTION_FILE, PRODUCTION_HEADERS, REGIONAL_SEPARATOR)
     records = records.withColumn("customer_id", F.nullif(F.col("customer_id"), F.lit("nan")))
     typed = {
         "customer_id": first_match(F.col("customer_id"), r"\A([0-9]{1,18})(?:\.0)?\z").cast("long"),
@@ -61,16 +62,16 @@ def read_production_records(spark: SparkSession, folder: str) -> DataFrame:
     return _with_reason(records, PRODUCTION_HEADERS, typed, *junk)
 
 
-def read_spend_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_spend_records(folder: DropFolder) -> DataFrame:
     """Spend records. A junk figure is null and leaves the record's other figures usable."""
-    records = read_csv_records(spark, folder, SPEND_FILE, SPEND_HEADERS, REGIONAL_SEPARATOR)
+    records = read_dropped_csv(folder, SPEND_FILE, SPEND_HEADERS, REGIONAL_SEPARATOR)
     typed = {name: parse_decimal_comma(F.col(name)) for name in SPEND_HEADERS if name != "month_label"}
     return _with_reason(records, SPEND_HEADERS, typed)
 
 
-def read_article_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_article_records(folder: DropFolder) -> DataFrame:
     """Article records, left as text so that codes keep their leading zeros."""
-    return _with_reason(read_csv_records(spark, folder, ARTICLES_FILE, ARTICLES_HEADERS), ARTICLES_HEADERS, {})
+    return _with_reason(read_dropped_csv(folder, ARTICLES_FILE, ARTICLES_HEADERS), ARTICLES_HEADERS, {})
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -83,7 +84,28 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNotNull()).select("file_path", "record", "reason")
 
 
-def sum_desk_spend(spend_records: DataFrame) -> DataFrame:
+def sum_desk_spend(spend_records: DataFrame, default_year: int = DEFAULT_YEAR) -> DataFrame:
     """The firm's paint and chemicals spend per month over all desks; null where no desk gave a figure."""
-    period = parse_month_label(F.col("month_label")).alias("period")
+    period = parse_month_label(F.col("month_label"), default_year).alias("period")
     return spend_records.groupBy(period).agg(F.sum("paint").alias("paint"), F.sum("chemicals").alias("chemicals"))
+
+
+def _under_headers(rows: DataFrame, headers: dict[str, str]) -> DataFrame:
+    return rows.select(*headers).toDF(*headers.values())
+
+
+def as_production_records(consolidated: DataFrame) -> DataFrame:
+    """Consolidated rows in the layout of the production file. A customer code that is no number is left empty."""
+    code = first_match(strip(F.col("customer_code")), r"\A([0-9]{1,18})\z")
+    labelled = consolidated.withColumns({"month_label": period_label("period"), "customer_id": code})
+    return _under_headers(labelled, PRODUCTION_HEADERS)
+
+
+def as_spend_records(months: DataFrame) -> DataFrame:
+    """Monthly spend in the layout of the spend file."""
+    return _under_headers(months.withColumn("month_label", period_label("period")), SPEND_HEADERS)
+
+
+def as_article_records(master: DataFrame) -> DataFrame:
+    """The article master in the layout of the articles file."""
+    return _under_headers(master, ARTICLES_HEADERS)

@@ -3,17 +3,21 @@
 Everything here is one plan over the cells of all workbooks. A workbook never affects another's rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.functions.dates import period_from_file_name
 from marginloom.functions.keys import drop_float_suffix, numeric_article
 from marginloom.functions.numbers import TOTAL, or_zero, parse_number, total
-from marginloom.functions.text import base_name, name_matches
+from marginloom.functions.text import base_name, strip
 from marginloom.operators import grids
 from marginloom.operators.frames import keep_parsed
-from marginloom.sources.folders import matching_files
+from marginloom.operators.skew import HotKeys
+from marginloom.sources.folders import named
 from marginloom.sources.tables import read_table
+from marginloom.workspace import materialize, materialize_with
 
 # The file, sheet, header and row names that the ERP gives a production workbook.
 WORKBOOK_PATTERN = "ER_*-*_SUPERFICIE.XLS*"
@@ -49,9 +53,21 @@ def area_layouts(cells: DataFrame) -> DataFrame:
     return grids.first_row_layout(on_sheet(cells, AREA_SHEET), AREA_HEADERS)
 
 
+def _header_rules() -> dict[str, grids.HeaderRule]:
+    name, mentions_marker = strip(F.col("cell_value")), F.upper("cell_value").contains(STATEMENT_MARKER)
+    return {
+        "area": grids.HeaderRule(AREA_HEADERS, F.when(F.col("row_no") == 0, name), F.lit(False), AREA_SHEET),
+        "statement": grids.HeaderRule(STATEMENT_HEADERS, name, mentions_marker, STATEMENT_SHEET),
+    }
+
+
+def _labour_row() -> Column:
+    return F.when(F.col("sheet") == STATEMENT_SHEET, grids.labelled_row(LABOUR_LABEL))
+
+
 def statement_layouts(cells: DataFrame) -> DataFrame:
     """Where each workbook's income statement has its header, below any titles, and its three columns."""
-    return grids.marked_row_layout(on_sheet(cells, STATEMENT_SHEET), STATEMENT_HEADERS, STATEMENT_MARKER)
+    return grids.sheet_layout(on_sheet(cells, STATEMENT_SHEET), _header_rules()["statement"])
 
 
 def read_area_rows(cells: DataFrame, layouts: DataFrame, *carry: str) -> DataFrame:
@@ -66,16 +82,15 @@ def read_area_rows(cells: DataFrame, layouts: DataFrame, *carry: str) -> DataFra
     )
 
 
-def read_statement_lines(cells: DataFrame, layouts: DataFrame, *carry: str) -> DataFrame:
+def read_statement_lines(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """The typed lines of the statements that have all three columns. A line's two amounts add up.
 
     Labels share the customer column, so the code stays text.
     """
     complete = layouts.where(grids.has_columns(STATEMENT_HEADERS))
-    lines = grids.rows_below_header(on_sheet(cells, STATEMENT_SHEET), complete, STATEMENT_HEADERS, carry).select(
+    lines = grids.rows_below_header(on_sheet(cells, STATEMENT_SHEET), complete, STATEMENT_HEADERS).select(
         "file_path",
         "row_no",
-        *carry,
         drop_float_suffix(F.col("customer")).alias("customer_code"),
         or_zero(parse_number(F.col("malbec"))).alias("malbec"),
         or_zero(parse_number(F.col("neto"))).alias("neto"),
@@ -83,60 +98,52 @@ def read_statement_lines(cells: DataFrame, layouts: DataFrame, *carry: str) -> D
     return lines.withColumn("amount", (F.col("malbec") + F.col("neto")).cast(TOTAL))
 
 
-def sum_customer_revenue(lines: DataFrame, *carry: str) -> DataFrame:
+def sum_customer_revenue(lines: DataFrame) -> DataFrame:
     """Total statement lines per workbook and customer code."""
     return (
         lines.where(F.col("customer_code").isNotNull())
-        .groupBy("file_path", "customer_code", *carry)
+        .groupBy("file_path", "customer_code")
         .agg(total("amount").alias("revenue"), F.count("*").alias("line_count"))
     )
 
 
-def with_labour(files: DataFrame, cells: DataFrame, columns: tuple[int, ...] = LABOUR_COLUMNS) -> DataFrame:
-    """Add each workbook's labour figure, read by position from its statement's labelled row; 0 without one."""
-    figures = grids.labelled_row_total(on_sheet(cells, STATEMENT_SHEET), LABOUR_LABEL, columns, "labour")
-    return files.join(figures, "file_path", "left").withColumn("labour", or_zero("labour"))
+def read_labour(cells: DataFrame, columns: Sequence[int] = LABOUR_COLUMNS) -> DataFrame:
+    """Each workbook's labour figure, read by position from its statement's first labelled row; 0 without one."""
+    labels = cells.groupBy("file_path").agg(F.min(_labour_row()).alias("row_no"))
+    figures = on_sheet(cells, STATEMENT_SHEET).where(F.col("col_no").isin(*columns))
+    return (
+        labels.join(figures, ["file_path", "row_no"], "left")
+        .groupBy("file_path", F.col("row_no").alias("label_row"))
+        .agg(total(parse_number(F.col("cell_value"))).alias("labour"))
+    )
 
 
-def files_of(cells: DataFrame, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
-    """The workbooks of a cell table whose name matches, as receipts without an error.
+def inspect_workbooks(cells: DataFrame, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
+    """One row per matching workbook with its two layouts, its ``label_row``, and the ``status`` of its first fault.
 
-    Names are matched once per workbook. A plain filter would be pushed into every scan and run once per cell.
+    ``cells`` is read once. It may hold the receipts of decoded files, whose ``error`` makes a file unreadable.
     """
-    matching = F.when(name_matches(F.col("file_path"), pattern), F.col("file_path")).alias("file_path")
-    files = keep_parsed(cells.select("file_path").distinct().select(matching), "file_path")
-    return files.withColumn("error", F.lit(None).cast("string"))
-
-
-def inspect_workbooks(files: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per file with its two layouts, its labour, and a ``status`` and ``detail`` naming its first fault."""
-
-    def packed(layouts: DataFrame, name: str, headers: dict[str, str]) -> DataFrame:
-        layout = F.struct(*layouts.drop("file_path").columns, grids.missing_headers(headers).alias("missing"))
-        return layouts.select("file_path", layout.alias(name))
 
     def verdict(status: str, *detail: Column) -> Column:
         return F.struct(F.lit(status).alias("status"), F.concat(*detail).alias("detail"))
 
-    def faults(name: str, sheet: str) -> Column:
-        missing = F.col(f"{name}.missing")
-        no_sheet = verdict(f"no_{name}_sheet", F.lit(f"no cell in a sheet named {sheet}"))
-        no_columns = verdict(f"{name}_columns", F.lit(f"the header of {sheet} lacks "), missing)
+    def faults(name: str, rule: grids.HeaderRule) -> Column:
+        missing = grids.missing_headers(rule.headers, name)
+        no_sheet = verdict(f"no_{name}_sheet", F.lit(f"no cell in a sheet named {rule.sheet}"))
+        no_columns = verdict(f"{name}_columns", F.lit(f"the header of {rule.sheet} lacks "), missing)
         return F.when(F.col(name).isNull(), no_sheet).when(missing != "", no_columns)
 
+    rules, no_text = _header_rules(), F.lit(None).cast("string")
     first_fault = F.coalesce(
         F.when(F.col("error").isNotNull(), verdict("unreadable", F.col("error"))),
-        faults("area", AREA_SHEET),
-        faults("statement", STATEMENT_SHEET),
-        verdict(OK, F.lit(None).cast("string")),
-    )
-    return (
-        with_labour(files, cells)
-        .join(packed(area_layouts(cells), "area", AREA_HEADERS), "file_path", "left")
-        .join(packed(statement_layouts(cells), "statement", STATEMENT_HEADERS), "file_path", "left")
-        .withColumn("verdict", first_fault)
-        .select("file_path", "verdict.*", "area", "statement", "labour")
+        *(faults(name, rule) for name, rule in rules.items()),
+        verdict(OK, no_text),
     )
+    cells = cells if "error" in cells.columns else cells.withColumn("error", no_text)
+    found = grids.find_layouts(cells, rules, ["file_path", "error"], label_row=_labour_row())
+    # Names are matched once per workbook. A plain filter would be pushed into the scan and run once per cell.
+    judged = found.withColumn("verdict", F.when(named(pattern), first_fault))
+    return keep_parsed(judged, "verdict").select("file_path", "verdict.*", *rules, "label_row")
 
 
 def bad_workbooks(inspected: DataFrame) -> DataFrame:
@@ -144,35 +151,64 @@ def bad_workbooks(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("status") != OK).select("file_path", "status", F.col("detail").alias("reason"))
 
 
-def good_area_rows(cells: DataFrame, inspected: DataFrame) -> DataFrame:
-    """The area rows of the workbooks without a fault, each with its workbook's period and labour."""
+def good_area_rows(cells: DataFrame, inspected: DataFrame, *carry: str) -> DataFrame:
+    """The area rows of the workbooks without a fault, each with its workbook's period and ``carry`` columns."""
     period = period_from_file_name(F.col("file_path")).alias("period")
-    layouts = inspected.where(F.col("status") == OK).select("file_path", "area.*", period, "labour")
-    return read_area_rows(cells, layouts, "period", "labour")
+    layouts = inspected.where(F.col("status") == OK).select("file_path", "area.*", period, *carry)
+    return read_area_rows(cells, layouts, "period", *carry)
+
 
+def statement_figures(
+    cells: DataFrame, inspected: DataFrame, labour_columns: Sequence[int] = LABOUR_COLUMNS
+) -> DataFrame:
+    """From one pass over the good statements, ``revenue`` per workbook and customer code, a null code included.
 
-def good_customer_revenue(cells: DataFrame, inspected: DataFrame) -> DataFrame:
-    """Customer revenue in the workbooks without a fault, with the ``last_band`` of their area sheet."""
-    area_band = F.col("area.last_band").alias("area_band")
-    layouts = inspected.where(F.col("status") == OK).select("file_path", "statement.*", area_band)
-    revenue = sum_customer_revenue(read_statement_lines(cells, layouts, "area_band"), "area_band")
-    return revenue.withColumnRenamed("area_band", "last_band")
+    One row of a workbook at most also has its ``labour``. ``is_long`` tells if its area sheet has several bands.
+    """
+    is_long = (F.col("area.last_band") > 0).alias("is_long")
+    layouts = inspected.where(F.col("status") == OK).select("file_path", "statement.*", "label_row", is_long)
+    column, is_line = F.col("col_no"), F.col("row_no") > F.col("header_row")
+    is_code = is_line & (column == F.col("customer_col"))
+    is_amount = is_line & column.isin(F.col("malbec_col"), F.col("neto_col"))
+    is_labour = grids.is_labelled_figure(labour_columns)
+    return (
+        grids.join_by_band(on_sheet(cells, STATEMENT_SHEET), layouts, ["file_path"])
+        .where((column == F.col("customer_col")) | is_amount | is_labour)
+        .withColumn("number", F.when(is_amount | is_labour, parse_number(F.col("cell_value"))))
+        .groupBy("file_path", "band", "row_no", "is_long")
+        .agg(
+            F.max(F.when(is_code, F.col("cell_value"))).alias("code"),
+            F.sum(F.when(is_amount, F.col("number"))).alias("amount"),
+            F.sum(F.when(is_labour, F.col("number"))).alias("labour"),
+        )
+        .groupBy("file_path", drop_float_suffix(F.col("code")).alias("customer_code"), "is_long")
+        .agg(total("amount").alias("revenue"), F.sum("labour").cast(TOTAL).alias("labour"))
+    )
 
 
-def consolidate(cells: DataFrame, inspected: DataFrame) -> DataFrame:
+def consolidate(cells: DataFrame, inspected: DataFrame, labour_columns: Sequence[int] = LABOUR_COLUMNS) -> DataFrame:
     """Article rows that carry their area, their customer's revenue and the month's labour.
 
-    ``inspected`` comes from ``inspect_workbooks`` and is read twice, so store it first.
+    ``inspected`` comes from ``inspect_workbooks`` and is read twice, so store it first. Each sheet is scanned once.
     """
-    rows, revenue = good_area_rows(cells, inspected), good_customer_revenue(cells, inspected)
-    return grids.join_by_band(rows, revenue, ["file_path", "customer_code"], "left").select(
-        "file_path", "row_no", "period", *AREA_HEADERS, or_zero("revenue").alias("revenue"), "labour"
+    figures = statement_figures(cells, inspected, labour_columns)
+    figures, found = materialize_with(figures, long_sheets=F.count_if("is_long"))
+    labour = figures.where(F.col("labour").isNotNull()).select("file_path", "labour")
+    rows = good_area_rows(cells, inspected.join(labour, "file_path", "left"), "labour")
+    keys = ("file_path", "customer_code")
+    hot_customers = HotKeys(keys, None)
+    if found["long_sheets"]:
+        # Only a long sheet can hold a customer with too many rows for one task.
+        rows = materialize(rows)
+        hot_customers = HotKeys.estimate(rows, keys)
+    return hot_customers.join(rows, figures.select(*keys, "revenue"), ["row_no"], "left").select(
+        "file_path", "row_no", "period", *AREA_HEADERS, *(or_zero(name).alias(name) for name in ("revenue", "labour"))
     )
 
 
 def list_workbooks(files: DataFrame, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
     """The production workbooks in a file table, readable or not, with the month that each name gives."""
-    return matching_files(files, pattern).select(
+    return files.where(named(pattern)).select(
         "file_path",
         base_name(F.col("file_path")).alias("file_name"),
         period_from_file_name(F.col("file_path")).alias("period"),
@@ -180,9 +216,9 @@ def list_workbooks(files: DataFrame, pattern: str = WORKBOOK_PATTERN) -> DataFra
     )
 
 
-def discover_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_workbooks(spark: SparkSession, data_dir: str, pattern: str = WORKBOOK_PATTERN) -> DataFrame:
     """The monthly production workbooks in the drop folder."""
-    return list_workbooks(read_table(spark, data_dir, "workbook_files"))
+    return list_workbooks(read_table(spark, data_dir, "workbook_files"), pattern)
 
 
 def area_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +243,6 @@ def revenue_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_customer_revenue(statement_lines(spark, data_dir))
 
 
-def workbook_labour(spark: SparkSession, data_dir: str) -> DataFrame:
+def workbook_labour(spark: SparkSession, data_dir: str, labour_columns: Sequence[int] = LABOUR_COLUMNS) -> DataFrame:
     """The month's labour figure in each archived workbook."""
-    cells = read_table(spark, data_dir, "sheet_cells")
-    return with_labour(cells.select("file_path").distinct(), cells)
+    return read_labour(read_table(spark, data_dir, "sheet_cells"), labour_columns)

@@ -1,5 +1,6 @@
 """CSV in the two dialects that the firm uses: regional (semicolons, decimal commas) and ordinary."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,21 +8,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
 from marginloom.functions.numbers import format_decimal_comma
-from marginloom.sources.folders import listing_options, path_within
+from marginloom.operators.frames import local_frame
+from marginloom.sources.filesystem import qualified
+from marginloom.sources.folders import DropFolder, is_awkward, named, unescape
 
 BYTE_ORDER_MARK = "\ufeff"
 REGIONAL_SEPARATOR = ";"
 
 _MALFORMED = "_malformed"
 
+# Spark's parser stops the job at a record with more fields than it has made room for, at four bytes each. No record
+# has more fields than its file has bytes, so that much room is made, up to 256 MB a task.
+_USUAL_FIELDS, _MOST_FIELDS = 20_480, 1 << 26
+
 # Quotes are doubled and nothing else is special. Left alone, Spark takes a backslash or a NUL for an escape.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
+def read_dropped_csv(folder: DropFolder, pattern: str, headers: Mapping[str, str], separator: str = ",") -> DataFrame:
+    """``read_csv_records`` over every matching file of a drop folder, whatever its path and however wide a record."""
+    spark, fields = folder.listing.sparkSession, min(max(folder.largest + 2, _USUAL_FIELDS), _MOST_FIELDS)
+    if not folder.files:
+        return local_frame(spark, [], ", ".join(f"{name} string" for name in ("file_path", *headers, "malformed")))
+    records = read_csv_records(spark, folder.location, pattern, headers, separator, fields)
+    if staged := folder.only(named(pattern)).stage_awkward_files():
+        copied = read_csv_records(spark, staged, "*", headers, separator, fields)
+        plain = records.where(~is_awkward(F.col("file_path")))
+        return plain.unionByName(copied.withColumn("file_path", unescape(F.col("file_path"))))
+    return records
+
+
 def read_csv_records(
-    spark: SparkSession, folder: str, pattern: str, headers: Mapping[str, str], separator: str = ","
+    spark: SparkSession,
+    folder: str,
+    pattern: str,
+    headers: Mapping[str, str],
+    separator: str = ",",
+    most_fields: int = _USUAL_FIELDS,
 ) -> DataFrame:
-    """Read the matching CSV files under ``folder`` as text, by position.
+    """Read the matching CSV files that Spark finds under ``folder`` as text, by position.
 
     ``headers`` declares the fields in file order, each with its name in the files' header. Beside them come
     ``file_path`` and ``malformed``, which holds the raw record if it has another number of fields. Numbers are
@@ -30,8 +55,11 @@ def read_csv_records(
     schema = StructType([StructField(name, StringType()) for name in (*headers.values(), _MALFORMED)])
     # With a fixed line separator, line breaks in quoted fields survive exactly and files may mix LF with CRLF.
     # The price is a carriage return left on the last field, which is removed below.
-    records = spark.read.options(**listing_options(pattern)).csv(
+    records = spark.read.csv(
         folder,
+        recursiveFileLookup=True,
+        pathGlobFilter=re.sub(r"([?\[\]{}\\])", r"\\\1", pattern),
+        maxColumns=most_fields,
         schema=schema,
         sep=separator,
         header=True,
@@ -44,8 +72,9 @@ def read_csv_records(
     last = list(fields)[-1]
     fields[last] = F.nullif(F.regexp_replace(fields[last], r"\r\z", ""), F.lit(""))
     is_blank_line = F.col(_MALFORMED).eqNullSafe("")
+    path = F.substr(unescape(F.col("_metadata.file_path")), F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
     return records.where(~is_blank_line).select(
-        path_within(spark, folder).alias("file_path"),
+        path.alias("file_path"),
         *(value.alias(field) for field, value in fields.items()),
         F.col(_MALFORMED).alias("malformed"),
     )

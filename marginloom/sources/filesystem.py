@@ -44,6 +44,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path, creating its folder."""
+    filesystem, path = _locate(spark, target)
+    if not filesystem.mkdirs(path.getParent()) or not filesystem.rename(_locate(spark, source)[1], path):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """The content of a control file, or None if it is absent or its writer was stopped halfway."""
     filesystem, path = _locate(spark, location)

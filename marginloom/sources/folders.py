@@ -1,35 +1,42 @@
 """Drop folders: trees of small files sent in by the sales desks.
 
-A folder is handled as a table with one row per file: ``file_path`` (relative), ``modified_at`` and ``content``.
-The same table, stored as Parquet, is the archived form of a folder.
+Spark's own listing passes over empty files and every name that starts with ``_`` or ``.``, and Hadoop cannot open a
+name with a colon. Desks use all of these, so tasks list and read the folder themselves. The archived form of a folder
+is a file table, with one row of ``file_path`` (relative), ``modified_at`` and ``content`` per file.
 """
 
 import posixpath
 import re
-import sys
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginloom.functions.text import name_matches
-from marginloom.operators.frames import use_all_cores
+from marginloom.functions.text import any_of, name_matches
+from marginloom.operators.frames import append_by_name, use_all_cores
 from marginloom.session import scoped_settings
-from marginloom.sources.filesystem import qualified
-from marginloom.workspace import new_folder
+from marginloom.sources.filesystem import is_folder, qualified, task_filesystem
+from marginloom.workspace import materialize_with, new_folder, ship_library
 
-# Tasks receive this module's functions with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A task lists no further folder once it has seen this many entries; it hands the rest on to other tasks.
+ENTRIES_PER_TASK = 5_000
+FOLDERS_PER_TASK = 200
+BYTES_PER_TASK = 32 << 20
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+Files = Iterator[tuple[str, bytes | None]]
+
+_ENTRIES = "file_path string, is_folder boolean, size long, modified_us long"
+_AWKWARD = r"(?<![^/])[._]|:|\.(?=_COPYING_)"
 
 
 def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for reading many tiny files. By default Spark starts a task per folder and per 32 files."""
+    """Settings for Spark's own scans of many tiny files. By default it starts a task per folder and per 32 files."""
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     return scoped_settings(
         spark,
@@ -40,115 +47,170 @@ def small_file_settings(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
-def listing_options(pattern: str) -> dict[str, str]:
-    """Reader options for the files, at any depth, whose base name matches a pattern in which ``*`` is any text."""
-    return {"recursiveFileLookup": "true", "pathGlobFilter": re.sub(r"([?\[\]{}\\])", r"\\\1", pattern)}
-
-
-def path_within(spark: SparkSession, folder: str) -> Column:
-    """The path of a scanned row's file, relative to the scanned folder."""
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
-
-
-def as_file_table(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Give a batch or streaming ``binaryFile`` scan of ``folder`` the columns of a file table."""
-    return binary_files.select(
-        path_within(binary_files.sparkSession, folder).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-
-
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files under ``folder`` whose base name matches ``pattern``. No match gives no rows."""
-    scanned = spark.read.format("binaryFile").options(**listing_options(pattern)).load(folder)
-    return as_file_table(scanned, folder).unionByName(empty_files(spark, folder, pattern))
-
-
-def matching_files(files: DataFrame, pattern: str) -> DataFrame:
-    """The rows whose ``file_path`` has a base name that matches ``pattern``."""
-    return files.where(name_matches(F.col("file_path"), pattern))
-
-
-def fingerprint(spark: SparkSession, location: str) -> str:
-    """A short text that changes when a file at or under ``location`` is added, removed or rewritten.
-
-    It comes from names, sizes and times; no content is read.
-    """
-    listing = spark.read.format("binaryFile").options(**listing_options("*")).load(location)
-    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+def named(*patterns: str, any_case: bool = False) -> Column:
+    """True for a ``file_path`` whose base name matches one of the patterns, in which ``*`` is any text."""
+    path = F.upper("file_path") if any_case else F.col("file_path")
+    return any_of(name_matches(path, pattern.upper() if any_case else pattern) for pattern in patterns)
+
+
+def is_awkward(path: Column) -> Column:
+    """True for a relative path that Spark's file sources would skip or fail on."""
+    return path.rlike(_AWKWARD)
+
+
+def unescape(path: Column) -> Column:
+    """Decode the percent escapes in a path."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
+def _file_totals(is_file: Column) -> dict[str, Column]:
+    size = F.when(is_file, F.col("size"))
+    return {
+        "files": F.count(size),
+        "size": F.coalesce(F.sum(size), F.lit(0)),
+        "largest": F.coalesce(F.max(size), F.lit(0)),
+        "awkward": F.count_if(is_file & is_awkward(F.col("file_path"))),
+    }
+
+
+@dataclass(frozen=True)
+class DropFolder:
+    """A folder and its stored ``listing`` of ``file_path``, ``size`` and ``modified_at``, with totals over it."""
+
+    location: str
+    listing: DataFrame
+    files: int
+    size: int
+    largest: int
+    awkward: int
+
+    @classmethod
+    def walk(cls, spark: SparkSession, folder: str) -> "DropFolder":
+        """List every file at any depth. Folders that a task leaves unlisted are dealt out again, until none is left."""
+        if not is_folder(spark, folder):
+            raise FileNotFoundError(f"{folder} is not a folder")
+        ship_library(spark)
+        location, is_file = qualified(spark, folder), ~F.col("is_folder")
+        pending = spark.sql("SELECT '' AS file_path, true AS is_folder, 0L AS size, 0L AS modified_us")
+        found, totals = [], []
+        while True:
+            listed = pending.mapInArrow(partial(_list_folders, location, ENTRIES_PER_TASK), _ENTRIES)
+            entries, counts = materialize_with(listed, folders=F.count_if("is_folder"), **_file_totals(is_file))
+            found.append(entries.where(is_file))
+            totals.append(counts)
+            if not counts["folders"]:
+                break
+            tasks = max(spark.sparkContext.defaultParallelism, counts["folders"] // FOLDERS_PER_TASK)
+            pending = entries.where("is_folder").repartition(tasks, "file_path")
+        modified_at = F.timestamp_micros("modified_us").cast("timestamp_ntz").alias("modified_at")
+        sums = {name: sum(counts[name] for counts in totals) for name in ("files", "size", "awkward")}
+        listing = append_by_name(found).select("file_path", "size", modified_at)
+        return cls(location, listing, largest=max(counts["largest"] for counts in totals), **sums)
+
+    @classmethod
+    def restore(cls, archive: DataFrame) -> "DropFolder":
+        """Unpack a file table into a new folder in the shared workspace. A retried task writes the same bytes again."""
+        spark = archive.sparkSession
+        ship_library(spark)
+        location = qualified(spark, new_folder(spark, "restored"))
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                _write_files(location, archived_files([batch]))
+                yield batch.drop_columns("content")
+
+        files = archive.select("file_path", F.length("content").cast("long").alias("size"), "modified_at", "content")
+        written = use_all_cores(files).mapInArrow(unpack, files.drop("content").schema)
+        listing, totals = materialize_with(written, **_file_totals(F.lit(True)))
+        return cls(location, listing, **totals)
+
+    def only(self, wanted: Column) -> "DropFolder":
+        """The same folder with fewer files listed. Its totals remain as upper bounds."""
+        return replace(self, listing=self.listing.where(wanted))
+
+    def map_files(self, work: Callable[[Files], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """Give tasks the path and bytes of each file. A file that has vanished or is forbidden has None for bytes."""
+        location, cores = self.location, self.listing.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, self.size // BYTES_PER_TASK, self.files // ENTRIES_PER_TASK)
+        paths = self.listing.select("file_path").repartition(tasks, "file_path")
+        return paths.mapInArrow(lambda batches: work(_read_files(location, batches)), schema)
+
+    def stage_awkward_files(self) -> str | None:
+        """Copy the awkward files to a new folder, under paths that ``unescape`` restores; None if there are none."""
+        if not self.awkward:
+            return None
+        spark = self.listing.sparkSession
+        location = qualified(spark, new_folder(spark, "staged"))
+
+        def copy(files: Files) -> Iterator[pa.RecordBatch]:
+            _write_files(location, ((_escape(path), content) for path, content in files))
+            return iter(())
+
+        self.only(is_awkward(F.col("file_path"))).map_files(copy, "none int").write.format("noop").mode("append").save()
+        return location if is_folder(spark, location) else None
+
+    def fingerprint(self) -> str:
+        """A short text that changes when a listed file is added, removed or rewritten. No content is read."""
+        return _digest(self.listing)
+
+
+def table_fingerprint(spark: SparkSession, location: str) -> str:
+    """``DropFolder.fingerprint`` for a table, over the files that Spark reads it from."""
+    return _digest(spark.read.format("binaryFile").load(location, recursiveFileLookup=True).drop("content"))
+
+
+def _digest(listing: DataFrame) -> str:
+    files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64(*listing.columns))).first()
     return f"{files}:{digest}"
 
 
-def _open_filesystem(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified location, for use inside tasks."""
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), location.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
-
-
-def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The zero-byte files, which Spark's file sources pass over although a failed upload must be reported."""
-    location = qualified(spark, folder)
-    schema = "path string, is_folder boolean, modified_us long"
-
-    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open_filesystem(location)
-        for batch in batches:
-            for entry in batch.to_pylist():
-                if not entry["is_folder"]:
-                    yield pa.RecordBatch.from_pylist([entry], batch.schema)
-                    continue
-                is_root = not entry["path"]
-                selector = fs.FileSelector(posixpath.join(root, entry["path"]), recursive=not is_root)
-                found = [
-                    {
-                        "path": posixpath.relpath(info.path, root),
-                        "is_folder": not info.is_file,
-                        "modified_us": (info.mtime_ns or 0) // 1000,
-                    }
-                    for info in filesystem.get_file_info(selector)
-                    if (info.size == 0 if info.is_file else is_root)
-                ]
-                if found:
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-    root_entry = spark.sql("SELECT '' AS path, true AS is_folder, 0L AS modified_us")
-    top_level = root_entry.mapInArrow(list_entries, schema).repartition(spark.sparkContext.defaultParallelism, "path")
-    return (
-        top_level.mapInArrow(list_entries, schema)
-        .where(name_matches(F.col("path"), pattern) & ~F.col("path").rlike("(^|/)[._]"))
-        .select(
-            F.col("path").alias("file_path"),
-            F.timestamp_micros("modified_us").cast("timestamp_ntz").alias("modified_at"),
-            F.lit(b"").alias("content"),
-        )
-    )
-
-
-def restore_folder(archive: DataFrame, pattern: str = "*") -> str:
-    """Unpack an archive's matching files into a new folder in the shared workspace, and return that folder.
-
-    Executors write the files. A retried task writes the same bytes again, which is harmless.
-    """
-    spark = archive.sparkSession
-    location = qualified(spark, new_folder(spark, "restored"))
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _open_filesystem(location)
-        for batch in batches:
-            for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                target = posixpath.normpath(posixpath.join(root, file_path))
-                if not target.startswith(root + "/"):
-                    raise ValueError(f"the archived path {file_path!r} points outside its folder")
-                filesystem.create_dir(posixpath.dirname(target))
-                with filesystem.open_output_stream(target, compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["file_path"])
-
-    filesystem, root = _open_filesystem(location)
-    filesystem.create_dir(root)
-    files = use_all_cores(matching_files(archive, pattern).select("file_path", "content"))
-    files.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
-    return location
+def archived_files(batches: Iterator[pa.RecordBatch]) -> Files:
+    """The path and bytes of each row of a file table."""
+    for batch in batches:
+        for path, content in zip(batch["file_path"], batch["content"]):
+            yield path.as_py(), content.as_py()
+
+
+def _escape(path: str) -> str:
+    return re.sub(f"%|{_AWKWARD}", lambda match: f"%{ord(match[0]):02X}", path)
+
+
+def _list_folders(location: str, allowance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = task_filesystem(location)
+    for batch in batches:
+        folders, rows = deque(batch["file_path"].to_pylist()), []
+        while folders and allowance > 0:
+            folder = folders.popleft()
+            for entry in filesystem.get_file_info(fs.FileSelector(posixpath.join(root, folder))):
+                allowance -= 1
+                path = posixpath.join(folder, entry.base_name)
+                if entry.type == fs.FileType.Directory:
+                    folders.append(path)
+                elif entry.is_file:
+                    rows.append((path, False, entry.size, (entry.mtime_ns or 0) // 1000))
+        rows += [(folder, True, 0, 0) for folder in folders]
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
+
+
+def _read_files(location: str, batches: Iterator[pa.RecordBatch]) -> Files:
+    filesystem, root = task_filesystem(location)
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        try:
+            with filesystem.open_input_file(posixpath.join(root, path)) as stream:
+                content = stream.read()
+        except (FileNotFoundError, PermissionError):
+            content = None
+        yield path, content
+
+
+def _write_files(location: str, files: Files) -> None:
+    filesystem, root = task_filesystem(location)
+    for path, content in files:
+        target = posixpath.normpath(posixpath.join(root, path))
+        if not target.startswith(root + "/"):
+            raise ValueError(f"the archived path {path!r} points outside its folder")
+        if content is None:
+            raise OSError(f"{path} cannot be read")
+        filesystem.create_dir(posixpath.dirname(target))
+        with filesystem.open_output_stream(target, compression=None) as stream:
+            stream.write(content)

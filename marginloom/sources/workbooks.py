@@ -4,23 +4,19 @@ This is the only step that looks inside a workbook. A compressed file cannot be
 parallelism; headers, types and joins are all Spark work on the cells.
 """
 
-import sys
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.operators.frames import use_all_cores
 from marginloom.sources import xls, xlsx
+from marginloom.sources.folders import DropFolder, Files, archived_files
 from marginloom.sources.tables import SCHEMAS
-
-# Tasks receive these modules' functions with the job, so executors need not have the package installed.
-for _module in (sys.modules[__name__], xls, xlsx):
-    cloudpickle.register_pickle_by_value(_module)
+from marginloom.workspace import ship_library
 
 # Set this to true to make every job decode legacy binary workbooks instead of quarantining them.
 LEGACY_SETTING = "spark.marginloom.decodeLegacyWorkbooks"
@@ -63,39 +59,39 @@ class DecodedWorkbooks:
         return self.files.where(F.col("error").isNotNull()).withColumnRenamed("error", "reason")
 
 
-def decode_workbooks(files: DataFrame, sheets: Collection[str | int] | None = None, legacy: bool = False) -> DataFrame:
-    """Decode a file table into cells, plus one receipt row per file. Store the result: decoding is costly.
+def decode_workbooks(
+    files: DataFrame | DropFolder, sheets: Collection[str | int] | None = None, legacy: bool = False
+) -> DataFrame:
+    """Decode a folder or file table into cells, plus one receipt row per file. Store the result: decoding is costly.
 
     ``sheets`` keeps only the cells of sheets with these names or tab positions. A file that fails anywhere gives
     only its receipt, with the error, and does not stop the others. Legacy binary files fail unless ``legacy`` or
     ``LEGACY_SETTING`` is set.
     """
-    legacy = legacy or files.sparkSession.conf.get(LEGACY_SETTING, "false").lower() == "true"
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending, size = [], 0
-            for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
-                for chunk in _decode_file(file_path, content.as_py(), sheets, legacy):
-                    pending.append(chunk)
-                    size += len(chunk)
-                    if size >= CELLS_PER_BATCH:
-                        yield pa.RecordBatch.from_struct_array(pa.concat_arrays(pending))
-                        pending, size = [], 0
-            if pending:
+    spark = (files.listing if isinstance(files, DropFolder) else files).sparkSession
+    legacy = legacy or spark.conf.get(LEGACY_SETTING, "false").lower() == "true"
+    ship_library(spark)
+
+    def decode(contents: Files) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for chunk in (chunk for path, content in contents for chunk in _decode_file(path, content, sheets, legacy)):
+            pending.append(chunk)
+            size += len(chunk)
+            if size >= CELLS_PER_BATCH:
                 yield pa.RecordBatch.from_struct_array(pa.concat_arrays(pending))
+                pending, size = [], 0
+        if pending:
+            yield pa.RecordBatch.from_struct_array(pa.concat_arrays(pending))
 
-    return use_all_cores(files.select("file_path", "content")).mapInArrow(decode, DECODED_SCHEMA)
-
-
-def legacy_files(files: DataFrame) -> DataFrame:
-    """The files that start like a legacy binary workbook, whatever their name."""
-    return files.where(F.substring("content", 1, len(xls.SIGNATURE)) == F.lit(xls.SIGNATURE))
+    if isinstance(files, DropFolder):
+        return files.map_files(decode, DECODED_SCHEMA)
+    dealt = use_all_cores(files.select("file_path", "content"))
+    return dealt.mapInArrow(lambda batches: decode(archived_files(batches)), DECODED_SCHEMA)
 
 
-def _read_sheets(content: bytes, legacy: bool) -> Iterator[tuple[str, xlsx.SheetCells]]:
+def _read_sheets(content: bytes | None, legacy: bool) -> Iterator[tuple[str, xlsx.SheetCells]]:
     if not content:
-        raise ValueError("the file is empty")
+        raise ValueError("the file cannot be opened" if content is None else "the file is empty")
     if not content.startswith(xls.SIGNATURE):
         return xlsx.read_sheets(content)
     if not legacy:
@@ -104,7 +100,7 @@ def _read_sheets(content: bytes, legacy: bool) -> Iterator[tuple[str, xlsx.Sheet
 
 
 def _decode_file(
-    file_path: str, content: bytes, sheets: Collection[str | int] | None, legacy: bool
+    file_path: str, content: bytes | None, sheets: Collection[str | int] | None, legacy: bool
 ) -> list[pa.StructArray]:
     chunks, error = [], None
     try:

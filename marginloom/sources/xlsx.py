@@ -42,15 +42,18 @@ def _part_of_type(parts: dict[str, tuple[str, str]], wanted: str, usual_path: st
 
 
 def _elements(package: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[ElementTree.Element, str]]:
-    """A part's elements of one name, with their namespace. A large part is streamed and freed as it goes."""
+    """A part's elements of one name in the namespace of its root. A large part is streamed and freed as it goes."""
     if package.getinfo(part).file_size <= _PARSE_AT_ONCE_BYTES:
         root = ElementTree.fromstring(package.read(part))
-        elements = root.iter(root.tag[: root.tag.find("}") + 1] + name)
+        elements = root.iter()
     else:
+        _, root = next(ElementTree.iterparse(package.open(part), ["start"]))
         elements = (element for _, element in ElementTree.iterparse(package.open(part)))
+    namespace = root.tag[: root.tag.find("}") + 1]
+    tag = namespace + name
     for element in elements:
-        if element.tag.rpartition("}")[2] == name:
-            yield element, element.tag.removesuffix(name)
+        if element.tag == tag:
+            yield element, namespace
             element.clear()
 
 

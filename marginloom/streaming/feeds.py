@@ -2,31 +2,33 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from marginloom.jobs.output import JobOutput
 from marginloom.operators.frames import require_columns
-from marginloom.sources.filesystem import is_folder, list_names
-from marginloom.sources.folders import BINARY_FILE_SCHEMA, as_file_table, listing_options
+from marginloom.sources.filesystem import is_folder, read_json, write_json
+from marginloom.sources.folders import DropFolder, table_fingerprint
 from marginloom.sources.tables import SCHEMAS, read_table, table_path
+from marginloom.workspace import materialize
 
 DEFAULT_BATCHES = 3
 MAX_TABLE_FILES_PER_BATCH = 10_000
 
 
+class ChangedHistoryError(ValueError):
+    """Rows that a stream has already delivered are no longer in its table."""
+
+
 def table_feed(data_dir: str, name: str, output: JobOutput, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """An input table as a stream with its declared schema, in about ``batches`` batches, or more if it is large.
 
     A table that is a folder of files is followed in place, so files added later are picked up by the next run.
-    A single file cannot be followed or delivered in parts; it is cut up once, in the job's folder.
+    A single file cannot be followed, so the rows that it has gained are copied to the job's folder.
     """
     spark, location = output.spark, table_path(data_dir, name)
     table = read_table(spark, data_dir, name)
     if not is_folder(spark, location):
-        location = output.path("landing", name)
-        if "_SUCCESS" not in list_names(spark, location):
-            rows_per_file = math.ceil(table.count() / batches)
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(location, mode="overwrite")
+        location = _land_new_rows(table, table_fingerprint(spark, location), name, output, batches)
     files = spark.read.format("binaryFile").load(location).count()
     files_per_batch = min(math.ceil(files / batches), MAX_TABLE_FILES_PER_BATCH) or 1
     stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(location)
@@ -34,7 +36,25 @@ def table_feed(data_dir: str, name: str, output: JobOutput, batches: int = DEFAU
     return stream
 
 
-def folder_feed(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The matching files of a drop folder as a stream of file-table rows."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    return as_file_table(reader.load(folder, maxFilesPerTrigger=files_per_batch, **listing_options(pattern)), folder)
+def _land_new_rows(table: DataFrame, fingerprint: str, name: str, output: JobOutput, batches: int) -> str:
+    """Rows are compared with what has landed, so a landing that was stopped halfway is completed and not doubled."""
+    spark, landing, note = output.spark, output.path("landing", name), output.path("landing", f"{name}.json")
+    if read_json(spark, note) != fingerprint:
+        if is_folder(spark, landing):
+            landed = spark.read.schema(table.schema).parquet(landing)
+            if not landed.exceptAll(table).isEmpty():
+                raise ChangedHistoryError(f"{name} has lost rows that were delivered; run with a new output folder")
+            table = materialize(table.exceptAll(landed))
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(landing, mode="append")
+        write_json(spark, note, fingerprint)
+    return landing
+
+
+def folder_feed(folder: DropFolder, output: JobOutput) -> DataFrame:
+    """The listing of a drop folder as a stream that gives each path once, in the first run that finds it."""
+    schema, landing = folder.listing.schema, "landing/arrivals"
+    arrivals = materialize(folder.listing.join(output.read(landing, schema), "file_path", "left_anti"))
+    if not arrivals.isEmpty() or not is_folder(output.spark, output.path(landing)):
+        arrivals.write.parquet(output.path(landing), mode="append")
+    reader = output.spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_TABLE_FILES_PER_BATCH)
+    return reader.parquet(output.path(landing))

@@ -1,5 +1,7 @@
 """Production as it arrives: whole workbooks, or rows of the hand-off."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,17 +12,13 @@ from marginloom.jobs.output import RESULT, JobOutput
 from marginloom.plans import sheets
 from marginloom.plans.articles import known_articles
 from marginloom.plans.production import CUSTOMER_MONTH, conform_handoff, reported_rows
-from marginloom.sources.folders import empty_files, matching_files, small_file_settings
+from marginloom.sources.folders import DropFolder, named
 from marginloom.sources.tables import read_table, store_table
-from marginloom.sources.versioned import VersionedTable
-from marginloom.sources.workbooks import DecodedWorkbooks, decode_workbooks
+from marginloom.sources.workbooks import decode_workbooks
 from marginloom.streaming.feeds import folder_feed, table_feed
-from marginloom.streaming.running import appending_to, run_to_end, thin_repeats, upserting_into
+from marginloom.streaming.running import appending_to, run_to_end, thin_repeats, totals_table, upserting_into
 from marginloom.workspace import materialize
 
-# A file stream never delivers zero-byte files, so each run quarantines them in a batch of their own.
-EMPTY_FILES_BATCH = -1
-
 
 def month_to_date(rows: DataFrame) -> DataFrame:
     """Each customer-month's rows and area so far, with its latest revenue figure and that figure per square metre."""
@@ -53,23 +51,20 @@ def stream_workbook_ingest(
     Workbooks are independent, so the stream has no state. Every batch replaces a subfolder of its own, which makes
     repeating one harmless.
     """
-    output = JobOutput(spark, "stream_workbook_ingest", output_dir)
+    output, wanted = JobOutput(spark, "stream_workbook_ingest", output_dir), named(sheets.WORKBOOK_PATTERN)
+    drop = DropFolder.walk(spark, folder).only(wanted) if folder else None
 
-    def consolidate_batch(files: DataFrame, batch_id: int) -> None:
-        decoded = DecodedWorkbooks(materialize(decode_workbooks(files, sheets.PRODUCTION_SHEETS)))
-        inspected = materialize(sheets.inspect_workbooks(decoded.files, decoded.cells))
+    def consolidate_batch(arrivals: DataFrame, batch_id: int) -> None:
+        files = replace(drop, listing=arrivals) if drop else arrivals
+        decoded = materialize(decode_workbooks(files, sheets.PRODUCTION_SHEETS))
+        inspected = materialize(sheets.inspect_workbooks(decoded))
         batch = f"batch={batch_id}"
-        store_table(sheets.consolidate(decoded.cells, inspected), output.path(RESULT, batch))
+        store_table(sheets.consolidate(decoded, inspected), output.path(RESULT, batch))
         store_table(sheets.bad_workbooks(inspected), output.path("quarantine", "workbooks", batch))
 
-    with output, small_file_settings(spark):
-        if folder:
-            files = folder_feed(spark, folder, sheets.WORKBOOK_PATTERN)
-        else:
-            files = matching_files(table_feed(data_dir, "workbook_files", output), sheets.WORKBOOK_PATTERN)
-        run_to_end(output, workbooks=files.writeStream.foreachBatch(consolidate_batch))
-        if folder:
-            consolidate_batch(empty_files(spark, folder, sheets.WORKBOOK_PATTERN), EMPTY_FILES_BATCH)
+    with output:
+        feed = folder_feed(drop, output) if drop else table_feed(data_dir, "workbook_files", output).where(wanted)
+        run_to_end(output, workbooks=feed.writeStream.foreachBatch(consolidate_batch))
         return output.read(RESULT, StructType.fromDDL(sheets.CONSOLIDATED_SCHEMA))
 
 
@@ -77,8 +72,8 @@ def stream_customer_area(spark: SparkSession, data_dir: str, output_dir: str | N
     """Keep each customer's month-to-date area and revenue per square metre current as rows arrive."""
     with JobOutput(spark, "stream_customer_area", output_dir) as output:
         totals = month_to_date(conform_handoff(table_feed(data_dir, "production_rows", output)))
-        table = VersionedTable(spark, output.path(RESULT), F.col("period"), totals.schema)
-        run_to_end(output, totals=upserting_into(totals, table, CUSTOMER_MONTH))
+        table = totals_table(totals, output.path(RESULT), CUSTOMER_MONTH)
+        run_to_end(output, totals=upserting_into(totals, table))
         return table.read()
 
 

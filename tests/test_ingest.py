@@ -1,31 +1,98 @@
 """Drop folders, ledger workbooks and CSV in both directions. The damaged input here is made up for the tests."""
 
 import itertools
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from marginloom.jobs import ingest
 from marginloom.jobs.exports import write_regional_csv
-from marginloom.sources.folders import read_folder, restore_folder
+from marginloom.sources import folders
+from marginloom.sources.folders import DropFolder, named
 from tests.comparing import assert_rows, exported_records, stored, summary
 from tests.spreadsheets import workbook
 from tests.tables import archived, frame, write_folder, write_tables
 
+AWKWARD_FOLDERS = ["", "_late/", "desk/.old/", "10:30/", "a b/50%25+#1 [x]/k=v/", "up._COPYING_/", "_temporary/é/"]
+
+
+def contents(folder):
+    def read(files):
+        yield from (pa.record_batch({"file_path": [path], "content": [content]}) for path, content in files)
+
+    return dict(folder.map_files(read, "file_path string, content binary").collect())
+
 
 def test_a_restored_folder_reads_back_exactly(spark):
-    files = {"top.xlsx": b"1", "none.xlsx": b"", "a b/50%+#1 [x].xlsx": b"22", "a b/c/d/none.xlsx": b"", "z/x.gz": b"3"}
-    folder = restore_folder(frame(spark, "workbook_files", archived(files)))
-    assert dict(read_folder(spark, folder).select("file_path", "content").collect()) == files
-    assert [row.file_path for row in read_folder(spark, folder + "/", "*[x]*").collect()] == ["a b/50%+#1 [x].xlsx"]
-    assert read_folder(spark, folder, "*.XLSX").collect() == []
+    files = {"top.xlsx": b"1", "none.xlsx": b"", "a b/50%+#1 [x].xlsx": b"22", "a b/c/d/_no.xlsx": b"", ".z/x.gz": b"3"}
+    folder = DropFolder.walk(spark, DropFolder.restore(frame(spark, "workbook_files", archived(files))).location + "/")
+    assert contents(folder) == files
+    assert list(contents(folder.only(named("*[x]*")))) == ["a b/50%+#1 [x].xlsx"]
+    assert contents(folder.only(named("*.XLSX"))) == {}
+
+
+def test_a_task_hands_on_the_folders_beyond_its_allowance(spark, tmp_path, monkeypatch):
+    files = {f"only/{a}/{b}/{name}": b"1" for a in "abc" for b in "de" for name in "fg"}
+    monkeypatch.setattr(folders, "ENTRIES_PER_TASK", 2)
+    folder = DropFolder.walk(spark, write_folder(tmp_path, files))
+    assert sorted(row.file_path for row in folder.listing.collect()) == sorted(files) and folder.files == len(files)
+    assert max(row["count"] for row in folder.listing.groupBy(F.spark_partition_id()).count().collect()) == 2
+
+
+def test_the_fingerprint_sees_hidden_files(spark, tmp_path):
+    before = DropFolder.walk(spark, write_folder(tmp_path, {"a": b"1"})).fingerprint()
+    assert DropFolder.walk(spark, str(tmp_path)).fingerprint() == before
+    assert DropFolder.walk(spark, write_folder(tmp_path, {"_late/b": b""})).fingerprint() != before
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark):
     with pytest.raises(PythonException, match="points outside"):
-        restore_folder(frame(spark, "workbook_files", archived({"../escaped": b"1"})))
+        DropFolder.restore(frame(spark, "workbook_files", archived({"../escaped": b"1"})))
+
+
+def test_no_name_hides_a_workbook(spark, tmp_path):
+    paths = [f"{folder}x.xlsx" for folder in AWKWARD_FOLDERS] + ["_x.xlsx", ".x", "ER_01-2026 10:30_SUPERFICIE.XLSX"]
+    files = dict.fromkeys(paths, workbook({"s": [[7]]}))
+    expected = [(path, "s", 0, 0, 0, "7") for path in paths]
+    assert_rows(ingest.scan_cell_grid(spark, write_tables(tmp_path, workbook_files=archived(files))), expected)
+    assert_rows(ingest.scan_cell_grid(spark, "", folder=write_folder(tmp_path / "drop", files)), expected)
+
+
+def test_no_name_hides_a_csv_file_and_no_record_stops_the_job(spark, tmp_path):
+    content = b"mes;articulo;descripcion;cod_cliente;cliente;m2;ingresos;cv_mod\n" + b";" * 21_000 + b"\nx;1;;;;2;;\n"
+    files = {f"{folder}production.csv": content for folder in AWKWARD_FOLDERS}
+    data_dir = write_tables(tmp_path, handoff_files=archived(files))
+    for folder in (None, write_folder(tmp_path / "drop", files)):
+        rows = ingest.scan_regional_csv(spark, data_dir, str(tmp_path / "out"), folder)
+        assert_rows(rows.select("file_path", "m2"), [(path, 2) for path in files])
+        quarantined = stored(tmp_path / "out/quarantine/production", "file_path", "reason")
+        assert_rows(quarantined, [(path, "not 8 fields") for path in files])
+
+
+def test_article_workbooks_give_entries_in_order_of_arrival(spark, tmp_path):
+    header = ["Nombre", " articulo ", "CLIENTE", "m2 unidad", "Descripción", "ARTICULO"]
+    rows = [["A", " 371", " 12.0 ", "0,5", " Tapa", 9], ["only a name"], [None, None, "S/C", "x"]]
+    listing = [["Lista de articulos"], [], header, *rows]
+    early, late = datetime(2026, 1, 5), datetime(2026, 2, 1)
+    files = [
+        ("a/_cambios/ART_POR_CLIENTE.xlsx", late, workbook({"s": [["VELOCIDAD", "ARTICULO"], ["2E0", 5]]})),
+        ("b/ART_POR_CLIENTE.XLSX", early, workbook({"s": listing})),
+        ("c/ART_POR_CLIENTE.XLSX", early, workbook({"cover": [["CLIENTE"], [1]], "s": listing})),
+        ("d/ART_POR_CLIENTE.XLSX", early, b""),
+        ("b/ART_POR_CLIENTE.XLSX.bak", early, workbook({"s": listing})),
+    ]
+    entries = ingest.ingest_article_workbook(spark, write_tables(tmp_path, article_files=files), str(tmp_path / "out"))
+    expected = [
+        (1, " 371", " Tapa", 12, 0.5, None, early, files[1][0], 3),
+        (2, None, None, None, None, None, early, files[1][0], 5),
+        (3, "5", None, None, None, 2, late, files[0][0], 1),
+    ]
+    assert_rows(entries, expected)
+    assert len(stored(tmp_path / "out/file_faults", "reason")) == 4
 
 
 def test_purchase_workbooks_are_appended_by_column_name(spark, tmp_path):

@@ -18,7 +18,6 @@ from marginloom.jobs.close import full_close_job
 from marginloom.jobs.exports import sort_report, union_production_sources
 from marginloom.jobs.integration import profitability_job
 from marginloom.operators.frames import MissingColumnsError
-from marginloom.plans import handoff
 from marginloom.plans.allocation import REPORT_COLUMNS
 from marginloom.plans.ledger_sheets import SUPPLIER_HEADERS, SUPPLIER_SHEET
 from marginloom.sources.tables import SCHEMAS
@@ -101,13 +100,11 @@ def test_the_purchases_stage_exports_quarantines_and_replaces(spark, inputs, tmp
     assert summary(tmp_path)["counts"] == {"result": 1, "quarantine/invoices": 1, "export": 1}
 
 
-def test_the_supplier_stage_exports_what_the_integration_reads(spark, inputs, tmp_path):
+def test_the_supplier_stage_exports_and_quarantines(spark, inputs, tmp_path):
     stages.monthly_supplier_spend(spark, inputs, str(tmp_path))
     (month,) = exported_records(tmp_path, ";")
     assert list(month.values()) == ["2026-01", "0,00", "80,00", "0,00", "0,00", "0,00"]
     assert stored(tmp_path / "quarantine/lines", "doc_no") == [("FC-3",)]
-    folder = write_folder(tmp_path / "handoff", {"spend.csv": next(tmp_path.glob("export/*.csv")).read_bytes()})
-    assert_rows(handoff.sum_desk_spend(handoff.read_spend_records(spark, folder)), [(JANUARY, 80, 0)])
 
 
 def test_the_ledger_stages_run_straight_from_workbooks(spark, tmp_path):

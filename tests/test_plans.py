@@ -6,7 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from marginloom.catalog import queries
+from marginloom.jobs import stages
+from marginloom.operators import ordering
+from marginloom.plans import production
 from marginloom.session import scoped_settings
+from marginloom.sources.tables import read_table
 from marginloom.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
 
 
@@ -62,6 +66,29 @@ def test_production_audits_scan_once(plan, name):
     assert operators(plan(name)).count("Scan") == 1
 
 
+@pytest.mark.parametrize(
+    ("module", "name", "table", "scans"),
+    [(stages, "consolidate_production", "sheet_cells", 3), (production, "customer_ranking", "production_rows", 1)],
+)
+def test_whole_jobs_scan_their_largest_table_few_times(spark, small_data, monkeypatch, module, name, table, scans):
+    rows, seen = read_table(spark, small_data, table), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(module, "read_table", lambda *_: rows.mapInArrow(count, rows.schema))
+    queries()[name](spark, small_data).collect()
+    assert seen.value == scans * rows.count()
+
+
+def test_sorted_files_stay_few_enough_to_sort_by_name(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_RANGES", 3)
+    ranged = ordering.sort_into_ranges(spark.range(100, 0, -1), ["id"]).collect()
+    assert [row.id for row in ranged] == list(range(1, 101)) and {row[ordering.RANGE] for row in ranged} == {0, 1, 2}
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 

@@ -6,13 +6,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from marginloom.jobs.ingest import recover_legacy_workbooks, scan_cell_grid
+from marginloom.jobs.ingest import ingest_legacy_workbooks, scan_cell_grid
 from marginloom.session import scoped_settings
 from marginloom.sources import xls, xlsx
 from marginloom.sources.workbooks import CELLS_PER_BATCH, LEGACY_SETTING, DecodedWorkbooks, decode_workbooks
 from tests.comparing import assert_rows, stored
 from tests.spreadsheets import cells_by_pattern, package, workbook
-from tests.tables import archived, frame, read_rows
+from tests.tables import archived, frame, read_rows, write_folder
 
 END, FREE = 0xFFFFFFFE, 0xFFFFFFFF
 
@@ -37,6 +37,11 @@ def test_xlsx_text_survives(grid):
     assert read(xlsx, workbook({"s": grid})) == [("s", cells)]
 
 
+def test_padding_a_sheet_changes_no_cell():
+    rows = '<other:row xmlns:other="urn:other"/><row><c><v>1</v></c></row>'
+    assert read(xlsx, package({"s": rows})) == read(xlsx, package({"s": rows + " " * 2**21})) == [("s", [(0, 0, "1")])]
+
+
 def test_the_sample_folder_equals_an_independent_reading(spark, sample_data, tmp_path):
     files = read_rows(sample_data, "workbook_files")
     cells = [cell for file in files for cell in cells_by_pattern(file["file_path"], file["content"])]
@@ -131,8 +136,18 @@ def test_legacy_files_are_decoded_only_on_request(spark, tmp_path):
         "new.XLSX": workbook({"s": [[1]]}),
     }
     files = frame(spark, "workbook_files", archived(contents))
-    assert_rows(recover_legacy_workbooks(files, str(tmp_path)), [("old.XLS", "Año", 0, 0, 0, "5")])
+    cells = ingest_legacy_workbooks(spark, "", str(tmp_path), write_folder(tmp_path / "old", contents))
+    assert_rows(cells, [("old.XLS", "Año", 0, 0, 0, "5"), ("new.XLSX", "s", 0, 0, 0, "1")])
     assert sorted(stored(tmp_path / "quarantine/files", "file_path")) == [("locked.XLS",), ("noise.XLS",)]
     assert DecodedWorkbooks(decode_workbooks(files)).cells.count() == 1
     with scoped_settings(spark, {LEGACY_SETTING: "true"}):
         assert DecodedWorkbooks(decode_workbooks(files)).cells.count() == 2
+
+
+def test_every_sample_legacy_file_is_decoded_or_set_aside(spark, sample_data, tmp_path):
+    cells = ingest_legacy_workbooks(spark, sample_data, str(tmp_path))
+    decoded = {row.file_path for row in cells.select("file_path").distinct().collect()}
+    aside = {path for (path,) in stored(tmp_path / "quarantine/files", "file_path")}
+    assert decoded ^ aside == {file["file_path"] for file in read_rows(sample_data, "legacy_files")}
+    assert len(decoded) > 5 * len(aside) > 0
+    assert cells.where("sheet = 'SUP_PINTADA' AND row_no = 0 AND cell_value = 'DESCRIPCIÓN'").count() > len(decoded) / 2

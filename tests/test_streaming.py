@@ -6,9 +6,10 @@ import pytest
 
 from marginloom.catalog import queries
 from marginloom.jobs.stages import consolidate_workbook_files
-from marginloom.streaming.production import stream_workbook_ingest
+from marginloom.streaming.feeds import ChangedHistoryError
+from marginloom.streaming.production import stream_customer_area, stream_workbook_ingest
 from tests.comparing import assert_matches_definition, assert_rows, connect, defined_rows, stored, summary
-from tests.tables import add_part, read_rows, write_folder
+from tests.tables import add_part, read_rows, write_folder, write_tables
 
 INPUTS = {
     "stream_supplier_spend": ["supplier_ledger"],
@@ -51,17 +52,29 @@ def test_a_single_file_is_delivered_in_batches_and_only_once(spark, small_data,
     assert_rows(run(spark, small_data, str(tmp_path)), first)
 
 
+def test_a_grown_file_is_picked_up_and_only_its_changes_are_written(spark, tmp_path):
+    rows = [{"month_label": "ene-25", "article": "1", "customer_id": customer, "m2": 2} for customer in range(30)]
+    output = tmp_path / "out"
+    stream_customer_area(spark, write_tables(tmp_path, production_rows=rows), str(output))
+    areas = stream_customer_area(spark, write_tables(tmp_path, production_rows=[*rows, rows[7]]), str(output))
+    assert_rows(areas.select("customer_id", "m2"), [(customer, 4 if customer == 7 else 2) for customer in range(30)])
+    assert stored(next(output.glob("result/data/4-*")), "customer_id") == [(7,)]
+    with pytest.raises(ChangedHistoryError):
+        stream_customer_area(spark, write_tables(tmp_path, production_rows=rows[:5]), str(output))
+
+
 def test_archived_workbooks_stream_to_the_batch_result(spark, small_data):
     assert_rows(stream_workbook_ingest(spark, small_data), consolidate_workbook_files(spark, small_data))
 
 
 def test_workbooks_landing_in_a_folder_count_once(spark, dirty_data, tmp_path):
-    files = [(file["file_path"], file["content"]) for file in read_rows(dirty_data, "workbook_files")]
+    files = [(f"_10:30/{file['file_path']}", file["content"]) for file in read_rows(dirty_data, "workbook_files")]
     output = tmp_path / "out"
     for part in range(2):
         folder = write_folder(tmp_path / "drop", dict(files[part::2]))
         forget_last_commit(output)
         rows = stream_workbook_ingest(spark, "", str(output), folder)
-    assert_rows(rows, consolidate_workbook_files(spark, dirty_data, str(tmp_path / "batch")))
+    assert_rows(rows, consolidate_workbook_files(spark, "", str(tmp_path / "batch"), folder))
+    assert rows.count() == consolidate_workbook_files(spark, dirty_data).count()
     quarantined = (stored(job / "quarantine/workbooks", "file_path", "status") for job in (output, tmp_path / "batch"))
     assert_rows(*quarantined)
