@@ -1,10 +1,11 @@
 """Writing a stage's result as the CSV files that the integration job reads.
 
-Each kind has a subfolder of the hand-off folder, which its stage replaces. A receipt with the number of records is
-written last, so a hand-off without one is incomplete.
+Each kind has a subfolder of the hand-off folder. A stage that runs again leaves its earlier files there as ``.bak``
+copies, as the desks do. A receipt with the number of records is written last; a hand-off without one is incomplete.
 """
 
 import posixpath
+import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -36,17 +37,27 @@ KINDS = {
 
 def hand_over(rows: DataFrame, kind: str, handoff_dir: str | None, output: JobOutput) -> DataFrame:
     """Write a stage's stored rows as its hand-off, if there is a hand-off folder, and return them."""
-    if handoff_dir:
-        spark, folder, written = output.spark, posixpath.join(handoff_dir, kind), Observation()
-        file_name, records_of, write = KINDS[kind]
-        write(records_of(rows).observe(written, F.count("*").alias("records")), folder)
-        for part in (name for name in list_names(spark, folder) if name.endswith(".csv")):
-            move(spark, posixpath.join(folder, part), posixpath.join(folder, part.removesuffix(".csv"), file_name))
-        write_json(spark, posixpath.join(folder, RECEIPT), written.get)
-        output.counts["handoff"] = written.get["records"]
+    if not handoff_dir:
+        return rows
+    spark, home, (file_name, records_of, write) = output.spark, posixpath.join(handoff_dir, kind), KINDS[kind]
+    write_json(spark, posixpath.join(home, RECEIPT), None)
+    for part in (part for run in _children(spark, home, "run-") for part in _children(spark, run, "part-")):
+        if file_name in list_names(spark, part):
+            move(spark, posixpath.join(part, file_name), posixpath.join(part, f"{file_name}.bak"))
+
+    run, written = posixpath.join(home, f"run-{uuid.uuid4().hex}"), Observation()
+    write(records_of(rows).observe(written, F.count("*").alias("records")), run)
+    for part in _children(spark, run, "part-"):
+        move(spark, part, posixpath.join(part.removesuffix(".csv"), file_name))
+    write_json(spark, posixpath.join(home, RECEIPT), written.get)
+    output.counts["handoff"] = written.get["records"]
     return rows
 
 
+def _children(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    return [posixpath.join(folder, name) for name in list_names(spark, folder) if name.startswith(prefix)]
+
+
 def records_handed_over(spark: SparkSession, handoff_dir: str) -> dict[str, int]:
     """The number of records in each hand-off. It is an error if one of the three is not complete."""
     receipts = {kind: read_json(spark, posixpath.join(handoff_dir, kind, RECEIPT)) for kind in KINDS}

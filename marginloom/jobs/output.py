@@ -4,6 +4,7 @@
     export/              the same rows as CSV, for jobs that export
     quarantine/<name>/   rejected input, with the reason
     summary.json         row counts; marked finished only once everything else is written
+    _replaced/           what earlier runs wrote; nothing is ever deleted
 """
 
 import logging

@@ -9,7 +9,7 @@ from pyspark.sql.types import FractionalType, StringType, StructField, StructTyp
 
 from marginloom.functions.numbers import format_decimal_comma
 from marginloom.operators.frames import local_frame
-from marginloom.sources.filesystem import qualified
+from marginloom.sources.filesystem import qualified, set_aside
 from marginloom.sources.folders import DropFolder, is_awkward, named, unescape
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -81,10 +81,10 @@ def read_csv_records(
 
 
 def write_csv(frame: DataFrame, folder: str, separator: str = ",") -> None:
-    """Replace ``folder`` with UTF-8 CSV files, each with a header. Text survives exactly; nulls are empty fields."""
+    """Write UTF-8 CSV files with headers, setting earlier ones aside. Text survives exactly; nulls are empty fields."""
+    set_aside(frame.sparkSession, folder)
     frame.write.csv(
         folder,
-        mode="overwrite",
         sep=separator,
         header=True,
         **_QUOTING,

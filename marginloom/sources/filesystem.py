@@ -45,12 +45,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new path, creating its folder."""
+    """Give a file or folder a new path, creating the folder above it."""
     filesystem, path = _locate(spark, target)
     if not filesystem.mkdirs(path.getParent()) or not filesystem.rename(_locate(spark, source)[1], path):
         raise OSError(f"{source} could not be moved to {target}")
 
 
+def set_aside(spark: SparkSession, location: str) -> None:
+    """Free a location without deleting anything: what is there goes to ``_replaced`` beside it, which readers skip."""
+    filesystem, path = _locate(spark, location)
+    if filesystem.exists(path):
+        parent, name = posixpath.split(location.rstrip("/"))
+        move(spark, location, posixpath.join(parent, "_replaced", f"{name}-{uuid.uuid4().hex}"))
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     """The content of a control file, or None if it is absent or its writer was stopped halfway."""
     filesystem, path = _locate(spark, location)

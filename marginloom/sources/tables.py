@@ -4,6 +4,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginloom.sources.filesystem import set_aside
+
 _FILES = "file_path string, modified_at timestamp_ntz, content binary"
 
 SCHEMAS = {
@@ -49,7 +51,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def store_table(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table in ``folder`` and return the stored rows."""
-    writer = frame.write.option("partitionOverwriteMode", "static")
-    writer.parquet(folder, mode="overwrite", partitionBy=partition_by)
+    """Write a Parquet table to ``folder``, setting an earlier one aside, and return the stored rows."""
+    set_aside(frame.sparkSession, folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder).select(*frame.columns)

@@ -98,6 +98,7 @@ def test_the_purchases_stage_exports_quarantines_and_replaces(spark, inputs, tmp
     assert exported_records(tmp_path, marked=True) == [invoice]
     assert stored(tmp_path / "quarantine/invoices", "doc_no", "reason") == [("FC-3", "unreadable date")]
     assert summary(tmp_path)["counts"] == {"result": 1, "quarantine/invoices": 1, "export": 1}
+    assert len(list(tmp_path.glob("_replaced/export-*/*.csv"))) == 1
 
 
 def test_the_supplier_stage_exports_and_quarantines(spark, inputs, tmp_path):
