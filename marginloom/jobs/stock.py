@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.dates import period_of
 from marginloom.functions.keys import article_key, product_key
-from marginloom.functions.numbers import ratio, total
+from marginloom.functions.numbers import or_zero, ratio, total
 from marginloom.functions.text import classify_by_keywords, is_blank
 from marginloom.jobs.output import RESULT, JobOutput
 from marginloom.operators.frames import keep_parsed
 from marginloom.operators.ordering import sort_into_ranges, with_running_total
 from marginloom.operators.skew import lookup_join
 from marginloom.plans import supplier
+from marginloom.plans.allocation import AreaTotals, with_margin_per_m2, with_shares
+from marginloom.plans.production import conform_production, dated_rows
 from marginloom.sources.tables import read_table
+from marginloom.workspace import materialize
 
 
 def purchase_lots(lines: DataFrame) -> DataFrame:
     """Each product's ``lots``, at most one a month, with their ``price`` and the stretch from ``low`` to ``high``.
 
-    The first lot has no lower end and the last no upper one. A month counts if its net quantity and amount are positive.
+    The first has no lower end and the last no upper one. A month counts if its net quantity and amount are positive.
     """
     in_order = Window.partitionBy("product").orderBy("period")
     bought = F.sum("quantity").over(in_order)
@@ -80,6 +83,46 @@ def value_issues(issues: DataFrame, lots: DataFrame) -> DataFrame:
     )
 
 
+def charge_issues(rows: DataFrame, valued: DataFrame) -> DataFrame:
+    """The margin report of conformed rows with the paint and chemicals that were issued in place of those bought.
+
+    What was drawn for an article goes to that article's positive area in the month. The rest, which includes what was
+    drawn for articles that were not painted, is spread over the month's whole area. A month without a valued issue has
+    no material cost and so no margin.
+    """
+    keys, is_painted = ["period", "article"], F.col("m2") > 0
+    used = valued.where((F.col("category") != "equipment") & F.col("cost").isNotNull())
+    painted = dated_rows(rows.where(is_painted)).groupBy(*keys).agg(total("m2").alias("article_m2"))
+    drawn = materialize(used.groupBy(*keys).agg(F.sum("cost").alias("cost")).join(painted, keys, "left"))
+    is_common = F.col("article_m2").isNull()
+    pools = drawn.groupBy("period").agg(or_zero(F.sum(F.when(is_common, F.col("cost")))).alias("common_pool"))
+    rates = drawn.where(~is_common).select(*keys, ratio(F.col("cost"), F.col("article_m2")).alias("direct_rate"))
+
+    totals = AreaTotals.of(rows)
+    months = totals.by_month.join(F.broadcast(pools), "period", "left")
+    rated = lookup_join(with_shares(rows, AreaTotals(totals.by_customer, months)), rates, keys, ["row_id"], "left")
+    direct = or_zero(F.when(is_painted, F.col("direct_rate") * F.col("m2")))
+    costed = rated.select(
+        "row_id",
+        "customer_id",
+        *keys,
+        "m2",
+        (F.col("revenue") * F.col("share_of_customer")).alias("revenue"),
+        F.when(F.col("common_pool").isNotNull(), direct).alias("direct_materials"),
+        (F.col("common_pool") * F.col("share_of_month")).alias("common_materials"),
+        (F.col("labour_pool") * F.col("share_of_month")).alias("labour"),
+    )
+    margin = F.col("revenue") - F.col("direct_materials") - F.col("common_materials") - F.col("labour")
+    return with_margin_per_m2(costed.withColumn("margin", margin))
+
+
+def issue_based_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin per article row at the cost of the materials drawn for it, so that costly finishes show."""
+    lots = purchase_lots(supplier.classify_supplier_lines(spark, data_dir))
+    valued = value_issues(read_table(spark, data_dir, "material_issues"), lots)
+    return charge_issues(conform_production(spark, data_dir), valued)
+
+
 def cost_material_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Value every store issue against the paint supplier's purchases, first in, first out."""
     with JobOutput(spark, "cost_material_issues", output_dir) as output:

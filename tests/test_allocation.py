@@ -116,8 +116,8 @@ def test_consumption_costing_of_the_worked_example(spark, example):
 def test_all_paint_that_is_bought_is_used(spark, tmp_path, painted, bought, stock):
     data_dir = write_tables(
         tmp_path,
-        production_rows=[{"month_label": f"2025-0{month}", "customer_id": 1, "m2": m2} for month, m2 in painted.items()],
-        supplier_ledger=[("FC-1", f"2025-0{m}-01", "polvo", str(n), str(10 * n), "s", LOADED) for m, n in bought.items()],
+        production_rows=[{"month_label": f"2025-0{m}", "customer_id": 1, "m2": m2} for m, m2 in painted.items()],
+        supplier_ledger=[("FC-1", f"2025-0{m}-01", "polvo", str(n), f"{n}0", "s", LOADED) for m, n in bought.items()],
         article_sheet=[],
         control_totals=[],
     )

@@ -225,6 +225,15 @@ EXPECTED = {
         (5, JAN, "LACA", "paint", None, -1, -20.0),
         (6, JAN, "CHEMISA", "chemicals", None, 1, None),
     ],
+    "issue_based_margin": [
+        (1, 1, DEC, ONE, 10, 100.0, None, None, 20.0, None, None),
+        (2, 2, DEC, TWO, 10, 100.0, None, None, 20.0, None, None),
+        (3, 1, JAN, ONE, 10, 150.0, 0.0, -0.5, 10.0, 140.5, 14.05),
+        (4, 1, JAN, TWO, 10, 150.0, 0.0, -0.5, 10.0, 140.5, 14.05),
+        (5, 2, JAN, None, 60, 120.0, 0.0, -3.0, 60.0, 63.0, 1.05),
+        (8, 1, FEB, ONE, 50, 400.0, 17.0, -22.0, 50.0, 355.0, 7.1),
+        (9, 3, FEB, NINE, None, None, 0.0, None, None, None, None),
+    ],
     "net_spend_by_category": [
         (DEC, "paint", 1, 4, 20, 0, 20),
         (JAN, "paint", 3, 24, 210, -10, 200),
@@ -237,7 +246,7 @@ EXPECTED = {
         ("FC-1", Decimal("-20.05"), 20, Decimal("-0.05"), "equal"),
         ("FC-2", -200, 210, 10, "different"),
         ("FC-6", 0, None, None, "only_purchases"),
-        *((doc_no, None, amount, None, "only_supplier") for doc_no, amount in (("CC-1", -10), ("FC-3", 30), ("FC-4", 0))),
+        *((no, None, amount, None, "only_supplier") for no, amount in (("CC-1", -10), ("FC-3", 30), ("FC-4", 0))),
     ],
     "stream_voucher_match": [("FC-1", EARLY, EARLY), ("FC-2", LAST, LATE)],
     "monthly_purchase_costs": [(JAN, 3, 3, -30)],
@@ -290,8 +299,12 @@ EXPECTED = {
 def results(request, spark, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("books"), **BOOKS)
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def run(name):
+        return queries()[name](spark.newSession(), data_dir).collect()
+
     with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(lambda q: q(spark.newSession(), data_dir).collect(), queries()[name]) for name in names}
+        return {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", EXPECTED)
