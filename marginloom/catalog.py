@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,13 +27,16 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     found = {}
     for package in PACKAGES:
         for entry in pkgutil.iter_modules(importlib.import_module(f"marginloom.{package}").__path__):
-            module = importlib.import_module(f"marginloom.{package}.{entry.name}")
-            for name, member in vars(module).items():
-                if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_query(member):
-                    found[name] = member
+            found |= queries_in(importlib.import_module(f"marginloom.{package}.{entry.name}"))
     return found
 
 
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The queries that one module defines."""
+    functions = {name: member for name, member in vars(module).items() if inspect.isfunction(member)}
+    return {name: own for name, own in functions.items() if own.__module__ == module.__name__ and _is_query(own)}
+
+
 def _is_query(function: Callable[..., object]) -> bool:
     signature = inspect.signature(function)
     takes_data_dir = list(signature.parameters)[:2] == ["spark", "data_dir"]

@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import UnionType
 from typing import Any, get_args
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from marginloom import catalog
 from marginloom.jobs.output import RESULT, JobOutput
@@ -16,13 +17,15 @@ from marginloom.operators.frames import MissingColumnsError
 from marginloom.session import build_session
 from marginloom.streaming.feeds import ChangedHistoryError
 
+Queries = Mapping[str, Callable[..., DataFrame]]
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="marginloom", description="Customer profitability on Spark.")
+
+def _parser(queries: Queries) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="marginloom", description="List or run queries and jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries and what they are for")
     run = commands.add_parser("run", help="run a query or job and show its first rows")
-    run.add_argument("query", choices=catalog.queries(), metavar="QUERY")
+    run.add_argument("query", choices=queries, metavar="QUERY")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder to write to; a stopped job resumes from it")
     run.add_argument("--folder", help="drop folder of raw files, in place of the archive in --data")
@@ -56,16 +59,17 @@ def _query_arguments(settings: Sequence[str], accepted: Mapping[str, inspect.Par
     return arguments
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, queries: Queries | None = None) -> None:
+    """Run the command line, by default over the queries of the catalog."""
+    queries = queries or catalog.queries()
+    parser = _parser(queries)
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, query in catalog.queries().items():
+        for name, query in queries.items():
             print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
         return
 
-    query = catalog.queries()[options.query]
+    query = queries[options.query]
     accepted = inspect.signature(query).parameters
     if options.folder and "folder" not in accepted:
         parser.error(f"{options.query} reads no drop folder")
@@ -83,8 +87,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     try:
         result = query(spark, options.data, **given)
-    except (AnalysisException, ChangedHistoryError, FileNotFoundError, MissingColumnsError) as bad_input:
-        raise SystemExit(f"marginloom: {str(bad_input).splitlines()[0]}") from None
+    except (AnalysisException, ChangedHistoryError, FileExistsError, FileNotFoundError, MissingColumnsError) as fault:
+        raise SystemExit(f"marginloom: {str(fault).splitlines()[0]}") from None
     if options.output and "output_dir" not in accepted:
         with JobOutput(spark, options.query, options.output) as output:
             result = output.store(RESULT, result)
