@@ -19,10 +19,10 @@ from marginloom.operators.frames import use_all_cores
 from marginloom.workspace import new_folder
 
 
-def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], passes: Column, *inputs: str) -> DataFrame:
+def _keep(docs: DataFrame, measure: Callable[[DataFrame], DataFrame], passes: Column, *inputs: str) -> DataFrame:
     """The rows that pass. They travel in a struct, where the operator's columns cannot replace theirs."""
     rows = use_all_cores(docs).select(F.struct("*").alias("row"))
-    return judge(rows.select("row", *(f"row.{name}" for name in inputs))).where(passes).select("row.*")
+    return measure(rows.select("row", *(f"row.{name}" for name in inputs))).where(passes).select("row.*")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 4,096 ids and return the pieces. A null text is the end id alone."""
+    """Pack every row into sequences of 4,096 ids and return the pieces with their ids. A null text is the end id."""
     return pack_and_list_pieces(use_all_cores(docs.select("doc_id", "text")))
 
 

@@ -11,11 +11,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.operators.skew import salted_join
-from marginloom.workspace import materialize, ship_library
+from marginloom.workspace import materialize_with, ship_library
 
 LINKS_PER_TASK = 500_000
 
@@ -62,9 +62,8 @@ def _join_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _settle(step: DataFrame) -> tuple[DataFrame, int, int]:
     """Store a step's links; also returns how many there are and how many of them moved."""
-    counts = Observation()
-    stored = materialize(step.observe(counts, F.count("*").alias("links"), F.count_if("moved").alias("moved")))
-    return stored.drop("moved"), counts.get["links"], counts.get["moved"]
+    stored, counts = materialize_with(step, links=F.count("*"), moved=F.count_if("moved"))
+    return stored.drop("moved"), counts["links"], counts["moved"]
 
 
 def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

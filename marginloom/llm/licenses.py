@@ -99,7 +99,7 @@ class _Scanner:
     def _candidate_blocks(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
         """Stretches in which word pairs of the templates follow each other closely.
 
-        A long stretch is cut into blocks that overlap by more than a notice; each reports what starts in its first half.
+        A long one is cut into blocks that overlap by more than a notice; each reports what starts in its first half.
         """
         stretches: list[list[int]] = []
         for place, pair in enumerate(pairwise(words)):

@@ -180,7 +180,7 @@ def pack_documents(
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with its ``sequence_id`` and its own ``ids`` as the sequence holds them."""
+    """One row per piece of packed sequences, with its ``sequence_id`` and its ``ids`` as the sequence holds them."""
     first_byte, size = (F.col("offset") * ID.itemsize + 1).cast("int"), (F.col("length") * ID.itemsize).cast("int")
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     return pieces.withColumn("ids", F.substring("ids", first_byte, size))

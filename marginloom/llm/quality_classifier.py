@@ -17,7 +17,7 @@ from marginloom.llm.columns import annotate, binary_array, flatten_bytes, offset
 from marginloom.llm.words import Texts, histograms
 from marginloom.workspace import materialize
 
-# A passage is described by the shares of its bytes, hashed words and word lengths, its size, and three repetition rates.
+# A passage's features: the shares of its bytes, hashed words and word lengths, three repetition rates, and its size.
 _BYTE_BINS, _WORD_BINS, _LENGTH_BINS = 144, 256, 16
 FEATURES = _BYTE_BINS + _WORD_BINS + _LENGTH_BINS + 4
 

@@ -225,7 +225,7 @@ def _measure(
     return np.array([chars[0], words[0], np.maximum(chars[1], words[1])])
 
 
-def _judge(texts: pa.Array, langs: pa.Array, known: References, rules: QualityRules) -> dict[str, object]:
+def _assess(texts: pa.Array, langs: pa.Array, known: References, rules: QualityRules) -> dict[str, object]:
     profile = _Profile(texts, rules)
     places = pc.index_in(profile.bare_words, pa.array(known.vocabulary, pa.large_string())).fill_null(-1).to_numpy()
     uses = np.flatnonzero((places >= 0)[profile.codes])
@@ -257,7 +257,7 @@ def _judge(texts: pa.Array, langs: pa.Array, known: References, rules: QualityRu
 def apply_quality_rules(
     docs: DataFrame, rules: QualityRules = QualityRules(), references: References | None = None
 ) -> DataFrame:
-    """Measure and judge documents with ``text`` and ``lang``, by default against references fitted on themselves.
+    """Measure and assess documents with ``text`` and ``lang``, by default against references fitted on themselves.
 
     Words lie between ASCII white space; a null text has none. Adds ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in three-word windows that
@@ -270,4 +270,4 @@ def apply_quality_rules(
     """
     shared = docs.sparkSession.sparkContext.broadcast(references or fit_references(docs, rules))
     lang = F.col("lang").cast("string")
-    return annotate(docs, _RESULT, lambda texts, langs: _judge(texts, langs, shared.value, rules), "text", lang)
+    return annotate(docs, _RESULT, lambda texts, langs: _assess(texts, langs, shared.value, rules), "text", lang)

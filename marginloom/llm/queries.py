@@ -64,21 +64,21 @@ def is_held_out() -> Column:
 
 def trained_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
     """The quality classifier, fitted on the labels that are not held out."""
-    labels = load_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
+    labels = load_table(spark, data_dir, "labels").where(~is_held_out()).withColumn("label", F.col("quality"))
     return fit_quality_classifier(load_table(spark, data_dir, "documents"), labels)
 
 
 def pack_and_list_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4,096 ids and list each piece with the checksum of its ids."""
+    """Pack documents into sequences of 4,096 ids and list each piece with its ids and their checksum."""
     sequences = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_ID)
     return sequence_pieces(sequences).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return pack_and_list_pieces(_documents(spark, data_dir), tokenizer_dir)
+    return pack_and_list_pieces(_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +143,8 @@ def shard_slots(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write the documents as shards of equal row counts, clustered by language, source and size; report their slots."""
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     size = F.length(content).cast("long") + ROW_OVERHEAD_BYTES
-    assigned = assign_shards(load_table(spark, data_dir, "documents").withColumn("size", size), SHARD_DIMENSIONS, SHARDS)
+    docs = load_table(spark, data_dir, "documents").withColumn("size", size)
+    assigned = assign_shards(docs, SHARD_DIMENSIONS, SHARDS)
     return write_shards(assigned, output_dir or new_folder(spark, "shards")).select(
         "doc_id",
         "size",

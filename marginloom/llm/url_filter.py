@@ -34,9 +34,9 @@ def _tokens(text: Column) -> Column:
 def _compiled(rules: DataFrame, kind: str, text: Column, regex: Column, whole_tokens: Column) -> DataFrame:
     action = F.col("action")
     checked = F.when(action.isin(ALLOW, BLOCK), action).otherwise(F.raise_error(F.lit("an action is allow or block")))
-    rule = F.struct(
-        F.lit(kind == "site").alias("is_site"), F.length(text).alias("length"), checked.alias("action"), text.alias("text")
-    )
+    # Of the rules that fit, the greatest wins, so the order of these fields is the order of precedence.
+    fields = {"is_site": F.lit(kind == "site"), "length": F.length(text), "action": checked, "text": text}
+    rule = F.struct(*(value.alias(name) for name, value in fields.items()))
     complete = rules.where(text.isNotNull() & action.isNotNull())
     return complete.select(rule.alias("rule"), regex.alias("regex"), _tokens(whole_tokens).alias("tokens"))
 
@@ -44,7 +44,7 @@ def _compiled(rules: DataFrame, kind: str, text: Column, regex: Column, whole_to
 def site_rules(rules: DataFrame) -> DataFrame:
     """Compile rows of ``host``, ``path`` and ``action``; those with a null are ignored.
 
-    A rule fits its host and all subdomains if the URL's path starts with its own, which is empty or starts with a slash.
+    A rule fits its host and all subdomains if the URL's path starts with its own. That is empty or starts with a slash.
     """
     host, path = _lower_ascii(F.col("host")), F.col("path")
     regex = F.concat(F.lit(r"\A(?:[^/?]*\.)?"), _escaped(host), F.lit(r"(?![^/?])"), _escaped(path))
@@ -74,11 +74,11 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Judge the ``url`` of each page by the union of any results of ``site_rules`` and ``pattern_rules``.
+    """Decide on the ``url`` of each page by the union of any results of ``site_rules`` and ``pattern_rules``.
 
     Returns ``page_id``, ``url``, ``host`` (after the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z
-    lower-cased), ``path``, the deciding site ``rule`` or else ``pattern``, and its ``verdict`` or else ``default``. Site
-    rules go before patterns, then the longest wins, then block wins over allow.
+    lower-cased), ``path``, the deciding site ``rule`` or else ``pattern``, and its ``verdict`` or else ``default``.
+    Site rules go before patterns, then the longest wins, then block wins over allow.
 
     A url that is null or lacks ``://`` has an empty host and path. Rows that repeat both id and url, null or not, give
     one verdict. Other columns are ignored, so page contents are never shuffled.

@@ -155,7 +155,8 @@ def reassemble_segments(segments: DataFrame) -> DataFrame:
     # Spark can join an array of strings but not of binaries. Neither cast changes a byte.
     part = F.struct(number.alias("number"), F.col("block").cast("string").alias("block"))
     records = segments.groupBy(F.coalesce("origin_id", "record_id").alias("origin_id")).agg(
-        F.collect_list(F.when(number == 1, F.struct(*_RECORD_FIELDS))).alias("heads"),
+        F.max(F.when(number == 1, F.struct(*_RECORD_FIELDS))).alias("head"),
+        F.count_if(number == 1).cast("int").alias("copies"),
         F.sort_array(F.collect_set(part)).alias("parts"),
         F.max(F.col("total_length").try_cast("long")).alias("total_length"),
         F.min("file").alias("file"),
@@ -166,7 +167,8 @@ def reassemble_segments(segments: DataFrame) -> DataFrame:
     )
     return (
         records.withColumn("block", F.array_join("parts.block", "").cast("binary"))
-        .select(F.inline_outer("heads"), "origin_id", "file", problem.alias("problem"), "block")
+        .withColumn("problem", problem)
+        .select(F.inline_outer(F.array_repeat("head", "copies")), "origin_id", "file", "problem", "block")
         .withColumn("record_id", F.col("origin_id"))
         .drop("origin_id")
     )

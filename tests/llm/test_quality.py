@@ -37,7 +37,8 @@ def shouted(seed, words):
 @pytest.fixture(scope="module")
 def references(spark):
     rows = [(seed, prose(seed, 300, lang), lang) for seed in range(40) for lang in ("en", "de")]
-    return fit_references(documents(spark, [*rows, (0, prose(0, 60), "rare"), (0, "la " * 9_000, "en")], more="lang string"))
+    rows += [(0, prose(0, 60), "rare"), (0, "la " * 9_000, "en")]
+    return fit_references(documents(spark, rows, more="lang string"))
 
 
 def test_base_counts_equal_plain_counting(spark):
@@ -48,7 +49,8 @@ def test_base_counts_equal_plain_counting(spark):
 
 
 def test_jensen_shannon_distance():
-    found = jensen_shannon_distance(np.array([[2, 2], [1, 0], [1, 0], [0, 0]]), np.array([[5, 5], [0, 1], [1, 1], [1, 1]]))
+    counts, reference = np.array([[2, 2], [1, 0], [1, 0], [0, 0]]), np.array([[5, 5], [0, 1], [1, 1], [1, 1]])
+    found = jensen_shannon_distance(counts, reference)
     assert found[:3] == pytest.approx([0, 1, math.sqrt(1.5 - 0.75 * math.log2(3))]) and np.isnan(found[3])
 
 

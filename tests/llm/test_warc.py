@@ -14,7 +14,8 @@ from marginloom.llm.warc_format import FormatError, decode_chunked, format_recor
 from marginloom.operators.frames import local_frame
 from tests.llm.corpus import ODD_TEXTS, prose
 
-CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n4;x=y\r\n\xff\r\n0\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
+HEADERS = b"HTTP/1.1 200 OK\r\ntransfer-encoding:\r\n Chunked\r\n\r\n"
+CHUNKED = HEADERS + b"4;x=y\r\n\xff\r\n0\r\nA\r\n0123456789\r\n0\r\nT: v\r\n\r\n"
 
 
 def pages(spark, rows):
