@@ -1,10 +1,10 @@
 """Token ids from a ``tokenizers`` file, with each distinct word sent through the tokenizer only once."""
 
 import os
+import re
 import string
-from collections.abc import Iterator
+import unicodedata
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,18 +13,22 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from marginloom.llm.columns import binary_array, flatten_bytes, offsets_of
+from marginloom.llm.columns import binary_array, flatten_bytes
 from marginloom.llm.words import Texts
 
 ID = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 2 << 20
 
 # At about 150 bytes a word, this bounds what one Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 48
 
-_WORDS_PER_CALL = 4_096
-_PROBE = "It's one, two.\nThree  four\n\n  5,678.90 é ΟΔΟΣ.  x \n'll (a), 漢字 \t end... "
+# The Latin, Greek and Cyrillic letters. No normal form combines two of them.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if unicodedata.category(letter) in ("Ll", "Lu")]
+
+_MARKS = ".,;:!?#$%&*)"
+_CUT_MARKS = set(_MARKS + " \n")
+_PROBE = "It's one, two.\nThree!  fOUr\n\n  5,678.90 é ΟΔΟΣ.  x \n'll (a), 漢字 \t end... "
 
 # The last two UTF-8 bytes of every space character beyond ASCII.
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(c).encode()[-2:], "big") for c in range(128, 0x3001) if chr(c).isspace()]
@@ -46,9 +50,9 @@ def broadcast_encoder(spark: SparkSession, path: str, end_id: int) -> Broadcast:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``.
 
-    Most tokenizers never merge across the start of white space, nor a letter with a following full stop or comma. Texts
-    are cut there, and the ids of the pieces are remembered. A tokenizer that encodes a probe text differently when it
-    is cut gets whole texts instead.
+    Most tokenizers never merge across the start of white space, nor a letter with the line break before it or the
+    punctuation after it. Texts are cut there, and the ids of the pieces are remembered. A tokenizer that encodes a
+    probe text differently when it is cut, or whose added tokens could be cut, gets whole texts instead.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -66,8 +70,8 @@ class TextEncoder:
         """Whether this tokenizer can be given single words."""
         probe = Texts.of(pa.array([_PROBE]))
         added = self._tokenizer.get_added_tokens_decoder().values()
-        reach_over = any(token.rstrip or token.single_word or set(token.content) & set(" \n.,") for token in added)
-        return not reach_over and np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
+        in_words = any(t.rstrip or t.single_word or t.content.isalpha() or _CUT_MARKS & set(t.content) for t in added)
+        return not in_words and np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -81,7 +85,8 @@ class TextEncoder:
     def _encode(self, texts: Texts, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
         cuts = _word_cuts(texts) if by_word else np.unique(texts.offsets)
         pieces = binary_array(texts.content, cuts).dictionary_encode()
-        distinct = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False))
+        spellings = pieces.dictionary.to_numpy(zero_copy_only=False)
+        distinct = self._ids_of(spellings) if by_word else self._tokenize(spellings, {})
         content, offsets = flatten_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
         return content.view(ID), offsets[np.searchsorted(cuts, texts.offsets)] // ID.itemsize
 
@@ -92,18 +97,40 @@ class TextEncoder:
             # Frequent words are met early, so the newest entries are the ones to forget.
             while len(self._known) > REMEMBERED_WORDS * 3 // 4:
                 self._known.popitem()
-        for place, word, ids in zip(missing, words[missing], self._tokenize(words[missing])):
+        for place, word, ids in zip(missing, words[missing], self._tokenize(words[missing], self._letter_forms)):
             found[place] = ids
             if len(word) <= LONGEST_REMEMBERED_WORD:
                 self._known[word] = ids
         return found
 
-    def _tokenize(self, words: np.ndarray) -> Iterator[bytes]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            batch = [word.decode() for word in words[start : start + _WORDS_PER_CALL]]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-            offsets = offsets_of(list(map(len, ids))) * ID.itemsize
-            yield from binary_array(np.fromiter(chain.from_iterable(ids), ID), offsets).to_numpy(zero_copy_only=False)
+    def _tokenize(self, words: np.ndarray, forms: dict[int, str]) -> np.ndarray:
+        """Most of a call's time goes into preparing its text, so plain words go straight to the tokenizer's model."""
+        tokenizer, model = self._tokenizer, self._tokenizer.model
+        letters = "".join(map(chr, forms)).replace(" ", "")
+        is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
+        ids, ends = [], [0]
+        for word in map(bytes.decode, words):
+            if is_plain(word):
+                ids += [token.id for token in model.tokenize(word.translate(forms))]
+            else:
+                ids += tokenizer.encode(word, add_special_tokens=False).ids
+            ends.append(len(ids) * ID.itemsize)
+        return binary_array(np.array(ids, ID), np.array(ends)).to_numpy(zero_copy_only=False)
+
+    @cached_property
+    def _letter_forms(self) -> dict[int, str]:
+        """What the model receives for a leading space, and for each letter that the tokenizer keeps inside a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def form(before: str, character: str) -> str | None:
+            text = normalizer.normalize_str(f"{before}{character}a") if normalizer else f"{before}{character}a"
+            pieces = splitter.pre_tokenize_str(text) if splitter else []
+            match = len(pieces) == 1 and re.fullmatch(f"{before}(.*)a", pieces[0][0])
+            return match[1] if match else None
+
+        if form("", "") != "" or form("", " ") is None:
+            return {}
+        return {ord(letter): own for letter in _LETTERS if (own := form("a", letter))} | {ord(" "): form("", " ")}
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
@@ -114,6 +141,8 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     after_wide = np.flatnonzero(is_cut[1:-1] & (before >= 128)) + 1
     endings = content[after_wide - 2].astype(np.int32) << 8 | content[after_wide - 1]
     is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDS)]] = False
-    is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & texts.is_among(string.ascii_letters.encode())[:-1]
+    is_letter = texts.is_among(string.ascii_letters.encode())
+    is_cut[1:-1] |= is_cut[:-2] & (before == ord("\n")) & is_letter[1:]
+    is_cut[1:-1] |= is_letter[:-1] & texts.is_among(_MARKS.encode())[1:]
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)

@@ -1,6 +1,7 @@
 """Tokenizing by word, packing and token files, held against the tokenizer on whole texts."""
 
 import json
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
@@ -23,7 +24,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 WORD_BPE, BYTE_BPE = queries.PACKING_TOKENIZER, queries.TOKEN_FILE_TOKENIZER
 TEXTS = ODD_TEXTS + [prose(seed, 5 + seed * 7 % 150) for seed in range(120)]
-FRAGMENTS = [*" \n\t\r.,'sTé1\u00a0\u2009\u3000\u0085\u0301\x1f\x00Σ漢", "'ll", "  ", "<|endoftext|>", "word"]
+FRAGMENTS = [*" \n\t\r.,!)'sTé1\u00a0\u2009\u3000\u0085\u0301\x1f\x00Σ漢", "'ll", "  ", "<|endoftext|>", "word"]
 
 
 @cache
@@ -53,6 +54,13 @@ def test_cutting_at_words_changes_no_id(name, texts):
     assert encoded(encoder(name), texts) == [expected_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_words_of_any_letters_keep_their_ids(name):
+    draw, letters = random.Random(0), [chr(point) for point in range(0x600) if chr(point).isalpha()]
+    text = " ".join("".join(draw.choices(letters, k=draw.randint(1, 5))) for _ in range(20_000))
+    assert encoded(encoder(name), [text]) == [expected_ids(name, text)]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 20)
     forgetful = TextEncoder(tokenizer(BYTE_BPE).to_str(), 2)
