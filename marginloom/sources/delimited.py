@@ -18,8 +18,8 @@ REGIONAL_SEPARATOR = ";"
 _MALFORMED = "_malformed"
 
 # Spark's parser stops the job at a record with more fields than it has made room for, at four bytes each. No record
-# has more fields than its file has bytes, so that much room is made, up to 256 MB a task.
-_USUAL_FIELDS, _MOST_FIELDS = 20_480, 1 << 26
+# has more fields than its file has bytes, so that much room is made, up to 16 MB a task.
+_USUAL_FIELDS, _MOST_FIELDS = 20_480, 1 << 22
 
 # Quotes are doubled and nothing else is special. Left alone, Spark takes a backslash or a NUL for an escape.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
