@@ -137,7 +137,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     is null only if all of its members' are.
     """
     prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    grouped = _with_groups(prints, max_distance)
+    grouped = materialize(_with_groups(prints, max_distance))
     smallest = materialize(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     return salted_join(grouped, smallest, ["group"], ["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
