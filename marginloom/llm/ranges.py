@@ -26,14 +26,20 @@ class KeyRanges:
     before: np.ndarray
 
     @classmethod
-    def measure(cls, keys: DataFrame, key: Column, weight: Column, wanted: float) -> "KeyRanges":
-        """Cut a long, non-null ``key`` into about ``wanted`` ranges of like row counts, and at least one per core."""
-        count = min(max(math.ceil(wanted), keys.sparkSession.sparkContext.defaultParallelism), MAX_RANGES)
+    def measure(cls, keys: DataFrame, size_per_range: int) -> "KeyRanges":
+        """Draw ranges over stored rows of a long ``key``, a ``weight`` and a ``size``, none of them null.
+
+        There is a range per ``size_per_range``, and one per core at least. Spark balances ranges by rows, so a row
+        is repeated once for each time that it holds the mean size. That keeps ranges within twice their share of both.
+        """
+        size, mean = keys.agg(F.sum("size"), F.avg("size")).first()
+        count = max(math.ceil((size or 0) / size_per_range), keys.sparkSession.sparkContext.defaultParallelism)
+        copies = F.explode(F.sequence(F.lit(0), F.floor(F.col("size") / max(mean or 0, 1))))
         ranges = (
-            keys.select(key.alias("key"), weight.cast("long").alias("weight"))
-            .repartitionByRange(count, "key")
+            keys.select("key", "weight", copies.alias("copy"))
+            .repartitionByRange(min(count, MAX_RANGES), "key")
             .groupBy(F.spark_partition_id())
-            .agg(F.min("key").alias("lowest"), F.sum("weight").alias("weight"))
+            .agg(F.min("key").alias("lowest"), F.sum(F.when(F.col("copy") == 0, F.col("weight"))).alias("weight"))
             .toArrow()
             .sort_by("lowest")
         )

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginloom.functions.numbers import or_zero
 from marginloom.llm.columns import spare_name
 from marginloom.llm.ranges import KeyRanges
 from marginloom.operators.ordering import number_rows, sort_into_ranges
@@ -82,16 +83,15 @@ def assign_shards(
     text_bits = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - tie_bits + _ID_BITS), _ID_BITS)
     tie = text_bits + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
     axes = [f"axis_{number}" for number in range(len(dimensions))]
-    narrow = materialize(docs.select(*dimensions, tie, F.octet_length("text")).toDF(*axes, "tie", "bytes"))
+    narrow = materialize(docs.select(*dimensions, tie, or_zero(F.octet_length("text"))).toDF(*axes, "tie", "size"))
     borders = _cell_borders(narrow.select(*axes), bits)
 
     @F.arrow_udf("long")
     def on_curve(*columns: pa.Array) -> pa.Array:
         return pa.array(hilbert_index([_cells(column, *own) for column, own in zip(columns, borders)], bits))
 
-    tasks = (narrow.agg(F.sum("bytes")).first()[0] or 0) / bytes_per_task
-    keys = materialize(narrow.select((F.shiftleft(on_curve(*axes), tie_bits) + F.col("tie")).alias("key")))
-    ranges = KeyRanges.measure(keys, F.col("key"), F.lit(1), tasks)
+    keys = narrow.withColumns({"key": F.shiftleft(on_curve(*axes), tie_bits) + F.col("tie"), "weight": F.lit(1)})
+    ranges = KeyRanges.measure(materialize(keys.select("key", "weight", "size")), bytes_per_task)
 
     key, number, before, rank = map(spare_name, ("key", "range", "before", "rank"))
     keyed = docs.withColumn(key, F.shiftleft(on_curve(*dimensions), tie_bits) + tie)

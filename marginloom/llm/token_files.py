@@ -127,8 +127,8 @@ def write_token_files(
         return {"control": binary_array(control, quads), "data": binary_array(data, data_offsets)}
 
     key = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    files = (encoded.agg(F.sum("n_tokens")).first()[0] or 0) / tokens_per_file
-    ranges = KeyRanges.measure(encoded, key, F.col("n_tokens"), files)
+    keys = encoded.select(key, "n_tokens", "n_tokens").toDF("key", "weight", "size")
+    ranges = KeyRanges.measure(keys, tokens_per_file)
     coded = annotate(encoded, "control binary, data binary", code, "ids").drop("ids")
     ordered = ranges.deal(coded, key, "range", "before").sortWithinPartitions("doc_id", "data", "control", "n_tokens")
     write_part_files(ordered, folder, ".tok", _blocks)
