@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.llm.columns import arrow_schema, row_slices
-from marginloom.llm.tokens import ENCODING_SLICE_BYTES, ID, broadcast_encoder
+from marginloom.llm.tokens import ENCODING_SETTINGS, ENCODING_SLICE_BYTES, ID, broadcast_encoder
+from marginloom.session import scoped_settings
 from marginloom.sources.tables import store_table
 from marginloom.workspace import new_folder, ship_library
 
@@ -173,7 +174,8 @@ def pack_documents(
         return pa.Table.from_batches([_SequenceRows(schema, key[0].as_py(), merged=True).batch(done + last)])
 
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack_partition, _SCHEMA)
-    packed = store_table(packed, new_folder(spark, "sequences"), partition_by="leftover")
+    with scoped_settings(spark, ENCODING_SETTINGS):
+        packed = store_table(packed, new_folder(spark, "sequences"), partition_by="leftover")
     merge = F.floor(F.shiftright("sequence_id", _SERIAL_BITS + 1) / PARTITIONS_PER_MERGE)
     merged = packed.where("leftover").withColumn("merge", merge).groupBy("merge").applyInArrow(merge_leftovers, _SCHEMA)
     return packed.where("NOT leftover").unionByName(merged).drop("leftover")

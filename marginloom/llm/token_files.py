@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from marginloom.llm.columns import annotate, arrow_schema, binary_array, flatten_bytes, offsets_of, row_slices
 from marginloom.llm.files import read_part_files, write_part_files
 from marginloom.llm.ranges import KeyRanges
-from marginloom.llm.tokens import ENCODING_SLICE_BYTES, ID, broadcast_encoder
+from marginloom.llm.tokens import ENCODING_SETTINGS, ENCODING_SLICE_BYTES, ID, broadcast_encoder
+from marginloom.session import scoped_settings
 from marginloom.sources.filesystem import read_json, write_json
 from marginloom.workspace import new_folder
 
@@ -73,7 +74,8 @@ def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, width: np.dtype
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     encoded = annotate(texts, "n_tokens long, ids binary", compute, "text", slice_bytes=ENCODING_SLICE_BYTES)
-    encoded.drop("text").write.parquet(folder, compression="zstd")
+    with scoped_settings(spark, ENCODING_SETTINGS):
+        encoded.drop("text").write.parquet(folder, compression="zstd")
     return spark.read.schema(encoded.drop("text").schema).parquet(folder)
 
 

@@ -19,8 +19,11 @@ from marginloom.llm.words import Texts
 ID = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 2 << 20
 
+# For jobs that tokenize. Larger batches would only wait, in the JVM and in a worker that needs the room for its words.
+ENCODING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODING_SLICE_BYTES)}
+
 # At about 150 bytes a word, this bounds what one Python worker remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED_WORD = 48
 
 # The Latin, Greek and Cyrillic letters. No normal form combines two of them.
@@ -75,8 +78,6 @@ class TextEncoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
