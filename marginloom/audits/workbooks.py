@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginloom.functions.dates import period_from_file_name
+from marginloom.functions.keys import numeric_article
+from marginloom.functions.numbers import total
 from marginloom.functions.text import is_blank, is_unnamed, normalize_header, strip
 from marginloom.operators.skew import salted_join
 from marginloom.plans import sheets
@@ -49,20 +50,18 @@ def count_layouts(cells: DataFrame, sheet: str = sheets.AREA_SHEET) -> DataFrame
 
 def find_unallocated_revenue(cells: DataFrame) -> DataFrame:
     """Revenue of customers who have no article row in the same workbook, for the workbooks that consolidate."""
-    keys = ["file_path", "customer_code"]
-    inspected = materialize(sheets.inspect_workbooks(cells))
-    listed = materialize(
-        sheets.good_area_rows(cells, inspected).groupBy(*keys).agg(F.max(F.col("article") != "0").alias("painted"))
-    )
-    unpainted = materialize(
-        sheets.statement_figures(cells, inspected)
-        .where(F.col("customer_code").rlike(r"\A[0-9]+\z") & (F.col("revenue") != 0))
-        .join(listed.where("painted"), keys, "left_anti")
-    )
-    with_rows = listed.select("file_path").distinct()
-    return salted_join(unpainted, with_rows, ["file_path"], ["customer_code"], "left_semi").select(
-        "file_path", period_from_file_name(F.col("file_path")).alias("period"), "customer_code", "revenue"
+    lines = sheets.sheet_lines(cells, materialize(sheets.inspect_workbooks(cells)))
+    customers = materialize(
+        lines.groupBy("file_path", "period", "customer_code").agg(
+            total("revenue").alias("revenue"),
+            F.max("is_area").alias("listed"),
+            F.max(F.col("is_area") & (numeric_article(F.col("article")) != "0")).alias("painted"),
+        )
     )
+    is_billed = F.col("customer_code").rlike(r"\A[0-9]+\z") & (F.col("revenue") != 0)
+    unpainted = customers.where(is_billed & ~F.col("painted")).drop("listed", "painted")
+    with_rows = customers.where("listed").select("file_path").distinct()
+    return salted_join(unpainted, with_rows, ["file_path"], ["customer_code"], "left_semi")
 
 
 def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

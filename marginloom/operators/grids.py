@@ -153,8 +153,3 @@ def rows_below_header(
 def labelled_row(label: str) -> Column:
     """The row of a cell that is in the first column and reads ``label`` in any case and padding; else null."""
     return F.when((F.col("col_no") == 0) & (F.upper(strip(F.col("cell_value"))) == label.upper()), F.col("row_no"))
-
-
-def is_labelled_figure(columns: Sequence[int]) -> Column:
-    """True for a cell in one of ``columns`` of the row that ``label_row`` names."""
-    return (F.col("row_no") == F.col("label_row")) & F.col("col_no").isin(*columns)

@@ -5,7 +5,7 @@ Everything here is one plan over the cells of all workbooks. A workbook never af
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions.dates import period_from_file_name
@@ -17,7 +17,7 @@ from marginloom.operators.frames import keep_parsed
 from marginloom.operators.skew import HotKeys
 from marginloom.sources.folders import named
 from marginloom.sources.tables import read_table
-from marginloom.workspace import materialize, materialize_with
+from marginloom.workspace import materialize
 
 # The file, sheet, header and row names that the ERP gives a production workbook.
 WORKBOOK_PATTERN = "ER_*-*_SUPERFICIE.XLS*"
@@ -70,16 +70,15 @@ def statement_layouts(cells: DataFrame) -> DataFrame:
     return grids.sheet_layout(on_sheet(cells, STATEMENT_SHEET), _header_rules()["statement"])
 
 
-def read_area_rows(cells: DataFrame, layouts: DataFrame, *carry: str) -> DataFrame:
+def _typed_area_fields(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"article": numeric_article(F.col("article")), "m2": parse_number(F.col("m2"))})
+
+
+def read_area_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
     """The typed rows of the area sheets that have all five columns. Article ``0`` marks a total row."""
     complete = layouts.where(grids.has_columns(AREA_HEADERS))
-    return grids.rows_below_header(on_sheet(cells, AREA_SHEET), complete, AREA_HEADERS, carry).withColumns(
-        {
-            "article": numeric_article(F.col("article")),
-            "customer_code": drop_float_suffix(F.col("customer_code")),
-            "m2": parse_number(F.col("m2")),
-        }
-    )
+    rows = _typed_area_fields(grids.rows_below_header(on_sheet(cells, AREA_SHEET), complete, AREA_HEADERS))
+    return rows.withColumn("customer_code", drop_float_suffix(F.col("customer_code")))
 
 
 def read_statement_lines(cells: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -142,8 +141,10 @@ def inspect_workbooks(cells: DataFrame, pattern: str = WORKBOOK_PATTERN) -> Data
     cells = cells if "error" in cells.columns else cells.withColumn("error", no_text)
     found = grids.find_layouts(cells, rules, ["file_path", "error"], label_row=_labour_row())
     # Names are matched once per workbook. A plain filter would be pushed into the scan and run once per cell.
-    judged = found.withColumn("verdict", F.when(named(pattern), first_fault))
-    return keep_parsed(judged, "verdict").select("file_path", "verdict.*", *rules, "label_row")
+    checked = found.withColumn("verdict", F.when(named(pattern), first_fault))
+    last_band = F.greatest(*(f"{name}.last_band" for name in rules)).alias("last_band")
+    period = period_from_file_name(F.col("file_path")).alias("period")
+    return keep_parsed(checked, "verdict").select("file_path", period, "verdict.*", *rules, "label_row", last_band)
 
 
 def bad_workbooks(inspected: DataFrame) -> DataFrame:
@@ -151,59 +152,57 @@ def bad_workbooks(inspected: DataFrame) -> DataFrame:
     return inspected.where(F.col("status") != OK).select("file_path", "status", F.col("detail").alias("reason"))
 
 
-def good_area_rows(cells: DataFrame, inspected: DataFrame, *carry: str) -> DataFrame:
-    """The area rows of the workbooks without a fault, each with its workbook's period and ``carry`` columns."""
-    period = period_from_file_name(F.col("file_path")).alias("period")
-    layouts = inspected.where(F.col("status") == OK).select("file_path", "area.*", period, *carry)
-    return read_area_rows(cells, layouts, "period", *carry)
+def sheet_lines(cells: DataFrame, inspected: DataFrame, labour_columns: Sequence[int] = LABOUR_COLUMNS) -> DataFrame:
+    """The rows of both sheets of the workbooks without a fault, from one pass over the cells.
 
-
-def statement_figures(
-    cells: DataFrame, inspected: DataFrame, labour_columns: Sequence[int] = LABOUR_COLUMNS
-) -> DataFrame:
-    """From one pass over the good statements, ``revenue`` per workbook and customer code, a null code included.
-
-    One row of a workbook at most also has its ``labour``. ``is_long`` tells if its area sheet has several bands.
+    ``is_area`` marks article rows, whose fields are text. A statement line has its ``revenue`` if it has a
+    ``customer_code``, and the labelled one has the ``labour``. Every row has its ``period`` and its ``band``.
     """
-    is_long = (F.col("area.last_band") > 0).alias("is_long")
-    layouts = inspected.where(F.col("status") == OK).select("file_path", "statement.*", "label_row", is_long)
-    column, is_line = F.col("col_no"), F.col("row_no") > F.col("header_row")
-    is_code = is_line & (column == F.col("customer_col"))
-    is_amount = is_line & column.isin(F.col("malbec_col"), F.col("neto_col"))
-    is_labour = grids.is_labelled_figure(labour_columns)
+    row, column, value = F.col("row_no"), F.col("col_no"), F.col("cell_value")
+    is_area, area, statement = F.col("is_area"), F.col("area"), F.col("statement")
+    is_article, is_line = is_area & (row > area.header_row), ~is_area & (row > statement.header_row)
+    texts = {field: is_article & (column == area[f"{field}_col"]) for field in AREA_HEADERS}
+    texts["customer_code"] |= is_line & (column == statement.customer_col)
+    figures = {
+        "revenue": is_line & column.isin(statement.malbec_col, statement.neto_col),
+        "labour": ~is_area & (row == F.col("label_row")) & column.isin(*labour_columns),
+    }
+    filled = cells.where(F.col("sheet").isin(*PRODUCTION_SHEETS) & value.isNotNull())
+    placed = grids.join_by_band(filled, inspected.where(F.col("status") == OK), ["file_path"])
+    field_no = F.coalesce(*(F.when(is_under, number) for number, is_under in enumerate(texts.values())))
+    code = F.col("customer_code")
     return (
-        grids.join_by_band(on_sheet(cells, STATEMENT_SHEET), layouts, ["file_path"])
-        .where((column == F.col("customer_col")) | is_amount | is_labour)
-        .withColumn("number", F.when(is_amount | is_labour, parse_number(F.col("cell_value"))))
-        .groupBy("file_path", "band", "row_no", "is_long")
+        placed.withColumn("is_area", F.col("sheet") == AREA_SHEET)
+        .withColumns({"field_no": field_no, **figures})
+        .withColumn("number", F.when(F.col("revenue") | F.col("labour"), parse_number(value)))
+        .where(~is_area | F.col("field_no").isNotNull())
+        .groupBy("file_path", "band", "is_area", "row_no", "period")
         .agg(
-            F.max(F.when(is_code, F.col("cell_value"))).alias("code"),
-            F.sum(F.when(is_amount, F.col("number"))).alias("amount"),
-            F.sum(F.when(is_labour, F.col("number"))).alias("labour"),
+            *(F.max(F.when(F.col("field_no") == number, value)).alias(field) for number, field in enumerate(texts)),
+            *(F.sum(F.when(F.col(name), F.col("number"))).alias(name) for name in figures),
         )
-        .groupBy("file_path", drop_float_suffix(F.col("code")).alias("customer_code"), "is_long")
-        .agg(total("amount").alias("revenue"), F.sum("labour").cast(TOTAL).alias("labour"))
+        .withColumns({"customer_code": drop_float_suffix(code), "revenue": F.when(code.isNotNull(), F.col("revenue"))})
     )
 
 
 def consolidate(cells: DataFrame, inspected: DataFrame, labour_columns: Sequence[int] = LABOUR_COLUMNS) -> DataFrame:
     """Article rows that carry their area, their customer's revenue and the month's labour.
 
-    ``inspected`` comes from ``inspect_workbooks`` and is read twice, so store it first. Each sheet is scanned once.
+    A workbook of one band is together once its rows are formed, so its figures reach them without a join. The rare
+    longer one is totalled and joined back with its hot keys salted. Store ``inspected`` first: it is read repeatedly.
     """
-    figures = statement_figures(cells, inspected, labour_columns)
-    figures, found = materialize_with(figures, long_sheets=F.count_if("is_long"))
-    labour = figures.where(F.col("labour").isNotNull()).select("file_path", "labour")
-    rows = good_area_rows(cells, inspected.join(labour, "file_path", "left"), "labour")
-    keys = ("file_path", "customer_code")
-    hot_customers = HotKeys(keys, None)
-    if found["long_sheets"]:
-        # Only a long sheet can hold a customer with too many rows for one task.
-        rows = materialize(rows)
-        hot_customers = HotKeys.estimate(rows, keys)
-    return hot_customers.join(rows, figures.select(*keys, "revenue"), ["row_no"], "left").select(
-        "file_path", "row_no", "period", *AREA_HEADERS, *(or_zero(name).alias(name) for name in ("revenue", "labour"))
-    )
+    carried = {"labour": ["file_path"], "revenue": ["file_path", "customer_code"]}
+    rows = sheet_lines(cells, inspected.where(F.col("last_band") == 0), labour_columns)
+    for name, keys in carried.items():
+        rows = rows.withColumn(name, F.sum(name).over(Window.partitionBy("band", *keys)))
+    if not (longer := inspected.where(F.col("last_band") > 0)).isEmpty():
+        joined = lines = materialize(sheet_lines(cells, longer, labour_columns))
+        for name, keys in carried.items():
+            totals = lines.groupBy(*keys).agg(F.sum(name).alias(name))
+            joined = HotKeys.estimate(lines, keys).join(joined.drop(name), totals, ["row_no"], "left")
+        rows = rows.unionByName(joined)
+    figures = (or_zero(name).cast(TOTAL).alias(name) for name in ("revenue", "labour"))
+    return _typed_area_fields(rows.where("is_area").select("file_path", "row_no", "period", *AREA_HEADERS, *figures))
 
 
 def list_workbooks(files: DataFrame, pattern: str = WORKBOOK_PATTERN) -> DataFrame:

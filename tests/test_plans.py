@@ -68,7 +68,7 @@ def test_production_audits_scan_once(plan, name):
 
 @pytest.mark.parametrize(
     ("module", "name", "table", "scans"),
-    [(stages, "consolidate_production", "sheet_cells", 3), (production, "customer_ranking", "production_rows", 1)],
+    [(stages, "consolidate_production", "sheet_cells", 2), (production, "customer_ranking", "production_rows", 1)],
 )
 def test_whole_jobs_scan_their_largest_table_few_times(spark, small_data, monkeypatch, module, name, table, scans):
     rows, seen = read_table(spark, small_data, table), spark.sparkContext.accumulator(0)
