@@ -84,18 +84,42 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield held
 
 
+def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count((left ^ right).view(np.uint64))
+
+
+def _flood(unreached: np.ndarray, max_distance: int) -> Iterator[Links]:
+    """Grow one group at a time. Members are compared only with those not reached yet, which in a crowd soon are few."""
+    while len(unreached) > 1:
+        frontier, unreached = [unreached[0]], unreached[1:]
+        while frontier and len(unreached):
+            member = frontier.pop()
+            if (is_close := _distance(unreached, member) <= max_distance).any():
+                reached, unreached = unreached[is_close], unreached[~is_close]
+                frontier.extend(reached)
+                yield reached, np.full(len(reached), member)
+
+
 def _verified_links(buckets: np.ndarray, fingerprints: np.ndarray, max_distance: int) -> Iterator[Links]:
-    """Compare each row with the next, the one after and so on, shedding buckets as they run out."""
+    """Links that connect all close members of each bucket.
+
+    Each row is compared with the next, the one after and so on, shedding buckets as they run out. A bucket that has
+    given more links than it has members is a crowd of near copies, and is flooded instead.
+    """
+    links = np.zeros(len(buckets), np.int64)
     for gap in count(1):
         if gap & (gap - 1) == 0:
-            sizes = np.unique(buckets, return_counts=True)[1]
-            stays = np.repeat(sizes > gap, sizes)
-            buckets, fingerprints = buckets[stays], fingerprints[stays]
+            _, starts, sizes = np.unique(buckets, return_index=True, return_counts=True)
+            is_open, is_crowd = sizes > gap, np.add.reduceat(links, starts) > sizes
+            for start, size in zip(starts[is_open & is_crowd], sizes[is_open & is_crowd]):
+                yield from _flood(fingerprints[start : start + size], max_distance)
+            stays = np.repeat(is_open & ~is_crowd, sizes)
+            buckets, fingerprints, links = buckets[stays], fingerprints[stays], links[stays]
         if len(buckets) <= gap:
             return
-        distances = np.bitwise_count((fingerprints[gap:] ^ fingerprints[:-gap]).view(np.uint64))
-        close = np.flatnonzero((distances <= max_distance) & (buckets[gap:] == buckets[:-gap]))
-        if len(close):
+        is_close = _distance(fingerprints[gap:], fingerprints[:-gap]) <= max_distance
+        if len(close := np.flatnonzero(is_close & (buckets[gap:] == buckets[:-gap]))):
+            links[close] += 1
             yield fingerprints[close], fingerprints[close + gap]
 
 
