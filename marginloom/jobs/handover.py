@@ -64,3 +64,10 @@ def records_handed_over(spark: SparkSession, handoff_dir: str) -> dict[str, int]
     if missing := [kind for kind, receipt in receipts.items() if receipt is None]:
         raise FileNotFoundError(f"{handoff_dir} has no complete hand-off of {', '.join(missing)}")
     return {kind: receipt["records"] for kind, receipt in receipts.items()}
+
+
+def refuse_unfinished(spark: SparkSession, folder: str) -> None:
+    """Fail if a stage began a hand-off here and did not finish it. Files from the desks need no receipt."""
+    for home in (posixpath.join(folder, kind) for kind in KINDS):
+        if RECEIPT in list_names(spark, home) and read_json(spark, posixpath.join(home, RECEIPT)) is None:
+            raise FileNotFoundError(f"the hand-off in {home} is unfinished; run its stage again")

@@ -10,6 +10,7 @@ from marginloom.audits.coverage import find_orphans
 from marginloom.audits.production import count_undefined_shares
 from marginloom.audits.reconciliation import reconcile_months
 from marginloom.functions.dates import DEFAULT_YEAR
+from marginloom.jobs.handover import refuse_unfinished
 from marginloom.jobs.ingest import load_records, open_folder
 from marginloom.jobs.output import RESULT, JobOutput
 from marginloom.operators.ordering import sort_for_files
@@ -100,6 +101,8 @@ def profitability_job(
 ) -> DataFrame:
     """Read the three CSV hand-offs from a folder, by default the restored archive, and publish the margin report."""
     with JobOutput(spark, "profitability_job", output_dir) as output:
+        if folder:
+            refuse_unfinished(spark, folder)
         wanted = named(handoff.PRODUCTION_FILE, handoff.SPEND_FILE, handoff.ARTICLES_FILE)
         files = open_folder(spark, data_dir, "handoff_files", folder, wanted)
         return integrate_handoff(files, read_table(spark, data_dir, "control_totals"), output, default_year)

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from marginloom.cli import main
-from marginloom.jobs import stages
+from marginloom.jobs import handover, stages
 from marginloom.jobs.close import chain_stage_handoffs, close_from_workbooks
 from marginloom.jobs.handover import records_handed_over
 from marginloom.jobs.integration import profitability_job
@@ -63,6 +63,19 @@ def test_stages_run_alone_feed_the_integration_job(spark, inputs, tmp_path):
     assert_rows(chain_stage_handoffs(spark, inputs, handoff_dir=handoff), expected)
 
 
+def test_a_stopped_handoff_is_refused_and_foreign_files_are_left_alone(spark, inputs, tmp_path, monkeypatch):
+    def lose_connection(*_):
+        raise ConnectionError
+
+    folder = write_folder(tmp_path / "handoff", {"articles/articles.csv": b"the desk's own"})
+    monkeypatch.setattr(handover, "move", lose_connection)
+    with pytest.raises(ConnectionError):
+        stages.article_master(spark, inputs, handoff_dir=folder)
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        profitability_job(spark, inputs, folder=folder)
+    assert (tmp_path / "handoff/articles/articles.csv").read_bytes() == b"the desk's own"
+
+
 def test_the_chain_reads_every_record_that_it_writes(spark, dirty_data, as_if_large, tmp_path):
     texts = ["customer", "customer_id", "period", "article", "description"]
     reported = reported_rows(conform_consolidated(stages.consolidate_workbook_files(spark, dirty_data)))
@@ -106,6 +119,7 @@ def test_a_month_without_a_year_falls_in_the_given_one(spark, inputs, tmp_path):
         ("supplier_spend_from_workbooks", ["sheet=Otra", "read_thousands=true"], "paint", [1040]),
         ("consolidate_production", ["pattern=mine.*", "labour_columns=2,4"], "labour", [87] * 3),
         ("conform_production", ["default_year=2026"], "period", [JANUARY] * 3),
+        ("reconcile_kpis", ["period=2025-02-01"], "actual", [0, 0, 0, 0, 3]),
         ("customer_monthly_trend", ["customers=1,3"], "customer_id", [1, 3]),
     ],
 )
@@ -114,6 +128,12 @@ def test_the_command_line_passes_arguments_on(spark, inputs, tmp_path, query, se
     assert sorted(value for (value,) in stored(tmp_path / "out/result", column)) == expected
 
 
+def test_the_command_line_sets_where_a_refresh_starts(spark, inputs, tmp_path):
+    for settings, months in (([], 0), (["--set", "since=2025-01-01"], 1)):
+        main(["run", "refresh_changed_months", "--data", inputs, "--output", str(tmp_path / "out"), *settings])
+        assert summary(tmp_path / "out")["counts"] == {"months_refreshed": months}
+
+
 @pytest.mark.parametrize("setting", ["colour=red", "read_thousands=perhaps"])
 def test_the_command_line_refuses_a_wrong_argument(inputs, setting, capsys):
     with pytest.raises(SystemExit):
