@@ -129,7 +129,8 @@ def test_the_command_line_passes_arguments_on(spark, inputs, tmp_path, query, se
 
 
 def test_the_command_line_sets_where_a_refresh_starts(spark, inputs, tmp_path):
-    for settings, months in (([], 0), (["--set", "since=2025-01-01"], 1)):
+    # Everything was loaded in February 2025: production of one month and supplier lines of another.
+    for settings, months in (([], 0), (["--set", "since=2025-01-01"], 2)):
         main(["run", "refresh_changed_months", "--data", inputs, "--output", str(tmp_path / "out"), *settings])
         assert summary(tmp_path / "out")["counts"] == {"months_refreshed": months}
 
