@@ -1,6 +1,6 @@
 """Quality rules: basic counts, and how far a document's make-up diverges from that of its language.
 
-A language's reference is two histograms over all of its documents that pass the basic rules: one of character classes,
+A language's reference is two histograms over all of its documents that are plain prose: one of character classes,
 and one of its most common words, pooled in bands of rank so that short documents can fill it. A document is rejected if
 its Jensen-Shannon distance from either is more than its length can explain.
 """
@@ -45,6 +45,7 @@ _CHI_SQUARE_BOUND = 30
 
 # A document counts as mislabelled only if it needs less than this share of what another language permits.
 _GOOD_FIT = 0.5
+_PROSE_SYMBOLS_PER_WORD = 0.1
 
 _RESULT = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
@@ -94,6 +95,12 @@ class _Profile:
     def count_of(self, *classes: str) -> np.ndarray:
         return self.classes[:, [CLASSES.index(name) for name in classes]].sum(axis=1)
 
+    def is_prose(self) -> np.ndarray:
+        """Who may shape a reference. Without this, one source of junk could become the norm for its language."""
+        few_symbols = self.count_of("symbol") <= _PROSE_SYMBOLS_PER_WORD * self.words.counts
+        few_capitals = self.count_of("upper", "wide_upper") <= self.count_of("lower", "wide_lower", "caseless")
+        return ~self.base_failed & few_symbols & few_capitals
+
     def count_duplicate_lines(self) -> np.ndarray:
         lines = self.texts.split(b"\n")
         has_word = np.searchsorted(self.words.starts, lines.ends) > np.searchsorted(self.words.starts, lines.starts)
@@ -138,7 +145,7 @@ class References:
 
 def _tally(texts: pa.Array, langs: pa.Array, rules: QualityRules, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     profile, langs = _Profile(texts, rules), langs.dictionary_encode()
-    counted_as = np.where(profile.base_failed, -1, langs.indices.fill_null(-1).to_numpy())
+    counted_as = np.where(profile.is_prose(), langs.indices.fill_null(-1).to_numpy(), -1)
     by_word = counted_as[profile.words.owners]
     has_letter = pc.match_substring_regex(profile.bare_words, r"\pL").to_numpy(zero_copy_only=False)
     for number, lang in enumerate(langs.dictionary):
@@ -151,8 +158,9 @@ def _tally(texts: pa.Array, langs: pa.Array, rules: QualityRules, schema: pa.Sch
 
 
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> References:
-    """Count characters and words exactly, by ``lang``, over all documents that pass the basic rules.
+    """Count characters and words exactly, by ``lang``, over all documents that are plain prose.
 
+    Those pass the basic rules, have at most one symbol to ten words, and are not mostly in capitals.
     A language needs ``min_reference_words`` for a reference. The ``max_references`` largest get one, which bounds what
     is broadcast. Documents without a language are not counted.
     """

@@ -74,6 +74,13 @@ def test_divergent_documents_go_and_mislabelled_ones_stay(spark, references):
     assert Counter(found.collect()) == Counter(cases)
 
 
+def test_a_flood_of_junk_does_not_become_the_norm(spark):
+    junk = [shouted(0, 2_000), " $$$ ".join(prose(0, 2_000).split())] * 15
+    rows = [(number, text, "en") for number, text in enumerate([prose(seed, 400) for seed in range(30)] + junk)]
+    kept = apply_quality_rules(documents(spark, rows, more="lang string")).where("kept")
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(30))
+
+
 def test_a_text_too_short_to_compare_is_not_rejected_for_it(spark, references):
     docs = documents(spark, [(1, "### 12 ###", "en")], more="lang string")
     row = apply_quality_rules(docs, QualityRules(min_words=1), references).first()
