@@ -86,7 +86,7 @@ def _token_place(token: Column) -> Column:
     return F.find_in_set(token, F.lit(_MONTH_TOKENS))
 
 
-def _parse_any_label(label: Column, default_year: int = DEFAULT_YEAR) -> Column:
+def _parse_any_label(label: Column, default_year: int) -> Column:
     place = _token_place(F.lower(F.regexp_extract(label, _MONTH_TOKEN, 1)))
     month = (F.nullif(place, F.lit(0)) - 1) % 12 + 1
     digits = F.regexp_extract(label, _YEAR_TOKEN, 1)
@@ -96,4 +96,5 @@ def _parse_any_label(label: Column, default_year: int = DEFAULT_YEAR) -> Column:
 
 def period_from_file_name(path: Column) -> Column:
     """The period given by the first ``MM-YYYY`` in a file's base name. Dates in folder names do not count."""
-    return _parse_any_label(F.regexp_extract(base_name(path), r"\d\d-\d{4}", 0))
+    label = F.regexp_extract(base_name(path), r"\d\d-\d{4}", 0)
+    return F.regexp_replace(label, rf"(\d\d)-({_YEAR})", "$2-$1").try_cast("date")

@@ -1,6 +1,6 @@
 """Small whole-frame helpers."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -43,10 +43,11 @@ def keep_parsed(frame: DataFrame, name: str) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(name))).where(F.col(name).isNotNull())
 
 
-def use_all_cores(frame: DataFrame, splits_per_core: float = 2) -> DataFrame:
+def use_all_cores(frame: DataFrame, splits_per_core: float = 2, by: Sequence[str] = ()) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy, ahead of heavy per-row work.
 
     Large inputs have enough splits and are not shuffled. The default allows for splits that hold no row group.
+    Dealing ``by`` the keys of the next join or aggregate spares that its own shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < splits_per_core * cores else frame
+    return frame.repartition(cores, *by) if frame.rdd.getNumPartitions() < splits_per_core * cores else frame

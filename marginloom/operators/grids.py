@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.numbers import or_zero
 from marginloom.functions.text import all_of, any_of, strip
+from marginloom.operators.frames import use_all_cores
 from marginloom.operators.skew import rows_per_slice
 
 MAX_BANDS = 1_024
@@ -121,10 +122,11 @@ def missing_headers(headers: Mapping[str, str], layout: str | None = None) -> Co
     return F.concat_ws(", ", *(F.when(_position(field, layout).isNull(), name) for field, name in headers.items()))
 
 
-def join_by_band(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a sheet's cells or rows to facts that carry the sheet's ``last_band``, one band of rows per task."""
-    copies = facts.withColumn("band", F.explode(F.sequence(F.lit(0), "last_band"))).drop("last_band")
-    return rows.withColumn("band", _band(rows)).join(copies, [*keys, "band"], how)
+def join_by_band(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Join cells to the layouts of their workbooks, which carry the ``last_band``, one band of rows per task."""
+    keys = ["file_path", "band"]
+    copies = layouts.withColumn("band", F.explode(F.sequence(F.lit(0), "last_band"))).drop("last_band")
+    return use_all_cores(cells.withColumn("band", _band(cells)), by=keys).join(copies, keys)
 
 
 def rows_below_header(
@@ -141,7 +143,7 @@ def rows_below_header(
     """
     under = {field: F.col("col_no") == _position(field) for field in fields}
     return (
-        join_by_band(cells.where(F.col("cell_value").isNotNull()), layouts, ["file_path"])
+        join_by_band(cells.where(F.col("cell_value").isNotNull()), layouts)
         .where(F.col("row_no") > F.col("header_row"))
         .where(any_of(under.values()) if makes_row is None else makes_row)
         .groupBy("file_path", "band", "row_no", *carry)

@@ -168,7 +168,7 @@ def sheet_lines(cells: DataFrame, inspected: DataFrame, labour_columns: Sequence
         "labour": ~is_area & (row == F.col("label_row")) & column.isin(*labour_columns),
     }
     filled = cells.where(F.col("sheet").isin(*PRODUCTION_SHEETS) & value.isNotNull())
-    placed = grids.join_by_band(filled, inspected.where(F.col("status") == OK), ["file_path"])
+    placed = grids.join_by_band(filled, inspected.where(F.col("status") == OK))
     field_no = F.coalesce(*(F.when(is_under, number) for number, is_under in enumerate(texts.values())))
     code = F.col("customer_code")
     return (

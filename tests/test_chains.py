@@ -80,7 +80,7 @@ def test_the_chain_reads_every_record_that_it_writes(spark, dirty_data, as_if_la
     texts = ["customer", "customer_id", "period", "article", "description"]
     reported = reported_rows(conform_consolidated(stages.consolidate_workbook_files(spark, dirty_data)))
     assert_rows(chain_stage_handoffs(spark, dirty_data, str(tmp_path)).select(texts), reported.select(texts))
-    assert len(list(tmp_path.glob("handoff/production/*/production.csv"))) > 1
+    assert len(list(tmp_path.glob("handoff/production/run-*/part-*/production.csv"))) > 1
     counts, integration = summary(tmp_path)["counts"], summary(tmp_path / "integration")["counts"]
     for kind in ("production", "spend", "articles"):
         assert counts[f"written/{kind}"] == counts[f"read/{kind}"] > 0 == integration[f"quarantine/{kind}"]
