@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark. All
 but the last return the documents that they keep, unchanged. The cheap filters come first, so that deduplication does
 not keep a junk copy in place of a good one.
+
+In every stage texts of any length count whole, an empty table gives an empty result, and a null in any column is
+allowed. Extra columns pass through the filters untouched, whatever their names, and are ignored by the packing.
 """
 
 import posixpath
@@ -31,9 +34,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that score low. Null texts are scored as empty, and without labels everything stays.
+    """Drop documents that score below the threshold. Null texts are scored as empty, and repeats stay.
 
-    The model learns from the folder's labelled documents, since the earlier stage leaves few bad examples.
+    The model learns from the folder's labelled documents, since the earlier stage leaves few bad examples. Without
+    labels everything stays.
     """
     return _keep(docs, trained_classifier(spark, sf_dir).score, F.col("score") >= MIN_QUALITY_SCORE, "text")
 

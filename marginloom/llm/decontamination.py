@@ -146,7 +146,8 @@ def find_contamination(
 
     Adds ``n_words``; ``spans``, the merged half-open ranges of hit words, in words and in UTF-8 bytes; ``n_hit``, the
     words in them; ``item_ids``, sorted as text; and ``contaminated``, if some words and at least ``min_hit_percent`` of
-    all are hit. Every row stays and is judged alone; a null text has no words.
+    all are hit. Every row stays, repeats included, and is searched whole and alone; a null or empty text has no words.
+    Input columns of these names are replaced, and an empty table gives no rows.
 
     The benchmark is measured and broadcast in blocks of about ``block_bytes`` of text. Each further block takes one
     more pass over the documents.

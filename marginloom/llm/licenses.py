@@ -176,8 +176,9 @@ def scan_licenses(
     names of the confirmed ones. Between templates that fit equally, the one that compresses better wins, then the
     earlier.
 
-    Every row stays and is scanned alone; a null or empty text has no notices. Only texts that hold one of the ``cues``
-    leave the JVM.
+    Every row stays, repeats included, and is scanned whole and alone; a null or empty text has no notices. Input
+    columns of these names are replaced, and an empty table gives no rows. Only texts with one of the ``cues`` leave
+    the JVM.
     """
     templates, cues = tuple(templates), tuple(cue.lower() for cue in cues)
     if not templates or any(set(map(_normal, cues)).isdisjoint(_words(template.text)) for template in templates):

@@ -147,7 +147,8 @@ def pack_documents(
     ``max_padding`` free places. One sequence per ``PARTITIONS_PER_MERGE`` partitions may be emptier than that.
 
     A null or empty text is the end id alone. Null ids are carried, repeated rows are each packed, and other columns
-    are ignored. Of windows that fit equally well, the one that has waited longest is taken.
+    are ignored. Of windows that fit equally well, the one that has waited longest is taken. An empty table gives no
+    sequence.
     """
     if capacity < 1 or open_windows < 1 or max_padding < 0:
         raise ValueError("capacity and open_windows must be positive, and max_padding must not be negative")

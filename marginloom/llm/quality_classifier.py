@@ -71,7 +71,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``attention``, the weight of each of the text's passages in order.
 
-        Every row stays and is scored alone. A null or empty text is one passage without words.
+        Every row stays, repeats included, and is scored alone over its whole text. A null or empty text is one passage
+        without words. Input columns of these names are replaced, and an empty table gives no rows.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
 

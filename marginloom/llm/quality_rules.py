@@ -160,9 +160,9 @@ def _tally(texts: pa.Array, langs: pa.Array, rules: QualityRules, schema: pa.Sch
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> References:
     """Count characters and words exactly, by ``lang``, over all documents that are plain prose.
 
-    Those pass the basic rules, have at most one symbol to ten words, and are not mostly in capitals.
-    A language needs ``min_reference_words`` for a reference. The ``max_references`` largest get one, which bounds what
-    is broadcast. Documents without a language are not counted.
+    Those pass the basic rules, have at most one symbol to ten words, and are not mostly in capitals. A language needs
+    ``min_reference_words`` for a reference. The ``max_references`` largest get one, which bounds what is broadcast.
+    Documents without a language are not counted.
     """
     ship_library(docs.sparkSession)
     schema = arrow_schema(_TALLY)
@@ -274,7 +274,8 @@ def apply_quality_rules(
 
     ``reference_lang`` tells what a document was compared with. One that fails for its own language but fits another
     well is taken for mislabelled and kept. If ``lang`` is null or has no reference, only characters are compared, with
-    those of all languages together. Every row stays, and a value that is exactly at a threshold passes.
+    those of all languages together. Every row stays, repeats included, and is measured over its whole text; a value
+    exactly at a threshold passes. Input columns of the added names are replaced, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(references or fit_references(docs, rules))
     lang = F.col("lang").cast("string")

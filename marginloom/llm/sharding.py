@@ -74,7 +74,8 @@ def assign_shards(
     gaps. ``dimensions`` name columns of numbers, text or times, each cut into ``2**bits`` cells; nulls and NaN lie in
     the first. Within a cell, equal texts are neighbours and the order follows from ``text`` and ``doc_id`` alone. A
     cell or a group of copies of any size spreads over tasks, and over shards where the counts demand it. Repeated rows
-    get slots of their own, and null texts and ids are allowed.
+    get slots of their own, and null texts and ids are allowed. Input columns of the added names are replaced. With
+    fewer rows than shards, or none, some shards stay empty.
     """
     if shards < 1 or not 1 <= bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"there must be a shard, and the dimensions must have 1 to {_MAX_CURVE_BITS} bits together")

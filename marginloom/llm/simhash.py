@@ -158,7 +158,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Returns ``doc_id``, ``fingerprint`` and ``component_id`` for every row, repeats included; other columns are ignored.
     Null and wordless texts share fingerprint 0 and link like any other. A row with a null id joins its group, whose id
-    is null only if all of its members' are.
+    is null only if all of its members' are. Texts of any length are hashed whole, and an empty table gives no rows.
     """
     prints = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"))
     grouped = materialize(_with_groups(prints, max_distance))

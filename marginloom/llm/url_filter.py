@@ -81,7 +81,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     Site rules go before patterns, then the longest wins, then block wins over allow.
 
     A url that is null or lacks ``://`` has an empty host and path. Rows that repeat both id and url, null or not, give
-    one verdict. Other columns are ignored, so page contents are never shuffled.
+    one verdict. Other columns are ignored, so page contents are never shuffled. Urls of any length are matched whole.
+    Without pages there are no rows, and without rules every verdict is ``default``.
     """
 
     def part(number: int) -> Column:

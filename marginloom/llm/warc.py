@@ -101,7 +101,7 @@ def write_archives(
 
     Null html is an empty payload, a null or empty url is ``about:blank``, and spaces and control characters in urls are
     percent-encoded. A null id is smaller than any other. Rows that share id and payload are each written, under one
-    record id. Other columns are ignored.
+    record id. Other columns are ignored, and an empty table gives a folder without archives.
     """
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
