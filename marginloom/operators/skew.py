@@ -87,6 +87,13 @@ class HotKeys:
         copies = self.with_slice_count(lookup).withColumn(SLICE, every_slice).drop("_slices")
         return self.deal(facts, scatter_by).join(copies, [*self.keys, SLICE], how).drop(SLICE)
 
+    def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot keys, and all others. Neither is shuffled."""
+        if self.slices is None:
+            return frame.limit(0), frame
+        listed, is_hot = F.broadcast(self.slices), F.xxhash64(*self.keys) == self.slices["_key_hash"]
+        return frame.join(listed, is_hot, "left_semi"), frame.join(listed, is_hot, "left_anti")
+
     def with_slice_count(self, frame: DataFrame) -> DataFrame:
         """Add ``_slices``, the number of slices of each row's key."""
         if self.slices is None:

@@ -55,6 +55,14 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, facts):
         assert max(tasks.values()) < tasks.total() / 3
 
 
+def test_rows_split_into_those_of_hot_keys_and_the_rest(spark, facts):
+    counts, is_hot = frame(spark, "key long, n long", [(1, 300), (None, 300), (2, 1)]), "key <=> 1 OR key IS NULL"
+    hot, rest = skew.HotKeys.from_counts(counts, ["key"], F.col("n")).split(facts)
+    assert_rows(hot, facts.where(is_hot))
+    assert_rows(rest, facts.where(f"NOT ({is_hot})"))
+    assert [part.count() for part in skew.HotKeys.from_counts(counts, ["key"], F.lit(1)).split(facts)] == [0, 901]
+
+
 def test_salting_refuses_joins_that_it_would_get_wrong(facts):
     with pytest.raises(ValueError, match="full"):
         skew.salted_join(facts, facts.select("key"), ["key"], ["id"], "full")
