@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from marginloom.llm.columns import offsets_of
 
-# The ranges travel with the tasks, at 16 bytes each. Beyond this number they grow larger instead.
+# The ranges travel with the tasks, at 8 bytes each and 8 per key field. Beyond this number they grow larger instead.
 MAX_RANGES = 1 << 20
 
 
+def _sortable(keys: pa.StructArray) -> np.ndarray:
+    """Structs of longs as byte strings that sort in the same order."""
+    unsigned = np.column_stack([field.to_numpy() for field in keys.flatten()]) ^ np.iinfo(np.int64).min
+    return np.ascontiguousarray(unsigned, ">i8").view(f"S{8 * keys.type.num_fields}").ravel()
+
+
 @dataclass(frozen=True)
 class KeyRanges:
     """The lowest key of each range, and the total weight before each range and after the last."""
@@ -27,7 +33,9 @@ class KeyRanges:
 
     @classmethod
     def measure(cls, keys: DataFrame, size_per_range: int) -> "KeyRanges":
-        """Draw ranges over stored rows of a long ``key``, a ``weight`` and a ``size``, none of them null.
+        """Draw ranges over stored rows of a ``key``, which is a struct of longs, a ``weight`` and a ``size``.
+
+        None of them may be null. Rows with equal keys share a range, so the key must tell the rows of a crowd apart.
 
         There is a range per ``size_per_range``, and one per core at least. Spark balances ranges by rows, so a row
         is repeated once for each time that it holds the mean size. That keeps ranges within twice their share of both.
@@ -43,7 +51,7 @@ class KeyRanges:
             .toArrow()
             .sort_by("lowest")
         )
-        return cls(ranges["lowest"].to_numpy(), offsets_of(ranges["weight"].to_numpy()))
+        return cls(_sortable(ranges["lowest"].combine_chunks()), offsets_of(ranges["weight"].to_numpy()))
 
     @property
     def total(self) -> int:
@@ -56,7 +64,7 @@ class KeyRanges:
 
         @F.arrow_udf("number int, before long")
         def locate(keys: pa.Array) -> pa.Array:
-            numbers = np.searchsorted(borders, keys.to_numpy(), side="right").astype(np.int32)
+            numbers = np.searchsorted(borders, _sortable(keys), side="right").astype(np.int32)
             return pa.StructArray.from_arrays([numbers, totals[numbers]], ["number", "before"])
 
         located = frame.withColumn(number, locate(key))

@@ -16,10 +16,10 @@ from marginloom.functions.numbers import or_zero
 from marginloom.llm.columns import spare_name
 from marginloom.llm.ranges import KeyRanges
 from marginloom.operators.ordering import number_rows, sort_into_ranges
+from marginloom.operators.skew import HotKeys
 from marginloom.workspace import materialize, ship_library
 
-# A sort key is the curve index, then a hash of the text, then a hash of the id that spreads any number of copies.
-_KEY_BITS, _MAX_CURVE_BITS, _ID_BITS = 63, 32, 16
+_MAX_CURVE_BITS = 32
 
 
 def hilbert_index(cells: Sequence[np.ndarray], bits: int) -> np.ndarray:
@@ -65,6 +65,11 @@ def _cells(values: pa.Array, lowest: np.ndarray, numbers: np.ndarray) -> np.ndar
     return cells
 
 
+def _sort_key(curve_index: Column, text_hash: Column, id_hash: Column) -> Column:
+    fields = {"curve_index": curve_index, "text_hash": text_hash, "id_hash": id_hash, "serial": F.lit(0).cast("long")}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def assign_shards(
     docs: DataFrame, dimensions: Sequence[str], shards: int, bits: int = 8, bytes_per_task: int = 32 << 20
 ) -> DataFrame:
@@ -73,34 +78,37 @@ def assign_shards(
     Shards are consecutive runs of the curve whose row counts differ by at most one, and slots count from 0 without
     gaps. ``dimensions`` name columns of numbers, text or times, each cut into ``2**bits`` cells; nulls and NaN lie in
     the first. Within a cell, equal texts are neighbours and the order follows from ``text`` and ``doc_id`` alone. A
-    cell or a group of copies of any size spreads over tasks, and over shards where the counts demand it. Repeated rows
-    get slots of their own, and null texts and ids are allowed. Input columns of the added names are replaced. With
-    fewer rows than shards, or none, some shards stay empty.
+    cell, a group of copies or a repeated row spreads over tasks however many rows it has, and over shards where the
+    counts demand it. Repeated rows get slots of their own, and null texts and ids are allowed. Input columns of the
+    added names are replaced. With fewer rows than shards, or none, some shards stay empty.
     """
     if shards < 1 or not 1 <= bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"there must be a shard, and the dimensions must have 1 to {_MAX_CURVE_BITS} bits together")
     ship_library(docs.sparkSession)
-    tie_bits = _KEY_BITS - bits * len(dimensions)
-    text_bits = F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), 64 - tie_bits + _ID_BITS), _ID_BITS)
-    tie = text_bits + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
-    axes = [f"axis_{number}" for number in range(len(dimensions))]
-    narrow = materialize(docs.select(*dimensions, tie, or_zero(F.octet_length("text"))).toDF(*axes, "tie", "size"))
+    key, number, before, rank = map(spare_name, ("key", "range", "before", "rank"))
+    hashes, size = (F.xxhash64("text"), F.xxhash64("doc_id")), or_zero(F.octet_length("text"))
+    axes = [f"axis_{place}" for place in range(len(dimensions))]
+    narrow = materialize(docs.select(*dimensions, *hashes, size).toDF(*axes, "text_hash", "id_hash", "size"))
     borders = _cell_borders(narrow.select(*axes), bits)
 
     @F.arrow_udf("long")
     def on_curve(*columns: pa.Array) -> pa.Array:
         return pa.array(hilbert_index([_cells(column, *own) for column, own in zip(columns, borders)], bits))
 
-    keys = narrow.withColumns({"key": F.shiftleft(on_curve(*axes), tie_bits) + F.col("tie"), "weight": F.lit(1)})
-    ranges = KeyRanges.measure(materialize(keys.select("key", "weight", "size")), bytes_per_task)
+    keys = materialize(narrow.select(_sort_key(on_curve(*axes), narrow.text_hash, narrow.id_hash).alias(key), "size"))
+    keyed = docs.withColumn(key, _sort_key(on_curve(*dimensions), *hashes))
+    if (crowds := HotKeys.estimate(keys, [key])).slices is not None:
+        # Only a stored number tells repeated rows apart in the same way each time that they are read.
+        repeats, others = crowds.split(keyed)
+        repeats = materialize(repeats.withColumn(key, F.col(key).withField("serial", F.monotonically_increasing_id())))
+        keyed, keys = others.union(repeats), crowds.split(keys)[1].union(repeats.select(key, size))
+    ranges = KeyRanges.measure(keys.toDF("key", "size").withColumn("weight", F.lit(1)), bytes_per_task)
 
-    key, number, before, rank = map(spare_name, ("key", "range", "before", "rank"))
-    keyed = docs.withColumn(key, F.shiftleft(on_curve(*dimensions), tie_bits) + tie)
-    in_range = F.row_number().over(Window.partitionBy(number).orderBy(key, "doc_id", "text"))
+    in_range = F.row_number().over(Window.partitionBy(number).orderBy(key))
     ranked = ranges.deal(keyed, F.col(key), number, before).withColumn(rank, F.col(before) + in_range - 1)
     shard = _divide(F.col(rank) * shards, max(ranges.total, 1))
     slot = F.col(rank) - _divide(shard * ranges.total + shards - 1, shards)
-    placed = ranked.withColumns({"curve_index": F.shiftright(key, tie_bits), "shard": shard.cast("int"), "slot": slot})
+    placed = ranked.withColumns({"curve_index": F.col(key)["curve_index"], "shard": shard.cast("int"), "slot": slot})
     return placed.drop(key, number, before, rank).sortWithinPartitions("shard", "slot")
 
 

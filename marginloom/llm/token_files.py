@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from marginloom.functions.numbers import or_zero
 from marginloom.llm.columns import annotate, arrow_schema, binary_array, flatten_bytes, offsets_of, row_slices
 from marginloom.llm.files import read_part_files, write_part_files
 from marginloom.llm.ranges import KeyRanges
@@ -64,7 +65,10 @@ def _filler_places(n_tokens: np.ndarray) -> np.ndarray:
 
 
 def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, width: np.dtype) -> DataFrame:
-    """Store the ids of every document, since they are needed once to be counted and once to be coded."""
+    """Store the ids of every document, since they are needed once to be counted and once to be coded.
+
+    ``ids_hash`` and ``serial`` tell apart the rows that share a ``doc_id``.
+    """
     spark = docs.sparkSession
     encoder, folder = broadcast_encoder(spark, tokenizer_path, end_id), new_folder(spark, "token-ids")
 
@@ -74,9 +78,11 @@ def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, width: np.dtype
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     encoded = annotate(texts, "n_tokens long, ids binary", compute, "text", slice_bytes=ENCODING_SLICE_BYTES)
+    ties = {"ids_hash": F.xxhash64("ids"), "serial": F.monotonically_increasing_id()}
+    encoded = encoded.drop("text").withColumns(ties)
     with scoped_settings(spark, ENCODING_SETTINGS):
-        encoded.drop("text").write.parquet(folder, compression="zstd")
-    return spark.read.schema(encoded.drop("text").schema).parquet(folder)
+        encoded.write.parquet(folder, compression="zstd")
+    return spark.read.schema(encoded.schema).parquet(folder)
 
 
 def _rank_ids(encoded: DataFrame, width: np.dtype, vocabulary_size: int) -> np.ndarray:
@@ -111,7 +117,8 @@ def write_token_files(
     """Tokenize documents, end each with ``end_id`` and write them to a new folder in ascending ``doc_id`` order.
 
     A null or empty text is the end id alone. Null ids come first. Rows that share an id are all written, in the order
-    of their coded bytes, and other columns are ignored. An empty table gives a folder without token files.
+    of a hash of their tokens, and spread over as many files as they need. Texts of any length are encoded whole, and
+    other columns are ignored. An empty table gives a folder without token files.
     """
     vocabulary_size = max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) + 1
     width = np.dtype("<u2") if vocabulary_size <= 1 << 16 else ID
@@ -128,11 +135,11 @@ def write_token_files(
         data_offsets = offsets_of(_DATA_BYTES.take(control))[quads]
         return {"control": binary_array(control, quads), "data": binary_array(data, data_offsets)}
 
-    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    key = F.struct(F.col("doc_id").isNotNull().cast("long"), or_zero("doc_id"), "ids_hash", "serial")
     keys = encoded.select(key, "n_tokens", "n_tokens").toDF("key", "weight", "size")
     ranges = KeyRanges.measure(keys, tokens_per_file)
     coded = annotate(encoded, "control binary, data binary", code, "ids").drop("ids")
-    ordered = ranges.deal(coded, key, "range", "before").sortWithinPartitions("doc_id", "data", "control", "n_tokens")
+    ordered = ranges.deal(coded, key, "range", "before").drop("serial").sortWithinPartitions("doc_id", "ids_hash")
     write_part_files(ordered, folder, ".tok", _blocks)
     write_json(docs.sparkSession, posixpath.join(folder, RANKING_FILE), ranking.tolist())
 

@@ -53,6 +53,16 @@ def test_odd_rows_and_a_hot_group_are_spread_evenly(spark):
     assert max(Counter(row.task for row in found).values()) <= 2 * len(rows) / spark.sparkContext.defaultParallelism
 
 
+def test_rows_that_repeat_in_every_column_spread_over_tasks(spark, as_if_large):
+    rows = [(None, None, None)] * 400 + [(7, "copy", "web")] * 400 + [(n, f"t{n}", "book") for n in range(100)]
+    docs = documents(spark, rows, more="source string").withColumns({"serial": F.lit(1), "_key_hash": F.lit(2)})
+    assigned = assign_shards(docs, ["source"], 7, bytes_per_task=200)
+    found = assigned.withColumn("task", F.spark_partition_id()).collect()
+    assert_even_runs(found, 7)
+    assert Counter(row[:5] for row in found) == Counter((*row, 1, 2) for row in rows)
+    assert max(Counter(row.task for row in found).values()) < 200
+
+
 def test_fewer_rows_than_shards_or_none(spark, tmp_path):
     assert_even_runs(assign_shards(documents(spark, [(1, "a"), (2, "b")]), ["doc_id"], 5).collect(), 5)
     assert write_shards(assign_shards(documents(spark, []), ["doc_id"], 5), str(tmp_path / "none")).collect() == []

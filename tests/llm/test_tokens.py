@@ -149,6 +149,23 @@ def test_token_files_round_trip_in_id_order(spark, tmp_path):
         write_token_files(documents(spark, rows[:1]), str(folder), tokenizer_file(BYTE_BPE), 2)
 
 
+def test_rows_that_share_an_id_spread_over_files_in_a_fixed_order(spark, tmp_path):
+    rows = [(None, "no id")] * 400 + [(-(2**63), "lowest"), (0, "zero")] + [(7, f"text {n % 9}") for n in range(400)]
+
+    def stored(partitions):
+        folder = str(tmp_path / str(partitions))
+        write_token_files(documents(spark, rows, partitions), folder, tokenizer_file(BYTE_BPE), 2, tokens_per_file=250)
+        return read_token_files(spark, folder).orderBy("start").collect()
+
+    found = stored(3)
+    assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows] and found == stored(1)
+    assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
+    expected = {(doc_id, expected_ids(BYTE_BPE, text)): n for (doc_id, text), n in Counter(rows).items()}
+    assert Counter((row.doc_id, row.ids) for row in found) == expected
+    sizes = [file.stat().st_size for file in tmp_path.glob("3/*.tok")]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_damaged_and_unfinished_token_files_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_token_files(spark, str(tmp_path))
