@@ -4,7 +4,7 @@ WITH sites(site, prefix, verdict) AS (
 ), spam AS (
     SELECT unnest(['ads', 'adult', 'bets', 'betting', 'casino', 'pills', 'poker', 'porn', 'spam', 'viagra', 'xxx']) AS word
 ), addresses AS (
-    SELECT DISTINCT page_id, url,
+    SELECT page_id, url,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,

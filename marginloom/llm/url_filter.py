@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.operators.skew import lookup_join, salted_join
+from marginloom.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -80,23 +81,25 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     lower-cased), ``path``, the deciding site ``rule`` or else ``pattern``, and its ``verdict`` or else ``default``.
     Site rules go before patterns, then the longest wins, then block wins over allow.
 
-    A url that is null or lacks ``://`` has an empty host and path. Rows that repeat both id and url, null or not, give
-    one verdict. Other columns are ignored, so page contents are never shuffled. Urls of any length are matched whole.
+    A url that is null or lacks ``://`` has an empty host and path. Every row gets a verdict, repeats and null ids
+    included. Other columns are ignored, so page contents are never shuffled. Urls of any length are matched whole.
     Without pages there are no rows, and without rules every verdict is ``default``.
     """
 
     def part(number: int) -> Column:
         return F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)([^#]*)", number)
 
-    urls = pages.select("page_id", "url", _lower_ascii(part(1)).alias("host"), part(2).alias("path"))
+    # The stored serial number keeps repeated rows apart, and spreads them when their tokens are salted.
+    urls = materialize(pages.select("page_id", "url", F.monotonically_increasing_id().alias("serial")))
+    urls = urls.withColumns({"host": _lower_ascii(part(1)), "path": part(2)})
     urls = urls.withColumn("address", F.concat("host", "path", part(3)))
     tokens = urls.withColumn("token", F.explode(_tokens(F.col("address"))))
-    candidates = lookup_join(tokens, index_rules(rules, tokens), ["token"], ["page_id", "url"], "left")
+    candidates = lookup_join(tokens, index_rules(rules, tokens), ["token"], ["serial"], "left")
     fitting = F.when(F.regexp_like("address", F.col("regex")), F.col("rule"))
     best = F.col("best")
     return (
         candidates.where(F.col("rule").isNotNull() | (F.col("token") == _ANY_URL))
-        .groupBy("page_id", "url", "host", "path")
+        .groupBy("serial", "page_id", "url", "host", "path")
         .agg(F.max(fitting).alias("best"))
         .withColumns(
             {
@@ -105,5 +108,5 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
                 "pattern": F.when(~best.is_site, best.text),
             }
         )
-        .drop("best")
+        .drop("serial", "best")
     )

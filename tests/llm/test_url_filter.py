@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,12 +74,19 @@ def test_ties_repeats_nulls_and_empty_tables(spark):
     urls = pages(spark, [(None, "s://a.org/long-path")] * 2)
     tied = sites(spark, [("a.org", "", "allow"), ("A.org", "", "block"), (None, "/", "allow"), ("org", "/", None)])
     rules = tied.unionByName(patterns(spark, [("/long-path", "allow")]))
-    assert filter_urls(urls, rules).select("page_id", "rule", "verdict").collect() == [(None, "a.org", "block")]
+    assert filter_urls(urls, rules).select("page_id", "rule", "verdict").collect() == [(None, "a.org", "block")] * 2
     assert filter_urls(urls, sites(spark, []), default="block").first().verdict == "block"
     assert filter_urls(pages(spark, []), rules).collect() == []
     with pytest.raises(Exception, match="allow or block"):
         filter_urls(urls, sites(spark, [("org", "/", "deny")]))
 
 
+def test_a_much_repeated_row_keeps_its_count_and_spreads_over_tasks(spark, as_if_large):
+    urls = pages(spark, [(7, "s://a.net/")] * 400 + [(8, "s://a.org/")])
+    found = filter_urls(urls, sites(spark)).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.page_id, row.verdict) for row in found) == {(7, "block"): 400, (8, "allow"): 1}
+    assert max(Counter(row.task for row in found).values()) < 100
+
+
 def test_the_query_equals_its_sql(spark, sample_data):
     assert sorted(url_verdicts(spark, sample_data).collect()) == stated_by_sql("url_verdicts", sample_data)
