@@ -40,6 +40,9 @@ CLASSES = (*ASCII_CLASSES, *UNICODE_CLASSES, "other")
 BANDS = 6
 COMMON_WORDS = 2**BANDS - 1
 
+# Longer words always count among the other words. In scripts without spaces they are whole sentences.
+LONGEST_COMMON_WORD = 64
+
 # Sampling alone gives n draws a divergence of about chi-square / (8 n ln 2). This value is far out in its tail.
 _CHI_SQUARE_BOUND = 30
 
@@ -65,7 +68,7 @@ class QualityRules:
     min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
     min_reference_words: int = 5_000
-    max_references: int = 1_000
+    max_references: int = 10_000
 
 
 def _class_of(character: str) -> int:
@@ -134,13 +137,23 @@ class _Profile:
 
 @dataclass(frozen=True)
 class References:
-    """One row per language in each array, and a last row for all of them together that compares characters only."""
+    """Histograms with a row per language, and a last row for all of them together that compares characters only.
+
+    ``pairs`` lists each language's common words, sorted, as its row above a word's place in ``vocabulary``.
+    """
 
     languages: list[str]
     classes: np.ndarray
     bands: np.ndarray
     vocabulary: list[str]
-    band_of_word: np.ndarray
+    pairs: np.ndarray
+    pair_bands: np.ndarray
+
+    def band_of(self, languages: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The band of each word in its language; ``BANDS`` if it is not common there."""
+        wanted = np.int64(languages) << 32 | words
+        places = np.searchsorted(self.pairs[:-1], wanted)
+        return np.where(self.pairs[places] == wanted, self.pair_bands[places], BANDS)
 
 
 def _tally(texts: pa.Array, langs: pa.Array, rules: QualityRules, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -148,9 +161,10 @@ def _tally(texts: pa.Array, langs: pa.Array, rules: QualityRules, schema: pa.Sch
     counted_as = np.where(profile.is_prose(), langs.indices.fill_null(-1).to_numpy(), -1)
     by_word = counted_as[profile.words.owners]
     has_letter = pc.match_substring_regex(profile.bare_words, r"\pL").to_numpy(zero_copy_only=False)
+    may_be_common = has_letter & (pc.binary_length(profile.bare_words).to_numpy() <= LONGEST_COMMON_WORD)
     for number, lang in enumerate(langs.dictionary):
         counts = np.bincount(profile.codes[by_word == number], minlength=len(has_letter))
-        seen = np.flatnonzero(counts * has_letter)
+        seen = np.flatnonzero(counts * may_be_common)
         words = True, profile.bare_words.take(seen), counts[seen]
         totals = False, [*CLASSES, _ALL_WORDS], [*profile.classes[counted_as == number].sum(axis=0), counts.sum()]
         for is_word, items, n in words, totals:
@@ -161,8 +175,9 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Ref
     """Count characters and words exactly, by ``lang``, over all documents that are plain prose.
 
     Those pass the basic rules, have at most one symbol to ten words, and are not mostly in capitals. A language needs
-    ``min_reference_words`` for a reference. The ``max_references`` largest get one, which bounds what is broadcast.
-    Documents without a language are not counted.
+    ``min_reference_words`` for a reference, and every such language gets one, of at most 5 kB. ``max_references``
+    bounds what is broadcast. It exceeds the number of living languages, so more are refused as a sign that ``lang``
+    holds something else. Documents without a language are not counted.
     """
     ship_library(docs.sparkSession)
     schema = arrow_schema(_TALLY)
@@ -187,20 +202,23 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Ref
         )
         .where(F.col("totals")[_ALL_WORDS] >= max(rules.min_reference_words, 1))
         .orderBy(F.col("totals")[_ALL_WORDS].desc(), "lang")
-        .take(rules.max_references)
+        .take(rules.max_references + 1)
     )
+    if len(found) > rules.max_references:
+        raise ValueError(f"over {rules.max_references} values of lang need a reference; raise max_references")
     vocabulary = sorted({word.item for row in found for word in row.common})
     place = {word: number for number, word in enumerate(vocabulary)}
     classes, bands = np.zeros((len(found) + 1, len(CLASSES))), np.zeros((len(found) + 1, BANDS + 1))
-    band_of_word = np.full((len(found) + 1, len(vocabulary)), BANDS, np.int8)
+    band_of_pair = {}
     for number, row in enumerate(found):
         classes[number] = [row.totals[name] for name in CLASSES]
         for word in row.common:
-            band = band_of_word[number, place[word.item]] = word.rank.bit_length() - 1
+            band = band_of_pair[number << 32 | place[word.item]] = word.rank.bit_length() - 1
             bands[number, band] += word.n
         bands[number, BANDS] = row.totals[_ALL_WORDS] - bands[number].sum()
     classes[-1] = classes.sum(axis=0)
-    return References([row.lang for row in found], classes, bands, vocabulary, band_of_word)
+    pairs, pair_bands = np.array(sorted(band_of_pair.items()), np.int64).reshape(-1, 2).T.copy()
+    return References([row.lang for row in found], classes, bands, vocabulary, pairs, pair_bands)
 
 
 def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -226,7 +244,7 @@ def _measure(
 
     ``common`` has a column for each use of a common word: the place of its document in ``rows``, and the word's.
     """
-    bands = histograms(common[0], known.band_of_word[chosen[common[0]], common[1]], (len(rows), BANDS + 1))
+    bands = histograms(common[0], known.band_of(chosen[common[0]], common[1]), (len(rows), BANDS + 1))
     bands[:, BANDS] = profile.words.counts[rows] - bands[:, :BANDS].sum(axis=1)
     chars = _compare(profile.classes[rows], known.classes[chosen], rules.min_chars_to_compare, rules.max_char_distance)
     words = _compare(bands, known.bands[chosen], rules.min_words_to_compare, rules.max_word_distance)
@@ -244,7 +262,7 @@ def _assess(texts: pa.Array, langs: pa.Array, known: References, rules: QualityR
     is_suspect = (measures[2] > 1) & ~profile.base_failed
     suspects, common = np.flatnonzero(is_suspect), common[:, is_suspect[common[0]]]
     common[0] = np.searchsorted(suspects, common[0])
-    for language in range(len(known.languages)):
+    for language in range(len(known.languages) if len(suspects) else 0):
         other = _measure(profile, common, suspects, np.full(len(suspects), language), known, rules)
         fits = other[2] < np.minimum(measures[2, suspects], _GOOD_FIT)
         measures[:, suspects[fits]], chosen[suspects[fits]] = other[:, fits], language

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from marginloom.llm import attention, queries
 from marginloom.llm.quality_classifier import FEATURES, encode_passages, fit_quality_classifier
-from marginloom.llm.quality_rules import QualityRules, apply_quality_rules, fit_references, jensen_shannon_distance
+from marginloom.llm.quality_rules import (
+    BANDS,
+    QualityRules,
+    apply_quality_rules,
+    fit_references,
+    jensen_shannon_distance,
+)
 from marginloom.operators.frames import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -57,7 +63,22 @@ def test_jensen_shannon_distance():
 def test_references_come_from_sound_documents_of_large_languages(references):
     assert references.languages == ["de", "en"] and "la" not in references.vocabulary
     assert references.bands[:2].sum(axis=1).tolist() == [12_000, 12_000]
-    assert references.band_of_word[1, references.vocabulary.index("the")] == 0
+    assert references.band_of(1, references.vocabulary.index("the")) == 0
+    assert references.band_of(0, references.vocabulary.index("the")) == BANDS
+
+
+def test_every_large_language_gets_a_reference_or_the_fit_is_refused(spark):
+    docs = documents(spark, [(n, prose(n, 60), f"lang{n}") for n in range(1_100)], more="lang string")
+    found = apply_quality_rules(docs, QualityRules(min_reference_words=60)).collect()
+    assert len(found) == 1_100 and all(row.kept and row.reference_lang == row.lang for row in found)
+    with pytest.raises(ValueError, match="max_references"):
+        fit_references(docs, QualityRules(min_reference_words=60, max_references=1_099))
+
+
+def test_very_long_words_are_counted_but_never_common(spark):
+    rows = [(seed, prose(seed, 299) + "y" * 5_000, "en") for seed in range(20)]
+    fitted = fit_references(documents(spark, rows, more="lang string"))
+    assert fitted.bands[0].sum() == 6_000 and max(map(len, fitted.vocabulary)) < 20
 
 
 def test_divergent_documents_go_and_mislabelled_ones_stay(spark, references):
