@@ -2,10 +2,11 @@
 
 A candidate block is compressed once on its own and once with each template as a raw Zstandard dictionary. The more of a
 template the block holds, the more of its possible saving is reached. Compression cannot tell version 2 from version 3,
-so the best few templates are then aligned word by word, and the exact differences decide.
+so every template that saves anything is then aligned word by word, and the exact differences decide.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -20,8 +21,6 @@ from pyspark.sql import functions as F
 from marginloom.llm.columns import annotate
 from marginloom.llm.license_templates import CUE_WORDS, DECISIVE_WORDS, NEGATIONS, TEMPLATES, Template
 
-WINNERS = 4
-
 # Words of other text that may interrupt a notice, such as a holder's name.
 MAX_GAP = 8
 
@@ -72,6 +71,7 @@ class _Scanner:
     def __init__(self, templates: Sequence[Template], cues: Sequence[str]) -> None:
         self.licenses = [template.license for template in templates]
         self.wordings = [_words(template.text) for template in templates]
+        self.word_counts = [Counter(words) for words in self.wordings]
         self.cues = set(map(_normal, cues))
         self.pairs = {pair for words in self.wordings for pair in pairwise(words)}
         self.reach = 2 * max(map(len, self.wordings))
@@ -121,9 +121,15 @@ class _Scanner:
         savings = self._savings([word for word in block if word != _TAKEN])
         # The share of the possible saving favours short templates and the saving itself long ones, so both count.
         ranked = sorted(range(len(savings)), key=lambda number: -savings[number] ** 3 / self.possible[number] ** 2)
-        matches = (self._align(number, block, savings[number]) for number in ranked[:WINNERS] if savings[number] > 0)
+        held = Counter(block)
+        candidates = (number for number in ranked if savings[number] > 0 and self._may_align(number, held))
+        matches = (self._align(number, block, savings[number]) for number in candidates)
         return max(filter(None, matches), key=lambda match: (match.agreement, match.confirmed), default=None)
 
+    def _may_align(self, number: int, held: Counter[str]) -> bool:
+        """Each word of the template that a block lacks costs an edit, so with too many no alignment can succeed."""
+        return (self.word_counts[number] - held).total() <= len(self.wordings[number]) * REPORTED_WITHIN
+
     def _align(self, number: int, block: tuple[str, ...], saved_bytes: int) -> Match | None:
         wording = self.wordings[number]
         anchor = SequenceMatcher(None, wording, block, autojunk=False).find_longest_match()

@@ -11,6 +11,10 @@ from marginloom.llm.queries import license_notices, load_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 MIT = " ".join(TEMPLATES[0].text.split())
+GPL_2_ONLY = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License version 2 as published by the Free Software Foundation."
+)
 
 
 def scanned(spark, texts, **options):
@@ -44,6 +48,17 @@ def test_wording_differences_decide(spark):
     ]
 
 
+def test_templates_that_compress_well_but_do_not_fit_hide_no_notice(spark):
+    texts = [f"{template.text} {GPL_2_ONLY}" for template in TEMPLATES]
+    texts += [f"{GPL_2_ONLY} {template.text}" for template in TEMPLATES]
+    header, *beside = scanned(spark, [f"All rights reserved. {GPL_2_ONLY}", *texts])
+    assert [(n.license, n.confirmed, n.differences) for n in header.notices] == [
+        ("LicenseRef-All-Rights-Reserved", True, []),
+        ("GPL-2.0", False, [("under", "of")]),
+    ]
+    assert [row.licenses for row in beside] == [[template.license] for template in TEMPLATES] * 2
+
+
 def test_notices_are_placed_anywhere_in_long_texts(spark):
     text = "🙂 " + prose(1, 50_000) + "Shared under CC BY-SA 4.0; all rights reserved"
     ending, repeated = scanned(spark, [text, "Released under the MIT licence.\n" * 300])
