@@ -4,19 +4,21 @@ This is the only step that looks inside a workbook. A compressed file cannot be
 parallelism; headers, types and joins are all Spark work on the cells.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.operators.frames import use_all_cores
 from marginloom.sources import xls, xlsx
 from marginloom.sources.folders import DropFolder, Files, archived_files
-from marginloom.sources.tables import SCHEMAS
-from marginloom.workspace import ship_library
+from marginloom.sources.tables import SCHEMAS, store_table
+from marginloom.sources.xls_values import resolve_values
+from marginloom.workspace import new_folder, ship_library
 
 # Set this to true to make every job decode legacy binary workbooks instead of quarantining them.
 LEGACY_SETTING = "spark.marginloom.decodeLegacyWorkbooks"
@@ -36,6 +38,12 @@ _ARROW_ROW = pa.struct(
     }
 )
 
+# The rows that tasks emit where legacy files are read; ``resolve_values`` explains the added columns.
+_RECORD_SCHEMA = f"{SCHEMAS['sheet_cells']}, kind int, bits bigint, file_no bigint, error string"
+_ARROW_RECORD = pa.struct(
+    [*list(_ARROW_ROW)[:-1], ("kind", pa.int32()), ("bits", pa.int64()), ("file_no", pa.int64()), _ARROW_ROW["error"]]
+)
+
 
 @dataclass(frozen=True)
 class DecodedWorkbooks:
@@ -66,7 +74,8 @@ def decode_workbooks(
 
     ``sheets`` keeps only the cells of sheets with these names or tab positions. A file that fails anywhere gives
     only its receipt, with the error, and does not stop the others. Legacy binary files fail unless ``legacy`` or
-    ``LEGACY_SETTING`` is set.
+    ``LEGACY_SETTING`` is set. Then the files are read at once and their raw records are kept in the shared folder,
+    so that joining cells to shared strings opens no file twice.
     """
     spark = (files.listing if isinstance(files, DropFolder) else files).sparkSession
     legacy = legacy or spark.conf.get(LEGACY_SETTING, "false").lower() == "true"
@@ -74,7 +83,9 @@ def decode_workbooks(
 
     def decode(contents: Files) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for chunk in (chunk for path, content in contents for chunk in _decode_file(path, content, sheets, legacy)):
+        # A file table may repeat a path, so shared strings are tied to their file by a number.
+        numbered = enumerate(contents, TaskContext.get().partitionId() << 32)
+        for chunk in (chunk for file_no, file in numbered for chunk in _decode_file(file_no, *file, sheets, legacy)):
             pending.append(chunk)
             size += len(chunk)
             if size >= CELLS_PER_BATCH:
@@ -83,38 +94,51 @@ def decode_workbooks(
         if pending:
             yield pa.RecordBatch.from_struct_array(pa.concat_arrays(pending))
 
+    schema = _RECORD_SCHEMA if legacy else DECODED_SCHEMA
     if isinstance(files, DropFolder):
-        return files.map_files(decode, DECODED_SCHEMA)
-    dealt = use_all_cores(files.select("file_path", "content"))
-    return dealt.mapInArrow(lambda batches: decode(archived_files(batches)), DECODED_SCHEMA)
-
+        rows = files.map_files(decode, schema)
+    else:
+        dealt = use_all_cores(files.select("file_path", "content"))
+        rows = dealt.mapInArrow(lambda batches: decode(archived_files(batches)), schema)
+    return resolve_values(store_table(rows, new_folder(spark, "cell-records"))) if legacy else rows
+
+
+def _read_rows(
+    file_no: int, file_path: str, content: bytes | None, sheets: Collection[str | int] | None, legacy: bool
+) -> Iterator[tuple]:
+    def placed(tabs: Iterable[tuple[str, Iterator[tuple]]], *rest: int | None) -> Iterator[tuple]:
+        return (
+            (file_path, name, index, *cell, *rest, None)
+            for index, (name, cells) in enumerate(tabs)
+            for cell in cells
+            if sheets is None or name in sheets or index in sheets
+        )
 
-def _read_sheets(content: bytes | None, legacy: bool) -> Iterator[tuple[str, xlsx.SheetCells]]:
     if not content:
         raise ValueError("the file cannot be opened" if content is None else "the file is empty")
     if not content.startswith(xls.SIGNATURE):
-        return xlsx.read_sheets(content)
+        tabs = xlsx.read_sheets(content)
+        return placed(tabs, None, None, file_no) if legacy else placed(tabs)
     if not legacy:
         raise ValueError(f"a legacy binary workbook, which is decoded only if {LEGACY_SETTING} is true")
-    return xls.read_sheets(content)
+    strings, tabs = xls.read_workbook(content)
+    shared = (
+        (file_path, None, None, None, None, text, xls.SST, index, file_no, None) for index, text in enumerate(strings)
+    )
+    return chain(shared, placed(tabs, file_no))
 
 
 def _decode_file(
-    file_path: str, content: bytes | None, sheets: Collection[str | int] | None, legacy: bool
+    file_no: int, file_path: str, content: bytes | None, sheets: Collection[str | int] | None, legacy: bool
 ) -> list[pa.StructArray]:
-    chunks, error = [], None
+    chunks, error, row_type = [], None, _ARROW_RECORD if legacy else _ARROW_ROW
     try:
-        rows = (
-            (file_path, name, index, *cell, None)
-            for index, (name, cells) in enumerate(_read_sheets(content, legacy))
-            for cell in cells
-            if sheets is None or name in sheets or index in sheets
-        )
+        rows = _read_rows(file_no, file_path, content, sheets, legacy)
         while chunk := list(islice(rows, CELLS_PER_BATCH)):
-            chunks.append(pa.array(chunk, _ARROW_ROW))
+            chunks.append(pa.array(chunk, row_type))
     except MemoryError:
         raise
     except Exception as failure:
         # Damaged files fail in the archive, the compression, the XML or an index; all mean the same here.
         chunks, error = [], f"{type(failure).__name__}: {failure}"
-    return [*chunks, pa.array([(file_path, None, None, None, None, None, error)], _ARROW_ROW)]
+    return [*chunks, pa.array([{"file_path": file_path, "error": error}], row_type)]

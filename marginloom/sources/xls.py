@@ -1,14 +1,12 @@
-"""The cell values of one legacy workbook: BIFF8 records ([MS-XLS]) in a compound file ([MS-CFB]).
+"""The cell records of one legacy workbook: BIFF8 records ([MS-XLS]) in a compound file ([MS-CFB]).
 
-Values are given as the same text that an XLSX file would store, so later stages cannot tell the formats apart.
+Only what must be read in sequence is read here. ``xls_values`` turns the records into values.
 """
 
 import struct
 from collections import deque
 from collections.abc import Iterator, Sequence
 
-from marginloom.sources.xlsx import SheetCells
-
 SIGNATURE = bytes.fromhex("d0cf11e0a1b11ae1")
 
 # The record types that hold sheets and values, and the codes of error cells.
@@ -16,11 +14,15 @@ BOF, EOF, CONTINUE, FILEPASS, BOUNDSHEET, SST = 0x809, 0x00A, 0x03C, 0x02F, 0x08
 LABELSST, LABEL, NUMBER, RK, MULRK, BOOLERR, FORMULA, STRING = 0x0FD, 0x204, 0x203, 0x27E, 0x0BD, 0x205, 0x006, 0x207
 ERRORS = {0: "#NULL!", 7: "#DIV/0!", 15: "#VALUE!", 23: "#REF!", 29: "#NAME?", 36: "#NUM!", 42: "#N/A"}
 
+# A cell's row, column, inline text, record type, and the undecoded bits of any other value.
+CellRecords = Iterator[tuple[int, int, str | None, int, int | None]]
+
 _LAST_SECTOR = 0xFFFFFFFA
+_VALUE_LAYOUTS = {LABELSST: "<I", BOOLERR: "<H", NUMBER: "<q", FORMULA: "<q"}
 
 
-def read_sheets(content: bytes) -> Iterator[tuple[str, SheetCells]]:
-    """Each sheet's name and a lazy iterator over its ``(row, column, text)`` cells, in tab order."""
+def read_workbook(content: bytes) -> tuple[list[str], list[tuple[str, CellRecords]]]:
+    """The shared strings, and in tab order each sheet's name with a lazy iterator over its cell records."""
     stream = _workbook_stream(content)
     if struct.unpack_from("<H2xH", stream) != (BOF, 0x600):
         raise ValueError("only the BIFF8 workbooks written since 1997 are supported")
@@ -32,8 +34,7 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, SheetCells]]:
             sheets.append((*record.take("<I2x"), record.text("<B")))
         elif kind == SST:
             strings = [record.text() for _ in range(*record.take("<4xI"))]
-    for offset, name in sheets:
-        yield name, (cell for cell in _cells(stream, offset, strings) if cell[2])
+    return strings, [(name, _cells(stream, offset, len(strings))) for offset, name in sheets]
 
 
 def _follow(area: bytes, size: int, links: Sequence[int], sector: int) -> bytes:
@@ -120,35 +121,27 @@ def _records(stream: bytes, offset: int) -> Iterator[tuple[int, _Record]]:
             yield kind, record
 
 
-def _number_text(number: float) -> str:
-    return repr(float(number)).removesuffix(".0")
-
-
-def _unpack_rk(packed: int) -> float:
-    """A number in 30 bits: an integer or the top of a double, perhaps in hundredths."""
-    number = packed >> 2 if packed & 2 else struct.unpack("<d", struct.pack("<4xi", packed & ~3))[0]
-    return number / 100 if packed & 1 else number
+def _check_reference(kind: int, bits: int, string_count: int) -> None:
+    """Refuse a cell that names a string or an error that does not exist, while its whole file can still be withheld."""
+    if kind == LABELSST and bits >= string_count:
+        raise ValueError("a cell refers to a missing shared string")
+    if kind == BOOLERR and bits >> 8 and bits & 0xFF not in ERRORS:
+        raise ValueError("a cell holds an unknown error code")
+    if kind == FORMULA and bits >> 48 == -1 and bits & 0xFF == 2 and bits >> 16 & 0xFF not in ERRORS:
+        raise ValueError("a formula's result is an unknown error code")
 
 
-def _cells(stream: bytes, offset: int, strings: list[str]) -> SheetCells:
+def _cells(stream: bytes, offset: int, string_count: int) -> CellRecords:
     row_no = col_no = 0
     for kind, record in _records(stream, offset):
         if kind in (LABELSST, LABEL, NUMBER, RK, MULRK, BOOLERR, FORMULA):
             row_no, col_no = record.take("<HH" if kind in (RK, MULRK) else "<HH2x")
-        if kind == LABELSST:
-            yield row_no, col_no, strings[record.take("<I")[0]]
-        elif kind in (LABEL, STRING):
-            yield row_no, col_no, record.text()
+        if kind in (LABEL, STRING):
+            yield row_no, col_no, record.text(), kind, None
         elif kind in (RK, MULRK):
             for step in range(len(record.pieces[0]) // 6):
-                yield row_no, col_no + step, _number_text(_unpack_rk(*record.take("<2xi")))
-        elif kind == BOOLERR:
-            code, is_error = record.take("<BB")
-            yield row_no, col_no, ERRORS[code] if is_error else str(code)
-        elif kind in (NUMBER, FORMULA):
-            (result,) = record.take("<8s")
-            if kind == NUMBER or result[6:] != b"\xff\xff":
-                yield row_no, col_no, _number_text(*struct.unpack("<d", result))
-            elif result[0] in (1, 2):
-                # A formula's text result is not here; it follows in a STRING record.
-                yield row_no, col_no, ERRORS[result[2]] if result[0] == 2 else str(result[2])
+                yield row_no, col_no + step, None, RK, *record.take("<2xi")
+        elif kind in _VALUE_LAYOUTS:
+            (bits,) = record.take(_VALUE_LAYOUTS[kind])
+            _check_reference(kind, bits, string_count)
+            yield row_no, col_no, None, kind, bits

@@ -1,5 +1,6 @@
 """Decoding both workbook formats. The damaged files here are made up for the tests."""
 
+import random
 import struct
 
 import pytest
@@ -101,8 +102,13 @@ def legacy_workbook(cells, shared=b""):
     return legacy_file(head(len(head(0))) + record(xls.BOF, "HH", 0x600, 0x10) + cells + record(xls.EOF))
 
 
+def decode_legacy(spark, *folders, sheets=None):
+    files = frame(spark, "workbook_files", [row for contents in folders for row in archived(contents)])
+    return DecodedWorkbooks(decode_workbooks(files, sheets, legacy=True))
+
+
 @pytest.mark.parametrize("padding", [0, 5000])
-def test_legacy_cell_kinds(padding):
+def test_legacy_cell_kinds(spark, padding):
     shared = [
         record(xls.SST, "IIHBH", 3, 3, 4, 8, 1, tail=b"ab"),
         record(xls.CONTINUE, "B", 1, tail="€é".encode("utf-16-le") + bytes(2)),
@@ -124,7 +130,48 @@ def test_legacy_cell_kinds(padding):
     ]
     expected = [(0, 0, "ab€é"), (0, 2, "z"), (1, 0, "21.86"), (1, 1, "-7"), (1, 3, "12.34"), (1, 4, "1.5")]
     expected += [(2, 0, "#N/A"), (2, 1, "371"), (2, 2, "MOD"), (2, 3, "#DIV/0!"), (2, 4, " x")]
-    assert read(xls, legacy_workbook(b"".join(cells), b"".join(shared))) == [("Año", expected)]
+    decoded = decode_legacy(spark, {"a": legacy_workbook(b"".join(cells), b"".join(shared))})
+    assert sorted(decoded.cells.collect()) == [("a", "Año", 0, *cell) for cell in expected]
+
+
+def test_legacy_strings_are_joined_to_the_cells_of_their_own_file(spark, as_if_large):
+    cell, texts = record(xls.LABELSST, "HH2xI", 0, 0, 0), [f"{number:02}" for number in range(40)] * 2
+    books = (legacy_workbook(cell, record(xls.SST, "IIHB", 1, 1, 2, 0, tail=text.encode())) for text in texts)
+    cells = decode_legacy(spark, *({"same path": book} for book in books)).cells
+    assert sorted(row.cell_value for row in cells.collect()) == sorted(texts)
+    assert "Join" in cells._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_legacy_numbers_booleans_and_errors_are_exact(spark):
+    draw = random.Random(0)
+    doubles = [0.0, -0.0, 0.1 + 0.2, 1e-4, 1e-5, 1e7, 1e16, 2e23, 2.0**-44, 5e-324, float("-inf"), float("nan")]
+    doubles += [*struct.unpack("<500d", draw.randbytes(4000)), *(draw.randrange(10**10) / 100 for _ in range(500))]
+    cases = [(xls.NUMBER, "d", [number], repr(number)) for number in doubles]
+    for packed in (0, 1, 2, 3, -1, -(2**31), 2**31 - 1, *struct.unpack("<1000i", draw.randbytes(4000))):
+        number = packed >> 2 if packed & 2 else struct.unpack("<d", struct.pack("<4xi", packed & ~3))[0]
+        cases.append((xls.RK, "i", [packed], repr(number / (100 if packed & 1 else 1))))
+    for is_error, names in enumerate([{0: "0", 1: "1"}, xls.ERRORS]):
+        cases += [(xls.BOOLERR, "BB", [code, is_error], name) for code, name in names.items()]
+        cases += [(xls.FORMULA, "BxB3xH8x", [1 + is_error, code, 0xFFFF], name) for code, name in names.items()]
+    cases += [(xls.FORMULA, "B5xH8x", [3, 0xFFFF], ""), (xls.LABEL, "HB", [0, 0], "")]
+    cells = [record(kind, f"HH2x{layout}", row, 0, *values) for row, (kind, layout, values, _) in enumerate(cases)]
+    found = decode_legacy(spark, {"a": legacy_workbook(b"".join(cells))}).cells.select("row_no", "cell_value")
+    assert sorted(found.collect()) == [(row, text.removesuffix(".0")) for row, (*_, text) in enumerate(cases) if text]
+
+
+@pytest.mark.parametrize("sheets", [None, ["another"]])
+def test_a_dangling_reference_withholds_the_whole_legacy_file(spark, sheets):
+    # These damaged records are made up for the test.
+    faults = {
+        "string": record(xls.LABELSST, "HH2xI", 1, 0, 0),
+        "error": record(xls.BOOLERR, "HH2xBB", 1, 0, 99, 1),
+        "formula": record(xls.FORMULA, "HH2xBxB3xH8x", 1, 0, 2, 99, 0xFFFF),
+    }
+    good = record(xls.NUMBER, "HH2xd", 0, 0, 5.0)
+    books = {name: legacy_workbook(good + fault) for name, fault in faults.items()}
+    decoded = decode_legacy(spark, books, sheets=sheets)
+    assert decoded.cells.collect() == []
+    assert sorted(row.file_path for row in decoded.failures.collect()) == sorted(faults)
 
 
 def test_legacy_files_are_decoded_only_on_request(spark, tmp_path):
