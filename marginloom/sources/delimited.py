@@ -15,6 +15,9 @@ from marginloom.sources.folders import DropFolder, is_awkward, named, unescape
 BYTE_ORDER_MARK = "\ufeff"
 REGIONAL_SEPARATOR = ";"
 
+# Quoted line breaks keep Spark from splitting a CSV file, so one task must read all of it.
+RECORDS_PER_FILE = 200_000
+
 _MALFORMED = "_malformed"
 
 # Spark's parser stops the job at a record with more fields than it has made room for, at four bytes each. No record
@@ -80,10 +83,15 @@ def read_csv_records(
     )
 
 
-def write_csv(frame: DataFrame, folder: str, separator: str = ",") -> None:
-    """Write UTF-8 CSV files with headers, setting earlier ones aside. Text survives exactly; nulls are empty fields."""
+def write_csv(frame: DataFrame, folder: str, separator: str = ",", records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write UTF-8 CSV files with headers, setting earlier ones aside. Text survives exactly; nulls are empty fields.
+
+    A task begins a new file after ``records_per_file`` records, or never if that is 0. A limit that the user set in
+    ``spark.sql.files.maxRecordsPerFile`` comes first.
+    """
     set_aside(frame.sparkSession, folder)
-    frame.write.csv(
+    chosen = int(frame.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    frame.write.option("maxRecordsPerFile", chosen or records_per_file).csv(
         folder,
         sep=separator,
         header=True,
@@ -97,7 +105,8 @@ def write_csv(frame: DataFrame, folder: str, separator: str = ",") -> None:
 def write_dashboard_csv(frame: DataFrame, folder: str) -> None:
     """Write ordinary CSV whose files start with a byte order mark, which desktop tools need to detect UTF-8."""
     first = frame.columns[0]
-    write_csv(frame.withColumnRenamed(first, BYTE_ORDER_MARK + first), folder)
+    # One file per task keeps a sorted export in order by name; a task's own files are so only up to a thousand.
+    write_csv(frame.withColumnRenamed(first, BYTE_ORDER_MARK + first), folder, records_per_file=0)
 
 
 def write_semicolon_csv(frame: DataFrame, folder: str) -> None:

@@ -184,3 +184,16 @@ def test_any_text_survives_the_regional_export(spark, tmp_path):
     expected = [(n, text or None, "1234,56", None) for n, text in enumerate(texts)]
     assert_rows(written.select("row_id", "description", "m2", "labour"), expected)
     assert {int(r["row_id"]): r["description"] for r in exported_records(output, ";")} == dict(enumerate(texts))
+
+
+def test_a_large_regional_export_is_cut_into_files_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    template = frame(spark, "production_rows", [{"description": "two\nlines"}]).drop("row_id")
+    rows = spark.range(200_001, numPartitions=1).toDF("row_id").crossJoin(F.broadcast(template))
+    rows.write.parquet(str(tmp_path / "in/production_rows.parquet"))
+    monkeypatch.setattr("marginloom.jobs.exports.use_all_cores", lambda rows, **_: rows.coalesce(1))
+    written = write_regional_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    counted = written.groupBy("description").agg(F.count("*"), F.count_distinct("row_id"))
+    assert_rows(counted, [("two\nlines", 200_001, 200_001)])
+    files = [file.read_text() for file in sorted(tmp_path.glob("out/export/*.csv"))]
+    assert [text.count("two\nlines") for text in files] == [200_000, 1]
+    assert all(text.startswith("row_id;") for text in files)
