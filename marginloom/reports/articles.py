@@ -1,15 +1,17 @@
 """The dashboard's drill-down from customers to their articles."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions.aggregates import last_known
-from marginloom.functions.numbers import total
+from marginloom.functions.numbers import or_zero, total
+from marginloom.operators.frames import append_by_name
 from marginloom.plans.allocation import profitability, with_margin_per_m2
 from marginloom.plans.margins import sum_margins
 from marginloom.reports.customers import MONEY_DECIMALS
 
 ROLLUP_SPANS = ((), ("year",), ("year", "quarter"))
+ROLLUP_KEYS = ("year", "quarter", "customer_id")
 
 
 def sum_articles(report: DataFrame, customer_id: int | None = None) -> DataFrame:
@@ -35,20 +37,50 @@ def best_articles(detail: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
+def _spans_of(quarters: Column) -> Column:
+    """Every span that some distinct quarters lie in, once: the quarters themselves, their years, and all time."""
+    unused = F.lit(None).cast("int")
+
+    def span(year: Column, quarter: Column) -> Column:
+        return F.struct(year.alias("year"), quarter.alias("quarter"))
+
+    return F.concat(
+        F.transform(quarters, lambda start: span(F.year(start), F.quarter(start))),
+        F.transform(F.array_distinct(F.transform(quarters, F.year)), lambda year: span(year, unused)),
+        F.array(span(unused, unused)),
+    )
+
+
+def _count_articles(report: DataFrame) -> DataFrame:
+    """The exact number of distinct articles in each group of the roll-up that has any.
+
+    An article is first reduced to the set of its quarters, which the calendar bounds. It then counts once in each
+    span of those, so no task has to remember the articles of a group.
+    """
+    quarters = F.collect_set(F.trunc("period", "quarter")).alias("quarters")
+    per_customer = report.where(F.col("article").isNotNull()).groupBy("customer_id", "article").agg(quarters)
+    overall = per_customer.select("article", F.explode("quarters").alias("period")).groupBy("article").agg(quarters)
+    return (
+        append_by_name([per_customer, overall])
+        .select("customer_id", F.inline(_spans_of(F.col("quarters"))))
+        .groupBy(*ROLLUP_KEYS)
+        .agg(F.count("*").alias("articles"))
+    )
+
+
 def roll_up(report: DataFrame) -> DataFrame:
     """Margin for all time, each year and each quarter, both per customer and for all customers together.
 
-    Rows are summed per quarter, customer and article before they are copied to the six levels.
+    Every row of a margin report has a period and a customer. Rows are summed per quarter and customer before they
+    are copied to the six levels; articles do not add up and are counted apart.
     """
+    report = report.where(F.col("margin").isNotNull())
     sums = [total("m2").alias("m2"), F.sum("revenue").alias("revenue"), F.sum("margin").alias("margin")]
-    quarters = (
-        report.where(F.col("margin").isNotNull())
-        .groupBy(F.year("period").alias("year"), F.quarter("period").alias("quarter"), "customer_id", "article")
-        .agg(*sums)
-    )
+    dated = report.withColumns({"year": F.year("period"), "quarter": F.quarter("period")})
     levels = [[*span, *customer] for span in ROLLUP_SPANS for customer in ((), ("customer_id",))]
-    grouped = quarters.groupingSets(levels, "year", "quarter", "customer_id")
-    return with_margin_per_m2(grouped.agg(*sums, F.count_distinct("article").alias("articles")))
+    summed = dated.groupBy(*ROLLUP_KEYS).agg(*sums).groupingSets(levels, *ROLLUP_KEYS).agg(*sums)
+    grouped = append_by_name([summed, _count_articles(report)]).groupBy(*ROLLUP_KEYS)
+    return with_margin_per_m2(grouped.agg(*sums, or_zero(F.sum("articles")).alias("articles")))
 
 
 def article_detail(spark: SparkSession, data_dir: str, customer_id: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up at scale."""
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -9,9 +10,12 @@ from marginloom.catalog import queries
 from marginloom.jobs import stages
 from marginloom.operators import ordering
 from marginloom.plans import production
+from marginloom.reports.articles import roll_up
 from marginloom.session import scoped_settings
 from marginloom.sources.tables import read_table
 from marginloom.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
+from tests.comparing import assert_rows
+from tests.tables import frame
 
 
 @pytest.fixture
@@ -39,6 +43,30 @@ def test_customer_reports_do_not_go_back_to_the_rows(plan):
     assert "production_rows" not in plan("customer_monthly_trend")
 
 
+def test_the_rollup_counts_shared_articles_without_copying_them_to_every_level(spark, capsys):
+    sold = [(2024, 12, 1, "a"), (2025, 1, 1, "a"), (2025, 2, 1, "a"), (2025, 4, 1, "a"), (2025, 1, 2, "a")]
+    sold += [(2025, 1, 2, "b"), (2025, 1, 2, "b"), (2025, 7, 2, None)]
+    rows = [(date(year, month, 1), customer, article, 1, 3.0, 2.0) for year, month, customer, article in sold]
+    schema = "period date, customer_id bigint, article string, m2 decimal(18,4), revenue double, margin double"
+    rolled = roll_up(frame(spark, schema, [*rows, (date(2025, 1, 1), 3, "c", 1, 3.0, None)]))
+    # Per customer: year, quarter, rows and distinct articles.
+    groups = {
+        None: [(None, None, 8, 2), (2024, None, 1, 1), (2024, 4, 1, 1), (2025, None, 7, 2)]
+        + [(2025, 1, 5, 2), (2025, 2, 1, 1), (2025, 3, 1, 0)],
+        1: [(None, None, 4, 1), (2024, None, 1, 1), (2024, 4, 1, 1), (2025, None, 3, 1)]
+        + [(2025, 1, 2, 1), (2025, 2, 1, 1)],
+        2: [(None, None, 4, 2), (2025, None, 4, 2), (2025, 1, 3, 2), (2025, 3, 1, 0)],
+    }
+    expected = [
+        (year, quarter, customer, n, 3.0 * n, 2.0 * n, articles, 2.0)
+        for customer, spans in groups.items()
+        for year, quarter, n, articles in spans
+    ]
+    assert_rows(rolled, expected)
+    rolled.explain()
+    assert not re.search(r"Expand .*article#", capsys.readouterr().out)
+
+
 def test_voucher_prefixes_and_columns_reach_the_scan(plan):
     text = plan("purchase_invoices")
     assert "StringStartsWith(doc_no,FC)" in text
