@@ -38,7 +38,7 @@ def sort_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     The report is sorted once. Each sorted range becomes one file, so the files in name order are the report.
     """
     with JobOutput(spark, "sort_report", output_dir) as output:
-        ranged = sort_into_ranges(profitability(spark, data_dir), report_order(["row_id"]))
+        ranged = sort_into_ranges(profitability(spark, data_dir, in_ranges=True), report_order(["row_id"]))
         output.export(ranged.select(*REPORT_COLUMNS), write_dashboard_csv)
         return number_rows(ranged, "line_no").select("line_no", "row_id", *REPORT_COLUMNS)
 

@@ -7,20 +7,83 @@ balanced ranges, each range is worked on alone, and a summary of the ranges carr
 plus one per month, and is broadcast.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions.numbers import or_zero
-from marginloom.workspace import materialize
+from marginloom.operators.frames import append_by_name
+from marginloom.operators.skew import rows_per_slice
+from marginloom.workspace import materialize, materialize_with
 
 RANGE = "_range"
 POSITION = "_position"
+PLANNED_RANGE = "_planned_range"
 
 # Spark pads the number in a part file's name to five digits, so only this many files sort by name.
 MAX_RANGES = 100_000
 
+# A planned range holds about this many slices of rows, and this many of its rows are looked at to place it.
+_SLICES_PER_RANGE, _PROBES_PER_RANGE = 16, 200
+
+
+@dataclass(frozen=True)
+class PlannedRanges:
+    """The ranges of a sort, drawn ahead of it, so that one shuffle can serve both a lookup and the sort.
+
+    ``lowest`` is an array of the first key of each range. It decides only where rows go, never what the result is.
+    """
+
+    key: Column
+    lowest: Column
+    count: int
+
+    @classmethod
+    def estimate(cls, frame: DataFrame, keys: Sequence[str]) -> "PlannedRanges":
+        """Draw ranges of bounded size from a sample, for the ascending order of ``keys`` with nulls last."""
+        spark, rows = frame.sparkSession, max(frame.count(), 1)
+        slices = math.ceil(rows / rows_per_slice(spark))
+        busy_cores = min(slices, spark.sparkContext.defaultParallelism)
+        wanted = min(max(math.ceil(slices / _SLICES_PER_RANGE), busy_cores), MAX_RANGES)
+        key = F.struct(*(part for name in keys for part in (F.isnull(name).alias(f"_no_{name}"), name)))
+        probes = frame.sample(min(1.0, wanted * _PROBES_PER_RANGE / rows), seed=0).select(key.alias("key"))
+        borders, seen = materialize_with(
+            materialize(probes)
+            .repartitionByRange(wanted, "key")
+            .groupBy(F.spark_partition_id())
+            .agg(F.min("key").alias("key"))
+            .agg(F.sort_array(F.collect_list("key")).alias("lowest")),
+            count=F.max(F.size("lowest")),
+        )
+        return cls(key, borders.scalar(), seen["count"] or 1)
+
+    def label(self, frame: DataFrame) -> DataFrame:
+        """Add each row's ``PLANNED_RANGE``, found by bisection. No row moves yet."""
+        number = F.col(PLANNED_RANGE)
+        frame = frame.withColumns({"_key": self.key, PLANNED_RANGE: F.lit(0)})
+        for power in reversed(range((self.count - 1).bit_length())):
+            is_further = F.get(self.lowest, number + 2**power) <= F.col("_key")
+            frame = frame.withColumn(PLANNED_RANGE, number + F.when(is_further, 2**power).otherwise(0))
+        return frame.drop("_key")
+
+    def join(self, facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Send labelled facts to the partitions of their ranges, and there give them the lookup's other columns.
+
+        ``lookup`` has one row per key and ``PLANNED_RANGE``. It travels with the facts, because a plain join would
+        deal them again by key. A large key spans many ranges, so no window is larger than a range.
+        """
+        same_key = Window.partitionBy(*keys, PLANNED_RANGE)
+        return (
+            append_by_name([facts.withColumn("_is_fact", F.lit(True)), lookup])
+            .repartitionById(self.count, F.col(PLANNED_RANGE))
+            .withColumns({name: F.max(name).over(same_key) for name in lookup.drop(*keys, PLANNED_RANGE).columns})
+            .where("_is_fact")
+            .drop("_is_fact")
+        )
+
 
 def sort_for_files(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows into so few ranges that the files written from them are in order by name."""
@@ -35,9 +98,16 @@ def sort_into_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFra
     """Sort and store rows with their ``RANGE`` and a rising ``POSITION`` that has no gaps within a range.
 
     ``order`` must tell all rows apart, so that ties cannot pile up in one range. Storing fixes the borders,
-    which Spark would otherwise draw anew for every use.
+    which Spark would otherwise draw anew for every use. Rows that have a ``PLANNED_RANGE`` for the same order, and
+    all still lie in it, are not shuffled again.
     """
     places = {RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    if PLANNED_RANGE in frame.columns:
+        in_place = frame.sortWithinPartitions(*order).withColumns(places)
+        stored, seen = materialize_with(in_place, moved=F.count_if(F.col(RANGE) != F.col(PLANNED_RANGE)))
+        if not seen["moved"]:
+            return stored.drop(PLANNED_RANGE)
+        frame = stored.drop(PLANNED_RANGE, *places)
     return materialize(sort_for_files(frame, order).withColumns(places))
 
 

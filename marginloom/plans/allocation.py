@@ -7,19 +7,21 @@
 A share is null unless its denominator is positive, and a null term makes the margin null. Rows without a customer
 count in the month's area but are not reported, so their share of the cost leaves with them.
 
-No step windows over a month or a customer. One pass totals the customer-months; month totals follow from those
-and are broadcast, being bounded by the calendar; customer totals are joined back with hot customers salted.
+No step windows over a whole month or customer. One pass totals the customer-months; month totals follow from those
+and are broadcast, being bounded by the calendar; customer totals are joined back with hot customers salted. For
+a report that will be sorted, they meet the rows in the ranges of that sort instead, so the rows move only once.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marginloom.functions.aggregates import first_known
 from marginloom.functions.dates import DEFAULT_YEAR
 from marginloom.functions.numbers import as_divisor, ratio, total
+from marginloom.operators.ordering import PLANNED_RANGE, PlannedRanges
 from marginloom.operators.skew import HotKeys
 from marginloom.plans.production import CUSTOMER_MONTH, conform_production, dated_rows, reported_rows
 from marginloom.plans.supplier import load_spend
@@ -38,6 +40,7 @@ REPORT_COLUMNS = (
     "margin",
     "margin_per_m2",
 )
+REPORT_ORDER = ("period", "customer", "article")
 
 
 @dataclass(frozen=True)
@@ -108,22 +111,35 @@ def with_material_pools(months: DataFrame, spend: DataFrame) -> DataFrame:
     return months.join(F.broadcast(pools), "period", "left")
 
 
-def with_shares(rows: DataFrame, totals: AreaTotals, row_key: Sequence[str] = ("row_id",)) -> DataFrame:
+def _with_customer_totals(
+    rows: DataFrame, customers: DataFrame, row_key: Sequence[str], ranges: PlannedRanges | None
+) -> DataFrame:
+    # Wide decimals are slow to convert, so totals become doubles once here and not once per row after the join.
+    own = [*CUSTOMER_MONTH, "customer_m2", as_divisor(F.col("customer_m2")).alias("own_divisor")]
+    if ranges is None:
+        hot_customers = HotKeys.from_counts(customers, CUSTOMER_MONTH, F.col("row_count"))
+        return hot_customers.join(rows, customers.select(*own), row_key)
+    keys = ("customer_id", "period")
+    over_all_ranges = customers.withColumn("customer_m2", F.sum("customer_m2").over(Window.partitionBy(*keys)))
+    return ranges.join(rows, over_all_ranges.select(PLANNED_RANGE, *own), keys)
+
+
+def with_shares(
+    rows: DataFrame, totals: AreaTotals, row_key: Sequence[str] = ("row_id",), ranges: PlannedRanges | None = None
+) -> DataFrame:
     """The reported rows with their totals, ``share_of_month`` and ``share_of_customer``.
 
-    ``row_key`` tells rows apart; it is used to deal a large customer's rows over many tasks.
+    ``row_key`` tells rows apart; it is used to deal a large customer's rows over many tasks. With ``ranges``,
+    the rows must be labelled and the totals split by ``PLANNED_RANGE``, and the rows are dealt by that.
     """
     customers = totals.by_customer.where(F.col("customer_id").isNotNull())
-    hot_customers = HotKeys.from_counts(customers, CUSTOMER_MONTH, F.col("row_count"))
-    # Wide decimals are slow to convert, so totals become doubles once here and not once per row after the join.
-    customers = customers.select(*CUSTOMER_MONTH, "customer_m2", as_divisor(F.col("customer_m2")).alias("own_divisor"))
     pools = [name for name in totals.by_month.columns if name.endswith("_pool")]
     months = totals.by_month.withColumns(
         {"month_divisor": as_divisor(F.col("month_m2")), **{name: F.col(name).cast("double") for name in pools}}
     )
     m2 = F.col("m2").cast("double")
     return (
-        hot_customers.join(reported_rows(rows), customers, row_key)
+        _with_customer_totals(reported_rows(rows), customers, row_key, ranges)
         .join(F.broadcast(months), "period")
         .withColumns({"share_of_month": m2 / F.col("month_divisor"), "share_of_customer": m2 / F.col("own_divisor")})
         .drop("month_divisor", "own_divisor")
@@ -146,24 +162,35 @@ def with_margin_per_m2(frame: DataFrame) -> DataFrame:
     return frame.withColumn("margin_per_m2", ratio(F.col("margin"), F.col("m2")))
 
 
-def allocate(rows: DataFrame, totals: AreaTotals, row_key: Sequence[str] = ("row_id",)) -> DataFrame:
+def allocate(
+    rows: DataFrame, totals: AreaTotals, row_key: Sequence[str] = ("row_id",), ranges: PlannedRanges | None = None
+) -> DataFrame:
     """The margin report: ``row_key`` and ``REPORT_COLUMNS`` for every reported row. Nothing is rounded.
 
-    ``totals`` are those of the same conformed rows, with spend.
+    ``totals`` are those of the same conformed rows, with spend. For ``ranges``, see ``with_shares``.
     """
     revenue = F.col("revenue").cast("double") * F.col("share_of_customer")
     figures = {"revenue": revenue, **pool_shares(F.col("share_of_month"))}
-    return with_margin(with_shares(rows, totals, row_key).withColumns(figures)).select(*row_key, *REPORT_COLUMNS)
+    shared = with_shares(rows, totals, row_key, ranges)
+    return with_margin(shared.withColumns(figures)).select(*row_key, *REPORT_COLUMNS)
+
 
+def margin_report(rows: DataFrame, spend: DataFrame, in_ranges: bool = False) -> DataFrame:
+    """The margin report of conformed rows that have a ``row_id``.
 
-def margin_report(rows: DataFrame, spend: DataFrame) -> DataFrame:
-    """The margin report of conformed rows that have a ``row_id``."""
-    return allocate(rows, AreaTotals.of(rows).with_spend(spend))
+    With ``in_ranges`` each row has, and lies in, its ``PLANNED_RANGE`` of ``report_order``.
+    """
+    if not in_ranges:
+        return allocate(rows, AreaTotals.of(rows).with_spend(spend))
+    ranges = PlannedRanges.estimate(rows, [*REPORT_ORDER, "row_id"])
+    rows = ranges.label(rows)
+    totals = AreaTotals.of(rows, split_by=[PLANNED_RANGE]).with_spend(spend)
+    return allocate(rows, totals, [PLANNED_RANGE, "row_id"], ranges)
 
 
 def report_order(row_key: Sequence[str]) -> list[Column]:
     """The order in which the report is read: month, customer name, article, with missing values last."""
-    return [F.asc_nulls_last(name) for name in ("period", "customer", "article", *row_key)]
+    return [F.asc_nulls_last(name) for name in (*REPORT_ORDER, *row_key)]
 
 
 def area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +201,11 @@ def area_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def profitability(spark: SparkSession, data_dir: str, default_year: int = DEFAULT_YEAR) -> DataFrame:
-    """Revenue, costs, margin and margin per square metre for every article row."""
-    return margin_report(conform_production(spark, data_dir, default_year), load_spend(spark, data_dir))
+def profitability(
+    spark: SparkSession, data_dir: str, default_year: int = DEFAULT_YEAR, in_ranges: bool = False
+) -> DataFrame:
+    """Revenue, costs, margin and margin per square metre for every article row.
+
+    ``in_ranges`` prepares the rows for ``sort_into_ranges`` in ``report_order``, which then needs no shuffle.
+    """
+    return margin_report(conform_production(spark, data_dir, default_year), load_spend(spark, data_dir), in_ranges)

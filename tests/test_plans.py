@@ -5,6 +5,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from marginloom.catalog import queries
 from marginloom.jobs import stages
@@ -14,8 +15,8 @@ from marginloom.reports.articles import roll_up
 from marginloom.session import scoped_settings
 from marginloom.sources.tables import read_table
 from marginloom.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
-from tests.comparing import assert_rows
-from tests.tables import frame
+from tests.comparing import assert_matches_definition, assert_rows, connect
+from tests.tables import frame, write_tables
 
 
 @pytest.fixture
@@ -117,6 +118,40 @@ def test_sorted_files_stay_few_enough_to_sort_by_name(spark, monkeypatch):
     assert [row.id for row in ranged] == list(range(1, 101)) and {row[ordering.RANGE] for row in ranged} == {0, 1, 2}
 
 
+def test_the_sorted_report_shuffles_its_rows_once_and_before_costing(spark, as_if_large, tmp_path, monkeypatch, capsys):
+    names, articles = ["Beta", "alfa", None, "Ñandú", "Alfa"], ["7", None, "3"]
+    rows = [
+        {"month_label": f"2025-0{1 + n % 2}", "customer_id": n % 7 or None, "customer": names[n % 5]}
+        | {"article": articles[n % 3], "description": "Panel", "m2": n % 11, "revenue": 500, "labour": n}
+        for n in range(300)
+    ]
+    ledger = [{"doc_no": "FC-1", "doc_date": "2025-01-05", "description": "polvo", "amount": "90"}]
+    data_dir = write_tables(tmp_path, production_rows=rows, supplier_ledger=ledger)
+    frames = type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def explained(stored):
+        stored.explain("formatted")
+        return checkpoint(stored)
+
+    monkeypatch.setattr(frames, "checkpoint", explained)
+    assert_matches_definition(queries()["sort_report"](spark, data_dir), connect(data_dir), "sort_report")
+    shuffled = re.findall(r"\) Exchange\nInput .*description#.*", capsys.readouterr().out)
+    assert len(shuffled) == 1 and "margin" not in shuffled[0]
+
+
+@pytest.mark.parametrize("moved", [False, True])
+def test_planned_ranges_sort_rows_even_if_they_were_moved_since(spark, as_if_large, moved):
+    rows = spark.range(300).select("id", F.nullif(F.col("id") % 3, F.lit(0)).alias("key"))
+    ranges = ordering.PlannedRanges.estimate(rows, ["key", "id"])
+    labelled = ranges.label(rows)
+    dealt = ranges.join(labelled, labelled.groupBy("key", ordering.PLANNED_RANGE).count(), ["key"])
+    ranged = ordering.sort_into_ranges(dealt.repartition(3) if moved else dealt, [F.asc_nulls_last("key"), "id"])
+    numbered = ordering.number_rows(ranged, "place").orderBy("place").collect()
+    assert [row.id for row in numbered] == sorted(range(300), key=lambda n: (n % 3 or 3, n))
+    assert all(0 < row["count"] < 100 for row in numbered)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert new_folder(spark, "x").startswith(spark.conf.get(SHARED_FOLDER_SETTING))
 
