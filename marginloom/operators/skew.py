@@ -75,16 +75,22 @@ class HotKeys:
         chosen = F.pmod(F.xxhash64(*scatter_by), F.col("_slices")).cast("int")
         return self.with_slice_count(frame).withColumn(SLICE, chosen).drop("_slices")
 
-    def join(self, facts: DataFrame, lookup: DataFrame, scatter_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join facts to a lookup with few rows per key. ``scatter_by`` must vary among the facts of one key."""
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, scatter_by: Sequence[str], how: str = "inner", hashed: bool = False
+    ) -> DataFrame:
+        """Join facts to a lookup with few rows per key. ``scatter_by`` must vary among the facts of one key.
+
+        With ``hashed``, each task holds its part of a narrow lookup in memory: nothing is sorted or broadcast.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
         if facts.select(*self.keys).dtypes != lookup.select(*self.keys).dtypes:
             raise TypeError(f"the keys {', '.join(self.keys)} must have the same types on both sides to hash alike")
         if self.slices is None:
-            return facts.join(lookup, list(self.keys), how)
+            return facts.join(lookup.hint("shuffle_hash") if hashed else lookup, list(self.keys), how)
         every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
         copies = self.with_slice_count(lookup).withColumn(SLICE, every_slice).drop("_slices")
+        copies = copies.hint("shuffle_hash") if hashed else copies
         return self.deal(facts, scatter_by).join(copies, [*self.keys, SLICE], how).drop(SLICE)
 
     def split(self, frame: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,10 +113,15 @@ class HotKeys:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], scatter_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    scatter_by: Sequence[str],
+    how: str = "inner",
+    hashed: bool = False,
 ) -> DataFrame:
     """The same rows as ``facts.join(lookup, keys, how)``, with the facts' hot keys spread over many tasks."""
-    return HotKeys.estimate(facts, keys).join(facts, lookup, scatter_by, how)
+    return HotKeys.estimate(facts, keys).join(facts, lookup, scatter_by, how, hashed)
 
 
 def lookup_join(

@@ -13,9 +13,10 @@ from marginloom.functions.numbers import or_zero, ratio
 from marginloom.operators.skew import salted_join
 from marginloom.plans.allocation import AreaTotals, month_totals, with_margin, with_shares
 from marginloom.plans.articles import load_master
-from marginloom.plans.production import conform_production
+from marginloom.plans.production import conform_production, reported_rows
 from marginloom.plans.supplier import load_spend
 from marginloom.sources.tables import read_table
+from marginloom.workspace import materialize
 
 MATERIALS = ("paint", "chemicals")
 
@@ -58,29 +59,31 @@ def cost_by_consumption(rows: DataFrame, spend: DataFrame, master: DataFrame, co
     article without a known speed counts as the month's average. ``book_variance`` is spread over the reported area,
     so that a month's costs add up to its booked variable cost. It is null where the books have no figure.
     """
-    speeds = master.where(F.col("line_speed") > 0).select("article", F.col("line_speed").cast("double"))
-    timed = salted_join(rows, speeds, ["article"], ["row_id"], "left").withColumn(
-        "exposure", F.when(F.col("customer_id").isNotNull() & (F.col("m2") > 0), F.col("m2") / F.col("line_speed"))
-    )
-    timed_m2 = F.sum(F.when(F.col("exposure").isNotNull(), F.col("m2"))).alias("timed_m2")
-    totals = AreaTotals.of(timed, extra=[timed_m2, F.sum("exposure").alias("exposure")])
-    reported = totals.by_customer.where(F.col("customer_id").isNotNull())
-    coating = reported.groupBy("period").agg(
-        F.sum("customer_m2").alias("reported_m2"), ratio(F.sum("timed_m2"), F.sum("exposure")).alias("mean_speed")
+    speeds = materialize(master.where(F.col("line_speed") > 0).select("article", F.col("line_speed").cast("double")))
+    timed = salted_join(reported_rows(rows), speeds, ["article"], ["row_id"], "left", hashed=True)
+    exposure = F.when(F.col("m2") > 0, F.col("m2") / F.col("line_speed"))
+    # Dealt by article, a customer's rows lie in every task and hardly combine. So customers are totalled before the
+    # join, and only months after it.
+    totals = AreaTotals.of(rows)
+    coating = materialize(
+        timed.where(exposure.isNotNull()).groupBy("period").agg(ratio(F.sum("m2"), F.sum(exposure)).alias("mean_speed"))
     )
+    customers = totals.by_customer.where(F.col("customer_id").isNotNull())
+    reported = customers.groupBy("period").agg(F.sum("customer_m2").alias("reported_m2"))
     standard_per_m2 = sum(
         (F.col(f"{material}_usage") * F.col(f"{material}_price") for material in MATERIALS),
         ratio(F.col("labour_pool"), F.col("month_m2")),
     )
     months = (
         with_standards(totals.by_month, spend)
-        .join(coating, "period")
+        .join(reported, "period")
+        .join(coating, "period", "left")
         .join(booked_totals(control_totals), "period", "left")
         .withColumn("variance_per_m2", ratio(F.col("booked_variable_cost"), F.col("reported_m2")) - standard_per_m2)
     )
 
     m2 = F.col("m2").cast("double")
-    paint_qty = F.coalesce(F.col("exposure") * F.col("mean_speed"), m2) * F.col("paint_usage")
+    paint_qty = F.coalesce(exposure * F.col("mean_speed"), m2) * F.col("paint_usage")
     chemicals_qty = m2 * F.col("chemicals_usage")
     costed = with_shares(timed, AreaTotals(totals.by_customer, months)).select(
         "row_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marginloom.audits.coverage import orphan_articles
 from marginloom.audits.production import unallocated_costs, zero_denominator_counts
 from marginloom.audits.reconciliation import reconcile_kpis
-from marginloom.plans.allocation import margin_report, profitability
+from marginloom.plans.allocation import AreaTotals, margin_report, profitability
 from marginloom.plans.production import conform_production
 from marginloom.plans.supplier import classify_lines, load_spend
 from marginloom.reports.articles import article_detail
@@ -126,6 +126,26 @@ def test_all_paint_that_is_bought_is_used(spark, tmp_path, painted, bought, stoc
     assert_rows(consumption_based_margin(spark, data_dir).agg(F.sum("paint_qty"), F.sum("paint")), [(30.0, 300.0)])
 
 
+def test_consumption_costing_totals_customers_before_rows_are_dealt_by_article(
+    spark, example, as_if_large, monkeypatch, capsys
+):
+    total_rows = AreaTotals.of
+
+    def explained(rows, **options):
+        rows.explain()
+        return total_rows(rows, **options)
+
+    monkeypatch.setattr(AreaTotals, "of", explained)
+    costed = consumption_based_margin(spark, example)
+    totalled = capsys.readouterr().out
+    assert "FileScan" in totalled and "Exchange" not in totalled
+    costed.explain()
+    plan = capsys.readouterr().out
+    assert "entry_id" not in plan and "ShuffledHashJoin [article#" in plan
+    coated = {1: 20, 2: 20, 3: 40, 4: 0, 7: 50, 8: 20}
+    assert_rows(costed.select("row_id", "paint_qty"), [(row_id, m2 * 12 / 170) for row_id, m2 in coated.items()])
+
+
 def test_consumption_is_nearer_to_the_books_than_purchases_are(spark, sample_data):
     costs = consumption_based_margin(spark, sample_data).groupBy("period")
     months = costs.agg(F.expr("sum(paint + chemicals + labour)"), F.sum("book_variance")).dropna().collect()
